@@ -1,0 +1,23 @@
+"""A scratch store to try maintenance on before it is run against a real one."""
+
+from collections.abc import Iterable
+from functools import partial
+
+from musterbook.plans.loading.merging import Replay, merge_into
+from musterbook.schema import Table
+from musterbook.session import side_by_side
+from musterbook.sources.feed import Feed
+from musterbook.storage.store import Store
+
+
+def filled_store(feed: Feed, tables: Iterable[Table]) -> Store:
+    """A new store in scratch space that holds some tables as all snapshots of the feed leave them."""
+    store, parents = Store(feed.spark), Replay(feed)
+    draft = store.begin()
+
+    def fill(table: Table) -> None:
+        merge_into(draft, table, feed.rows(table), parents)
+
+    side_by_side(feed.spark, [partial(fill, table) for table in tables])
+    store.publish(draft)
+    return store

@@ -1,0 +1,15 @@
+"""The static side of the streaming jobs."""
+
+from collections.abc import Iterable
+from functools import partial
+
+from musterbook.plans.loading.merging import Catalog
+from musterbook.session import side_by_side
+from musterbook.storage.store import Store
+
+
+def freeze_ids(parents: Catalog, names: Iterable[str]) -> Catalog:
+    """Write the ids of some parent tables to scratch space, so that no micro-batch works them out again."""
+    draft = Store(parents.spark).begin()
+    side_by_side(parents.spark, [partial(draft.append, name, parents.read(name, "id", "inserted_in")) for name in names])
+    return draft
