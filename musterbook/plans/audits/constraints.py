@@ -6,10 +6,9 @@ They look at every landed row, repeats and orphans included, and judge each snap
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.operators.frames import union_all
 from musterbook.operators.joins import skew_join
 from musterbook.plans.audits.cells import cells
-from musterbook.plans.loading.screening import key_parts
+from musterbook.plans.loading.screening import delivered_ids, key_parts
 from musterbook.schema import DATA_TABLES, PARENT_TABLES, Field
 from musterbook.sources.feed import stack
 from musterbook.sources.landed import LandedFeed
@@ -73,11 +72,7 @@ def foreign_key_report(spark: SparkSession, path: str) -> DataFrame:
     feed = LandedFeed(spark, path)
     place = ["snapshot_id", "file_name", "column_name", "parent_file"]
     used = cells(feed.scans, describe).groupBy(*place, "id").agg(F.count("id").alias("uses"))
-    delivered = (
-        union_all(scan.rows.select("file_name", "id", "snapshot_id") for scan in feed.text_scans(PARENT_TABLES))
-        .groupBy("id", F.col("file_name").alias("parent_file"))
-        .agg(F.min("snapshot_id").alias("known_since"))
-    )
+    delivered = delivered_ids(feed, PARENT_TABLES)
     return (
         skew_join(used, delivered, ["id", "parent_file"], "left", where="known_since <= snapshot_id")
         .groupBy(*place)

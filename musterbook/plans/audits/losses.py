@@ -8,7 +8,7 @@ from musterbook.operators.frames import union_all
 from musterbook.operators.joins import skew_join
 from musterbook.plans.audits.cells import cells
 from musterbook.plans.loading.merging import Replay, known_ids
-from musterbook.plans.loading.screening import screen
+from musterbook.plans.loading.screening import checked_parents, delivered_ids, entries_of, screen
 from musterbook.schema import CHILD_TABLES, DATA_TABLES, OWNER, Field
 from musterbook.sources.landed import LandedFeed
 from musterbook.storage.scratch import materialize
@@ -22,7 +22,8 @@ def rejected_rows(spark: SparkSession, path: str, quarantine_path: str | None =
     shuffled to find them; their texts are fetched afterwards.
     """
     feed = LandedFeed(spark, path)
-    screened = materialize(screen(feed.scans(DATA_TABLES), Replay(feed)), "screened")
+    known = delivered_ids(feed, checked_parents(DATA_TABLES))
+    screened = materialize(screen(entries_of(feed.scans(DATA_TABLES)), known), "screened")
     key = ["owner", "key_rest", "file_name", "snapshot_id"]
     accepted = screened.where("reason IS NULL")
     duplicates = skew_join(accepted, _repeated(accepted, key), key, "semi", where="row_id < kept_row_id")

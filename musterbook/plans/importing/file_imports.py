@@ -19,7 +19,7 @@ def import_export_files(spark: SparkSession, path: str, store_path: str | None =
     """Take downloaded exports all the way into the 19 tables, and return the whole store as text rows.
 
     Exports that are not newer are never parsed. Records with more fields than their header go to the
-    store's `quarantined_records` table, and the counts of processed and skipped rows to `load_report`.
+    store's `quarantined_records` table, and the counts of processed and skipped rows into the commit.
     """
     store = Store(spark, store_path)
     import_feed(store, ExportFeed(read_pieces(spark, path)))

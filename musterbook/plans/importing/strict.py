@@ -5,20 +5,30 @@ fixes listed below and refuses a snapshot as a whole if any constraint is still
 """
 
 import logging
+from collections.abc import Collection
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.operators.frames import literal_rows
-from musterbook.operators.joins import skew_join
-from musterbook.plans.importing.gate import LOAD, Gate, announcements
-from musterbook.plans.importing.importer import import_unchecked
-from musterbook.plans.loading.merging import Catalog, Replay, known_ids
-from musterbook.plans.loading.screening import screen
-from musterbook.schema import DATA_TABLES, RULE_TABLES, Table, table_named
+from musterbook.operators.frames import literal_rows, union_all
+from musterbook.plans.importing.gate import LOAD, Gate, announcements, due
+from musterbook.plans.importing.importer import publish_snapshots, with_declared_tables
+from musterbook.plans.loading.report import Report
+from musterbook.plans.loading.screening import (
+    Entries,
+    entries_of,
+    first_sightings,
+    flag_known,
+    screen,
+    stored_ids,
+)
+from musterbook.schema import DATA_TABLES, PARENT_TABLES, RULE_TABLES, Table, table_named
+from musterbook.session import side_by_side
 from musterbook.sources.feed import Feed
 from musterbook.sources.landed import LandedFeed
+from musterbook.storage.scratch import materialize
 from musterbook.storage.store import Commit, Store
 
 log = logging.getLogger(__name__)
@@ -42,45 +52,53 @@ _MAY_REPEAT_KEYS = [
 _PARENT_FOREIGN_KEYS = table_named("Datasheets").foreign_keys
 
 
-class Outcome(NamedTuple):
-    """What happened to a snapshot, how many datasheets were stored then, and what made it unacceptable."""
+class StrictResult(NamedTuple):
+    """The decision on each snapshot, the report on the loaded ones, and what each refused one breaks."""
 
-    snapshot_id: int
-    outcome: str
-    datasheets: int
-    broken: list[str]
+    decisions: dict[int, str]
+    report: Report
+    broken: dict[int, list[str]]
 
 
-def broken_constraints(feed: Feed, parents: Catalog) -> DataFrame:
-    """What the routine fixes leave wrong: per snapshot, file and `broken` constraint, the number of keys.
+class ConstraintCheck:
+    """Finds what the routine fixes leave wrong in the snapshots of a feed.
 
-    A key that breaks several constraints counts under the first one found.
+    The feed is read once and reduced to keys and verdicts on single rows. The check of a snapshot then
+    touches only its share of these, and no long text is ever shuffled.
     """
-    screened = screen(feed.scans(DATA_TABLES), parents, _row_facts)
-    remaining = screened.where(f"reason IS NULL OR NOT ({_ROUTINE_DROPS})")
-    facts = F.struct("reason", *_row_facts(DATA_TABLES[0]))
-    per_key = (
-        remaining.groupBy("snapshot_id", "file_name", "owner", "key_rest")
-        .agg(F.count("*").alias("copies"), F.max_by(facts, "row_id").alias("last_row"))
-        .select("snapshot_id", "file_name", "copies", "last_row.*")
-    )
-    repeated = (F.col("copies") > 1) & ~F.col("file_name").isin(_MAY_REPEAT_KEYS)
-    unknown_target = F.when(F.col("reason") == "unknown_target", F.col("target_constraint"))
-    checked = per_key.withColumn("broken", F.coalesce("broken", unknown_target, F.when(repeated, "primary key")))
-    for field in _PARENT_FOREIGN_KEYS:
-        ids = known_ids(parents, field.parent, field.name)
-        unknown = F.col(field.name).isNotNull() & F.col("known_since").isNull()
-        checked = (
-            skew_join(checked, ids, field.name, "left", where="known_since <= snapshot_id")
-            .withColumn("broken", F.coalesce("broken", F.when(unknown, f"foreign key {field.name}")))
-            .drop("known_since")
+
+    def __init__(self, feed: Feed, stored: Commit):
+        def written(part: DataFrame) -> DataFrame:
+            return materialize(part, "entries", partition_by="snapshot_id")
+
+        parts = entries_of(feed.scans(DATA_TABLES), _row_facts)
+        self._entries = Entries(*side_by_side(feed.spark, [partial(written, part) for part in parts]))
+        self._stored_ids = stored_ids(stored, PARENT_TABLES)
+
+    def findings(self, snapshot_id: int, accepted: Collection[int]) -> DataFrame:
+        """Per `file_name` and `broken` constraint, the `key_count`, given the snapshots accepted before.
+
+        A key that breaks several constraints counts under the first one found.
+        """
+        usable = self._entries.parents.where(F.col("snapshot_id").isin(snapshot_id, *accepted))
+        known = first_sightings(
+            union_all([usable.selectExpr("file_name", "owner AS id", "snapshot_id"), *self._stored_ids])
         )
-    violating = checked.where("broken IS NOT NULL")
-    return violating.groupBy("snapshot_id", "file_name", "broken").agg(F.count("*").alias("key_count"))
+        entries = Entries(*[part.where(f"snapshot_id = {snapshot_id}") for part in self._entries])
+        keys = _last_rows(screen(entries, known).where(f"reason IS NULL OR NOT ({_ROUTINE_DROPS})"))
+        # Most keys are sound and point nowhere else; they need not take part in the joins below.
+        keys = keys.dropna("all", subset=["broken", *(field.name for field in _PARENT_FOREIGN_KEYS)])
+        for field in _PARENT_FOREIGN_KEYS:
+            parent_file = f"IF({field.name} IS NULL, NULL, '{field.parent}.csv')"
+            keys = flag_known(keys, known, field.name, parent_file, "is_known").selectExpr(
+                "* EXCEPT (broken, is_known)",
+                f"coalesce(broken, IF(is_known, NULL, 'foreign key {field.name}')) AS broken",
+            )
+        return keys.where("broken IS NOT NULL").groupBy("file_name", "broken").agg(F.expr("count(*) AS key_count"))
 
 
 def _row_facts(table: Table) -> dict[str, str]:
-    """The little that the check needs to know of a row, so that no long text is shuffled."""
+    """The first constraint that a row breaks on its own, and what is needed to check its foreign keys."""
     checks = [f"WHEN `{f.name}` IS NULL THEN 'not null {f.name}'" for f in table.fields if f.required]
     checks += [f"WHEN length(`{f.name}`) > {f.limit} THEN 'length {f.name}'" for f in table.fields if f.limit]
     absent = "CAST(NULL AS string)"
@@ -91,29 +109,38 @@ def _row_facts(table: Table) -> dict[str, str]:
     }
 
 
-def import_feed_strictly(store: Store, feed: Feed) -> list[Outcome]:
-    """Import the acceptable snapshots one by one: what is known to each depends on the refusals before it."""
-    commit = store.current()
-    gate, datasheets, outcomes = Gate(commit), _stored_datasheets(commit), []
-    for snapshot in announcements(feed):
-        outcome, broken = gate.decide(snapshot), []
-        if outcome == LOAD:
-            candidate = feed.only([snapshot.snapshot_id])
-            findings = broken_constraints(candidate, Replay(candidate, commit)).collect()
-            broken = sorted(f"{finding.file_name}: {finding.broken}" for finding in findings)
-            if broken:
-                outcome = REFUSE
-                log.error("snapshot %d is refused: %s", snapshot.snapshot_id, "; ".join(broken))
-            else:
-                commit = import_unchecked(store, candidate, [snapshot.snapshot_id])
-                datasheets = _stored_datasheets(commit)
-                gate.admit(snapshot)
-        outcomes.append(Outcome(snapshot.snapshot_id, outcome, datasheets, broken))
-    return outcomes
+def _last_rows(screened: DataFrame) -> DataFrame:
+    """The last row of each key, `broken` also by an unknown target or by a repeat that is not allowed."""
+    broken = F.expr("coalesce(broken, IF(reason = 'unknown_target', target_constraint, NULL)) AS broken")
+    facts = F.struct(broken, *[field.name for field in _PARENT_FOREIGN_KEYS])
+    repeated = (F.col("copies") > 1) & ~F.col("file_name").isin(_MAY_REPEAT_KEYS)
+    return (
+        screened.groupBy("snapshot_id", "file_name", "owner", "key_rest")
+        .agg(F.count("*").alias("copies"), F.max_by(facts, "row_id").alias("last_row"))
+        .select("snapshot_id", "file_name", "copies", "last_row.*")
+        .withColumn("broken", F.coalesce("broken", F.when(repeated, "primary key")))
+    )
 
 
-def _stored_datasheets(commit: Commit) -> int:
-    return commit.read("Datasheets").count() if commit.holds("Datasheets") else 0
+def import_feed_strictly(store: Store, feed: Feed) -> StrictResult:
+    """Judge the snapshots one by one, since each may rely on accepted ones, then publish those together."""
+    draft = with_declared_tables(store)
+    gate, snapshots = Gate(draft.base), announcements(feed)
+    candidates = [snapshot.snapshot_id for snapshot in snapshots if gate.decide(snapshot) == LOAD]
+    check = ConstraintCheck(feed.only(candidates), draft.base) if candidates else None
+    decisions, broken = {}, {}
+    for snapshot in snapshots:
+        snapshot_id, decision = snapshot.snapshot_id, gate.decide(snapshot)
+        if decision == LOAD:
+            if findings := check.findings(snapshot_id, accepted=due(decisions)).collect():
+                decision = REFUSE
+                broken[snapshot_id] = sorted(f"{finding.file_name}: {finding.broken}" for finding in findings)
+                log.error("snapshot %d is refused: %s", snapshot_id, "; ".join(broken[snapshot_id]))
+            else:
+                gate.admit(snapshot)
+        decisions[snapshot_id] = decision
+    report = publish_snapshots(draft, feed, due(decisions)).report if due(decisions) else []
+    return StrictResult(decisions, report, broken)
 
 
 def import_strict(spark: SparkSession, path: str, store_path: str | None = None) -> DataFrame:
@@ -122,6 +149,12 @@ def import_strict(spark: SparkSession, path: str, store_path: str | None = None)
     The outcome is 'load', 'skip' or 'fail' as in the version check, or 'refuse'. A refused snapshot
     leaves no trace in the store; the constraints that it breaks are logged.
     """
-    outcomes = import_feed_strictly(Store(spark, store_path), LandedFeed(spark, path))
-    rows = [outcome._asdict() for outcome in outcomes]
-    return literal_rows(spark, rows, "snapshot_id: bigint, outcome: string, datasheets: bigint")
+    store = Store(spark, store_path)
+    datasheets = with_declared_tables(store).read("Datasheets").count()
+    result = import_feed_strictly(store, LandedFeed(spark, path))
+    sizes = {line["snapshot_id"]: line["rows_stored"] for line in result.report if line["file_name"] == "Datasheets.csv"}
+    outcomes = []
+    for snapshot_id, outcome in result.decisions.items():
+        datasheets = sizes.get(snapshot_id, datasheets)
+        outcomes.append({"snapshot_id": snapshot_id, "outcome": outcome, "datasheets": datasheets})
+    return literal_rows(spark, outcomes, "snapshot_id: bigint, outcome: string, datasheets: bigint")

@@ -1,105 +1,98 @@
-"""The load report: what became of every row read. It is a table of the store, published with the load."""
+"""The load report: what became of every row read. Each commit of a load carries its own.
+
+A report has one line per snapshot and file. `rows_read` is the sum of `rows_loaded` and the four kinds of
+`VIOLATIONS`. Only key columns are read for it, and the figures come from aggregations rather than from
+task metrics, so they stay exact when tasks are retried.
+"""
 
 import logging
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook.operators.frames import literal_rows, union_all
-from musterbook.plans.loading.merging import Catalog
-from musterbook.plans.loading.screening import key_parts, screen
-from musterbook.schema import CHILD_TABLES, Table
+from musterbook.plans.loading.screening import entries_of, key_parts, screen
+from musterbook.schema import Table
 from musterbook.sources.feed import Feed, scan_of, stack
-from musterbook.storage.store import Commit, Draft
+from musterbook.storage.store import Commit
 
 log = logging.getLogger(__name__)
 
-LOAD_REPORT = "load_report"
+Report = list[dict[str, int | str]]
 
 # Skipped rows, by the constraint that they violate: two foreign keys, a required key, the primary key.
-VIOLATIONS = ["unknown_datasheets", "unknown_targets", "null_keys", "duplicates"]
-_COUNTS = ["rows_read", *VIOLATIONS, "rows_loaded"]
+VIOLATIONS = {
+    "unknown_datasheets": "sum(IF(reason = 'unknown_datasheet', copies, 0))",
+    "unknown_targets": "sum(IF(reason = 'unknown_target', copies, 0))",
+    "null_keys": "sum(IF(reason = 'null_key', copies, 0))",
+    "duplicates": "sum(IF(reason IS NULL, copies - 1, 0))",
+}
+_COUNTS = {"rows_read": "sum(copies)", **VIOLATIONS, "rows_loaded": "count_if(reason IS NULL)"}
 
 
-def load_report(
-    before: Commit, feed: Feed, snapshot_ids: Collection[int], tables: Sequence[Table], parents: Catalog
-) -> DataFrame:
-    """One row per snapshot and table, also where the file had no rows. Only key columns are read.
+def count_rows(feed: Feed, tables: Sequence[Table], known: DataFrame | None) -> Report:
+    """The processed and skipped rows of every delivery of some files."""
+    counted = _count(_copies_per_key(feed, tables, known), "snapshot_id", "file_name")
+    return [line.asDict() for line in sorted(counted.collect())]
 
-    `rows_read` is the sum of `rows_loaded` and the four `VIOLATIONS`. `rows_deleted` counts the stored
-    child rows that the snapshot replaced, and `rows_stored` is the table's size after it.
-    """
-    per_owner = _count_per_owner(screen(feed.scans(tables), parents), _stored_keys(before, tables))
 
+def balance_tables(
+    before: Commit, feed: Feed, snapshot_ids: Collection[int], tables: Sequence[Table], known: DataFrame | None
+) -> Report:
+    """`count_rows`, also for files without rows, plus the effect that each snapshot has on the table.
+
+    `rows_deleted` counts the stored child rows that it replaces; `rows_stored` is the size after it.
+    """
+    held = [scan_of(before.read(table.name), table) for table in tables if before.holds(table.name)]
+    stored_keys = stack(held, key_parts).selectExpr("*", "1 AS copies") if held else None
+    # Stored rows count as a first delivery, with a null snapshot.
+    per_owner = _count(
+        union_all([_copies_per_key(feed, tables, known), stored_keys]), "file_name", "owner", "snapshot_id"
+    )
     # A delivery displaces what the one before it loaded. An owner has one row per snapshot here at most.
     deliveries = Window.partitionBy("file_name", "owner", F.expr("unknown_datasheets = 0")).orderBy("snapshot_id")
-    per_owner = per_owner.withColumn("displaced", F.lag("rows_loaded", default=0).over(deliveries))
-
-    grid = [{"snapshot_id": id_, "file_name": table.file_name} for id_ in snapshot_ids for table in tables]
     totals = (
-        union_all([per_owner, literal_rows(feed.spark, grid, "snapshot_id: bigint, file_name: string")])
+        per_owner.withColumn("displaced", F.lag("rows_loaded", default=0).over(deliveries))
         .groupBy("snapshot_id", "file_name")
-        .agg(*[F.expr(f"coalesce(sum({count}), 0) AS {count}") for count in (*_COUNTS, "displaced")])
-    )
-    is_child = F.col("file_name").isin([table.file_name for table in CHILD_TABLES])
-    so_far = Window.partitionBy("file_name").orderBy("snapshot_id")
-    return totals.select(
-        "snapshot_id",
-        "file_name",
-        *_COUNTS,
-        F.when(is_child, F.col("displaced")).otherwise(0).alias("rows_deleted"),
-        F.sum(F.expr("rows_loaded - displaced")).over(so_far).alias("rows_stored"),
-    ).where("snapshot_id IS NOT NULL")
-
-
-def _stored_keys(before: Commit, tables: Sequence[Table]) -> DataFrame | None:
-    scans = [scan_of(before.read(table.name), table) for table in tables if before.holds(table.name)]
-    return stack(scans, key_parts).withColumn("copies", F.lit(1)) if scans else None
-
-
-def _count_per_owner(screened: DataFrame, stored_keys: DataFrame | None) -> DataFrame:
-    """Counts per file, owner and snapshot. Stored rows count as a first delivery, with a null snapshot."""
-    per_key = screened.groupBy("file_name", "snapshot_id", "owner", "key_rest", "reason").agg(
-        F.count("*").alias("copies")
-    )
-    return (
-        union_all([per_key, stored_keys])
-        .groupBy("file_name", "owner", "snapshot_id")
-        .agg(
-            F.expr("sum(copies) AS rows_read"),
-            F.expr("sum(IF(reason = 'unknown_datasheet', copies, 0)) AS unknown_datasheets"),
-            F.expr("sum(IF(reason = 'unknown_target', copies, 0)) AS unknown_targets"),
-            F.expr("sum(IF(reason = 'null_key', copies, 0)) AS null_keys"),
-            F.expr("sum(IF(reason IS NULL, copies - 1, 0)) AS duplicates"),
-            F.expr("count_if(reason IS NULL) AS rows_loaded"),
-        )
+        .agg(*[F.expr(f"sum({count}) AS {count}") for count in (*_COUNTS, "displaced")])
     )
+    counted = {(line.snapshot_id, line.file_name): line.asDict() for line in totals.collect()}
 
+    nothing = dict.fromkeys([*_COUNTS, "displaced"], 0)
+    sizes = {table: counted.get((None, table.file_name), nothing)["rows_loaded"] for table in tables}
+    report = []
+    for snapshot_id in sorted(snapshot_ids):
+        for table in tables:
+            line = {"snapshot_id": snapshot_id, "file_name": table.file_name}
+            line |= counted.get((snapshot_id, table.file_name), nothing)
+            displaced = line.pop("displaced")
+            sizes[table] += line["rows_loaded"] - displaced
+            report.append(line | {"rows_deleted": displaced if table.is_child else 0, "rows_stored": sizes[table]})
+    return report
 
-def record_report(
-    draft: Draft, feed: Feed, snapshot_ids: Collection[int], tables: Sequence[Table], parents: Catalog
-) -> None:
-    """Add the report on a load to the draft's `load_report` table, and log it."""
-    report = load_report(draft.base, feed, snapshot_ids, tables, parents)
-    draft.append(LOAD_REPORT, report.withColumn("date_imported", draft.stamp))
-    if log.isEnabledFor(logging.INFO):
-        _log_report(draft)
 
+def _copies_per_key(feed: Feed, tables: Sequence[Table], known: DataFrame | None) -> DataFrame:
+    screened = screen(entries_of(feed.scans(tables)), known)
+    return screened.groupBy("file_name", "snapshot_id", "owner", "key_rest", "reason").agg(F.expr("count(*) AS copies"))
 
-def read_report(commit: Commit) -> DataFrame:
-    """The reports on all loads up to a commit."""
-    if commit.holds(LOAD_REPORT):
-        return commit.read(LOAD_REPORT)
-    counts = ", ".join(f"{count}: bigint" for count in (*_COUNTS, "rows_deleted", "rows_stored"))
-    columns = f"snapshot_id: bigint, file_name: string, {counts}, date_imported: timestamp_ntz"
-    return literal_rows(commit.spark, [], columns)
+
+def _count(keys: DataFrame, *per: str) -> DataFrame:
+    return keys.groupBy(*per).agg(*[F.expr(f"{sql} AS {name}") for name, sql in _COUNTS.items()])
 
 
-def _log_report(commit: Commit) -> None:
-    lines = commit.read(LOAD_REPORT).where(F.col("date_imported") == commit.stamp).where("rows_read > 0")
-    for line in sorted(lines.collect()):
-        place = f"snapshot {line.snapshot_id}, {line.file_name}"
-        log.info("%s: processed %d of %d rows", place, line.rows_loaded, line.rows_read)
+def log_report(report: Report) -> None:
+    for line in report:
+        place = f"snapshot {line['snapshot_id']}, {line['file_name']}"
+        if not line["rows_read"]:
+            log.warning("%s: the file is missing or empty, so its table stays as it is", place)
+            continue
+        log.info("%s: processed %d of %d rows", place, line["rows_loaded"], line["rows_read"])
         if skipped := {kind: line[kind] for kind in VIOLATIONS if line[kind]}:
             log.warning("%s: skipped rows that violate constraints: %s", place, skipped)
+
+
+def report_frame(spark: SparkSession, report: Report) -> DataFrame:
+    """A report as a DataFrame."""
+    counts = ", ".join(f"{count}: bigint" for count in (*_COUNTS, "rows_deleted", "rows_stored"))
+    return literal_rows(spark, report, f"snapshot_id: bigint, file_name: string, {counts}")

@@ -1,15 +1,16 @@
 """Why a delivered row is not loaded. The rows of all files are judged together, with two joins in all."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.operators.frames import union_all
 from musterbook.operators.joins import skew_join
-from musterbook.plans.loading.merging import Catalog, known_ids
-from musterbook.schema import Table
-from musterbook.sources.feed import Scan, stack
+from musterbook.schema import PARENT_TABLES, Table
+from musterbook.sources.feed import Feed, Scan, stack
+from musterbook.storage.store import Commit
 
 _REASON = """
     CASE WHEN NOT owner_known THEN 'unknown_datasheet'
@@ -17,7 +18,14 @@ _REASON = """
          WHEN owner IS NULL OR key_rest IS NULL THEN 'null_key'
     END
 """
-_KNOWN_IN_TIME = "coalesce(known_since <= snapshot_id, false)"
+
+
+class Entries(NamedTuple):
+    """Delivered rows cut down to their keys, apart by the checks they need. A part without files is None."""
+
+    parents: DataFrame | None
+    plain_children: DataFrame | None
+    linking_children: DataFrame | None
 
 
 def key_parts(table: Table) -> dict[str, str]:
@@ -30,55 +38,82 @@ def key_parts(table: Table) -> dict[str, str]:
     return {"owner": f"CAST({owner} AS string)", "key_rest": key_rest or "''"}
 
 
-def screen(
-    scans: Sequence[Scan], parents: Catalog, extra: Callable[[Table], dict[str, str]] | None = None
-) -> DataFrame:
-    """Give each row the first `reason` that keeps it out of its table, or null.
-
-    The reasons are 'unknown_datasheet', 'unknown_target' and 'null_key'. Whether a row loses to a later
-    repeat of its key takes an aggregation and is left to the caller, so this also works on streams.
-
-    Returns `file_name`, `snapshot_id`, `row_id`, `reason`, the `key_parts`, and the `extra` columns.
-    """
+def entries_of(scans: Sequence[Scan], extra: Callable[[Table], dict[str, str]] | None = None) -> Entries:
+    """Keep of each row its `file_name`, `snapshot_id`, `row_id`, `key_parts`, target and `extra` columns."""
 
     def columns(table: Table) -> dict[str, str]:
-        chosen = key_parts(table) | {"owner_known": "true", "target_known": "true"}
+        chosen = key_parts(table) | (extra(table) if extra else {})
         if target := table.target:
-            passes_as_null = "false" if target.required else f"{target.name} IS NULL"
-            chosen |= {"target": target.name, "target_known": passes_as_null}
-        return chosen | (extra(table) if extra else {})
+            needed = "true" if target.required else f"{target.name} IS NOT NULL"
+            chosen |= {"target": target.name, "target_file": f"IF({needed}, '{target.parent}.csv', NULL)"}
+        return chosen
 
-    def stacked(belongs: Callable[[Table], object]) -> DataFrame | None:
+    def part(belongs: Callable[[Table], bool]) -> DataFrame | None:
         chosen = [scan for scan in scans if belongs(scan.tables[0])]
         return stack(chosen, columns, "snapshot_id", "row_id") if chosen else None
 
-    linking = stacked(lambda table: table.target)
-    other_children = stacked(lambda table: table.is_child and not table.target)
-    roots = stacked(lambda table: not table.is_child)
+    return Entries(
+        parents=part(lambda table: not table.is_child),
+        plain_children=part(lambda table: table.is_child and table.target is None),
+        linking_children=part(lambda table: table.target is not None),
+    )
 
-    if linking is not None:
-        linking = _check_targets(linking, [t for scan in scans for t in scan.tables if t.target], parents)
-    children = None
-    if linking is not None or other_children is not None:
-        children = _check_owners(union_all([linking, other_children]), parents)
-    return union_all([children, roots]).withColumn("reason", F.expr(_REASON)).drop("owner_known", "target_known")
 
+def checked_parents(tables: Iterable[Table]) -> list[Table]:
+    """The tables against which a load checks the rows of `tables`."""
+    names = {field.parent for table in tables if table.is_child for field in table.foreign_keys}
+    return [table for table in PARENT_TABLES if table.name in names]
 
-def _check_targets(rows: DataFrame, tables: Sequence[Table], parents: Catalog) -> DataFrame:
-    targets = union_all(
-        known_ids(parents, table.target.parent, "target").withColumn("file_name", F.lit(table.file_name))
-        for table in tables
-    )
-    return (
-        skew_join(rows, targets, ["target", "file_name"], "left")
-        .withColumn("target_known", F.expr(f"target_known OR {_KNOWN_IN_TIME}"))
-        .drop("target", "known_since")
-    )
+
+def delivered_ids(feed: Feed, parents: Sequence[Table], stored: Commit | None = None) -> DataFrame | None:
+    """The ids that a feed, or the store before it, has for some parent tables. See `first_sightings`."""
+    if not parents:
+        return None
+    delivered = [scan.rows.select("file_name", "id", "snapshot_id") for scan in feed.scans(parents)]
+    return first_sightings(union_all([*delivered, *stored_ids(stored, parents)]))
 
 
-def _check_owners(rows: DataFrame, parents: Catalog) -> DataFrame:
+def stored_ids(commit: Commit | None, parents: Iterable[Table]) -> list[DataFrame]:
+    """The `file_name`, `id` and first `snapshot_id` of stored rows, for each table that has any."""
+    return [
+        commit.read(table.name).selectExpr(f"'{table.file_name}' AS file_name", "id", "inserted_in AS snapshot_id")
+        for table in parents
+        if commit and commit.holds(table.name)
+    ]
+
+
+def first_sightings(sightings: DataFrame) -> DataFrame:
+    """One row per `id` and `parent_file`, with `known_since`, the first snapshot that had it."""
+    return sightings.groupBy("id", "file_name").agg(F.min("snapshot_id")).toDF("id", "parent_file", "known_since")
+
+
+def flag_known(rows: DataFrame, known: DataFrame, column: str, parent_file: str, flag: str) -> DataFrame:
+    """Add `flag`: whether `column` was known by the row's snapshot in the file that the SQL `parent_file` gives.
+
+    A row for which that is null has nothing to be checked against, and passes.
+    """
+    ids = known.withColumnRenamed("id", column)
     return (
-        skew_join(rows, known_ids(parents, "Datasheets", "owner"), "owner", "left")
-        .withColumn("owner_known", F.expr(_KNOWN_IN_TIME))
-        .drop("known_since")
+        skew_join(rows.selectExpr("*", f"{parent_file} AS parent_file"), ids, [column, "parent_file"], "left")
+        .selectExpr("*", f"coalesce(known_since <= snapshot_id, parent_file IS NULL) AS {flag}")
+        .drop("parent_file", "known_since")
     )
+
+
+def screen(entries: Entries, known: DataFrame | None) -> DataFrame:
+    """Give each entry the first `reason` that keeps it out of its table, or null.
+
+    The reasons are 'unknown_datasheet', 'unknown_target' and 'null_key'. Whether a row loses to a later
+    repeat of its key takes an aggregation and is left to the caller, so this also works on streams.
+    """
+    children, judged = [], []
+    if entries.linking_children is not None:
+        linking = flag_known(entries.linking_children, known, "target", "target_file", "target_known")
+        children.append(linking.drop("target", "target_file"))
+    if entries.plain_children is not None:
+        children.append(entries.plain_children.selectExpr("*", "true AS target_known"))
+    if children:
+        judged.append(flag_known(union_all(children), known, "owner", "'Datasheets.csv'", "owner_known"))
+    if entries.parents is not None:
+        judged.append(entries.parents.selectExpr("*", "true AS target_known", "true AS owner_known"))
+    return union_all(judged).selectExpr("* EXCEPT (owner_known, target_known)", f"{_REASON} AS reason")

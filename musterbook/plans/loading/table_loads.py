@@ -13,7 +13,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.plans.loading.merging import Replay, merge_into
-from musterbook.plans.loading.report import record_report
+from musterbook.plans.loading.report import count_rows, log_report
+from musterbook.plans.loading.screening import checked_parents, delivered_ids
 from musterbook.schema import Table, table_named
 from musterbook.session import side_by_side
 from musterbook.sources.feed import Feed
@@ -45,14 +46,13 @@ def load_table(store: Store, feed: Feed, table: Table) -> Commit:
     """Bring one stored table up to date with a feed. Calling it again without news changes nothing."""
     done = loaded_through(store.current(), table)
     pending = [id_ for id_ in feed.snapshots_with(table) if done is None or id_ > done]
-    parents = Replay(feed)
+    parents, known = Replay(feed), delivered_ids(feed, checked_parents([table]))
     for snapshot_ids in backlog_then_newest(pending):
         draft, batch = store.begin(), feed.only(snapshot_ids)
         merge = partial(merge_into, draft, table, batch.rows(table), parents)
-        report = partial(record_report, draft, batch, snapshot_ids, [table], parents)
-        side_by_side(store.spark, [merge, report])
+        _, draft.report = side_by_side(store.spark, [merge, partial(count_rows, batch, [table], known)])
         mark_loaded(draft, [table], max(snapshot_ids))
-        store.publish(draft)
+        log_report(store.publish(draft).report)
     return store.declare(table.name, table.schema)
 
 

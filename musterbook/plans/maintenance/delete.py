@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from musterbook.operators.joins import skew_join
 from musterbook.plans.changes.retired import undelivered_ids
-from musterbook.plans.importing.importer import table_figures
+from musterbook.plans.importing.figures import table_figures
 from musterbook.plans.maintenance.fill import filled_store
 from musterbook.schema import CHILD_TABLES, Table, table_named
 from musterbook.session import side_by_side

@@ -10,6 +10,7 @@ highest commit, so they never see the files of a run that was stopped, and a rer
 import json
 from collections.abc import Callable, Collection
 from copy import deepcopy
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from uuid import uuid4
 
@@ -51,7 +52,7 @@ class Store:
     def at(self, number: int) -> "Commit":
         """The store as one commit left it. Commit 0 is the store before anything was published."""
         if number == 0:
-            return Commit(self, 0, started_at=None, tables={}, properties={})
+            return Commit(self, 0, started_at=None, tables={}, properties={}, report=[])
         return Commit(self, number, **json.loads(self._commits.read_text(f"{number:010}.json")))
 
     def current(self) -> "Commit":
@@ -72,7 +73,7 @@ class Store:
 
     def publish(self, draft: "Draft") -> "Commit":
         """Show all changes of a draft to readers at once."""
-        manifest = {"started_at": draft.started_at, "tables": draft.tables, "properties": draft.properties}
+        manifest = {part: getattr(draft, part) for part in ("started_at", "tables", "properties", "report")}
         try:
             self._commits.create_text(f"{draft.number:010}.json", json.dumps(manifest))
         except FileExistsError as taken:
@@ -80,21 +81,27 @@ class Store:
         return self.at(draft.number)
 
 
+@dataclass
 class Commit:
     """One state of all tables.
 
     Attributes:
         started_at: When the run that made the commit began, as ISO text in UTC.
-        properties: Small JSON values published together with the tables, such as how far a load has come.
+        tables: The schema and the paths of each table.
+        properties: Small values that later commits inherit, such as how far a load has come.
+        report: The figures on the run that made this very commit.
     """
 
-    def __init__(self, store: Store, number: int, started_at: str | None, tables: dict, properties: dict):
-        self.store = store
-        self.spark = store.spark
-        self.number = number
-        self.started_at = started_at
-        self.tables = tables
-        self.properties = properties
+    store: Store
+    number: int
+    started_at: str | None
+    tables: dict[str, dict]
+    properties: dict
+    report: list[dict]
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.store.spark
 
     @property
     def stamp(self) -> Column:
@@ -119,10 +126,19 @@ class Commit:
 
     def read_paths(self, name: str, paths: Collection[str]) -> DataFrame:
         """The rows of a table that lie in the given folders or files."""
+        return self._scan(self.schema(name), paths)
+
+    def read_across(self, names: Collection[str], schema: str) -> DataFrame:
+        """Columns that several tables share, read in a single scan, with each row's `table_name`."""
+        paths = [path for name in names if self.holds(name) for path in self.paths(name)]
+        table_name = F.split_part(source_file(), F.lit("/"), F.lit(2)) if paths else F.lit("")
+        return self._scan(schema, paths).withColumn("table_name", table_name)
+
+    def _scan(self, schema: StructType | str, paths: Collection[str]) -> DataFrame:
         if not paths:
             # The limit tells the optimizer that there are no rows, so it drops joins and unions with them.
-            return self.spark.createDataFrame([], self.schema(name)).limit(0)
-        return self.spark.read.schema(self.schema(name)).parquet(*[f"{self.store.root}/{p}" for p in paths])
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*[f"{self.store.root}/{path}" for path in paths])
 
     def _entry(self, name: str) -> dict:
         if name not in self.tables:
@@ -135,7 +151,7 @@ class Draft(Commit):
 
     def __init__(self, base: Commit):
         now = datetime.now(UTC).replace(tzinfo=None).isoformat()
-        super().__init__(base.store, base.number + 1, now, deepcopy(base.tables), deepcopy(base.properties))
+        super().__init__(base.store, base.number + 1, now, deepcopy(base.tables), deepcopy(base.properties), [])
         self.base = base
 
     def create(self, name: str, schema: StructType) -> None:

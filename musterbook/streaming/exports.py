@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from musterbook.plans.downloads.validation import inspect_pieces
-from musterbook.plans.importing.importer import import_feed, table_figures
+from musterbook.plans.importing.figures import table_figures
+from musterbook.plans.importing.importer import import_feed
 from musterbook.plans.loading.table_loads import loaded_through
 from musterbook.schema import VERSION_HISTORY
 from musterbook.sources.exports import ExportFeed

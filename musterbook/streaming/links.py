@@ -4,25 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from musterbook.plans.loading.merging import Catalog, Replay
-from musterbook.plans.loading.screening import screen
+from musterbook.plans.loading.screening import checked_parents, delivered_ids, entries_of, screen
 from musterbook.schema import LINK_TABLES
 from musterbook.sources.landed import LandedFeed, landed_schema, stream_table, under_declared_names
-from musterbook.storage.scratch import scratch_path
-from musterbook.streaming.parents import freeze_ids
+from musterbook.storage.scratch import materialize, scratch_path
 from musterbook.streaming.running import catch_up
 
 _LINKS = "raw_links"
 
 
-def follow_links(landed: DataFrame, parents: Catalog, output_path: str) -> DataStreamWriter:
+def follow_links(landed: DataFrame, known: DataFrame, output_path: str) -> DataStreamWriter:
     """Write sound links to `links/route=accepted`, and the rest with a `reason` to `links/route=quarantine`.
 
-    Both folders belong to one file sink, whose log commits each batch to both exactly once.
+    Both folders belong to one file sink, whose log commits each batch to both exactly once. `known`,
+    the parents' `delivered_ids`, is written out first, so that no micro-batch has to work it out again.
     """
-    ids = freeze_ids(parents, [table.target.parent for table in LINK_TABLES])
     scan = under_declared_names(landed, _LINKS, LINK_TABLES)
-    routed = screen([scan], ids, extra=lambda _: {"target_id": "target_id"}).selectExpr(
+    entries = entries_of([scan], extra=lambda _: {"target_id": "target_id"})
+    routed = screen(entries, materialize(known, "known")).selectExpr(
         "row_id",
         "snapshot_id",
         "file_name",
@@ -47,7 +46,8 @@ def stream_route_orphan_links(spark: SparkSession, path: str, output_path: str |
     """Route the link rows that have arrived, and count per snapshot and file where they went."""
     output_path = output_path or scratch_path(spark, "routed")
     landed = stream_table(spark, path, _LINKS, landed_schema(_LINKS))
-    catch_up(follow_links(landed, Replay(LandedFeed(spark, path)), output_path))
+    known = delivered_ids(LandedFeed(spark, path), checked_parents(LINK_TABLES))
+    catch_up(follow_links(landed, known, output_path))
     return (
         routed_links(spark, output_path)
         .groupBy("snapshot_id", "file_name")

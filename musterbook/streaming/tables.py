@@ -16,18 +16,12 @@ from pyspark.sql.types import StructType
 from musterbook.functions.convert import convert_fields
 from musterbook.operators.joins import skew_join
 from musterbook.operators.merge import keep_last, upsert
-from musterbook.plans.loading.merging import (
-    DELIVERY_ORDER,
-    Catalog,
-    Replay,
-    stamp_new_rows,
-    where_known,
-    with_lineage,
-)
+from musterbook.plans.loading.merging import DELIVERY_ORDER, stamp_new_rows, with_lineage
+from musterbook.plans.loading.screening import delivered_ids, flag_known
 from musterbook.schema import OWNER, Table, table_named
 from musterbook.sources.landed import LandedFeed, landed_schema, stream_table
+from musterbook.storage.scratch import materialize
 from musterbook.storage.store import Commit, Store
-from musterbook.streaming.parents import freeze_ids
 from musterbook.streaming.running import catch_up, into_store
 
 LIVE_DATASHEETS = "live_datasheets"
@@ -78,14 +72,14 @@ def stream_upsert_datasheets(spark: SparkSession, path: str, output_path: str |
     return store.current().read(LIVE_DATASHEETS, *shown)
 
 
-def replace_keyword_batch(store: Store, parents: Catalog, landed: DataFrame) -> None:
+def replace_keyword_batch(store: Store, known: DataFrame, landed: DataFrame) -> None:
     """Merge landed keyword rows: per datasheet a newer snapshot replaces the set, and the same one adds to it.
 
     A null keyword is stored too. Should it be all that a snapshot has for a datasheet, it is the only
     memory of that snapshot, and it keeps older rows that arrive later from coming back.
     """
-    known = where_known(convert_fields(landed, _KEYWORDS.fields), _KEYWORDS.key_fields[0], parents)
-    batch = with_lineage(_KEYWORDS, known)
+    flagged = flag_known(convert_fields(landed, _KEYWORDS.fields), known, OWNER, "'Datasheets.csv'", "is_known")
+    batch = with_lineage(_KEYWORDS, flagged.where("is_known").drop("is_known"))
 
     def merge(stored: DataFrame) -> DataFrame:
         rows = stored.unionByName(batch)
@@ -96,11 +90,11 @@ def replace_keyword_batch(store: Store, parents: Catalog, landed: DataFrame) ->
     _merge_batch(store, LIVE_KEYWORDS, _KEYWORDS, batch, merge)
 
 
-def follow_keywords(landed: DataFrame, parents: Catalog, store: Store) -> DataStreamWriter:
-    """Keep the store's `live_keywords` table current. Read it with `live_keywords`."""
+def follow_keywords(landed: DataFrame, known: DataFrame, store: Store) -> DataStreamWriter:
+    """Keep the store's `live_keywords` table current, given the datasheets' `delivered_ids` in `known`."""
     store.declare(LIVE_KEYWORDS, _live_schema(_KEYWORDS))
-    datasheets = freeze_ids(parents, ["Datasheets"])
-    return into_store(landed, store, LIVE_KEYWORDS, partial(replace_keyword_batch, store, datasheets))
+    apply = partial(replace_keyword_batch, store, materialize(known, "known"))
+    return into_store(landed, store, LIVE_KEYWORDS, apply)
 
 
 def live_keywords(commit: Commit) -> DataFrame:
@@ -112,5 +106,5 @@ def stream_replace_keywords(spark: SparkSession, path: str, output_path: str | N
     """Apply the keyword rows that have arrived, and return each datasheet's newest set of keywords."""
     store = Store(spark, output_path)
     landed = stream_table(spark, path, "raw_keywords", landed_schema("raw_keywords"))
-    catch_up(follow_keywords(landed, Replay(LandedFeed(spark, path)), store))
+    catch_up(follow_keywords(landed, delivered_ids(LandedFeed(spark, path), [_DATASHEETS]), store))
     return live_keywords(store.current())

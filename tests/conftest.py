@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from musterbook.session import build_session
+from tests.landing import Landing
+from tests.messy import write_messy_landing
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +30,25 @@ def spark(tmp_path_factory):
 def sample_tables() -> Path:
     """The folder that holds the sample landing folders, one per scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def messy(tmp_path_factory) -> str:
+    """A small landing folder full of awkward rows."""
+    return write_messy_landing(tmp_path_factory.mktemp("messy"), seed=7)
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    """A landing folder whose tables have no rows."""
+    return Landing().write(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def sample(sample_tables) -> str:
+    return str(sample_tables / "sf0.01")
+
+
+@pytest.fixture(params=["sample", "messy", "empty"])
+def any_landing(request) -> str:
+    return request.getfixturevalue(request.param)
