@@ -19,7 +19,9 @@ _TIMESTAMP = r"\A(?!0000)\d{4}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?\z"
 
 def to_int(text: Column) -> Column:
     """A 32-bit integer: ASCII digits with an optional sign, possibly padded with white space."""
-    return F.when(text.rlike(_INTEGER), text).try_cast("int")
+    # Most line numbers are a single digit, which is far cheaper to recognise without the pattern.
+    one_digit = (F.octet_length(text) == 1) & text.between("0", "9")
+    return F.when(one_digit | text.rlike(_INTEGER), text).try_cast("int")
 
 
 def to_boolean(text: Column) -> Column:
@@ -48,9 +50,9 @@ def blank_to(text: Column, replacement: str | None) -> Column:
 def convert_fields(rows: DataFrame, fields: Iterable[Field]) -> DataFrame:
     """Give text columns their declared types and fill in the declared stand-ins for blanks."""
     changes = {}
-    for field in {field.name: field for field in fields}.values():
+    for field in fields:
         if field.type in CONVERTERS:
             changes[field.name] = CONVERTERS[field.type](F.col(field.name))
-        elif field.if_blank or field.blank_is_null:
+        elif field.is_converted:
             changes[field.name] = blank_to(F.col(field.name), field.if_blank)
     return rows.withColumns(changes) if changes else rows

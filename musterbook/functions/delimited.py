@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 # All repetitions are possessive, so matching takes linear time and constant stack on text of any length.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^|\r\n]++|\r(?!\n))*+'
-_RECORD_START = r"(?!\r?\n|\z)"
-_RECORD = rf"{_RECORD_START}{_FIELD}(?:\|{_FIELD})*+"
+_QUOTED = f'"{_INSIDE_QUOTES}"?+'
+_FIELD = f"(?:{_QUOTED})?+[^|]*+"
+# Plain text, a quoted part at the start of a field, a quote anywhere else, or a CR that ends no line.
+_RECORD = rf'(?:[^"\r\n]++|(?<![^|\n]){_QUOTED}|"|\r(?!\n))++'
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # Every Unicode white-space character; the last of them is U+3000.
@@ -23,7 +24,7 @@ _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 def has_records(text: Column) -> Column:
     """Whether the text holds anything but empty lines."""
-    return text.rlike(_RECORD_START)
+    return text.rlike(r"[^\r\n]|\r(?!\n)")
 
 
 def first_record(text: Column) -> Column:
@@ -32,8 +33,9 @@ def first_record(text: Column) -> Column:
 
 
 def split_records(text: Column) -> Column:
-    """The text of every record, in order. Empty lines are not records."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    """The text of every record, in order. Empty lines are not records. Without quotes, records are lines."""
+    lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    return F.when(text.contains('"'), F.regexp_extract_all(text, F.lit(_RECORD), 0)).otherwise(lines)
 
 
 def split_fields(record: Column) -> Column:

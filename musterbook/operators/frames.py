@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.text import nested_literal
@@ -18,6 +18,15 @@ def union_all(frames: Iterable[DataFrame | None]) -> DataFrame:
     return union_all(frames[:middle]).unionByName(union_all(frames[middle:]), allowMissingColumns=True)
 
 
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that it is evaluated once per row.
+
+    Spark copies the expression behind an ordinary column into every filter and lambda that uses it, where
+    it runs again for each array element. The output of a generator is never copied.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], columns: str) -> DataFrame:
     """A few constant rows, such as a list of file names, that need no Python worker to be read."""
     return spark.range(1, numPartitions=1).select(F.inline(nested_literal(rows, f"array<struct<{columns}>>")))

@@ -9,8 +9,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.operators.frames import union_all
-from musterbook.operators.joins import skew_join
+from musterbook.operators.joins import fan_out_join, skew_join
 from musterbook.storage.scratch import materialize, scratch_path, write_parquet
 
 # A longer stride may produce this many candidate paths for each path that is already known.
@@ -68,11 +67,11 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         paths = spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
         frontier = paths.where(F.col("hops") == depth).selectExpr("source", "target AS via")
         onward = paths.withColumnRenamed("source", "via")
-        stride = _affordable_stride(frontier, onward)
-        if not stride:
+        stride, candidates = _affordable_stride(frontier, onward)
+        if not candidates:
             return paths
         found = (
-            skew_join(frontier, onward.where(F.col("hops") <= stride), "via")
+            fan_out_join(frontier, onward.where(F.col("hops") <= stride), "via", candidates)
             .groupBy("source", "target")
             .agg((F.min("hops") + depth).alias("hops"))
             .join(paths, ["source", "target"], "anti")
@@ -80,8 +79,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         depth += stride
 
 
-def _affordable_stride(frontier: DataFrame, onward: DataFrame) -> int:
-    """The longest stride whose join stays in proportion to the result; 0 if no path can be extended.
+def _affordable_stride(frontier: DataFrame, onward: DataFrame) -> tuple[int, int]:
+    """The longest stride whose join stays in proportion to the result, and the size of that join.
 
     Around hubs a long stride would find the same pairs over and over. The size of the join is known from
     counts alone, and where it is too large the search advances by single hops.
@@ -95,6 +94,8 @@ def _affordable_stride(frontier: DataFrame, onward: DataFrame) -> int:
         .collect()
     )
     if not by_hops or not by_hops[0].candidates:
-        return 0
+        return 1, 0
     budget = _CANDIDATES_PER_KNOWN_PATH * sum(row.known for row in by_hops)
-    return max(1, sum(size <= budget for size in accumulate(row.candidates for row in by_hops)))
+    sizes = list(accumulate(row.candidates for row in by_hops))
+    stride = max(1, sum(size <= budget for size in sizes))
+    return stride, sizes[stride - 1]

@@ -1,10 +1,16 @@
 """Joins on ids, any one of which may be in a large share of the rows."""
 
 from collections.abc import Sequence
+from itertools import count
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+PAIRS_PER_TASK = 5_000_000
+
+_join_tags = count()
+
 
 def skew_join(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner", where: str | None = None
@@ -13,8 +19,8 @@ def skew_join(
 
     Adaptive execution splits an oversized join partition only if both inputs come straight from a
     shuffle and no later step relies on the join's partitioning. A join with a freshly aggregated table,
-    or one followed by a grouping on the same id, breaks these conditions without any warning. Comparing
-    the first key as bytes gives the join a partitioning of its own, so that they hold.
+    or one followed by a grouping on the same id, breaks these conditions without any warning. So both sides
+    append a tag to the first key that no other join uses, which gives the join a partitioning of its own.
 
     No broadcast is forced: Spark broadcasts `other` when it finds it small, and shuffles it otherwise.
 
@@ -27,9 +33,40 @@ def skew_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     twins = {key: f"other_{key}" for key in keys}
-    conditions = [f"binary(string(`{keys[0]}`)) = binary(string(`{twins[keys[0]]}`))"]
+    tag = next(_join_tags)
+    conditions = [f"concat(`{keys[0]}`, '{tag}') = concat(`{twins[keys[0]]}`, '{tag}')"]
     conditions += [f"`{key}` = `{twins[key]}`" for key in keys[1:]]
     if where:
         conditions.append(f"({where})")
     joined = rows.join(other.withColumnsRenamed(twins), F.expr(" AND ".join(conditions)), how)
     return joined.drop(*twins.values())
+
+
+def fan_out_join(
+    left: DataFrame, right: DataFrame, key: str, pairs: int, pairs_per_task: int = PAIRS_PER_TASK
+) -> DataFrame:
+    """An inner many-to-many join that is known to give about `pairs` rows, spread evenly over tasks.
+
+    Spark sizes tasks by their input, so it misses a key whose few rows multiply into very many. Here the
+    left rows of such a key are salted into slices of `pairs_per_task` results, and its right rows are
+    copied to every slice.
+    """
+    tasks = ceil(pairs / pairs_per_task)
+    if tasks <= 1:
+        return skew_join(left, right, key)
+    # Each of these keys has more than a task's worth of pairs, so there are fewer of them than tasks.
+    hot_keys = F.broadcast(
+        left.groupBy(key)
+        .agg(F.expr("count(*) AS left_rows"))
+        .join(right.groupBy(key).agg(F.expr("count(*) AS right_rows")), key)
+        .selectExpr(key, f"least(left_rows, ceil(left_rows * right_rows / {pairs_per_task})) AS slices")
+        .where("slices > 1")
+    )
+
+    def sliced(side: DataFrame, slice_no: str) -> DataFrame:
+        salted = side.join(hot_keys, key, "left").selectExpr(*side.columns, f"{slice_no} AS slice_no")
+        return salted.repartition(2 * tasks, key, "slice_no")
+
+    one_slice = f"pmod(xxhash64({', '.join(left.columns)}), coalesce(slices, 1))"
+    every_slice = "explode(sequence(0L, coalesce(slices, 1) - 1))"
+    return sliced(left, one_slice).join(sliced(right, every_slice), [key, "slice_no"]).drop("slice_no")

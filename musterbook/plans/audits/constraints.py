@@ -1,60 +1,68 @@
 """Checks of the declared keys, required columns, foreign keys and length limits.
 
 They look at every landed row, repeats and orphans included, and judge each snapshot as it was delivered.
+Each reads a landed table once, however many files that table holds.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.operators.joins import skew_join
 from musterbook.plans.audits.cells import cells
-from musterbook.plans.loading.screening import delivered_ids, key_parts
+from musterbook.plans.loading.screening import FILE_NAME, delivered_ids, flag_known, key_parts
 from musterbook.schema import DATA_TABLES, PARENT_TABLES, Field
-from musterbook.sources.feed import stack
+from musterbook.sources.feed import Scan, stack
 from musterbook.sources.landed import LandedFeed
 
 
 def primary_key_report(spark: SparkSession, path: str) -> DataFrame:
     """List the keys that a snapshot delivers more than once. Line numbers compare as numbers."""
+    single_column = F.col("file_name").isin([table.file_name for table in PARENT_TABLES])
+    row_key = F.when(single_column, F.col("owner")).otherwise(F.concat_ws("|", "owner", "key_rest"))
     return (
         stack(LandedFeed(spark, path).scans(DATA_TABLES), key_parts, "snapshot_id", "row_id")
-        .groupBy("snapshot_id", "file_name", "owner", "key_rest")
+        .groupBy("snapshot_id", "file_no", "owner", "key_rest")
         .agg(
-            F.count("*").alias("copies"),
+            F.expr("count(owner, key_rest) AS copies"),
             F.min("row_id").alias("first_row_id"),
             F.max("row_id").alias("last_row_id"),
         )
-        .where("copies > 1 AND owner IS NOT NULL AND key_rest IS NOT NULL")
-        .selectExpr("snapshot_id", "file_name", "owner || key_rest AS row_key", "copies", "first_row_id", "last_row_id")
+        .where("copies > 1")
+        .withColumn("file_name", F.expr(FILE_NAME))
+        .select("snapshot_id", "file_name", row_key.alias("row_key"), "copies", "first_row_id", "last_row_id")
     )
 
 
 def not_null_report(spark: SparkSession, path: str) -> DataFrame:
     """Count, per snapshot, the nulls and blanks left in each required column after typing and defaults."""
 
+    def counted(scan: Scan) -> Scan:
+        counts = ["count(*) AS rows_checked"]
+        for field in (field for field in scan.fields if field.required):
+            is_blank = f"`{field.name}` = ''" if field.type == "string" else "false"
+            counts.append(f"count_if(`{field.name}` IS NULL) AS {field.name}_nulls")
+            counts.append(f"count_if({is_blank}) AS {field.name}_blanks")
+        return Scan(scan.rows.groupBy("file_name", "snapshot_id").agg(*map(F.expr, counts)), scan.tables)
+
     def describe(field: Field) -> str | None:
-        is_blank = f"`{field.name}` = ''" if field.type == "string" else "false"
-        return f"`{field.name}` IS NULL AS is_null, {is_blank} AS is_blank" if field.required else None
+        return f"{field.name}_nulls AS null_values, {field.name}_blanks AS blank_values" if field.required else None
 
-    return (
-        cells(LandedFeed(spark, path).scans, describe)
-        .groupBy("snapshot_id", "file_name", "column_name")
-        .agg(
-            F.count("*").alias("rows_checked"),
-            F.count_if("is_null").alias("null_values"),
-            F.count_if("is_blank").alias("blank_values"),
-        )
-    )
+    report = cells(map(counted, LandedFeed(spark, path).scans(DATA_TABLES)), describe, "snapshot_id", "rows_checked")
+    return report.select("snapshot_id", "file_name", "column_name", "rows_checked", "null_values", "blank_values")
 
 
 def length_report(spark: SparkSession, path: str) -> DataFrame:
     """List the values that have more code points than their column allows. This needs no shuffle."""
 
+    def suspects(scan: Scan) -> Scan:
+        # A text has no more code points than bytes, and its size in bytes is known without reading it.
+        oversized = " OR ".join(f"octet_length(`{f.name}`) > {f.limit}" for f in scan.fields if f.limit)
+        return Scan(scan.rows.where(oversized), scan.tables)
+
     def describe(field: Field) -> str | None:
         return f"length(`{field.name}`) AS actual_length, {field.limit} AS max_length" if field.limit else None
 
     return (
-        cells(LandedFeed(spark, path).text_scans, describe)
+        cells(map(suspects, LandedFeed(spark, path).text_scans(DATA_TABLES)), describe, "snapshot_id", "row_id")
         .where("actual_length > max_length")
         .select("file_name", "row_id", "column_name", "snapshot_id", "actual_length", "max_length")
     )
@@ -67,18 +75,19 @@ def foreign_key_report(spark: SparkSession, path: str) -> DataFrame:
     """
 
     def describe(field: Field) -> str | None:
-        return f"'{field.parent}.csv' AS parent_file, `{field.name}` AS id" if field.parent else None
+        return f"'{field.parent}.csv' AS points_to, `{field.name}` AS id" if field.parent else None
 
     feed = LandedFeed(spark, path)
-    place = ["snapshot_id", "file_name", "column_name", "parent_file"]
-    used = cells(feed.scans, describe).groupBy(*place, "id").agg(F.count("id").alias("uses"))
-    delivered = delivered_ids(feed, PARENT_TABLES)
+    place = ["snapshot_id", "file_name", "column_name", "points_to"]
+    scans = feed.scans(table for table in DATA_TABLES if table.foreign_keys)
+    used = cells(scans, describe, "snapshot_id").groupBy(*place, "id").agg(F.count("id").alias("uses"))
     return (
-        skew_join(used, delivered, ["id", "parent_file"], "left", where="known_since <= snapshot_id")
+        flag_known(used, delivered_ids(feed, PARENT_TABLES), "id", "points_to", "is_known")
         .groupBy(*place)
         .agg(
             F.expr("sum(uses) AS rows_checked"),
-            F.expr("sum(IF(known_since IS NULL, uses, 0)) AS orphan_rows"),
-            F.expr("count_if(known_since IS NULL AND uses > 0) AS orphan_values"),
+            F.expr("sum(IF(is_known, 0, uses)) AS orphan_rows"),
+            F.expr("count_if(NOT is_known AND uses > 0) AS orphan_values"),
         )
+        .withColumnRenamed("points_to", "parent_file")
     )

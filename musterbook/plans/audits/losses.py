@@ -1,15 +1,16 @@
 """What the loads skip, overwrite or change on their own, so that no loss goes unnoticed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.functions.convert import to_date, to_int
+from musterbook.functions.convert import CONVERTERS
 from musterbook.operators.frames import union_all
 from musterbook.operators.joins import skew_join
 from musterbook.plans.audits.cells import cells
 from musterbook.plans.loading.merging import Replay, known_ids
-from musterbook.plans.loading.screening import checked_parents, delivered_ids, entries_of, screen
+from musterbook.plans.loading.screening import FILE_NAME, checked_parents, delivered_ids, entries_of, screen
 from musterbook.schema import CHILD_TABLES, DATA_TABLES, OWNER, Field
+from musterbook.sources.feed import Scan
 from musterbook.sources.landed import LandedFeed
 from musterbook.storage.scratch import materialize
 
@@ -19,18 +20,19 @@ def rejected_rows(spark: SparkSession, path: str, quarantine_path: str | None =
 
     The reason is 'unknown_datasheet', 'unknown_target', 'null_key' or 'duplicate'. The rows are written
     with their `raw_values` to the new folder `quarantine_path`, by default in scratch space. Only keys are
-    shuffled to find them; their texts are fetched afterwards.
+    read to find them; their texts are fetched afterwards.
     """
     feed = LandedFeed(spark, path)
     known = delivered_ids(feed, checked_parents(DATA_TABLES))
-    screened = materialize(screen(entries_of(feed.scans(DATA_TABLES)), known), "screened")
-    key = ["owner", "key_rest", "file_name", "snapshot_id"]
-    accepted = screened.where("reason IS NULL")
-    duplicates = skew_join(accepted, _repeated(accepted, key), key, "semi", where="row_id < kept_row_id")
-    rejected = union_all([screened.where("reason IS NOT NULL"), duplicates.withColumn("reason", F.lit("duplicate"))])
-    listed = ["file_name", "row_id", "snapshot_id", "reason"]
-    quarantined = rejected.select(*listed).join(feed.as_delivered(), ["file_name", "row_id"])
-    return materialize(quarantined, "rejected", quarantine_path).select(*listed)
+    screened = materialize(screen(entries_of(feed.scans(DATA_TABLES)), known).drop("file_name"), "screened")
+    key = ["owner", "key_rest", "file_no", "snapshot_id"]
+    sound = screened.where("reason IS NULL")
+    duplicates = skew_join(sound, _repeated(sound, key), key, "semi", where="row_id < kept_row_id")
+    rejected = union_all([screened.where("reason IS NOT NULL"), duplicates]).selectExpr(
+        f"{FILE_NAME} AS file_name", "row_id", "snapshot_id", "coalesce(reason, 'duplicate') AS reason"
+    )
+    quarantined = feed.with_raw_values(materialize(rejected, "rejected"))
+    return materialize(quarantined, "quarantine", quarantine_path).select(*rejected.columns)
 
 
 def _repeated(rows: DataFrame, key: list[str]) -> DataFrame:
@@ -62,29 +64,32 @@ def value_fix_report(spark: SparkSession, path: str) -> DataFrame:
     'forced_false'.
     """
 
+    def fixed(scan: Scan) -> Scan:
+        fixes = {f"{field.name}_fix": _fix(field) for field in scan.fields if field.is_converted}
+        return Scan(scan.rows.withColumns(fixes).dropna("all", subset=list(fixes)), scan.tables)
+
     def describe(field: Field) -> str | None:
-        if not (field.if_blank or field.blank_is_null):
-            return None
-        blank_fix = "defaulted" if field.if_blank else "blank_to_null"
-        return f"`{field.name}` AS text, '{field.type}' AS type, '{blank_fix}' AS blank_fix"
-
-    text, kind = F.col("text"), F.col("type")
-    fix = (
-        F.when(text.isNull(), None)
-        .when(text == "", F.col("blank_fix"))
-        .when((kind == "int") & to_int(text).isNull(), "unreadable")
-        .when((kind == "date") & to_date(text).isNull(), "unreadable")
-        .when((kind == "boolean") & ~text.rlike(r"(?i)\A(true|false)\z"), "forced_false")
-    )
+        return f"`{field.name}` AS text, {field.name}_fix AS fix" if field.is_converted else None
+
+    tables = [table for table in DATA_TABLES if any(field.is_converted for field in table.fields)]
     return (
-        cells(LandedFeed(spark, path).text_scans, describe)
-        .withColumn("fix", fix)
+        cells(map(fixed, LandedFeed(spark, path).text_scans(tables)), describe, "snapshot_id")
         .where("fix IS NOT NULL")
         .groupBy("snapshot_id", "file_name", "column_name", "fix")
-        .agg(F.count("*").alias("row_count"), F.min(text).alias("example"))
+        .agg(F.count("*").alias("row_count"), F.min("text").alias("example"))
     )
 
 
+def _fix(field: Field) -> Column:
+    text = F.col(field.name)
+    fix = F.when(text == "", "defaulted" if field.if_blank else "blank_to_null")
+    if field.type == "boolean":
+        return fix.when(~text.rlike(r"(?i)\A(true|false)\z"), "forced_false")
+    if field.type in CONVERTERS:
+        return fix.when(text.isNotNull() & CONVERTERS[field.type](text).isNull(), "unreadable")
+    return fix
+
+
 def late_parents(spark: SparkSession, path: str) -> DataFrame:
     """List the datasheets whose child rows came before them, and say when, if ever, they arrived.
 

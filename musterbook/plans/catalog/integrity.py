@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from musterbook.operators.frames import union_all
 from musterbook.operators.joins import skew_join
+from musterbook.plans.audits.cells import cells
 from musterbook.plans.catalog.access import open_catalog
 from musterbook.plans.loading.merging import Catalog
-from musterbook.schema import OWNER
+from musterbook.schema import DATA_TABLES, OWNER, PARENT_TABLES, Field
+from musterbook.sources.feed import scan_of
 
 # The child tables in which every playable unit has rows, by the flag that says it has none.
 _BASIC_CHILDREN = {
@@ -60,3 +62,40 @@ def incomplete_datasheets(spark: SparkSession, path: str) -> DataFrame:
         .where(" OR ".join(flags))
         .select(OWNER, "name", *flags)
     )
+
+
+def stored_violations(spark: SparkSession, path: str) -> DataFrame:
+    """Count the stored rows that break a 'not_null', 'length' or 'foreign_key' constraint, by column.
+
+    Parquet enforces none of them, and the ordinary importer lets through what it cannot fix. No rows means
+    that the catalog could be copied into a database with all the declared constraints.
+    """
+
+    def describe(field: Field) -> str | None:
+        if not (field.required or field.limit):
+            return None
+        column = f"`{field.name}`"
+        is_null = f"{column} IS NULL" if field.required else "false"
+        too_long = f"length({column}) > {field.limit}" if field.limit else "false"
+        parent_id = column if field.parent else "string(NULL)"
+        return f"{is_null} AS not_null, {too_long} AS length, {parent_id} AS id, '{field.parent or ''}' AS parent"
+
+    catalog, place = open_catalog(spark, path), ["file_name", "column_name"]
+    values = (
+        cells([scan_of(catalog.read(table.name), table) for table in DATA_TABLES], describe)
+        .where("not_null OR length OR id IS NOT NULL")
+        .groupBy(*place, "not_null", "length", "id", "parent")
+        .count()
+    )
+    parents = union_all(
+        catalog.read(table.name, "id").selectExpr("id", f"'{table.name}' AS parent", "true AS is_known")
+        for table in PARENT_TABLES
+    )
+    return (
+        skew_join(values, parents, ["id", "parent"], "left")
+        .withColumn("foreign_key", F.expr("id IS NOT NULL AND is_known IS NULL"))
+        .unpivot([*place, "count"], ["not_null", "length", "foreign_key"], "kind", "is_broken")
+        .where("is_broken")
+        .groupBy(*place, "kind")
+        .agg(F.sum("count").alias("row_count"))
+    )

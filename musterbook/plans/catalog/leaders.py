@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from musterbook.operators.frames import union_all
 from musterbook.operators.graph import component_roots, shortest_paths
-from musterbook.operators.joins import skew_join
+from musterbook.operators.joins import fan_out_join, skew_join
 from musterbook.plans.catalog.access import open_catalog
 from musterbook.plans.loading.merging import Catalog
 from musterbook.schema import OWNER
@@ -57,7 +57,8 @@ def attached_unit_stratagems(spark: SparkSession, path: str) -> DataFrame:
         "IF(leader_stratagems <= unit_stratagems, leader_id, attached_id) AS shorter",
         "IF(leader_stratagems <= unit_stratagems, attached_id, leader_id) AS longer",
     )
-    candidates = skew_join(oriented, links.toDF("shorter", "stratagem_id"), "shorter")
+    lookups = sized.selectExpr("zeroifnull(sum(least(leader_stratagems, unit_stratagems)))").first()[0]
+    candidates = fan_out_join(links.toDF("shorter", "stratagem_id"), oriented, "shorter", lookups)
     shared = skew_join(candidates, links.toDF("longer", "stratagem_id"), ["longer", "stratagem_id"], "semi")
     return (
         union_all([sized, shared.select(*pair, "stratagem_id")])

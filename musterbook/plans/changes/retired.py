@@ -1,32 +1,32 @@
 """Parent rows that the publisher has stopped delivering. An upsert would keep them for ever."""
 
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.operators.frames import union_all
+from musterbook.operators.frames import literal_rows, union_all
 from musterbook.schema import PARENT_TABLES, Table
 from musterbook.sources.feed import Feed
 from musterbook.sources.landed import LandedFeed
 
 
-def undelivered_ids(feed: Feed, tables: Iterable[Table]) -> DataFrame:
+def undelivered_ids(feed: Feed, tables: Sequence[Table]) -> DataFrame:
     """The ids that the newest delivery of their file lacks. A file missing altogether retires nothing."""
-    rows = union_all(scan.rows.select("file_name", "id", "snapshot_id") for scan in feed.scans(tables))
-    newest_first = Window.partitionBy("file_name").orderBy(F.desc("last_seen_in"))
+    missed, outdated = Counter(), []
+    for file_name, snapshot_id in sorted(feed.deliveries(tables), reverse=True):
+        if later := missed[file_name]:
+            outdated.append({"file_name": file_name, "last_seen_in": snapshot_id, "deliveries_missed": later})
+        missed[file_name] += 1
     # One row per file and download, whatever the size of the catalog, which makes it safe to broadcast.
-    outdated = (
-        rows.selectExpr("file_name", "snapshot_id AS last_seen_in")
-        .distinct()
-        .withColumn("deliveries_missed", F.row_number().over(newest_first).cast("bigint") - 1)
-        .where("deliveries_missed > 0")
-    )
+    older = literal_rows(feed.spark, outdated, "file_name: string, last_seen_in: bigint, deliveries_missed: bigint")
+    rows = union_all(scan.rows.select("file_name", "id", "snapshot_id") for scan in feed.scans(tables))
     return (
         rows.dropna(subset=["id"])
         .groupBy("file_name", "id")
         .agg(F.min("snapshot_id").alias("first_seen_in"), F.max("snapshot_id").alias("last_seen_in"))
-        .join(F.broadcast(outdated), ["file_name", "last_seen_in"])
+        .join(F.broadcast(older), ["file_name", "last_seen_in"])
         .select("file_name", "id", "first_seen_in", "last_seen_in", "deliveries_missed")
     )
 

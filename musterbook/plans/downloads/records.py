@@ -44,10 +44,15 @@ def scan_export_fields(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def sample_preview(spark: SparkSession, path: str, records: int = 3, width: int = 50) -> DataFrame:
-    """Show the first `records` of every readable piece under its raw header, values cut to `width`."""
+def sample_preview(spark: SparkSession, path: str) -> DataFrame:
+    """Show how every downloaded piece begins, so that shifted or garbled columns catch the eye."""
+    return preview(read_pieces(spark, path))
+
+
+def preview(pieces: DataFrame, records: int = 3, width: int = 50) -> DataFrame:
+    """The first `records` of every readable piece under its raw header, with values cut to `width`."""
     return (
-        data_records(open_readable(read_pieces(spark, path)), first=records)
+        data_records(open_readable(pieces), first=records)
         .select("*", F.posexplode("header").alias("position", "column_name"))
         .select(
             "file_id",

@@ -7,15 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.delimited import clean_name, split_records
+from musterbook.schema import FILE_NAMES
 from musterbook.sources.exports import announced_versions
-from musterbook.sources.pieces import (
-    FILE_NAMES,
-    FIRST_HTTP_ERROR,
-    declared_fields,
-    is_readable,
-    read_pieces,
-    with_header,
-)
+from musterbook.sources.pieces import FIRST_HTTP_ERROR, declared_fields, is_readable, read_pieces, with_header
 
 _ERROR = f"""
     CASE WHEN http_status IS NULL THEN 'the server did not answer'
@@ -32,7 +26,7 @@ def inspect_pieces(pieces: DataFrame) -> DataFrame:
     that are `missing` or `extra`. Names are compared as delivered, so that a stray byte-order mark or a
     trailing delimiter shows up although the importer would cope with it.
     """
-    readable_only = pieces.withColumn("success", is_readable()).withColumn("content", F.expr("IF(success, content, NULL)"))
+    readable_only = pieces.withColumns({"success": is_readable(), "content": F.when(is_readable(), F.col("content"))})
     return (
         with_header(readable_only)
         .withColumn("expected", declared_fields()["header"])

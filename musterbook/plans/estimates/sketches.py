@@ -83,9 +83,10 @@ def approx_hot_link_targets(spark: SparkSession, path: str, share: float = 0.001
         .selectExpr("to_json(array(file_name, target_id)) AS item", f"spark_partition_id() % {_MERGE_GROUPS} AS part")
         .groupBy("part")
         .agg(F.expr(f"approx_top_k_accumulate(item, {_TRACKED_ITEMS}) AS sketch"), F.expr("count(*) AS row_count"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {_TRACKED_ITEMS}) AS sketch"), F.expr("sum(row_count) AS total_rows"))
-        .where("total_rows > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most}))", "total_rows")
+        # Without rows there is no such group, whereas an ungrouped merge of no sketches fails.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {_TRACKED_ITEMS}) AS sketch"), F.sum("row_count").alias("total"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most}))", "total AS total_rows")
         .where(F.col("count") >= F.col("total_rows") * share)
         .withColumn("item", F.from_json("item", "array<string>"))
         .selectExpr("item[0] AS file_name", "item[1] AS target_id", "count AS estimated_rows", "total_rows")

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterbook.plans.importing.gate import decide_all, due
 from musterbook.plans.importing.importer import import_feed, with_declared_tables
 from musterbook.plans.loading.merging import Catalog
+from musterbook.plans.loading.report import balance_tables, report_frame
 from musterbook.plans.loading.table_loads import load_table
 from musterbook.schema import TABLES, table_named
 from musterbook.sources.exports import ExportFeed
@@ -26,6 +28,14 @@ def import_export_files(spark: SparkSession, path: str, store_path: str | None =
     return as_text_rows(with_declared_tables(store))
 
 
+def export_load_report(spark: SparkSession, path: str) -> DataFrame:
+    """A dry run of importing the downloaded exports into an empty store: the rows it would load and skip."""
+    feed = ExportFeed(read_pieces(spark, path))
+    export_ids = due(decide_all(None, feed))
+    report = balance_tables(None, feed.only(export_ids), export_ids, TABLES)
+    return report_frame(spark, report).withColumnRenamed("snapshot_id", "export_id")
+
+
 def as_text_rows(catalog: Catalog) -> DataFrame:
     """Every row of every table in one shape, for comparing stores: `row_key` and `row_values` as text."""
 

@@ -9,14 +9,14 @@ from collections.abc import Collection
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.operators.frames import literal_rows, union_all
 from musterbook.plans.importing.gate import LOAD, Gate, announcements, due
-from musterbook.plans.importing.importer import publish_snapshots, with_declared_tables
-from musterbook.plans.loading.report import Report
+from musterbook.plans.importing.importer import ImportResult, publish_snapshots, with_declared_tables
 from musterbook.plans.loading.screening import (
+    FILE_NAME,
     Entries,
     entries_of,
     first_sightings,
@@ -52,12 +52,11 @@ _MAY_REPEAT_KEYS = [
 _PARENT_FOREIGN_KEYS = table_named("Datasheets").foreign_keys
 
 
-class StrictResult(NamedTuple):
-    """The decision on each snapshot, the report on the loaded ones, and what each refused one breaks."""
+class Verdicts(NamedTuple):
+    """The decision on each snapshot and, for each refused one, its `ConstraintCheck.findings`."""
 
     decisions: dict[int, str]
-    report: Report
-    broken: dict[int, list[str]]
+    findings: list[Row]
 
 
 class ConstraintCheck:
@@ -67,7 +66,7 @@ class ConstraintCheck:
     touches only its share of these, and no long text is ever shuffled.
     """
 
-    def __init__(self, feed: Feed, stored: Commit):
+    def __init__(self, feed: Feed, stored: Commit | None):
         def written(part: DataFrame) -> DataFrame:
             return materialize(part, "entries", partition_by="snapshot_id")
 
@@ -94,7 +93,8 @@ class ConstraintCheck:
                 "* EXCEPT (broken, is_known)",
                 f"coalesce(broken, IF(is_known, NULL, 'foreign key {field.name}')) AS broken",
             )
-        return keys.where("broken IS NOT NULL").groupBy("file_name", "broken").agg(F.expr("count(*) AS key_count"))
+        violating = keys.where("broken IS NOT NULL")
+        return violating.groupBy("snapshot_id", "file_name", "broken").agg(F.expr("count(*) AS key_count"))
 
 
 def _row_facts(table: Table) -> dict[str, str]:
@@ -115,32 +115,44 @@ def _last_rows(screened: DataFrame) -> DataFrame:
     facts = F.struct(broken, *[field.name for field in _PARENT_FOREIGN_KEYS])
     repeated = (F.col("copies") > 1) & ~F.col("file_name").isin(_MAY_REPEAT_KEYS)
     return (
-        screened.groupBy("snapshot_id", "file_name", "owner", "key_rest")
+        screened.groupBy("snapshot_id", "file_no", "owner", "key_rest")
         .agg(F.count("*").alias("copies"), F.max_by(facts, "row_id").alias("last_row"))
-        .select("snapshot_id", "file_name", "copies", "last_row.*")
+        .selectExpr("snapshot_id", f"{FILE_NAME} AS file_name", "copies", "last_row.*")
         .withColumn("broken", F.coalesce("broken", F.when(repeated, "primary key")))
     )
 
 
-def import_feed_strictly(store: Store, feed: Feed) -> StrictResult:
-    """Judge the snapshots one by one, since each may rely on accepted ones, then publish those together."""
-    draft = with_declared_tables(store)
-    gate, snapshots = Gate(draft.base), announcements(feed)
+def judge_strictly(stored: Commit | None, feed: Feed) -> Verdicts:
+    """Judge the snapshots one by one, because each may rely on the parents of those accepted before it."""
+    gate, snapshots = Gate(stored), announcements(feed)
     candidates = [snapshot.snapshot_id for snapshot in snapshots if gate.decide(snapshot) == LOAD]
-    check = ConstraintCheck(feed.only(candidates), draft.base) if candidates else None
-    decisions, broken = {}, {}
+    check = ConstraintCheck(feed.only(candidates), stored) if candidates else None
+    verdicts = Verdicts({}, [])
     for snapshot in snapshots:
-        snapshot_id, decision = snapshot.snapshot_id, gate.decide(snapshot)
+        decision = gate.decide(snapshot)
         if decision == LOAD:
-            if findings := check.findings(snapshot_id, accepted=due(decisions)).collect():
+            if findings := check.findings(snapshot.snapshot_id, accepted=due(verdicts.decisions)).collect():
                 decision = REFUSE
-                broken[snapshot_id] = sorted(f"{finding.file_name}: {finding.broken}" for finding in findings)
-                log.error("snapshot %d is refused: %s", snapshot_id, "; ".join(broken[snapshot_id]))
+                verdicts.findings.extend(sorted(findings))
             else:
                 gate.admit(snapshot)
-        decisions[snapshot_id] = decision
-    report = publish_snapshots(draft, feed, due(decisions)).report if due(decisions) else []
-    return StrictResult(decisions, report, broken)
+        verdicts.decisions[snapshot.snapshot_id] = decision
+    return verdicts
+
+
+def import_feed_strictly(store: Store, feed: Feed) -> ImportResult:
+    """Publish the snapshots that are both newer and sound, and log what is wrong with each refused one."""
+    draft = with_declared_tables(store)
+    decisions, findings = judge_strictly(draft.base, feed)
+    for finding in findings:
+        log.error("snapshot %d is refused: %s breaks '%s' (keys: %d)", *finding)
+    return ImportResult(decisions, publish_snapshots(draft, feed, due(decisions)).report if due(decisions) else [])
+
+
+def strict_violations(spark: SparkSession, path: str) -> DataFrame:
+    """A dry run of the strict import: the constraints for which it would refuse each landed snapshot."""
+    findings = [finding.asDict() for finding in judge_strictly(None, LandedFeed(spark, path)).findings]
+    return literal_rows(spark, findings, "snapshot_id: bigint, file_name: string, broken: string, key_count: bigint")
 
 
 def import_strict(spark: SparkSession, path: str, store_path: str | None = None) -> DataFrame:
@@ -152,9 +164,9 @@ def import_strict(spark: SparkSession, path: str, store_path: str | None = None)
     store = Store(spark, store_path)
     datasheets = with_declared_tables(store).read("Datasheets").count()
     result = import_feed_strictly(store, LandedFeed(spark, path))
-    sizes = {line["snapshot_id"]: line["rows_stored"] for line in result.report if line["file_name"] == "Datasheets.csv"}
+    sizes = {(line["snapshot_id"], line["file_name"]): line["rows_stored"] for line in result.report}
     outcomes = []
     for snapshot_id, outcome in result.decisions.items():
-        datasheets = sizes.get(snapshot_id, datasheets)
+        datasheets = sizes.get((snapshot_id, "Datasheets.csv"), datasheets)
         outcomes.append({"snapshot_id": snapshot_id, "outcome": outcome, "datasheets": datasheets})
     return literal_rows(spark, outcomes, "snapshot_id: bigint, outcome: string, datasheets: bigint")

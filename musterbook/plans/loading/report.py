@@ -7,12 +7,13 @@ task metrics, so they stay exact when tasks are retried.
 
 import logging
 from collections.abc import Collection, Sequence
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook.operators.frames import literal_rows, union_all
-from musterbook.plans.loading.screening import entries_of, key_parts, screen
+from musterbook.plans.loading.screening import FILE_NAME, checked_parents, delivered_ids, entries_of, key_parts, screen
 from musterbook.schema import Table
 from musterbook.sources.feed import Feed, scan_of, stack
 from musterbook.storage.store import Commit
@@ -33,31 +34,30 @@ _COUNTS = {"rows_read": "sum(copies)", **VIOLATIONS, "rows_loaded": "count_if(re
 
 def count_rows(feed: Feed, tables: Sequence[Table], known: DataFrame | None) -> Report:
     """The processed and skipped rows of every delivery of some files."""
-    counted = _count(_copies_per_key(feed, tables, known), "snapshot_id", "file_name")
-    return [line.asDict() for line in sorted(counted.collect())]
+    counted = _count(_copies_per_key(feed, tables, known), "snapshot_id", "file_no")
+    return sorted(_lines(counted), key=itemgetter("snapshot_id", "file_name"))
 
 
-def balance_tables(
-    before: Commit, feed: Feed, snapshot_ids: Collection[int], tables: Sequence[Table], known: DataFrame | None
-) -> Report:
+def balance_tables(before: Commit | None, feed: Feed, snapshot_ids: Collection[int], tables: Sequence[Table]) -> Report:
     """`count_rows`, also for files without rows, plus the effect that each snapshot has on the table.
 
     `rows_deleted` counts the stored child rows that it replaces; `rows_stored` is the size after it.
     """
-    held = [scan_of(before.read(table.name), table) for table in tables if before.holds(table.name)]
+    known = delivered_ids(feed, checked_parents(tables), before)
+    held = [scan_of(before.read(table.name), table) for table in tables if before and before.holds(table.name)]
     stored_keys = stack(held, key_parts).selectExpr("*", "1 AS copies") if held else None
     # Stored rows count as a first delivery, with a null snapshot.
     per_owner = _count(
-        union_all([_copies_per_key(feed, tables, known), stored_keys]), "file_name", "owner", "snapshot_id"
+        union_all([_copies_per_key(feed, tables, known), stored_keys]), "file_no", "owner", "snapshot_id"
     )
     # A delivery displaces what the one before it loaded. An owner has one row per snapshot here at most.
-    deliveries = Window.partitionBy("file_name", "owner", F.expr("unknown_datasheets = 0")).orderBy("snapshot_id")
+    deliveries = Window.partitionBy("file_no", "owner", F.expr("unknown_datasheets = 0")).orderBy("snapshot_id")
     totals = (
         per_owner.withColumn("displaced", F.lag("rows_loaded", default=0).over(deliveries))
-        .groupBy("snapshot_id", "file_name")
+        .groupBy("snapshot_id", "file_no")
         .agg(*[F.expr(f"sum({count}) AS {count}") for count in (*_COUNTS, "displaced")])
     )
-    counted = {(line.snapshot_id, line.file_name): line.asDict() for line in totals.collect()}
+    counted = {(line["snapshot_id"], line["file_name"]): line for line in _lines(totals)}
 
     nothing = dict.fromkeys([*_COUNTS, "displaced"], 0)
     sizes = {table: counted.get((None, table.file_name), nothing)["rows_loaded"] for table in tables}
@@ -74,13 +74,18 @@ def balance_tables(
 
 def _copies_per_key(feed: Feed, tables: Sequence[Table], known: DataFrame | None) -> DataFrame:
     screened = screen(entries_of(feed.scans(tables)), known)
-    return screened.groupBy("file_name", "snapshot_id", "owner", "key_rest", "reason").agg(F.expr("count(*) AS copies"))
+    return screened.groupBy("file_no", "snapshot_id", "owner", "key_rest", "reason").agg(F.expr("count(*) AS copies"))
 
 
 def _count(keys: DataFrame, *per: str) -> DataFrame:
     return keys.groupBy(*per).agg(*[F.expr(f"{sql} AS {name}") for name, sql in _COUNTS.items()])
 
 
+def _lines(totals: DataFrame) -> Report:
+    named = totals.selectExpr(f"{FILE_NAME} AS file_name", "* EXCEPT (file_no)")
+    return [line.asDict() for line in named.collect()]
+
+
 def log_report(report: Report) -> None:
     for line in report:
         place = f"snapshot {line['snapshot_id']}, {line['file_name']}"

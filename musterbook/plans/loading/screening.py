@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from musterbook.operators.frames import union_all
 from musterbook.operators.joins import skew_join
-from musterbook.schema import PARENT_TABLES, Table
+from musterbook.schema import FILE_NAMES, PARENT_TABLES, Table
 from musterbook.sources.feed import Feed, Scan, stack
 from musterbook.storage.store import Commit
 
+# The name behind a `file_no`. Shuffles carry the number, because a name is longer than most keys.
+FILE_NAME = f"array({', '.join(map(repr, FILE_NAMES))})[file_no]"
+
 _REASON = """
     CASE WHEN NOT owner_known THEN 'unknown_datasheet'
          WHEN NOT target_known THEN 'unknown_target'
@@ -29,13 +32,13 @@ class Entries(NamedTuple):
 
 
 def key_parts(table: Table) -> dict[str, str]:
-    """Any table's key as two texts: `owner`, its first column, and `key_rest`, each other one after a '|'.
+    """Any table's key in one shape: `file_no`, its first column as `owner`, and the others as `key_rest`.
 
-    Only the last column of a key can be free text, so different keys never give the same pair.
+    Only the last column of a key can be free text, so joining the others with '|' confuses no two keys.
     """
-    owner, *others = table.key
-    key_rest = " || ".join(f"'|' || CAST({column} AS string)" for column in others)
-    return {"owner": f"CAST({owner} AS string)", "key_rest": key_rest or "''"}
+    owner, *others = [f"string({column})" for column in table.key]
+    key_rest = " || '|' || ".join(others) or "''"
+    return {"file_no": str(FILE_NAMES.index(table.file_name)), "owner": owner, "key_rest": key_rest}
 
 
 def entries_of(scans: Sequence[Scan], extra: Callable[[Table], dict[str, str]] | None = None) -> Entries:

@@ -9,5 +9,6 @@ WITH newest AS (
 )
 SELECT * EXCLUDE (snapshot_id, row_id), snapshot_id AS inserted_in
 FROM newest n
-WHERE EXISTS (SELECT 1 FROM load_detachment_abilities p WHERE p.id = n.detachment_ability_id AND p.inserted_in <= n.snapshot_id)
+WHERE EXISTS (SELECT 1 FROM load_detachment_abilities p
+              WHERE p.id = n.detachment_ability_id AND p.inserted_in <= n.snapshot_id)
 QUALIFY row_id = max(row_id) OVER (PARTITION BY datasheet_id, detachment_ability_id)

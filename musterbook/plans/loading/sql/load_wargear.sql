@@ -1,7 +1,8 @@
 WITH newest AS (
     SELECT r.datasheet_id,
            try_cast(regexp_extract(line, '^[[:space:]]*([+-]?[0-9]+)[[:space:]]*$', 1) AS INTEGER) AS line,
-           try_cast(regexp_extract(line_in_wargear, '^[[:space:]]*([+-]?[0-9]+)[[:space:]]*$', 1) AS INTEGER) AS line_in_wargear,
+           try_cast(regexp_extract(line_in_wargear, '^[[:space:]]*([+-]?[0-9]+)[[:space:]]*$', 1) AS INTEGER)
+               AS line_in_wargear,
            dice, name, description, range, type, a, bs_ws, s, ap, r.d, r.snapshot_id, r.row_id
     FROM raw_wargear r
     SEMI JOIN load_datasheets d ON d.id = r.datasheet_id AND d.inserted_in <= r.snapshot_id

@@ -4,6 +4,7 @@ from musterbook.schema.model import OWNER, Field, Table, UnknownTableError, depe
 from musterbook.schema.tables import (
     CHILD_TABLES,
     DATA_TABLES,
+    FILE_NAMES,
     LINK_TABLES,
     PARENT_TABLES,
     RULE_TABLES,
@@ -16,6 +17,7 @@ from musterbook.schema.tables import (
 __all__ = [
     "CHILD_TABLES",
     "DATA_TABLES",
+    "FILE_NAMES",
     "LINK_TABLES",
     "OWNER",
     "PARENT_TABLES",

@@ -54,9 +54,10 @@ class Field:
         return self.header.lower()
 
     @property
-    def blank_is_null(self) -> bool:
-        """Blank means "no value" in typed columns and optional foreign keys; elsewhere it is text."""
-        return self.type != "string" or (self.parent is not None and not self.required)
+    def is_converted(self) -> bool:
+        """Whether a load may change the delivered text: by typing it, or by filling or nulling a blank id."""
+        is_optional_id = self.parent is not None and not self.required
+        return self.type != "string" or self.if_blank is not None or is_optional_id
 
 
 @dataclass(frozen=True)

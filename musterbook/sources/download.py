@@ -1,0 +1,54 @@
+"""Fetching an export from the publisher's web site. The executors make the requests."""
+
+import time
+from datetime import UTC, datetime
+from http.client import HTTPException
+from urllib.error import HTTPError
+from urllib.request import urlopen
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from musterbook.operators.frames import literal_rows
+from musterbook.schema import FILE_NAMES
+from musterbook.storage.scratch import materialize
+
+
+def export_addresses(spark: SparkSession, base_url: str, export_id: int) -> DataFrame:
+    """The `url` of each of the 19 files of an export that is published under one address."""
+    files = [
+        {"file_id": file_id, "export_id": export_id, "file_name": name, "url": f"{base_url.rstrip('/')}/{name}"}
+        for file_id, name in enumerate(FILE_NAMES, start=export_id * len(FILE_NAMES))
+    ]
+    return literal_rows(spark, files, "file_id: bigint, export_id: bigint, file_name: string, url: string")
+
+
+def download(addresses: DataFrame, connections: int = 1, pause: float = 0.5, timeout: float = 30) -> DataFrame:
+    """Fetch every `url` and return the answers as pieces. A failure is a piece too, not an error.
+
+    The answers are written to scratch space at once, so that no later step repeats a request.
+
+    Args:
+        addresses: One row per piece, with `file_id`, `export_id`, `file_name` and `url`.
+        connections: How many tasks fetch at the same time.
+        pause: The seconds that each waits between requests, to stay below the site's rate limit.
+        timeout: The seconds after which a silent server counts as not having answered.
+    """
+
+    # Defined here so that it is sent to the executors by value; they need not have this package.
+    def fetch(url: str) -> tuple[datetime, int | None, str | None]:
+        status = body = None
+        try:
+            with urlopen(url, timeout=timeout) as answer:
+                body, status = answer.read().decode("utf-8", "replace"), answer.status or 200
+        except HTTPError as refusal:
+            status = refusal.code
+        except (OSError, HTTPException):
+            pass
+        fetched_at = datetime.now(UTC).replace(tzinfo=None)
+        time.sleep(pause)
+        return fetched_at, status, body
+
+    answer_of = F.udf(fetch, "fetched_at timestamp_ntz, http_status int, content string", useArrow=False)
+    answered = addresses.repartition(connections).withColumn("answer", answer_of.asNondeterministic()("url"))
+    return materialize(answered.select("file_id", "export_id", "file_name", "answer.*"), "download")

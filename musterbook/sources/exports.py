@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from musterbook.functions.convert import to_timestamp
 from musterbook.operators.frames import union_all
 from musterbook.operators.merge import UNSENT
-from musterbook.schema import VERSION_HISTORY, Table, table_named
+from musterbook.schema import FILE_NAMES, VERSION_HISTORY, Table, table_named
 from musterbook.sources.feed import Feed
-from musterbook.sources.pieces import FILE_NAMES, data_records, open_readable, typed_rows, with_cells
+from musterbook.sources.pieces import data_records, open_readable, typed_rows, with_cells
 from musterbook.storage.scratch import materialize
 
 

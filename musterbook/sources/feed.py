@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.operators.frames import union_all
-from musterbook.schema import Table
+from musterbook.schema import Field, Table
 
 
 class Scan(NamedTuple):
@@ -16,6 +16,11 @@ class Scan(NamedTuple):
     rows: DataFrame
     tables: Sequence[Table]
 
+    @property
+    def fields(self) -> list[Field]:
+        """The fields that any of the files declares. Files read together agree on those they share."""
+        return list({field.name: field for table in self.tables for field in table.fields}.values())
+
 
 class Feed(ABC):
     """A series of full snapshots of the catalog, ordered by `snapshot_id`."""

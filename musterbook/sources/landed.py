@@ -90,15 +90,17 @@ class LandedFeed(Feed):
             self._opened[name] = rows
         return self._opened[name]
 
-    def as_delivered(self) -> DataFrame:
-        """The rows of all data files by `file_name` and `row_id`, with their fields as the map `raw_values`."""
+    def with_raw_values(self, chosen: DataFrame) -> DataFrame:
+        """Add the map `raw_values`, all fields as delivered, to rows that name a `file_name` and `row_id`."""
 
-        def packed(name: str, held: Sequence[Table]) -> DataFrame:
-            file_name = "file_name" if len(held) > 1 else f"'{held[0].file_name}' AS file_name"
-            entries = ", ".join(f"'{column}', `{column}`" for column in _delivered_columns(name))
-            return self.landed(name).selectExpr(file_name, "row_id", f"map({entries}) AS raw_values")
+        def fetch(name: str, held: Sequence[Table]) -> DataFrame:
+            wanted = chosen.where(F.col("file_name").isin([table.file_name for table in held]))
+            columns = _delivered_columns(name)
+            entries = ", ".join(f"'{column}', `{column}`" for column in columns)
+            joined = self.landed(name).select("row_id", *columns).join(wanted, "row_id")
+            return joined.selectExpr(*chosen.columns, f"map({entries}) AS raw_values")
 
-        return union_all(packed(name, held) for name, held in LANDED_TABLES.items() if VERSION_HISTORY not in held)
+        return union_all(fetch(name, held) for name, held in LANDED_TABLES.items() if VERSION_HISTORY not in held)
 
     def versions(self) -> DataFrame:
         highest = to_timestamp(F.col("last_update")).alias("highest_version")
@@ -114,10 +116,7 @@ class LandedFeed(Feed):
         return scans
 
     def scans(self, tables: Iterable[Table]) -> list[Scan]:
-        return [
-            Scan(convert_fields(rows, (field for table in held for field in table.fields)), held)
-            for rows, held in self.text_scans(tables)
-        ]
+        return [Scan(convert_fields(scan.rows, scan.fields), scan.tables) for scan in self.text_scans(tables)]
 
     def rows(self, table: Table) -> DataFrame:
         (scan,) = self.scans([table])

@@ -16,6 +16,7 @@ from musterbook.functions.delimited import (
     split_records,
 )
 from musterbook.functions.text import nested_literal
+from musterbook.operators.frames import computed_once
 from musterbook.schema import TABLES, Table
 
 PIECES_TABLE = "export_files"
@@ -23,7 +24,6 @@ PIECE_SCHEMA = (
     "file_id bigint, export_id bigint, file_name string, fetched_at timestamp_ntz, "
     "http_status int, content string"
 )
-FILE_NAMES = [table.file_name for table in TABLES]
 FIRST_HTTP_ERROR = 400
 
 
@@ -51,11 +51,9 @@ def declared_fields() -> Column:
 
 def with_header(pieces: DataFrame) -> DataFrame:
     """Add `header`, the fields of the first record as delivered, and `names`, the same cleaned."""
-    return (
-        pieces.withColumn("header", first_record(F.col("content")))
-        .withColumn("header", split_fields(F.col("header")))
-        .withColumn("names", F.transform("header", clean_name))
-    )
+    pieces = pieces.withColumn("header", first_record(F.col("content")))
+    pieces = computed_once(pieces, "header", split_fields(F.col("header")))
+    return computed_once(pieces, "names", F.transform("header", clean_name))
 
 
 def open_readable(pieces: DataFrame) -> DataFrame:
@@ -85,12 +83,9 @@ def data_records(opened: DataFrame, first: int | None = None) -> DataFrame:
     records = split_records(F.col("content"))
     if first is not None:
         records = F.slice(records, 1, first + 1)
-    return (
-        opened.select("*", F.posexplode(records).alias("row_no", "record"))
-        .where("row_no > 0")
-        .withColumns({"row_no": F.col("row_no").cast("bigint"), "fields": split_fields(F.col("record"))})
-        .withColumn("too_long", F.expr("size(fields) > size(header)"))
-        .drop("content", "record")
+    numbered = opened.select("*", F.posexplode(records).alias("row_no", "record")).where("row_no > 0")
+    return computed_once(numbered, "fields", split_fields(F.col("record"))).selectExpr(
+        "* EXCEPT (content, record, row_no)", "bigint(row_no) AS row_no", "size(fields) > size(header) AS too_long"
     )
 
 

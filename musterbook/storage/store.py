@@ -131,8 +131,8 @@ class Commit:
     def read_across(self, names: Collection[str], schema: str) -> DataFrame:
         """Columns that several tables share, read in a single scan, with each row's `table_name`."""
         paths = [path for name in names if self.holds(name) for path in self.paths(name)]
-        table_name = F.split_part(source_file(), F.lit("/"), F.lit(2)) if paths else F.lit("")
-        return self._scan(schema, paths).withColumn("table_name", table_name)
+        table_name = F.substring_index(F.substring_index(source_file(), "/", 2), "/", -1)
+        return self._scan(schema, paths).withColumn("table_name", table_name if paths else F.lit(""))
 
     def _scan(self, schema: StructType | str, paths: Collection[str]) -> DataFrame:
         if not paths:
@@ -156,7 +156,7 @@ class Draft(Commit):
 
     def create(self, name: str, schema: StructType) -> None:
         """Add an empty table, unless there is one of that name."""
-        self.tables.setdefault(name, {"schema": schema.jsonValue(), "paths": []})
+        self.tables.setdefault(name, {"schema": schema.toNullable().jsonValue(), "paths": []})
 
     def drop_all(self) -> None:
         """Start from nothing. Earlier commits stay readable."""

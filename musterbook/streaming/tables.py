@@ -35,7 +35,9 @@ def _live_schema(table: Table) -> StructType:
     return table.schema.add("snapshot_id", "long").add("row_id", "long")
 
 
-def _merge_batch(store: Store, name: str, table: Table, batch: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+def _merge_batch(
+    store: Store, name: str, table: Table, batch: DataFrame, merge: Callable[[DataFrame], DataFrame]
+) -> None:
     """Publish `merge` of the stored rows in the files that share a datasheet with the batch."""
     draft = store.begin()
     draft.create(name, _live_schema(table))

@@ -27,11 +27,17 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     )
 
 
-def assert_matches_sql(result: DataFrame, sql: str, landing: Path | str) -> None:
+def run_sql(sql: str, landing: Path | str) -> tuple[list[str], list[tuple]]:
+    """The column names and rows of a DuckDB query over the tables of a landing folder."""
     with duckdb.connect() as database:
         for table in Path(landing).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             database.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
-        stated = database.sql(sql)
-        assert result.columns == list(stated.columns)
-        assert_same_rows(result, stated.fetchall())
+        result = database.sql(sql)
+        return list(result.columns), result.fetchall()
+
+
+def assert_matches_sql(result: DataFrame, sql: str, landing: Path | str) -> None:
+    columns, rows = run_sql(sql, landing)
+    assert result.columns == columns
+    assert_same_rows(result, rows)

@@ -52,3 +52,18 @@ def sample(sample_tables) -> str:
 @pytest.fixture(params=["sample", "messy", "empty"])
 def any_landing(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes session settings for the length of one test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -7,8 +7,9 @@ from musterbook.schema import DATA_TABLES, LINK_TABLES, Field, Table
 from tests.landing import Landing
 
 _IDS = ["1", "2", "3", "4", "5", "10", "000000012", "UN", "un", "1 ", "", "é", "\N{GRINNING FACE}", "\uffee", None]
+_NOT_INTEGERS = ["2147483648", "2.0", "٢", "1_0", "", None]
 _BY_TYPE = {
-    "int": ["1", "2", "3", "10", " 2 ", "+2", "02", "-1", "\t3\n", "2147483647", "2147483648", "2.0", "٢", "1_0", "", None],
+    "int": ["1", "2", "3", "10", " 2 ", "+2", "02", "-1", "\t3\n", "2147483647", *_NOT_INTEGERS],
     "boolean": ["true", "TRUE", "false", "False", " true", "true\n", "yes", "1", "", None],
     "date": ["9.7.2025", "09.07.2025 0:00:00", "10.4.2025", "9.4.2025", "29.2.2023", "1.1.1500", " 1.2.2025", "", None],
 }

@@ -1,6 +1,7 @@
 """The set-based importer against the row-by-row one."""
 
-from musterbook.plans.importing.file_imports import import_export_files
+from musterbook.plans.catalog.integrity import stored_violations
+from musterbook.plans.importing.file_imports import export_load_report, import_export_files
 from musterbook.plans.importing.gate import decide_all, version_gate
 from musterbook.plans.importing.importer import import_feed
 from musterbook.plans.importing.landed_imports import force_reimport, import_restart_after_stop
@@ -54,6 +55,21 @@ def test_landed_snapshots_imported_over_several_runs_give_the_same_store(spark,
     import_feed(store, feed.only([1]))
     import_feed(store, feed)
     assert_same_store(store.current(), expected)
+    violations = [(*place, count) for place, count in expected.violations().items()]
+    assert_same_rows(stored_violations(spark, store.root), violations)
+
+
+def test_a_dry_run_predicts_the_skipped_rows_and_table_sizes(spark, any_landing):
+    store, expected = RowByRowStore(), []
+    for export_id, snapshot in downloaded_snapshots(any_landing).items():
+        if store.decide(snapshot) == "load":
+            skipped = store.apply(export_id, snapshot)
+            for table in TABLES:
+                reasons = ["datasheet_id", table.target and table.target.name, "null_key", "duplicate"]
+                counts = [skipped[table.name, reason] for reason in reasons]
+                sizes = len(snapshot[table.name]), len(store.rows(table))
+                expected.append((export_id, table.file_name, sizes[0], *counts, sizes[1]))
+    assert_same_rows(export_load_report(spark, any_landing).drop("rows_loaded", "rows_deleted"), expected)
 
 
 def test_the_importer_decides_as_the_version_gate_report_says(spark, any_landing):
