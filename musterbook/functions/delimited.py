@@ -27,6 +27,11 @@ def has_records(text: Column) -> Column:
     return text.rlike(r"[^\r\n]|\r(?!\n)")
 
 
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether text that starts between two records stops in the middle of a quoted field."""
+    return ~text.rlike(rf'\A(?:[^"]++|(?<![^|\n])"{_INSIDE_QUOTES}"|(?<=[^|\n])")*+\z')
+
+
 def first_record(text: Column) -> Column:
     """The text of the first record, found without matching the rest."""
     return F.regexp_extract(text, _RECORD, 0)

@@ -46,7 +46,7 @@ def conflicting_duplicates(spark: SparkSession, path: str) -> DataFrame:
     rules = LandedFeed(spark, path).landed("raw_rules")
     key = ["id", "file_name", "snapshot_id"]
     compared = [column for column in rules.columns if column not in (*key, "row_id")]
-    repeats = skew_join(rules, _repeated(rules, key), key)
+    repeats = materialize(skew_join(rules, _repeated(rules, key), key), "repeats")
     kept = repeats.where("row_id = kept_row_id").select("kept_row_id", F.struct(*compared).alias("kept"))
     pairs = ", ".join(f"'{column}', `{column}`, kept.`{column}`" for column in compared)
     return (

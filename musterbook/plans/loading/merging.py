@@ -17,7 +17,7 @@ from musterbook.operators.joins import skew_join
 from musterbook.operators.merge import UNSENT, keep_last, replace_groups, upsert
 from musterbook.schema import OWNER, Field, Table, table_named
 from musterbook.sources.feed import Feed
-from musterbook.storage.store import Commit, Draft
+from musterbook.storage.store import Draft
 
 DELIVERY_ORDER = ["snapshot_id", "row_id"]
 
@@ -31,31 +31,25 @@ class Catalog(Protocol):
 
 
 class Replay:
-    """The tables that merging a whole feed into `base` would leave, as plans. Nothing is written."""
+    """The tables that merging a whole feed into an empty store would leave, as plans. Nothing is written."""
 
-    def __init__(self, feed: Feed, base: Commit | None = None):
+    def __init__(self, feed: Feed):
         self.spark = feed.spark
         self._feed = feed
-        self._base = base
+        self._plans: dict[Table, DataFrame] = {}
 
     def read(self, name: str, *columns: str) -> DataFrame:
         """A table. Naming the columns keeps all others out of the scans and shuffles."""
         table = table_named(name).only(columns) if columns else table_named(name)
-        rows = merged(table, self._feed.rows(table), self, stored_rows(self._base, table))
-        return rows.select(*(columns or table.columns + table.lineage))
-
-
-def stored_rows(commit: Commit | None, table: Table) -> DataFrame | None:
-    """What a commit holds for a table, or None if that is nothing."""
-    if commit is None or not commit.holds(table.name):
-        return None
-    return commit.read(table.name, *table.schema.names)
+        if table not in self._plans:
+            self._plans[table] = merged(table, self._feed.rows(table), parents=self)
+        return self._plans[table].select(*(columns or table.columns + table.lineage))
 
 
 def merge_into(draft: Draft, table: Table, rows: DataFrame, parents: Catalog) -> None:
     """Merge delivered rows into a table of the draft. Inserted rows get the draft's time stamp."""
     draft.create(table.name, table.schema)
-    result = merged(table, rows, parents, stored_rows(draft, table))
+    result = merged(table, rows, parents, stored=draft.read(table.name) if draft.holds(table.name) else None)
     draft.replace(table.name, stamp_new_rows(result, draft).sortWithinPartitions(*table.key))
 
 

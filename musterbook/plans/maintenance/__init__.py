@@ -1 +1,5 @@
-"""Changing a store outside an import: resetting, appending, deleting and indexing."""
+"""Changing a store outside an import: resetting, appending, deleting and indexing.
+
+The jobs change the store at `store_path`. Without one they are trial runs: they load the tables that they
+need from the landing folder into a scratch store, and change that.
+"""

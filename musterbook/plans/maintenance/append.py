@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.plans.loading.merging import Replay, where_known
-from musterbook.plans.maintenance.fill import filled_store
+from musterbook.plans.maintenance.trial import store_or_trial
 from musterbook.schema import Table, table_named
 from musterbook.sources.landed import LandedFeed
 from musterbook.storage.store import Commit, Store
@@ -34,15 +34,15 @@ def append_rows(store: Store, name: str, rows: DataFrame) -> Commit:
     return store.publish(draft)
 
 
-def append_with_defaults(spark: SparkSession, path: str) -> DataFrame:
+def append_with_defaults(spark: SparkSession, path: str, store_path: str | None = None) -> DataFrame:
     """Take only the additions from the newest keyword file, leaving every stored keyword in place.
 
-    The new pairs of datasheet and keyword are appended to a scratch store of the earlier snapshots with
-    nothing but their key, so their other columns take the declared defaults. `appended` marks them.
+    The new pairs of datasheet and keyword send nothing but their key, so their other columns take the
+    declared defaults. `appended` marks them in the returned table. A trial store holds the earlier snapshots.
     """
     table, feed = table_named("Datasheets_keywords"), LandedFeed(spark, path)
     delivered = feed.snapshots_with(table)
-    store = filled_store(feed.only(delivered[:-1]), [table])
+    store = store_or_trial(store_path, feed, [table], delivered[:-1])
     newest = where_known(feed.only(delivered[-1:]).rows(table), table.key_fields[0], Replay(feed))
     pairs = newest.select(*table.key).dropna().distinct()
     commit = append_rows(store, table.name, pairs.join(store.current().read(table.name), table.key, "anti"))

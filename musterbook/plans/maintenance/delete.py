@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from musterbook.operators.joins import skew_join
 from musterbook.plans.changes.retired import undelivered_ids
 from musterbook.plans.importing.figures import table_figures
-from musterbook.plans.maintenance.fill import filled_store
+from musterbook.plans.maintenance.trial import store_or_trial
 from musterbook.schema import CHILD_TABLES, Table, table_named
 from musterbook.session import side_by_side
 from musterbook.sources.landed import LandedFeed
@@ -73,26 +73,26 @@ def _delete(draft: Draft, table: Table, column: str, ids: DataFrame) -> int:
     return sum(matches.values())
 
 
-def bulk_delete_by_ids(spark: SparkSession, path: str) -> DataFrame:
-    """Delete the links to stratagems that the publisher has withdrawn, in a scratch store.
+def bulk_delete_by_ids(spark: SparkSession, path: str, store_path: str | None = None) -> DataFrame:
+    """Delete the links to stratagems that the publisher has withdrawn.
 
     Returns the links that remain, each with the total `rows_deleted`.
     """
     links, feed = table_named("Datasheets_stratagems"), LandedFeed(spark, path)
-    store = filled_store(feed, [links])
+    store = store_or_trial(store_path, feed, [links])
     withdrawn = undelivered_ids(feed, [table_named("Stratagems")]).select("id")
     deleted = delete_by_ids(store, links.name, "stratagem_id", withdrawn)
     return store.current().read(links.name, *links.key).withColumn("rows_deleted", F.lit(deleted).cast("bigint"))
 
 
-def purge_retired_datasheets(spark: SparkSession, path: str) -> DataFrame:
-    """Purge the datasheets that are no longer delivered, with their child rows, from a scratch store.
+def purge_retired_datasheets(spark: SparkSession, path: str, store_path: str | None = None) -> DataFrame:
+    """Purge the datasheets that are no longer delivered, with their child rows.
 
     Returns the sizes of the 12 affected tables before and after, as read from the two commits.
     """
     datasheets, feed = table_named("Datasheets"), LandedFeed(spark, path)
     tables = [datasheets, *CHILD_TABLES]
-    store = filled_store(feed, tables)
+    store = store_or_trial(store_path, feed, tables)
     before = table_figures(store.current()).selectExpr("file_name", "row_count AS rows_before")
     purge_datasheets(store, undelivered_ids(feed, [datasheets]).select("id"))
     return (

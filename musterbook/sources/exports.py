@@ -64,7 +64,7 @@ class ExportFeed(Feed):
     def malformed(self) -> DataFrame:
         """The records that have more fields than their header, with all their fields."""
         too_long = self._records().where("too_long")
-        return too_long.select("export_id", "file_id", "row_no", "file_name", "as_delivered.*")
+        return too_long.selectExpr("export_id", "string(file_id) AS file_id", "row_no", "file_name", "as_delivered.*")
 
     def deliveries(self, tables: Iterable[Table]) -> set[tuple[str, int]]:
         wanted = F.col("file_name").isin([table.file_name for table in tables])

@@ -1,22 +1,101 @@
 """One export that lies in a folder as plain files."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from musterbook.functions.delimited import ends_inside_quotes, first_record, has_records
+from musterbook.operators.joins import skew_join
+from musterbook.storage.scratch import materialize
+
+WHOLE_FILE_BYTES = 32 * 1024 * 1024
+LINES_PER_CHUNK = 5_000
+
 
-def read_export_folder(spark: SparkSession, folder: str, export_id: int) -> DataFrame:
+def read_export_folder(
+    spark: SparkSession, folder: str, export_id: int, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
     """The files of a folder as pieces, read by the executors.
 
-    A file is either `<folder>/Factions.csv` or, if it is large, a folder of that name with pieces that
-    each start with a header. A piece is read whole by one task, so keep pieces to some tens of megabytes.
-    Its path serves as `file_id`, which orders the pieces of a file by name.
+    A file is either `<folder>/Factions.csv` or a folder of that name with parts that each start with a
+    header. Anything larger than `whole_file_bytes` is cut into pieces first. A piece's `file_id` starts
+    with its path, so the parts of a file are taken in the order of their names.
     """
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    is_large = F.col("length") > whole_file_bytes
+    texts = files.where(~is_large).selectExpr("path", "path AS file_id", "string(content) AS content")
+    if large := [file.path for file in files.where(is_large).select("path").collect()]:
+        texts = texts.unionByName(cut_into_pieces(spark, large))
     parent = F.substring_index(F.substring_index("path", "/", -2), "/", 1)
-    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(
-        F.col("path").alias("file_id"),
+    return texts.select(
+        "file_id",
         F.lit(export_id).cast("bigint").alias("export_id"),
         F.when(parent.endswith(".csv"), parent).otherwise(F.substring_index("path", "/", -1)).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
+        F.localtimestamp().alias("fetched_at"),
         F.lit(200).alias("http_status"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+        F.make_valid_utf8("content").alias("content"),
+    )
+
+
+def cut_into_pieces(spark: SparkSession, paths: list[str], lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+    """Cut files of any size into pieces of whole records, each with its file's header, in parallel.
+
+    Spark can split a file at any line break, but a quoted field may span lines. So the lines are first
+    packed into chunks, and a chunk that turns out to begin inside quotes is joined to the one before it.
+    """
+    chunks = materialize(_chunks(spark, paths, lines_per_chunk), "chunks")
+    numbered = materialize(_number_pieces(chunks.drop("text")), "numbers")
+    pieces = materialize(
+        chunks.join(numbered, ["path", "chunk"]).groupBy("path", "piece_no").agg(_in_order("chunk", "text")), "pieces"
+    )
+    text = F.col("text")
+    headers = (
+        pieces.where(has_records(text))
+        .groupBy("path")
+        .agg(F.min("piece_no").alias("header_piece"), F.min_by(first_record(text), "piece_no").alias("header"))
+    )
+    with_header = F.when(F.col("piece_no") > F.col("header_piece"), F.concat("header", F.lit("\r\n"), text))
+    return skew_join(pieces, headers, "path", "left").select(
+        "path",
+        F.format_string("%s#%012d", "path", "piece_no").alias("file_id"),
+        with_header.otherwise(text).alias("content"),
+    )
+
+
+def _in_order(place: str, text: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(place, text)))[text], "").alias("text")
+
+
+def _chunks(spark: SparkSession, paths: list[str], lines_per_chunk: int) -> DataFrame:
+    """Runs of lines, and whether each ends inside quotes if it begins outside them, and if inside."""
+    literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
+    lines = spark.read.text(literal_paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.concat("value", F.lit("\n")).alias("line"),
+    )
+    return (
+        lines.groupBy("path", F.expr(f"struct(block, line_no DIV {lines_per_chunk} AS run) AS chunk"))
+        .agg(_in_order("line_no", "line"))
+        .withColumn("from_outside", ends_inside_quotes(F.col("text")))
+        .withColumn("from_inside", ends_inside_quotes(F.concat(F.lit('"'), "text")))
+    )
+
+
+def _number_pieces(chunks: DataFrame) -> DataFrame:
+    """Start a new `piece_no` at every chunk that begins outside quotes. The windows see two flags per chunk.
+
+    A chunk either settles the state whatever it was, or keeps it, or flips it. So the state before a chunk
+    is that of the last settling one, flipped once for every flipping one since.
+    """
+    in_file = Window.partitionBy("path").orderBy("chunk")
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    flips = F.count_if(F.expr("from_outside AND NOT from_inside")).over(before)
+    settled = F.last(F.expr("IF(from_outside = from_inside, int(from_inside) - flips, NULL)"), True).over(before)
+    return (
+        chunks.withColumn("flips", flips)
+        .withColumn("begins_outside", (F.zeroifnull(settled) + F.col("flips")) % 2 == 0)
+        .select("path", "chunk", F.count_if("begins_outside").over(in_file).alias("piece_no"))
     )

@@ -80,13 +80,13 @@ def replace_keyword_batch(store: Store, known: DataFrame, landed: DataFrame) ->
     A null keyword is stored too. Should it be all that a snapshot has for a datasheet, it is the only
     memory of that snapshot, and it keeps older rows that arrive later from coming back.
     """
-    flagged = flag_known(convert_fields(landed, _KEYWORDS.fields), known, OWNER, "'Datasheets.csv'", "is_known")
-    batch = with_lineage(_KEYWORDS, flagged.where("is_known").drop("is_known"))
+    batch = with_lineage(_KEYWORDS, convert_fields(landed, _KEYWORDS.fields))
 
     def merge(stored: DataFrame) -> DataFrame:
         rows = stored.unionByName(batch)
         newest = rows.groupBy(OWNER).agg(F.max("snapshot_id").alias("snapshot_id"))
-        current = skew_join(rows, newest, [OWNER, "snapshot_id"], "semi")
+        in_time = flag_known(newest, known, OWNER, "'Datasheets.csv'", "is_known").where("is_known")
+        current = skew_join(rows, in_time, [OWNER, "snapshot_id"], "semi")
         return keep_last(current, _KEYWORDS.key, ["row_id"], lowest=["date_imported"])
 
     _merge_batch(store, LIVE_KEYWORDS, _KEYWORDS, batch, merge)

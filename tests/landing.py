@@ -39,7 +39,7 @@ class Landing:
         self._ids = count(1)
 
     def snapshot(self, snapshot_id: int, last_update: str | None) -> "Landing":
-        fetched_at = datetime(2025, 1, 1) + timedelta(days=snapshot_id)
+        fetched_at = datetime(2025, 1, 1) + timedelta(milliseconds=snapshot_id)
         row = {"snapshot_id": snapshot_id, "fetched_at": fetched_at, "last_update": last_update}
         self.rows["raw_snapshots"].append(row)
         return self

@@ -40,13 +40,13 @@ _VERSION_FILES = {
 }
 
 
-def write_messy_landing(folder: Path, seed: int) -> str:
+def write_messy_landing(folder: Path, seed: int, absent_files: float = 0.25) -> str:
     chance, landing = random.Random(seed), Landing()
     for snapshot_id, version in _VERSIONS.items():
         landing.snapshot(snapshot_id, version)
     for snapshot_id in chance.sample([*_VERSIONS, 9], len(_VERSIONS) + 1):
         for table in DATA_TABLES:
-            for _ in range(_row_count(chance, table)):
+            for _ in range(0 if chance.random() < absent_files else _row_count(chance, table)):
                 landing.add(table.name, snapshot_id, **_landed_fields(chance, table))
     for export_id, version_file in _VERSION_FILES.items():
         landing.piece(export_id, "Last_update.csv", "busy", 503).piece(export_id, "Last_update.csv", version_file)
@@ -61,7 +61,7 @@ def write_messy_landing(folder: Path, seed: int) -> str:
 
 
 def _row_count(chance: random.Random, table: Table) -> int:
-    return 0 if chance.random() < 0.1 else chance.randint(1, 45 if table.is_child else 9)
+    return chance.randint(1, 45 if table.is_child else 9)
 
 
 def _value(chance: random.Random, field: Field) -> str | None:

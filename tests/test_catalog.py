@@ -5,7 +5,7 @@ import pytest
 from musterbook.jobs import all_jobs
 from musterbook.plans.catalog import listings
 from musterbook.plans.changes.versions import as_of, rule_history
-from musterbook.plans.maintenance.fill import filled_store
+from musterbook.plans.maintenance.trial import store_or_trial
 from musterbook.schema import TABLES
 from musterbook.sources.landed import LandedFeed
 from musterbook.statements import statement_for
@@ -17,7 +17,7 @@ CATALOG_JOBS = [job for job in all_jobs().values() if ".catalog." in job.__modul
 
 @pytest.fixture(scope="module")
 def messy_store(spark, messy) -> str:
-    return filled_store(LandedFeed(spark, messy), TABLES).root
+    return store_or_trial(None, LandedFeed(spark, messy), TABLES).root
 
 
 @pytest.mark.parametrize("job", CATALOG_JOBS)

@@ -2,13 +2,14 @@ from datetime import date
 
 import pytest
 
-from musterbook.plans.maintenance.append import KeyViolationError, append_rows
+from musterbook.plans.maintenance.append import KeyViolationError, append_rows, append_with_defaults
 from musterbook.plans.maintenance.delete import delete_by_ids, purge_datasheets
 from musterbook.plans.maintenance.index import build_indexes, lookup
 from musterbook.plans.maintenance.reset import describe, reset
 from musterbook.schema import UnknownTableError
 from musterbook.storage.store import Store
 from tests.compare import assert_same_rows
+from tests.landing import Landing
 
 LEADERS = "Datasheets_leader"
 ENDS = ["datasheet_id", "attached_datasheet_id"]
@@ -36,6 +37,14 @@ def test_an_append_that_breaks_the_key_is_not_published(spark, store, ids):
     assert store.history() == before
 
 
+def test_a_datasheet_is_known_even_if_its_snapshot_had_no_keywords(spark, tmp_path):
+    landing = Landing().add("Datasheets", 1, id="u")
+    for snapshot_id, keyword in [(2, "old"), (3, "new")]:
+        landing.add("Datasheets_keywords", snapshot_id, datasheet_id="u", keyword=keyword, model="sent")
+    result = append_with_defaults(spark, landing.write(tmp_path))
+    assert_same_rows(result, [("u", "old", "sent", None, False), ("u", "new", None, False, True)])
+
+
 def test_nulls_repeats_and_strangers_in_an_id_list_delete_nothing(store):
     ids = ["a", "a", None, "A", *map(str, range(5_000))]
     assert [delete_by_ids(store, LEADERS, ENDS[1], listed) for listed in ([], ids, ids)] == [0, 2, 0]
