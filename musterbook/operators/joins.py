@@ -1,16 +1,14 @@
 """Joins on ids, any one of which may be in a large share of the rows."""
 
 from collections.abc import Sequence
-from itertools import count
 from math import ceil
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PAIRS_PER_TASK = 5_000_000
 
-_join_tags = count()
-
 
 def skew_join(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner", where: str | None = None
@@ -20,7 +18,8 @@ def skew_join(
     Adaptive execution splits an oversized join partition only if both inputs come straight from a
     shuffle and no later step relies on the join's partitioning. A join with a freshly aggregated table,
     or one followed by a grouping on the same id, breaks these conditions without any warning. So both sides
-    append a tag to the first key that no other join uses, which gives the join a partitioning of its own.
+    append a tag to the first key. Made from the join's description, it gives the join a partitioning that
+    its neighbours do not have, while equal joins in one plan can still share a shuffle of `other`.
 
     No broadcast is forced: Spark broadcasts `other` when it finds it small, and shuffles it otherwise.
 
@@ -33,7 +32,7 @@ def skew_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     twins = {key: f"other_{key}" for key in keys}
-    tag = next(_join_tags)
+    tag = crc32(repr((keys, how, where, other.columns)).encode()) % 10_000
     conditions = [f"concat(`{keys[0]}`, '{tag}') = concat(`{twins[keys[0]]}`, '{tag}')"]
     conditions += [f"`{key}` = `{twins[key]}`" for key in keys[1:]]
     if where:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.plans.audits.cells import cells
-from musterbook.plans.loading.screening import FILE_NAME, delivered_ids, flag_known, key_parts
+from musterbook.plans.loading.parents import delivered_ids, flag_known
+from musterbook.plans.loading.screening import FILE_NAME, key_parts
 from musterbook.schema import DATA_TABLES, PARENT_TABLES, Field
 from musterbook.sources.feed import Scan, stack
 from musterbook.sources.landed import LandedFeed
@@ -75,7 +76,7 @@ def foreign_key_report(spark: SparkSession, path: str) -> DataFrame:
     """
 
     def describe(field: Field) -> str | None:
-        return f"'{field.parent}.csv' AS points_to, `{field.name}` AS id" if field.parent else None
+        return f"'{field.parent_file}' AS points_to, `{field.name}` AS id" if field.parent else None
 
     feed = LandedFeed(spark, path)
     place = ["snapshot_id", "file_name", "column_name", "points_to"]

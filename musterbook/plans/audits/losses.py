@@ -7,9 +7,9 @@ from musterbook.functions.convert import CONVERTERS
 from musterbook.operators.frames import union_all
 from musterbook.operators.joins import skew_join
 from musterbook.plans.audits.cells import cells
-from musterbook.plans.loading.merging import Replay, known_ids
-from musterbook.plans.loading.screening import FILE_NAME, checked_parents, delivered_ids, entries_of, screen
-from musterbook.schema import CHILD_TABLES, DATA_TABLES, OWNER, Field
+from musterbook.plans.loading.parents import checked_parents, delivered_ids
+from musterbook.plans.loading.screening import FILE_NAME, entries_of, screen
+from musterbook.schema import CHILD_TABLES, DATA_TABLES, OWNER, Field, table_named
 from musterbook.sources.feed import Scan
 from musterbook.sources.landed import LandedFeed
 from musterbook.storage.scratch import materialize
@@ -98,8 +98,9 @@ def late_parents(spark: SparkSession, path: str) -> DataFrame:
     feed = LandedFeed(spark, path)
     children = union_all(scan.rows.select(OWNER, "file_name", "snapshot_id") for scan in feed.text_scans(CHILD_TABLES))
     mentions = children.dropna(subset=[OWNER]).groupBy(OWNER, "file_name", "snapshot_id").count()
+    arrivals = delivered_ids(feed, [table_named("Datasheets")]).withColumnRenamed("id", OWNER)
     return (
-        skew_join(mentions, known_ids(Replay(feed), "Datasheets", OWNER), OWNER, "left")
+        skew_join(mentions, arrivals, OWNER, "left")
         .where("known_since IS NULL OR known_since > snapshot_id")
         .groupBy(OWNER)
         .agg(

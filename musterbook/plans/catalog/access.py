@@ -1,13 +1,40 @@
 """Opening the catalog for reading."""
 
-from pyspark.sql import SparkSession
+from typing import Protocol
 
-from musterbook.plans.loading.merging import Catalog, Replay
-from musterbook.schema import TABLES
+from pyspark.sql import DataFrame, SparkSession
+
+from musterbook.plans.loading.merging import merged
+from musterbook.plans.loading.parents import checked_parents, delivered_ids
+from musterbook.schema import TABLES, Table, table_named
+from musterbook.sources.feed import Feed
 from musterbook.sources.landed import LandedFeed
 from musterbook.storage.store import Store
 
 
+class Catalog(Protocol):
+    """Anything that serves the declared tables: a commit of the store or a replay."""
+
+    def read(self, name: str, *columns: str) -> DataFrame: ...
+
+
+class Replay:
+    """The tables that merging a whole feed into an empty store would leave, as plans. Nothing is written."""
+
+    def __init__(self, feed: Feed):
+        self._feed = feed
+        self._known: dict[tuple[Table, ...], DataFrame] = {}
+
+    def read(self, name: str, *columns: str) -> DataFrame:
+        """A table. Naming the columns keeps all others out of the scans and shuffles."""
+        table = table_named(name).only(columns) if columns else table_named(name)
+        parents = tuple(checked_parents([table]))
+        if parents and parents not in self._known:
+            self._known[parents] = delivered_ids(self._feed, parents)
+        rows = merged(table, self._feed.rows(table), self._known.get(parents))
+        return rows.select(*(columns or table.columns + table.lineage))
+
+
 def open_catalog(spark: SparkSession, path: str) -> Catalog:
     """The newest commit if `path` is a store; else the tables that all landed snapshots there add up to."""
     commit = Store(spark, path).current()

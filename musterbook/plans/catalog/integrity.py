@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from musterbook.operators.frames import union_all
 from musterbook.operators.joins import skew_join
 from musterbook.plans.audits.cells import cells
-from musterbook.plans.catalog.access import open_catalog
-from musterbook.plans.loading.merging import Catalog
+from musterbook.plans.catalog.access import Catalog, open_catalog
 from musterbook.schema import DATA_TABLES, OWNER, PARENT_TABLES, Field
 from musterbook.sources.feed import scan_of
 

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from musterbook.operators.frames import union_all
 from musterbook.operators.graph import component_roots, shortest_paths
 from musterbook.operators.joins import fan_out_join, skew_join
-from musterbook.plans.catalog.access import open_catalog
-from musterbook.plans.loading.merging import Catalog
+from musterbook.plans.catalog.access import Catalog, open_catalog
 from musterbook.schema import OWNER
 from musterbook.storage.scratch import materialize
 

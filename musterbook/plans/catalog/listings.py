@@ -9,8 +9,7 @@ from musterbook.functions.text import search_form
 from musterbook.operators.frames import union_all
 from musterbook.operators.joins import skew_join
 from musterbook.operators.ranking import number_rows
-from musterbook.plans.catalog.access import open_catalog
-from musterbook.plans.loading.merging import Catalog
+from musterbook.plans.catalog.access import Catalog, open_catalog
 from musterbook.schema import OWNER, table_named
 
 # The lists on a datasheet card: the child table of each, and the columns of an element, sort order first.

@@ -56,7 +56,7 @@ def rule_usage(spark: SparkSession, path: str) -> DataFrame:
         pairs = catalog.read(table.name, OWNER, table.target.name).toDF(OWNER, "id")
         if table.target not in table.key_fields:
             pairs = pairs.dropna().distinct()
-        return pairs.withColumn("file_name", F.lit(f"{table.target.parent}.csv"))
+        return pairs.withColumn("file_name", F.lit(table.target.parent_file))
 
     rule_names = [table.name for table in RULE_TABLES]
     users = union_all(uses(table) for table in CHILD_TABLES if table.target and table.target.parent in rule_names)

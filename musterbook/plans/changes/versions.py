@@ -7,7 +7,8 @@ from musterbook.functions.convert import blank_to, to_int
 from musterbook.operators.history import changed_columns, changed_versions
 from musterbook.operators.joins import skew_join
 from musterbook.operators.merge import keep_last
-from musterbook.plans.loading.merging import Replay, inserted_rows, last_mentions, merged
+from musterbook.plans.loading.merging import inserted_rows, last_mentions, merged
+from musterbook.plans.loading.parents import checked_parents, delivered_ids
 from musterbook.schema import OWNER, UNIVERSAL_FACTION, table_named
 from musterbook.sources.landed import LandedFeed
 from musterbook.storage.scratch import materialize
@@ -56,17 +57,17 @@ def as_of(history: DataFrame, snapshot_id: int) -> DataFrame:
 def ability_changes(spark: SparkSession, path: str) -> DataFrame:
     """List the ability lines that the newest delivery of that file adds, removes or modifies."""
     table, feed = table_named("Datasheets_abilities"), LandedFeed(spark, path)
-    delivered, parents = feed.snapshots_with(table), Replay(feed)
+    delivered, known = feed.snapshots_with(table), delivered_ids(feed, checked_parents([table]))
     newest = feed.only(delivered[-1:]).rows(table)
-    stored = merged(table, feed.only(delivered[:-1]).rows(table), parents)
-    replaced = skew_join(stored, last_mentions(table, newest, parents).select(OWNER), OWNER, "semi")
+    stored = merged(table, feed.only(delivered[:-1]).rows(table), known)
+    replaced = skew_join(stored, last_mentions(table, newest, known).select(OWNER), OWNER, "semi")
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*table.key, F.struct(*table.values).alias(name))
 
     return (
         side(replaced, "old")
-        .join(side(inserted_rows(table, newest, parents), "new"), table.key, "full")
+        .join(side(inserted_rows(table, newest, known), "new"), table.key, "full")
         .where("NOT old <=> new")
         .selectExpr(
             *table.key,
@@ -83,7 +84,7 @@ def points_cost_changes(spark: SparkSession, path: str) -> DataFrame:
     """List every rise and fall of a price. Costs that are not numbers, such as 'free', are passed over."""
     table, feed = table_named("Datasheets_models_cost").only(["cost"]), LandedFeed(spark, path)
     prices = (
-        inserted_rows(table, feed.rows(table), Replay(feed))
+        inserted_rows(table, feed.rows(table), delivered_ids(feed, checked_parents([table])))
         .select(*table.key, "snapshot_id", to_int(F.col("cost")).alias("new_cost"))
         .dropna(subset=["new_cost"])
     )

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterbook.plans.catalog.access import Catalog
 from musterbook.plans.importing.gate import decide_all, due
 from musterbook.plans.importing.importer import import_feed, with_declared_tables
-from musterbook.plans.loading.merging import Catalog
 from musterbook.plans.loading.report import balance_tables, report_frame
 from musterbook.plans.loading.table_loads import load_table
 from musterbook.schema import TABLES, table_named

@@ -12,18 +12,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.operators.frames import literal_rows, union_all
+from musterbook.operators.frames import literal_rows
 from musterbook.plans.importing.gate import LOAD, Gate, announcements, due
 from musterbook.plans.importing.importer import ImportResult, publish_snapshots, with_declared_tables
-from musterbook.plans.loading.screening import (
-    FILE_NAME,
-    Entries,
-    entries_of,
-    first_sightings,
-    flag_known,
-    screen,
-    stored_ids,
-)
+from musterbook.plans.loading.parents import first_sightings, flag_known, stored_ids
+from musterbook.plans.loading.screening import FILE_NAME, Entries, entries_of, screen
 from musterbook.schema import DATA_TABLES, PARENT_TABLES, RULE_TABLES, Table, table_named
 from musterbook.session import side_by_side
 from musterbook.sources.feed import Feed
@@ -80,15 +73,13 @@ class ConstraintCheck:
         A key that breaks several constraints counts under the first one found.
         """
         usable = self._entries.parents.where(F.col("snapshot_id").isin(snapshot_id, *accepted))
-        known = first_sightings(
-            union_all([usable.selectExpr("file_name", "owner AS id", "snapshot_id"), *self._stored_ids])
-        )
+        known = first_sightings(usable.withColumnRenamed("owner", "id"), self._stored_ids)
         entries = Entries(*[part.where(f"snapshot_id = {snapshot_id}") for part in self._entries])
         keys = _last_rows(screen(entries, known).where(f"reason IS NULL OR NOT ({_ROUTINE_DROPS})"))
         # Most keys are sound and point nowhere else; they need not take part in the joins below.
         keys = keys.dropna("all", subset=["broken", *(field.name for field in _PARENT_FOREIGN_KEYS)])
         for field in _PARENT_FOREIGN_KEYS:
-            parent_file = f"IF({field.name} IS NULL, NULL, '{field.parent}.csv')"
+            parent_file = f"IF({field.name} IS NULL, NULL, '{field.parent_file}')"
             keys = flag_known(keys, known, field.name, parent_file, "is_known").selectExpr(
                 "* EXCEPT (broken, is_known)",
                 f"coalesce(broken, IF(is_known, NULL, 'foreign key {field.name}')) AS broken",

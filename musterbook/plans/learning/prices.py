@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.convert import to_int
 from musterbook.operators.regression import least_squares_fit
-from musterbook.plans.catalog.access import open_catalog
-from musterbook.plans.loading.merging import Catalog
+from musterbook.plans.catalog.access import Catalog, open_catalog
 from musterbook.schema import OWNER
 from musterbook.storage.scratch import materialize
 

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from musterbook.functions.text import search_form
 from musterbook.operators.joins import skew_join
 from musterbook.operators.naive_bayes import predict_labels
-from musterbook.plans.catalog.access import open_catalog
-from musterbook.plans.loading.merging import Catalog
+from musterbook.plans.catalog.access import Catalog, open_catalog
 from musterbook.schema import OWNER, UNIVERSAL_FACTION
 from musterbook.session import side_by_side
 from musterbook.storage.scratch import materialize

@@ -4,65 +4,40 @@ Parent tables are upserted: the last row of an id wins and nothing is deleted. C
 replaced per datasheet: a snapshot that mentions a datasheet supplies all of its rows.
 
 Any number of snapshots is merged in one pass, with the result of applying them one after another. That
-works because only the last delivery of a key matters, and because a parent's `inserted_in` tells
-whether a child row of any snapshot could have known it.
+works because only the last delivery of a key matters, and because the `known` ids tell for a child row
+of any snapshot whether its parent was there by then.
 """
 
-from typing import Protocol
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.operators.joins import skew_join
 from musterbook.operators.merge import UNSENT, keep_last, replace_groups, upsert
-from musterbook.schema import OWNER, Field, Table, table_named
-from musterbook.sources.feed import Feed
+from musterbook.plans.loading.parents import where_known
+from musterbook.schema import OWNER, Table
 from musterbook.storage.store import Draft
 
 DELIVERY_ORDER = ["snapshot_id", "row_id"]
 
 
-class Catalog(Protocol):
-    """Anything that serves the declared tables: a commit of the store, a draft or a replay."""
-
-    spark: SparkSession
-
-    def read(self, name: str, *columns: str) -> DataFrame: ...
-
-
-class Replay:
-    """The tables that merging a whole feed into an empty store would leave, as plans. Nothing is written."""
-
-    def __init__(self, feed: Feed):
-        self.spark = feed.spark
-        self._feed = feed
-        self._plans: dict[Table, DataFrame] = {}
-
-    def read(self, name: str, *columns: str) -> DataFrame:
-        """A table. Naming the columns keeps all others out of the scans and shuffles."""
-        table = table_named(name).only(columns) if columns else table_named(name)
-        if table not in self._plans:
-            self._plans[table] = merged(table, self._feed.rows(table), parents=self)
-        return self._plans[table].select(*(columns or table.columns + table.lineage))
-
-
-def merge_into(draft: Draft, table: Table, rows: DataFrame, parents: Catalog) -> None:
+def merge_into(draft: Draft, table: Table, rows: DataFrame, known: DataFrame | None) -> None:
     """Merge delivered rows into a table of the draft. Inserted rows get the draft's time stamp."""
     draft.create(table.name, table.schema)
-    result = merged(table, rows, parents, stored=draft.read(table.name) if draft.holds(table.name) else None)
+    result = merged(table, rows, known, stored=draft.read(table.name) if draft.holds(table.name) else None)
     draft.replace(table.name, stamp_new_rows(result, draft).sortWithinPartitions(*table.key))
 
 
 def stamp_new_rows(rows: DataFrame, draft: Draft) -> DataFrame:
+    """Fill in `date_imported` where a row has none yet."""
     return rows.withColumn("date_imported", F.coalesce("date_imported", draft.stamp))
 
 
-def merged(table: Table, rows: DataFrame, parents: Catalog, stored: DataFrame | None = None) -> DataFrame:
-    """The table after all snapshots in `rows`. New rows have no `date_imported` yet."""
+def merged(table: Table, rows: DataFrame, known: DataFrame | None, stored: DataFrame | None = None) -> DataFrame:
+    """The table after all snapshots in `rows`. Only child tables need the `known` ids."""
     if table.is_child:
-        mentions = last_mentions(table, rows, parents)
+        mentions = last_mentions(table, rows, known)
         current = skew_join(rows, mentions, [OWNER, "snapshot_id"], "semi")
-        fresh = with_lineage(table, _valid_and_last(table, current, parents))
+        fresh = with_lineage(table, _valid_and_last(table, current, known))
         return replace_groups(stored, mentions.select(OWNER), fresh)
     if UNSENT in rows.columns:
         # An id's earlier rows in a snapshot must not fill the gaps of its last one.
@@ -72,40 +47,26 @@ def merged(table: Table, rows: DataFrame, parents: Catalog, stored: DataFrame |
 
 
 def with_lineage(table: Table, rows: DataFrame) -> DataFrame:
+    """Add the bookkeeping columns to delivered rows. `date_imported` stays null until they are written."""
     lineage = [f"snapshot_id AS {column}" for column in table.lineage]
     return rows.selectExpr("*", *lineage, "CAST(NULL AS timestamp_ntz) AS date_imported")
 
 
-def last_mentions(table: Table, rows: DataFrame, parents: Catalog) -> DataFrame:
+def last_mentions(table: Table, rows: DataFrame, known: DataFrame) -> DataFrame:
     """For each datasheet, the last `snapshot_id` that mentions it, provided that it was known by then."""
-    last = rows.groupBy(OWNER).agg(F.max("snapshot_id").alias("snapshot_id"))
-    return where_known(last, table.key_fields[0], parents)
+    last = rows.groupBy(OWNER).agg(F.expr("max(snapshot_id) AS snapshot_id"))
+    return where_known(last, known, table.owner)
 
 
-def inserted_rows(table: Table, rows: DataFrame, parents: Catalog) -> DataFrame:
+def inserted_rows(table: Table, rows: DataFrame, known: DataFrame) -> DataFrame:
     """The child rows that each snapshot inserts, including those that a later one replaces."""
-    return _valid_and_last(table, where_known(rows, table.key_fields[0], parents), parents)
-
-
-def known_ids(parents: Catalog, parent: str, column: str) -> DataFrame:
-    """A parent table's ids, named `column`, and in `known_since` the snapshot that brought each."""
-    return parents.read(parent, "id", "inserted_in").toDF(column, "known_since")
-
-
-def where_known(rows: DataFrame, foreign_key: Field, parents: Catalog) -> DataFrame:
-    """Keep the rows whose parent came in their own snapshot or before. An optional key may be null."""
-    column = foreign_key.name
-    ids = known_ids(parents, foreign_key.parent, column)
-    in_time = "known_since <= snapshot_id"
-    if foreign_key.required:
-        return skew_join(rows, ids, column, "semi", in_time)
-    return skew_join(rows, ids, column, "left").where(f"{column} IS NULL OR {in_time}").drop("known_since")
+    return _valid_and_last(table, where_known(rows, known, table.owner), known)
 
 
-def _valid_and_last(table: Table, rows: DataFrame, parents: Catalog) -> DataFrame:
+def _valid_and_last(table: Table, rows: DataFrame, known: DataFrame) -> DataFrame:
     rows = rows.dropna(subset=table.key)
     if table.target:
-        rows = where_known(rows, table.target, parents)
+        rows = where_known(rows, known, table.target)
     if not table.values:
         return rows.select(*table.key, "snapshot_id").distinct()
     return keep_last(rows, [*table.key, "snapshot_id"], ["row_id"])

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook.operators.frames import literal_rows, union_all
-from musterbook.plans.loading.screening import FILE_NAME, checked_parents, delivered_ids, entries_of, key_parts, screen
+from musterbook.plans.loading.parents import checked_parents, delivered_ids
+from musterbook.plans.loading.screening import FILE_NAME, entries_of, key_parts, screen
 from musterbook.schema import Table
 from musterbook.sources.feed import Feed, scan_of, stack
 from musterbook.storage.store import Commit

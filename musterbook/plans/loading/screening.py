@@ -1,16 +1,14 @@
 """Why a delivered row is not loaded. The rows of all files are judged together, with two joins in all."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from musterbook.operators.frames import union_all
-from musterbook.operators.joins import skew_join
-from musterbook.schema import FILE_NAMES, PARENT_TABLES, Table
-from musterbook.sources.feed import Feed, Scan, stack
-from musterbook.storage.store import Commit
+from musterbook.plans.loading.parents import flag_known
+from musterbook.schema import FILE_NAMES, Table
+from musterbook.sources.feed import Scan, stack
 
 # The name behind a `file_no`. Shuffles carry the number, because a name is longer than most keys.
 FILE_NAME = f"array({', '.join(map(repr, FILE_NAMES))})[file_no]"
@@ -48,7 +46,7 @@ def entries_of(scans: Sequence[Scan], extra: Callable[[Table], dict[str, str]] |
         chosen = key_parts(table) | (extra(table) if extra else {})
         if target := table.target:
             needed = "true" if target.required else f"{target.name} IS NOT NULL"
-            chosen |= {"target": target.name, "target_file": f"IF({needed}, '{target.parent}.csv', NULL)"}
+            chosen |= {"target": target.name, "target_file": f"IF({needed}, '{target.parent_file}', NULL)"}
         return chosen
 
     def part(belongs: Callable[[Table], bool]) -> DataFrame | None:
@@ -62,47 +60,6 @@ def entries_of(scans: Sequence[Scan], extra: Callable[[Table], dict[str, str]] |
     )
 
 
-def checked_parents(tables: Iterable[Table]) -> list[Table]:
-    """The tables against which a load checks the rows of `tables`."""
-    names = {field.parent for table in tables if table.is_child for field in table.foreign_keys}
-    return [table for table in PARENT_TABLES if table.name in names]
-
-
-def delivered_ids(feed: Feed, parents: Sequence[Table], stored: Commit | None = None) -> DataFrame | None:
-    """The ids that a feed, or the store before it, has for some parent tables. See `first_sightings`."""
-    if not parents:
-        return None
-    delivered = [scan.rows.select("file_name", "id", "snapshot_id") for scan in feed.scans(parents)]
-    return first_sightings(union_all([*delivered, *stored_ids(stored, parents)]))
-
-
-def stored_ids(commit: Commit | None, parents: Iterable[Table]) -> list[DataFrame]:
-    """The `file_name`, `id` and first `snapshot_id` of stored rows, for each table that has any."""
-    return [
-        commit.read(table.name).selectExpr(f"'{table.file_name}' AS file_name", "id", "inserted_in AS snapshot_id")
-        for table in parents
-        if commit and commit.holds(table.name)
-    ]
-
-
-def first_sightings(sightings: DataFrame) -> DataFrame:
-    """One row per `id` and `parent_file`, with `known_since`, the first snapshot that had it."""
-    return sightings.groupBy("id", "file_name").agg(F.min("snapshot_id")).toDF("id", "parent_file", "known_since")
-
-
-def flag_known(rows: DataFrame, known: DataFrame, column: str, parent_file: str, flag: str) -> DataFrame:
-    """Add `flag`: whether `column` was known by the row's snapshot in the file that the SQL `parent_file` gives.
-
-    A row for which that is null has nothing to be checked against, and passes.
-    """
-    ids = known.withColumnRenamed("id", column)
-    return (
-        skew_join(rows.selectExpr("*", f"{parent_file} AS parent_file"), ids, [column, "parent_file"], "left")
-        .selectExpr("*", f"coalesce(known_since <= snapshot_id, parent_file IS NULL) AS {flag}")
-        .drop("parent_file", "known_since")
-    )
-
-
 def screen(entries: Entries, known: DataFrame | None) -> DataFrame:
     """Give each entry the first `reason` that keeps it out of its table, or null.
 

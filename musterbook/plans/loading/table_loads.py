@@ -5,16 +5,17 @@ load into (by default a new one in scratch space). It merges the snapshots that
 seen yet, publishes the table together with its load report, and returns the table as stored.
 
 Child rows are checked against the ids in the landed parent files, so the loads can run in any order.
+A snapshot is taken once. If its rows may still be landing, use the jobs in `musterbook.streaming`.
 """
 
 from collections.abc import Collection, Iterable
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from musterbook.plans.loading.merging import Replay, merge_into
+from musterbook.plans.loading.merging import merge_into
+from musterbook.plans.loading.parents import prepared_ids
 from musterbook.plans.loading.report import count_rows, log_report
-from musterbook.plans.loading.screening import checked_parents, delivered_ids
 from musterbook.schema import Table, table_named
 from musterbook.session import side_by_side
 from musterbook.sources.feed import Feed
@@ -46,14 +47,19 @@ def load_table(store: Store, feed: Feed, table: Table) -> Commit:
     """Bring one stored table up to date with a feed. Calling it again without news changes nothing."""
     done = loaded_through(store.current(), table)
     pending = [id_ for id_ in feed.snapshots_with(table) if done is None or id_ > done]
-    parents, known = Replay(feed), delivered_ids(feed, checked_parents([table]))
+    if not pending:
+        return store.declare(table.name, table.schema)
+    known = prepared_ids(feed, [table])
+    # What a snapshot skips does not depend on the stored rows, so one count serves both runs.
+    count = cache(partial(count_rows, feed.only(pending), [table], known))
     for snapshot_ids in backlog_then_newest(pending):
-        draft, batch = store.begin(), feed.only(snapshot_ids)
-        merge = partial(merge_into, draft, table, batch.rows(table), parents)
-        _, draft.report = side_by_side(store.spark, [merge, partial(count_rows, batch, [table], known)])
+        draft = store.begin()
+        merge = partial(merge_into, draft, table, feed.only(snapshot_ids).rows(table), known)
+        _, report = side_by_side(store.spark, [merge, count])
+        draft.report = [line for line in report if line["snapshot_id"] in snapshot_ids]
         mark_loaded(draft, [table], max(snapshot_ids))
         log_report(store.publish(draft).report)
-    return store.declare(table.name, table.schema)
+    return store.current()
 
 
 def _load(spark: SparkSession, path: str, store_path: str | None, name: str) -> DataFrame:

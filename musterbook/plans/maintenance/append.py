@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.plans.loading.merging import Replay, where_known
+from musterbook.plans.loading.parents import checked_parents, delivered_ids, where_known
 from musterbook.plans.maintenance.trial import store_or_trial
 from musterbook.schema import Table, table_named
 from musterbook.sources.landed import LandedFeed
@@ -43,7 +43,8 @@ def append_with_defaults(spark: SparkSession, path: str, store_path: str | None
     table, feed = table_named("Datasheets_keywords"), LandedFeed(spark, path)
     delivered = feed.snapshots_with(table)
     store = store_or_trial(store_path, feed, [table], delivered[:-1])
-    newest = where_known(feed.only(delivered[-1:]).rows(table), table.key_fields[0], Replay(feed))
+    known = delivered_ids(feed, checked_parents([table]))
+    newest = where_known(feed.only(delivered[-1:]).rows(table), known, table.owner)
     pairs = newest.select(*table.key).dropna().distinct()
     commit = append_rows(store, table.name, pairs.join(store.current().read(table.name), table.key, "anti"))
     appended = F.col("date_imported") == commit.stamp

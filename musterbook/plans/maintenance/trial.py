@@ -1,9 +1,10 @@
 """A scratch store to try maintenance on before it is run against a real one."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Sequence
 from functools import partial
 
-from musterbook.plans.loading.merging import Replay, merge_into
+from musterbook.plans.loading.merging import merge_into
+from musterbook.plans.loading.parents import prepared_ids
 from musterbook.schema import Table
 from musterbook.session import side_by_side
 from musterbook.sources.feed import Feed
@@ -11,17 +12,17 @@ from musterbook.storage.store import Store
 
 
 def store_or_trial(
-    store_path: str | None, feed: Feed, tables: Iterable[Table], snapshot_ids: Collection[int] | None = None
+    store_path: str | None, feed: Feed, tables: Sequence[Table], snapshot_ids: Collection[int] | None = None
 ) -> Store:
     """The store at `store_path`, or else a new one that holds `tables` as all or some snapshots leave them."""
     store = Store(feed.spark, store_path)
     if store_path:
         return store
-    draft, parents = store.begin(), Replay(feed)
+    draft, known = store.begin(), prepared_ids(feed, tables)
     applied = feed if snapshot_ids is None else feed.only(snapshot_ids)
 
     def fill(table: Table) -> None:
-        merge_into(draft, table, applied.rows(table), parents)
+        merge_into(draft, table, applied.rows(table), known)
 
     side_by_side(feed.spark, [partial(fill, table) for table in tables])
     store.publish(draft)

@@ -53,6 +53,10 @@ class Field:
     def name(self) -> str:
         return self.header.lower()
 
+    @property
+    def parent_file(self) -> str | None:
+        return self.parent and f"{self.parent}.csv"
+
     @property
     def is_converted(self) -> bool:
         """Whether a load may change the delivered text: by typing it, or by filling or nulling a blank id."""
@@ -97,6 +101,11 @@ class Table:
         """Child tables are replaced datasheet by datasheet; all others are upserted row by row."""
         return self.key[0] == OWNER
 
+    @property
+    def owner(self) -> Field | None:
+        """The foreign key from a child row to its own datasheet."""
+        return self.key_fields[0] if self.is_child else None
+
     @property
     def target(self) -> Field | None:
         """The foreign key that a child row must satisfy besides the one to its own datasheet."""
@@ -117,7 +126,7 @@ class Table:
             if field.limit:
                 constraints["max_length"] = field.limit
             if field.parent:
-                constraints["refers_to"] = f"{field.parent}.csv"
+                constraints["refers_to"] = field.parent_file
             schema.add(field.name, _SPARK_TYPES[field.type], metadata=constraints)
         for column in self.lineage:
             schema.add(column, T.LongType())

@@ -42,14 +42,15 @@ class ExportFeed(Feed):
     into a scratch table with one partition per file, which the loads of the 19 tables share.
     """
 
-    def __init__(self, pieces: DataFrame):
+    def __init__(self, pieces: DataFrame, parsed: DataFrame | None = None):
         self.spark = pieces.sparkSession
         self._pieces = pieces
-        self._parsed: DataFrame | None = None
+        self._parsed = parsed
         self._parsing = Lock()
 
     def only(self, snapshot_ids: Collection[int]) -> "ExportFeed":
-        return ExportFeed(self._pieces.where(F.col("export_id").isin(sorted(snapshot_ids))))
+        chosen = F.col("export_id").isin(sorted(snapshot_ids))
+        return ExportFeed(self._pieces.where(chosen), None if self._parsed is None else self._parsed.where(chosen))
 
     def versions(self) -> DataFrame:
         return announced_versions(self._pieces).withColumnRenamed("export_id", "snapshot_id")

@@ -7,14 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.convert import convert_fields
-from musterbook.functions.delimited import (
-    clean_name,
-    first_record,
-    has_records,
-    rightmost,
-    split_fields,
-    split_records,
-)
+from musterbook.functions.delimited import clean_name, first_record, has_records, rightmost, split_fields, split_records
 from musterbook.functions.text import nested_literal
 from musterbook.operators.frames import computed_once
 from musterbook.schema import TABLES, Table

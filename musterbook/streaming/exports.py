@@ -13,7 +13,7 @@ from musterbook.plans.loading.table_loads import loaded_through
 from musterbook.schema import VERSION_HISTORY
 from musterbook.sources.exports import ExportFeed
 from musterbook.sources.landed import stream_table
-from musterbook.sources.pieces import PIECE_SCHEMA, PIECES_TABLE
+from musterbook.sources.pieces import PIECES_TABLE, PIECE_SCHEMA
 from musterbook.storage.store import Store
 from musterbook.streaming.running import catch_up, into_store
 

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from musterbook.plans.loading.screening import checked_parents, delivered_ids, entries_of, screen
+from musterbook.plans.loading.parents import prepared_ids
+from musterbook.plans.loading.screening import entries_of, screen
 from musterbook.schema import LINK_TABLES
 from musterbook.sources.landed import LandedFeed, landed_schema, stream_table, under_declared_names
-from musterbook.storage.scratch import materialize, scratch_path
+from musterbook.storage.scratch import scratch_path
 from musterbook.streaming.running import catch_up
 
 _LINKS = "raw_links"
@@ -16,12 +17,12 @@ _LINKS = "raw_links"
 def follow_links(landed: DataFrame, known: DataFrame, output_path: str) -> DataStreamWriter:
     """Write sound links to `links/route=accepted`, and the rest with a `reason` to `links/route=quarantine`.
 
-    Both folders belong to one file sink, whose log commits each batch to both exactly once. `known`,
-    the parents' `delivered_ids`, is written out first, so that no micro-batch has to work it out again.
+    Both folders belong to one file sink, whose log commits each batch to both exactly once. Every
+    micro-batch reads the `known` ids, so they should be a written table and not a plan.
     """
     scan = under_declared_names(landed, _LINKS, LINK_TABLES)
     entries = entries_of([scan], extra=lambda _: {"target_id": "target_id"})
-    routed = screen(entries, materialize(known, "known")).selectExpr(
+    routed = screen(entries, known).selectExpr(
         "row_id",
         "snapshot_id",
         "file_name",
@@ -46,7 +47,7 @@ def stream_route_orphan_links(spark: SparkSession, path: str, output_path: str |
     """Route the link rows that have arrived, and count per snapshot and file where they went."""
     output_path = output_path or scratch_path(spark, "routed")
     landed = stream_table(spark, path, _LINKS, landed_schema(_LINKS))
-    known = delivered_ids(LandedFeed(spark, path), checked_parents(LINK_TABLES))
+    known = prepared_ids(LandedFeed(spark, path), LINK_TABLES)
     catch_up(follow_links(landed, known, output_path))
     return (
         routed_links(spark, output_path)

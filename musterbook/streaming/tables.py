@@ -9,18 +9,16 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from musterbook.functions.convert import convert_fields
 from musterbook.operators.joins import skew_join
-from musterbook.operators.merge import keep_last, upsert
-from musterbook.plans.loading.merging import DELIVERY_ORDER, stamp_new_rows, with_lineage
-from musterbook.plans.loading.screening import delivered_ids, flag_known
+from musterbook.operators.merge import keep_last
+from musterbook.plans.loading.merging import DELIVERY_ORDER, last_mentions, merged, stamp_new_rows, with_lineage
+from musterbook.plans.loading.parents import prepared_ids
 from musterbook.schema import OWNER, Table, table_named
 from musterbook.sources.landed import LandedFeed, landed_schema, stream_table
-from musterbook.storage.scratch import materialize
 from musterbook.storage.store import Commit, Store
 from musterbook.streaming.running import catch_up, into_store
 
@@ -52,12 +50,8 @@ def _merge_batch(
 
 def upsert_datasheet_batch(store: Store, landed: DataFrame) -> None:
     """Merge landed datasheet rows into the store. An older row never overwrites a newer one."""
-    batch = with_lineage(_DATASHEETS, convert_fields(landed, _DATASHEETS.fields))
-
-    def merge(stored: DataFrame) -> DataFrame:
-        return upsert(stored, batch, _DATASHEETS.key, DELIVERY_ORDER, lowest=["inserted_in", "date_imported"])
-
-    _merge_batch(store, LIVE_DATASHEETS, _DATASHEETS, batch, merge)
+    batch = convert_fields(landed, _DATASHEETS.fields)
+    _merge_batch(store, LIVE_DATASHEETS, _DATASHEETS, batch, lambda stored: merged(_DATASHEETS, batch, None, stored))
 
 
 def follow_datasheets(landed: DataFrame, store: Store) -> DataStreamWriter:
@@ -84,19 +78,16 @@ def replace_keyword_batch(store: Store, known: DataFrame, landed: DataFrame) ->
 
     def merge(stored: DataFrame) -> DataFrame:
         rows = stored.unionByName(batch)
-        newest = rows.groupBy(OWNER).agg(F.max("snapshot_id").alias("snapshot_id"))
-        in_time = flag_known(newest, known, OWNER, "'Datasheets.csv'", "is_known").where("is_known")
-        current = skew_join(rows, in_time, [OWNER, "snapshot_id"], "semi")
+        current = skew_join(rows, last_mentions(_KEYWORDS, rows, known), [OWNER, "snapshot_id"], "semi")
         return keep_last(current, _KEYWORDS.key, ["row_id"], lowest=["date_imported"])
 
     _merge_batch(store, LIVE_KEYWORDS, _KEYWORDS, batch, merge)
 
 
 def follow_keywords(landed: DataFrame, known: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep the store's `live_keywords` table current, given the datasheets' `delivered_ids` in `known`."""
+    """Keep the store's `live_keywords` table current, given the `known` ids of the datasheets."""
     store.declare(LIVE_KEYWORDS, _live_schema(_KEYWORDS))
-    apply = partial(replace_keyword_batch, store, materialize(known, "known"))
-    return into_store(landed, store, LIVE_KEYWORDS, apply)
+    return into_store(landed, store, LIVE_KEYWORDS, partial(replace_keyword_batch, store, known))
 
 
 def live_keywords(commit: Commit) -> DataFrame:
@@ -108,5 +99,5 @@ def stream_replace_keywords(spark: SparkSession, path: str, output_path: str | N
     """Apply the keyword rows that have arrived, and return each datasheet's newest set of keywords."""
     store = Store(spark, output_path)
     landed = stream_table(spark, path, "raw_keywords", landed_schema("raw_keywords"))
-    catch_up(follow_keywords(landed, delivered_ids(LandedFeed(spark, path), [_DATASHEETS]), store))
+    catch_up(follow_keywords(landed, prepared_ids(LandedFeed(spark, path), [_KEYWORDS]), store))
     return live_keywords(store.current())

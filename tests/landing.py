@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 
 from musterbook.schema import table_named
 from musterbook.sources.landed import LANDED_TABLES, landed_schema
-from musterbook.sources.pieces import PIECE_SCHEMA, PIECES_TABLE
+from musterbook.sources.pieces import PIECES_TABLE, PIECE_SCHEMA
 
 _ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
 SCHEMAS = {name: landed_schema(name) for name in LANDED_TABLES} | {PIECES_TABLE: PIECE_SCHEMA}
