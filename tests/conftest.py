@@ -1,4 +1,5 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -6,6 +7,7 @@ import pytest
 from musterbook.session import build_session
 from tests.landing import Landing
 from tests.messy import write_messy_landing
+from tests.settings import changed_settings
 
 
 @pytest.fixture(scope="session")
@@ -49,21 +51,13 @@ def sample(sample_tables) -> str:
     return str(sample_tables / "sf0.01")
 
 
-@pytest.fixture(params=["sample", "messy", "empty"])
-def any_landing(request) -> str:
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session")
+def landings(sample, messy, empty) -> dict[str, str]:
+    return {"sample": sample, "messy": messy, "empty": empty}
 
 
 @pytest.fixture
 def settings(spark):
     """Changes session settings for the length of one test."""
-    before = {}
-
-    def change(values: dict[str, str]) -> None:
-        for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(changed_settings(spark, values))

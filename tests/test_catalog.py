@@ -11,18 +11,20 @@ from musterbook.sources.landed import LandedFeed
 from musterbook.statements import statement_for
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.landing import Landing
+from tests.together import run_each
 
 CATALOG_JOBS = [job for job in all_jobs().values() if ".catalog." in job.__module__ and statement_for(job)]
 
 
 @pytest.fixture(scope="module")
-def messy_store(spark, messy) -> str:
-    return store_or_trial(None, LandedFeed(spark, messy), TABLES).root
+def comparisons(spark, messy):
+    store = store_or_trial(None, LandedFeed(spark, messy), TABLES)
+    return run_each(lambda job: assert_matches_sql(job(spark, store.root), statement_for(job), messy), CATALOG_JOBS)
 
 
 @pytest.mark.parametrize("job", CATALOG_JOBS)
-def test_a_store_answers_as_its_landing_folder_does(spark, messy, messy_store, job):
-    assert_matches_sql(job(spark, messy_store), statement_for(job), messy)
+def test_a_store_answers_as_its_landing_folder_does(comparisons, job):
+    comparisons[job].result()
 
 
 @pytest.mark.parametrize(

@@ -85,3 +85,18 @@ def test_a_download_keeps_bodies_and_records_failures(spark, tmp_path):
     pieces = download(export_addresses(spark, tmp_path.as_uri(), export_id=3), connections=2, pause=0).collect()
     assert {piece.file_name: piece.content for piece in pieces if piece.http_status == 200} == published
     assert sum(piece.http_status is None for piece in pieces) == 17
+
+
+def test_only_the_version_of_a_stale_export_is_downloaded(spark, tmp_path, monkeypatch):
+    site, store, requests = Path(write_export(tmp_path / "site", FILES)), Store(spark), []
+
+    def counted_download(addresses):
+        requests.append(addresses.count())
+        return download(addresses, pause=0)
+
+    monkeypatch.setattr(cli, "export_addresses", lambda session, _, id_: export_addresses(session, site.as_uri(), id_))
+    monkeypatch.setattr(cli, "download", counted_download)
+    # A made-up address; the files come from the folder above.
+    assert [cli.main(["import", "https://publisher.example/", store.root]) for _ in range(2)] == [0, 0]
+    assert requests == [1, 18, 1]
+    assert_same_rows(store.current().read("Factions", "id", "name"), [("UN", "Everyone")])

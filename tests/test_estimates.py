@@ -9,13 +9,15 @@ from musterbook.plans.estimates.sketches import (
     approx_text_lengths,
 )
 from tests.landing import read_rows
+from tests.together import on_every_landing
 
 
-def test_distinct_link_keys(spark, any_landing):
+@on_every_landing
+def test_distinct_link_keys(spark, landing):
     links = defaultdict(list)
-    for row in read_rows(any_landing, "raw_links"):
+    for row in read_rows(landing, "raw_links"):
         links[row["snapshot_id"], row["file_name"]].append((row["datasheet_id"], row["target_id"]))
-    estimates = sorted(approx_distinct_link_keys(spark, any_landing).collect())
+    estimates = sorted(approx_distinct_link_keys(spark, landing).collect())
     assert [row[:3] for row in estimates] == [(*key, len(pairs)) for key, pairs in sorted(links.items())]
     so_far = defaultdict(set)
     for row in estimates:
@@ -25,12 +27,13 @@ def test_distinct_link_keys(spark, any_landing):
         assert all(abs(estimate - true) <= max(2, 0.05 * true) for estimate, true in zip(row[3:], exact))
 
 
-def test_text_lengths(spark, any_landing):
+@on_every_landing
+def test_text_lengths(spark, landing):
     lengths = defaultdict(list)
-    for row in read_rows(any_landing, "raw_rules"):
+    for row in read_rows(landing, "raw_rules"):
         for column in (column for column in ("name", "legend", "description") if row[column] is not None):
             lengths[row["file_name"], column].append(len(row[column]))
-    estimates = approx_text_lengths(spark, any_landing).collect()
+    estimates = approx_text_lengths(spark, landing).collect()
     assert sorted(row[:2] for row in estimates) == sorted(lengths)
     for row in estimates:
         exact = lengths[row[:2]]
@@ -51,8 +54,9 @@ def assert_hot_targets_within_bounds(spark, landing: str) -> None:
         assert exact[row[:2]] >= 0.001 * total >= abs(row.estimated_rows - exact[row[:2]])
 
 
-def test_hot_link_targets(spark, any_landing):
-    assert_hot_targets_within_bounds(spark, any_landing)
+@on_every_landing
+def test_hot_link_targets(spark, landing):
+    assert_hot_targets_within_bounds(spark, landing)
 
 
 def test_hot_link_targets_among_more_targets_than_the_sketch_holds(spark, tmp_path):
@@ -62,10 +66,11 @@ def test_hot_link_targets_among_more_targets_than_the_sketch_holds(spark, tmp_pa
     assert_hot_targets_within_bounds(spark, str(tmp_path))
 
 
-def test_orphan_screen(spark, any_landing):
+@on_every_landing
+def test_orphan_screen(spark, landing):
     children = ["raw_unit_abilities", "raw_keywords", "raw_models", "raw_wargear", "raw_unit_lines", "raw_links"]
-    used = Counter(row["datasheet_id"] for name in children for row in read_rows(any_landing, name))
-    orphans = used.keys() - {row["id"] for row in read_rows(any_landing, "raw_datasheets")} - {None}
-    flagged = dict(approx_orphan_screen(spark, any_landing).collect())
+    used = Counter(row["datasheet_id"] for name in children for row in read_rows(landing, name))
+    orphans = used.keys() - {row["id"] for row in read_rows(landing, "raw_datasheets")} - {None}
+    flagged = dict(approx_orphan_screen(spark, landing).collect())
     assert flagged.items() <= {orphan: used[orphan] for orphan in orphans}.items()
     assert len(orphans) - len(flagged) <= max(3, 0.03 * len(orphans))

@@ -13,6 +13,7 @@ from musterbook.sources.pieces import read_pieces
 from musterbook.storage.store import Commit, Store
 from tests.compare import assert_same_rows
 from tests.row_by_row import RowByRowStore, downloaded_snapshots, landed_snapshots
+from tests.together import on_every_landing
 
 
 def assert_same_store(commit: Commit, expected: RowByRowStore) -> None:
@@ -22,16 +23,17 @@ def assert_same_store(commit: Commit, expected: RowByRowStore) -> None:
         assert_same_rows(commit.read(table.name, *columns), rows)
 
 
-def test_downloaded_exports_end_up_as_typed_rows(spark, any_landing):
+@on_every_landing
+def test_downloaded_exports_end_up_as_typed_rows(spark, landing):
     expected = RowByRowStore()
-    expected.import_all(downloaded_snapshots(any_landing))
+    expected.import_all(downloaded_snapshots(landing))
 
     def joined(row, columns):
         values = [str(row[column]).lower() if isinstance(row[column], bool) else row[column] for column in columns]
         return "|".join("<null>" if value is None else str(value) for value in values)
 
     assert_same_rows(
-        import_export_files(spark, any_landing),
+        import_export_files(spark, landing),
         [
             (table.file_name, joined(row, table.key), joined(row, table.values), row["inserted_in"])
             for table in TABLES
@@ -59,9 +61,10 @@ def test_landed_snapshots_imported_over_several_runs_give_the_same_store(spark,
     assert_same_rows(stored_violations(spark, store.root), violations)
 
 
-def test_a_dry_run_predicts_the_skipped_rows_and_table_sizes(spark, any_landing):
+@on_every_landing
+def test_a_dry_run_predicts_the_skipped_rows_and_table_sizes(spark, landing):
     store, expected = RowByRowStore(), []
-    for export_id, snapshot in downloaded_snapshots(any_landing).items():
+    for export_id, snapshot in downloaded_snapshots(landing).items():
         if store.decide(snapshot) == "load":
             skipped = store.apply(export_id, snapshot)
             for table in TABLES:
@@ -69,32 +72,35 @@ def test_a_dry_run_predicts_the_skipped_rows_and_table_sizes(spark, any_landing)
                 counts = [skipped[table.name, reason] for reason in reasons]
                 sizes = len(snapshot[table.name]), len(store.rows(table))
                 expected.append((export_id, table.file_name, sizes[0], *counts, sizes[1]))
-    assert_same_rows(export_load_report(spark, any_landing).drop("rows_loaded", "rows_deleted"), expected)
+    assert_same_rows(export_load_report(spark, landing).drop("rows_loaded", "rows_deleted"), expected)
 
 
-def test_the_importer_decides_as_the_version_gate_report_says(spark, any_landing):
-    decisions = decide_all(None, LandedFeed(spark, any_landing))
-    assert_same_rows(version_gate(spark, any_landing).select("snapshot_id", "decision"), decisions.items())
+@on_every_landing
+def test_the_importer_decides_as_the_version_gate_report_says(spark, landing):
+    decisions = decide_all(None, LandedFeed(spark, landing))
+    assert_same_rows(version_gate(spark, landing).select("snapshot_id", "decision"), decisions.items())
 
 
-def test_strict_import(spark, any_landing):
+@on_every_landing
+def test_strict_import(spark, landing):
     expected = RowByRowStore()
     outcomes = [
         (snapshot_id, expected.import_strictly(snapshot_id, snapshot), len(expected.tables["Datasheets"]))
-        for snapshot_id, snapshot in landed_snapshots(any_landing).items()
+        for snapshot_id, snapshot in landed_snapshots(landing).items()
     ]
-    assert_same_rows(import_strict(spark, any_landing), outcomes)
+    assert_same_rows(import_strict(spark, landing), outcomes)
 
 
-def test_forced_reimport(spark, any_landing):
-    expected, snapshots = RowByRowStore(), landed_snapshots(any_landing)
+@on_every_landing
+def test_forced_reimport(spark, landing):
+    expected, snapshots = RowByRowStore(), landed_snapshots(landing)
     expected.import_all(snapshots)
     before, runs = {table: len(expected.rows(table)) for table in TABLES}, expected.runs
     expected.tables["Last_update"].clear()
     announced = [pair for pair in snapshots.items() if expected.decide(pair[1]) != "fail"]
     expected.import_all(dict(announced[-1:]))
     assert_same_rows(
-        force_reimport(spark, any_landing),
+        force_reimport(spark, landing),
         [
             (t.file_name, before[t], len(expected.rows(t)), sum(row["run"] > runs for row in expected.rows(t)))
             for t in TABLES
@@ -102,12 +108,13 @@ def test_forced_reimport(spark, any_landing):
     )
 
 
-def test_a_stopped_import_is_invisible_and_a_rerun_finishes_it(spark, any_landing):
-    snapshots, finished, stopped = landed_snapshots(any_landing), RowByRowStore(), RowByRowStore()
+@on_every_landing
+def test_a_stopped_import_is_invisible_and_a_rerun_finishes_it(spark, landing):
+    snapshots, finished, stopped = landed_snapshots(landing), RowByRowStore(), RowByRowStore()
     loaded = finished.import_all(snapshots)
     stopped.import_all({snapshot_id: snapshots[snapshot_id] for snapshot_id in loaded[:-1]})
     assert_same_rows(
-        import_restart_after_stop(spark, any_landing),
+        import_restart_after_stop(spark, landing),
         [
             (phase, t.file_name, len(store.rows(t)), max((row["inserted_in"] for row in store.rows(t)), default=None))
             for phase, store in [("stopped", stopped), ("restarted", finished), ("repeated", finished)]

@@ -8,6 +8,7 @@ from musterbook.statements import statement_for
 from tests.compare import assert_same_rows, run_sql
 from tests.landing import Landing
 from tests.row_by_row import read_value
+from tests.together import on_every_landing
 
 
 def stated(load, landing: str) -> list[dict]:
@@ -15,15 +16,16 @@ def stated(load, landing: str) -> list[dict]:
     return [dict(zip(columns, row)) for row in rows]
 
 
-def test_expected_costs_are_the_least_squares_fit(spark, any_landing):
+@on_every_landing
+def test_expected_costs_are_the_least_squares_fit(spark, landing):
     def first_lines(load, columns):
-        rows = sorted(stated(load, any_landing), key=lambda row: -row["line"])
+        rows = sorted(stated(load, landing), key=lambda row: -row["line"])
         return {row["datasheet_id"]: [read_value("int", row[column]) for column in columns] for row in rows}
 
     statistics = first_lines(table_loads.load_models, ["t", "w", "oc"])
     costs = first_lines(table_loads.load_model_costs, ["cost"])
     units = sorted(unit for unit in statistics.keys() & costs.keys() if None not in statistics[unit] + costs[unit])
-    result = sorted(fit_points_cost(spark, any_landing).collect())
+    result = sorted(fit_points_cost(spark, landing).collect())
     assert [row[:2] for row in result] == [(unit, *costs[unit]) for unit in units]
     if units:
         terms = np.array([[1, *statistics[unit]] for unit in units], float)
@@ -31,15 +33,20 @@ def test_expected_costs_are_the_least_squares_fit(spark, any_landing):
         assert [row.expected_cost for row in result] == pytest.approx(fitted)
 
 
-@pytest.mark.parametrize("job, column", [(suggest_missing_roles, "role"), (suggest_missing_factions, "faction_id")])
-def test_every_unit_gets_one_of_the_training_labels(spark, any_landing, job, column):
-    units = stated(table_loads.load_datasheets, any_landing)
-    factions = {row["id"] for row in stated(table_loads.load_factions, any_landing)} - {"UN"}
+@on_every_landing
+def test_every_unit_gets_one_of_the_training_labels(spark, landing):
+    assert_labels_and_splits(spark, landing, suggest_missing_roles, "role")
+    assert_labels_and_splits(spark, landing, suggest_missing_factions, "faction_id")
+
+
+def assert_labels_and_splits(spark, landing: str, job, column: str) -> None:
+    units = stated(table_loads.load_datasheets, landing)
+    factions = {row["id"] for row in stated(table_loads.load_factions, landing)} - {"UN"}
     usable = factions if column == "faction_id" else {row["role"] for row in units} - {"", None}
     labelled = [(row["id"], row[column]) for row in units if row[column] in usable]
     expected = [(unit, "test" if unit.endswith(("0", "5")) else "train", label) for unit, label in labelled]
     expected += [(row["id"], "missing", None) for row in units if row[column] not in usable]
-    result = job(spark, any_landing).collect()
+    result = job(spark, landing).collect()
     assert_same_rows([row[:3] for row in result], expected)
     assert {row[3] for row in result} <= ({label for _, split, label in expected if split == "train"} or {None})
 

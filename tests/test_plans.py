@@ -2,6 +2,7 @@
 
 import io
 import re
+from collections import defaultdict
 from contextlib import redirect_stdout
 from threading import Lock
 
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from musterbook.jobs import all_jobs
 from musterbook.operators.joins import skew_join
 from musterbook.plans.catalog.access import open_catalog
+from tests.settings import changed_settings
+from tests.together import run_each
 
 JOBS = all_jobs()
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -43,30 +46,39 @@ def inputs_of(plan: str, operator: str) -> list[list[str]]:
     return found
 
 
-@pytest.fixture
-def recorded_plans(spark, monkeypatch) -> list[str]:
-    """The plan of everything that is written or collected during a test."""
-    plans, frame_class = [], type(spark.range(0))
+@pytest.fixture(scope="module")
+def plans_without_broadcasts(spark, messy):
+    """For each job, the plan of everything that it writes or collects when no table counts as small."""
+    plans, frame_class = defaultdict(list), type(spark.range(0))
     write, collect = DataFrameWriter.parquet, frame_class.collect
 
+    def record(frame: DataFrame) -> None:
+        plans[spark.sparkContext.getLocalProperty("job")].append(plan_of(frame))
+
     def recording_write(writer, *arguments, **options):
-        plans.append(plan_of(writer._df))
+        record(writer._df)
         return write(writer, *arguments, **options)
 
     def recording_collect(frame):
-        plans.append(plan_of(frame))
+        record(frame)
         return collect(frame)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
-    monkeypatch.setattr(frame_class, "collect", recording_collect)
-    return plans
+    def run(name: str) -> list[str]:
+        spark.sparkContext.setLocalProperty("job", name)
+        JOBS[name](spark, messy).collect()
+        return plans[name]
+
+    with changed_settings(spark, NO_BROADCASTS), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording_write)
+        patch.setattr(frame_class, "collect", recording_collect)
+        recorded = run_each(run, JOBS.keys() - REPEATING)
+    assert None not in plans
+    return recorded
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - REPEATING))
-def test_plans_hold_up_when_no_table_is_small(spark, messy, settings, recorded_plans, name):
-    settings(NO_BROADCASTS)
-    JOBS[name](spark, messy).collect()
-    for plan in recorded_plans:
+def test_plans_hold_up_when_no_table_is_small(plans_without_broadcasts, name):
+    for plan in plans_without_broadcasts[name].result():
         assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
         assert "BroadcastExchange" not in plan or name in BOUNDED_BROADCASTS
         for sides in inputs_of(plan, r"SortMergeJoin \[concat\("):
