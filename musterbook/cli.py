@@ -8,14 +8,13 @@ from inspect import getdoc, signature
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from musterbook.jobs import all_jobs
 from musterbook.plans.catalog.access import create_views, open_catalog
 from musterbook.plans.downloads.records import preview
 from musterbook.plans.downloads.validation import list_findings, summarize
 from musterbook.plans.importing.figures import closing_summary
-from musterbook.plans.importing.gate import LOAD, SKIP, decide_all, due
+from musterbook.plans.importing.gate import FAIL, LOAD, SKIP, decide_all
 from musterbook.plans.importing.importer import import_feed, with_declared_tables
 from musterbook.plans.importing.strict import import_feed_strictly
 from musterbook.plans.loading.table_loads import loaded_through
@@ -28,11 +27,12 @@ from musterbook.sources.download import download, export_addresses
 from musterbook.sources.exports import ExportFeed
 from musterbook.sources.folder import read_export_folder
 from musterbook.storage.scratch import write_parquet
-from musterbook.storage.store import Commit, ConcurrentWriteError, Store
+from musterbook.storage.store import ConcurrentWriteError, Store
 
 log = logging.getLogger(__name__)
 
 _SHOWN_ROWS = 200
+_VERSION_FILE = VERSION_HISTORY.file_name
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -98,27 +98,28 @@ def _import(options: Namespace) -> int:
     export_id = options.export_id
     if export_id is None:
         export_id = (loaded_through(store.current(), VERSION_HISTORY) or 0) + 1
-    pieces = _pieces(store.spark, options.export, export_id, newer_than=None if options.force else store.current())
-    if options.force:
-        clear_version_history(store)
-    result = (import_feed_strictly if options.strict else import_feed)(store, ExportFeed(pieces))
-    if result.decisions.get(export_id) not in (LOAD, SKIP):
-        log.error("nothing was imported: the export announces no version, or it was refused")
+    # The version file comes first, so that nothing else is fetched for an export that will not load.
+    version = ExportFeed(_pieces(store.spark, options.export, export_id, only_version=True))
+    decision = decide_all(None if options.force else store.current(), version).get(export_id, FAIL)
+    if decision == LOAD:
+        feed = ExportFeed(_pieces(store.spark, options.export, export_id))
+        if options.force:
+            clear_version_history(store)
+        decision = (import_feed_strictly if options.strict else import_feed)(store, feed).decisions[export_id]
+    _print_fields({"export_id": export_id, "decision": decision})
+    if decision not in (LOAD, SKIP):
+        log.error("nothing was imported: the export %s", "has no version" if decision == FAIL else "was refused")
         return 1
     _print_fields(closing_summary(with_declared_tables(store)).first().asDict())
     return 0
 
 
-def _pieces(spark: SparkSession, export: str, export_id: int, newer_than: Commit | None = None) -> DataFrame:
-    """The files of an export. Of one on the web that is not `newer_than` a commit, only the version file."""
-    if not export.startswith(("http://", "https://")):
-        return read_export_folder(spark, export, export_id)
-    addresses = export_addresses(spark, export, export_id)
-    is_version = F.col("file_name") == VERSION_HISTORY.file_name
-    version = download(addresses.where(is_version))
-    if newer_than and not due(decide_all(newer_than, ExportFeed(version))):
-        return version
-    return version.unionByName(download(addresses.where(~is_version)))
+def _pieces(spark: SparkSession, export: str, export_id: int, only_version: bool = False) -> DataFrame:
+    """The files of an export in a folder or on the web, or just its version file."""
+    if export.startswith(("http://", "https://")):
+        addresses = export_addresses(spark, export, export_id)
+        return download(addresses.where(addresses.file_name == _VERSION_FILE) if only_version else addresses)
+    return read_export_folder(spark, f"{export}/{_VERSION_FILE}" if only_version else export, export_id)
 
 
 def _delete(options: Namespace) -> None:

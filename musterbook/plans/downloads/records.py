@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.functions.delimited import rightmost
 from musterbook.functions.text import shorten
+from musterbook.operators.frames import computed_once
 from musterbook.schema import table_named
 from musterbook.sources.pieces import data_records, open_readable, read_pieces, typed_rows, with_cells
 from musterbook.storage.scratch import materialize
@@ -31,12 +31,13 @@ def scan_export_fields(spark: SparkSession, path: str) -> DataFrame:
 
     A blank field is '' and one that a short record lacks is null. Of equally named columns the last counts.
     """
-    names = F.col("names")
-    columns = F.transform(
-        F.array_distinct(F.array_remove(names, "")),
-        lambda name: F.struct(name.alias("column_name"), rightmost(names, name).alias("position")),
-    )
-    opened = open_readable(read_pieces(spark, path)).withColumn("columns", columns)
+    by_name = "sort_array(transform(names, (name, place) -> struct(name AS column_name, place AS position)))"
+    last_of_each = """
+        filter(by_name, (field, place) ->
+            field.column_name <> '' AND field.column_name IS DISTINCT FROM get(by_name, place + 1).column_name)
+    """
+    opened = computed_once(open_readable(read_pieces(spark, path)), "by_name", F.expr(by_name))
+    opened = computed_once(opened, "columns", F.expr(last_of_each))
     return (
         data_records(opened)
         .select("file_id", "row_no", "fields", F.inline("columns"))

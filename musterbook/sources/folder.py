@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.delimited import ends_inside_quotes, first_record, has_records
 from musterbook.operators.joins import skew_join
+from musterbook.schema import FILE_NAMES
 from musterbook.storage.scratch import materialize
 
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
-LINES_PER_CHUNK = 5_000
+WHOLE_FILE_BYTES = 8 * 1024 * 1024
+LINES_PER_CHUNK = 1_000
+
+# Spark decodes up to 4,096 rows of a row group at once, which is too much memory when each is a long text.
+_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "64"}
 
 
 def read_export_folder(
@@ -31,7 +35,7 @@ def read_export_folder(
     return texts.select(
         "file_id",
         F.lit(export_id).cast("bigint").alias("export_id"),
-        F.when(parent.endswith(".csv"), parent).otherwise(F.substring_index("path", "/", -1)).alias("file_name"),
+        F.when(parent.isin(FILE_NAMES), parent).otherwise(F.substring_index("path", "/", -1)).alias("file_name"),
         F.localtimestamp().alias("fetched_at"),
         F.lit(200).alias("http_status"),
         F.make_valid_utf8("content").alias("content"),
@@ -42,13 +46,18 @@ def cut_into_pieces(spark: SparkSession, paths: list[str], lines_per_chunk: int
     """Cut files of any size into pieces of whole records, each with its file's header, in parallel.
 
     Spark can split a file at any line break, but a quoted field may span lines. So the lines are first
-    packed into chunks, and a chunk that turns out to begin inside quotes is joined to the one before it.
+    packed into chunks, and a chunk that turns out to begin inside quotes hands the rest of that record
+    back to the piece before it.
     """
-    chunks = materialize(_chunks(spark, paths, lines_per_chunk), "chunks")
+    chunks = materialize(_chunks(spark, paths, lines_per_chunk), "chunks", **_SMALL_ROW_GROUPS)
     numbered = materialize(_number_pieces(chunks.drop("text")), "numbers")
-    pieces = materialize(
-        chunks.join(numbered, ["path", "chunk"]).groupBy("path", "piece_no").agg(_in_order("chunk", "text")), "pieces"
+    parts = chunks.join(numbered, ["path", "chunk"]).selectExpr(
+        "path",
+        "chunk",
+        "stack(2, piece_no - 1, left(text, handed_back), piece_no, substr(text, handed_back + 1)) AS (piece_no, part)",
     )
+    pieces = parts.where("part <> ''").groupBy("path", "piece_no").agg(_in_order("chunk", "part"))
+    pieces = materialize(pieces, "pieces", **_SMALL_ROW_GROUPS)
     text = F.col("text")
     headers = (
         pieces.where(has_records(text))
@@ -68,24 +77,31 @@ def _in_order(place: str, text: str) -> Column:
 
 
 def _chunks(spark: SparkSession, paths: list[str], lines_per_chunk: int) -> DataFrame:
-    """Runs of lines, and whether each ends inside quotes if it begins outside them, and if inside."""
+    """Runs of lines, each described for both states in which it may begin.
+
+    `from_outside` and `from_inside` say whether it then ends inside quotes. If it begins inside, `overhang`
+    is the length of the record that it continues, and `is_overhang` whether that is all of it.
+    """
     literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
     lines = spark.read.text(literal_paths, lineSep="\n").select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line_no"),
-        F.concat("value", F.lit("\n")).alias("line"),
+        F.concat(F.make_valid_utf8("value"), F.lit("\n")).alias("line"),
     )
+    continued = F.concat(F.lit('"'), "text")
     return (
         lines.groupBy("path", F.expr(f"struct(block, line_no DIV {lines_per_chunk} AS run) AS chunk"))
         .agg(_in_order("line_no", "line"))
         .withColumn("from_outside", ends_inside_quotes(F.col("text")))
-        .withColumn("from_inside", ends_inside_quotes(F.concat(F.lit('"'), "text")))
+        .withColumn("from_inside", ends_inside_quotes(continued))
+        .withColumn("overhang", F.length(first_record(continued)) - 1)
+        .withColumn("is_overhang", F.expr("overhang = length(text)"))
     )
 
 
 def _number_pieces(chunks: DataFrame) -> DataFrame:
-    """Start a new `piece_no` at every chunk that begins outside quotes. The windows see two flags per chunk.
+    """Per chunk: the length `handed_back`, and the `piece_no` of the rest. The windows see no text.
 
     A chunk either settles the state whatever it was, or keeps it, or flips it. So the state before a chunk
     is that of the last settling one, flipped once for every flipping one since.
@@ -96,6 +112,7 @@ def _number_pieces(chunks: DataFrame) -> DataFrame:
     settled = F.last(F.expr("IF(from_outside = from_inside, int(from_inside) - flips, NULL)"), True).over(before)
     return (
         chunks.withColumn("flips", flips)
-        .withColumn("begins_outside", (F.zeroifnull(settled) + F.col("flips")) % 2 == 0)
-        .select("path", "chunk", F.count_if("begins_outside").over(in_file).alias("piece_no"))
+        .withColumn("inside", (F.zeroifnull(settled) + F.col("flips")) % 2 != 0)
+        .withColumn("piece_no", F.count_if(F.expr("NOT (inside AND is_overhang)")).over(before))
+        .selectExpr("path", "chunk", "piece_no", "IF(inside, overhang, 0) AS handed_back")
     )

@@ -30,13 +30,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folders[application]}/{label}-{uuid4().hex}"
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None, **options: str) -> None:
     """Write to a new folder; an existing one is an error and is left alone."""
-    rows.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
+    rows.write.options(**options).parquet(path, mode="errorifexists", partitionBy=partition_by)
 
 
 def materialize(
-    rows: DataFrame, label: str, path: str | None = None, partition_by: str | None = None
+    rows: DataFrame, label: str, path: str | None = None, partition_by: str | None = None, **options: str
 ) -> DataFrame:
     """Write rows once, to `path` or to scratch space, and return a frame that reads the written files.
 
@@ -44,5 +44,5 @@ def materialize(
     """
     spark = rows.sparkSession
     path = path or scratch_path(spark, label)
-    write_parquet(rows, path, partition_by)
+    write_parquet(rows, path, partition_by, **options)
     return spark.read.schema(rows.schema).parquet(path)

@@ -41,7 +41,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = (root or scratch_path(spark, "store")).rstrip("/")
+        self.root = str(root or scratch_path(spark, "store")).rstrip("/")
         self._commits = Folder(spark, f"{self.root}/commits")
 
     def history(self) -> list[int]:

@@ -15,7 +15,7 @@ from musterbook.sources.exports import ExportFeed
 from musterbook.sources.landed import stream_table
 from musterbook.sources.pieces import PIECES_TABLE, PIECE_SCHEMA
 from musterbook.storage.store import Store
-from musterbook.streaming.running import catch_up, into_store
+from musterbook.streaming.running import BOUNDED_BATCHES, catch_up, into_store
 
 DOWNLOAD_HEALTH = "download_health"
 
@@ -76,5 +76,5 @@ def follow_download_health(pieces: DataFrame, store: Store) -> DataStreamWriter:
 def stream_validate_files(spark: SparkSession, path: str, output_path: str | None = None) -> DataFrame:
     """Test the pieces that have arrived, and report on the downloads in ten-minute windows."""
     store = Store(spark, output_path)
-    catch_up(follow_download_health(stream_table(spark, path, PIECES_TABLE, PIECE_SCHEMA), store))
+    catch_up(follow_download_health(stream_table(spark, path, PIECES_TABLE, PIECE_SCHEMA, **BOUNDED_BATCHES), store))
     return store.current().read(DOWNLOAD_HEALTH)

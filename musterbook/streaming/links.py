@@ -9,7 +9,7 @@ from musterbook.plans.loading.screening import entries_of, screen
 from musterbook.schema import LINK_TABLES
 from musterbook.sources.landed import LandedFeed, landed_schema, stream_table, under_declared_names
 from musterbook.storage.scratch import scratch_path
-from musterbook.streaming.running import catch_up
+from musterbook.streaming.running import BOUNDED_BATCHES, catch_up
 
 _LINKS = "raw_links"
 
@@ -46,7 +46,7 @@ def routed_links(spark: SparkSession, output_path: str) -> DataFrame:
 def stream_route_orphan_links(spark: SparkSession, path: str, output_path: str | None = None) -> DataFrame:
     """Route the link rows that have arrived, and count per snapshot and file where they went."""
     output_path = output_path or scratch_path(spark, "routed")
-    landed = stream_table(spark, path, _LINKS, landed_schema(_LINKS))
+    landed = stream_table(spark, path, _LINKS, landed_schema(_LINKS), **BOUNDED_BATCHES)
     known = prepared_ids(LandedFeed(spark, path), LINK_TABLES)
     catch_up(follow_links(landed, known, output_path))
     return (

@@ -7,6 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from musterbook.storage.store import Store
 
+# For jobs whose batch costs only as much as it holds: a long backlog is committed in steps of this size.
+BOUNDED_BATCHES = {"maxBytesPerTrigger": str(256 * 1024**3)}
+
 
 def into_store(stream: DataFrame, store: Store, job: str, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
     """Call `apply` on each micro-batch, keeping the stream's checkpoint beside the store's tables.

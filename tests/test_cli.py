@@ -98,5 +98,5 @@ def test_only_the_version_of_a_stale_export_is_downloaded(spark, tmp_path, monke
     monkeypatch.setattr(cli, "download", counted_download)
     # A made-up address; the files come from the folder above.
     assert [cli.main(["import", "https://publisher.example/", store.root]) for _ in range(2)] == [0, 0]
-    assert requests == [1, 18, 1]
+    assert requests == [1, 19, 1]
     assert_same_rows(store.current().read("Factions", "id", "name"), [("UN", "Everyone")])

@@ -23,6 +23,12 @@ def test_cutting_a_file_never_cuts_a_record(spark, tmp_path, settings, lines_per
         assert [record for piece in pieces for record in piece[1:]] == records
 
 
+def test_pieces_stay_small_when_every_chunk_begins_inside_quotes(spark, tmp_path):
+    (tmp_path / "pairs.csv").write_text("id|name\n" + '1|"two\nlines"\n' * 500)
+    pieces = cut_into_pieces(spark, [str(tmp_path / "pairs.csv")], lines_per_chunk=10).collect()
+    assert [len(parse(piece.content)) for piece in pieces if "two" in piece.content] == [6] * 100
+
+
 def test_a_large_file_gives_the_rows_that_it_would_if_read_whole(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "2000"})
     rows = [(str(number), f"line one\r\nline {number}", None) for number in range(500)]
