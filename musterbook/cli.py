@@ -26,6 +26,7 @@ from musterbook.session import build_session
 from musterbook.sources.download import download, export_addresses
 from musterbook.sources.exports import ExportFeed
 from musterbook.sources.folder import read_export_folder
+from musterbook.sources.pieces import PIECE_SCHEMA
 from musterbook.storage.scratch import write_parquet
 from musterbook.storage.store import ConcurrentWriteError, Store
 
@@ -33,6 +34,11 @@ log = logging.getLogger(__name__)
 
 _SHOWN_ROWS = 200
 _VERSION_FILE = VERSION_HISTORY.file_name
+_HELP = {
+    "export": "a folder of files, the web address that they share, or a .parquet table of downloaded pieces",
+    "store": "the root folder of the store",
+    "path": "a landing folder or the root folder of a store",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -54,11 +60,13 @@ def _parser() -> ArgumentParser:
         added = commands.add_parser(name, help=getdoc(run), description=getdoc(run))
         added.set_defaults(command=run)
         for positional in positionals:
-            added.add_argument(positional)
+            added.add_argument(positional, help=_HELP.get(positional))
         return added
 
     command("reset", _reset, "store")
-    command("validate", _validate, "export").add_argument("--preview", action="store_true", help="show first records")
+    validating = command("validate", _validate, "export")
+    validating.add_argument("--export-id", type=int, default=1, help="which export of a table of pieces to test")
+    validating.add_argument("--preview", action="store_true", help="show the first records of each file")
     importing = command("import", _import, "export", "store")
     importing.add_argument("--export-id", type=int, help="its number; by default the one after the last loaded")
     importing.add_argument("--force", action="store_true", help="clear the version history first")
@@ -80,8 +88,8 @@ def _reset(options: Namespace) -> None:
 
 
 def _validate(options: Namespace) -> int:
-    """Test the files of one export, given as a folder or a URL. Warnings pass; a failed file does not."""
-    pieces = _pieces(build_session(), options.export, export_id=1)
+    """Test the files of one export. Warnings pass; a failed file does not."""
+    pieces = _pieces(build_session(), options.export, options.export_id)
     if options.preview:
         _show(preview(pieces))
     _show(list_findings(pieces).drop("export_id").orderBy("finding", "file_name", "file_id"))
@@ -93,7 +101,7 @@ def _validate(options: Namespace) -> int:
 
 
 def _import(options: Namespace) -> int:
-    """Import one export, given as a folder or a URL, unless the store already has its version."""
+    """Import one export, unless the store already has its version."""
     store = Store(build_session(), options.store)
     export_id = options.export_id
     if export_id is None:
@@ -115,7 +123,9 @@ def _import(options: Namespace) -> int:
 
 
 def _pieces(spark: SparkSession, export: str, export_id: int, only_version: bool = False) -> DataFrame:
-    """The files of an export in a folder or on the web, or just its version file."""
+    """The files of an export in a folder, a table of pieces or on the web; or at least its version file."""
+    if export.rstrip("/").endswith(".parquet"):
+        return spark.read.schema(PIECE_SCHEMA).parquet(export).where(f"export_id = {export_id}")
     if export.startswith(("http://", "https://")):
         addresses = export_addresses(spark, export, export_id)
         return download(addresses.where(addresses.file_name == _VERSION_FILE) if only_version else addresses)

@@ -7,7 +7,7 @@ from zlib import crc32
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PAIRS_PER_TASK = 5_000_000
+PAIRS_PER_TASK = 1_000_000
 
 
 def skew_join(

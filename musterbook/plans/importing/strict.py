@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from musterbook.functions.text import nested_literal
 from musterbook.operators.frames import literal_rows
 from musterbook.plans.importing.gate import LOAD, Gate, announcements, due
 from musterbook.plans.importing.importer import ImportResult, publish_snapshots, with_declared_tables
@@ -44,6 +45,12 @@ _MAY_REPEAT_KEYS = [
 # The foreign keys of parent tables, which an ordinary load does not check. Datasheets has all of them.
 _PARENT_FOREIGN_KEYS = table_named("Datasheets").foreign_keys
 
+# Rows name a constraint by its place in this list. Numbers can be aggregated without sorting; texts cannot.
+_CONSTRAINTS = ["primary key"] + sorted(
+    {f"{kind} {name}" for kind in ("not null", "length", "foreign key") for t in DATA_TABLES for name in t.columns}
+)
+_code = _CONSTRAINTS.index
+
 
 class Verdicts(NamedTuple):
     """The decision on each snapshot and, for each refused one, its `ConstraintCheck.findings`."""
@@ -74,42 +81,45 @@ class ConstraintCheck:
         """
         usable = self._entries.parents.where(F.col("snapshot_id").isin(snapshot_id, *accepted))
         known = first_sightings(usable.withColumnRenamed("owner", "id"), self._stored_ids)
-        entries = Entries(*[part.where(f"snapshot_id = {snapshot_id}") for part in self._entries])
-        keys = _last_rows(screen(entries, known).where(f"reason IS NULL OR NOT ({_ROUTINE_DROPS})"))
-        # Most keys are sound and point nowhere else; they need not take part in the joins below.
-        keys = keys.dropna("all", subset=["broken", *(field.name for field in _PARENT_FOREIGN_KEYS)])
+        parents, *children = [part.where(f"snapshot_id = {snapshot_id}") for part in self._entries]
         for field in _PARENT_FOREIGN_KEYS:
             parent_file = f"IF({field.name} IS NULL, NULL, '{field.parent_file}')"
-            keys = flag_known(keys, known, field.name, parent_file, "is_known").selectExpr(
-                "* EXCEPT (broken, is_known)",
-                f"coalesce(broken, IF(is_known, NULL, 'foreign key {field.name}')) AS broken",
+            parents = flag_known(parents, known, field.name, parent_file, "is_known").selectExpr(
+                f"* EXCEPT ({field.name}, is_known, broken)",
+                f"coalesce(broken, IF(is_known, NULL, {_code(f'foreign key {field.name}')})) AS broken",
             )
-        violating = keys.where("broken IS NOT NULL")
-        return violating.groupBy("snapshot_id", "file_name", "broken").agg(F.expr("count(*) AS key_count"))
+        remaining = screen(Entries(parents, *children), known).where(f"reason IS NULL OR NOT ({_ROUTINE_DROPS})")
+        return (
+            _broken_keys(remaining)
+            .groupBy("snapshot_id", "file_name", nested_literal(_CONSTRAINTS, "array<string>")[F.col("broken")])
+            .count()
+            .toDF("snapshot_id", "file_name", "broken", "key_count")
+        )
 
 
 def _row_facts(table: Table) -> dict[str, str]:
     """The first constraint that a row breaks on its own, and what is needed to check its foreign keys."""
-    checks = [f"WHEN `{f.name}` IS NULL THEN 'not null {f.name}'" for f in table.fields if f.required]
-    checks += [f"WHEN length(`{f.name}`) > {f.limit} THEN 'length {f.name}'" for f in table.fields if f.limit]
-    absent = "CAST(NULL AS string)"
-    return {
-        "broken": f"CASE {' '.join(checks)} END",
-        "target_constraint": f"'foreign key {table.target.name}'" if table.target else absent,
-        **{field.name: field.name if field in table.fields else absent for field in _PARENT_FOREIGN_KEYS},
-    }
-
-
-def _last_rows(screened: DataFrame) -> DataFrame:
-    """The last row of each key, `broken` also by an unknown target or by a repeat that is not allowed."""
-    broken = F.expr("coalesce(broken, IF(reason = 'unknown_target', target_constraint, NULL)) AS broken")
-    facts = F.struct(broken, *[field.name for field in _PARENT_FOREIGN_KEYS])
+    checks = {f"not null {f.name}": f"`{f.name}` IS NULL" for f in table.fields if f.required}
+    checks |= {f"length {f.name}": f"length(`{f.name}`) > {f.limit}" for f in table.fields if f.limit}
+    branches = " ".join(f"WHEN {is_broken} THEN {_code(name)}" for name, is_broken in checks.items())
+    facts = {"broken": f"CASE {branches} END"}
+    if table.target:
+        facts["broken_by_target"] = str(_code(f"foreign key {table.target.name}"))
+    if not table.is_child:
+        facts |= {f.name: f.name if f in table.fields else "string(NULL)" for f in _PARENT_FOREIGN_KEYS}
+    return facts
+
+
+def _broken_keys(screened: DataFrame) -> DataFrame:
+    """The keys whose last row is `broken` or has an unknown target, or that repeat where they may not."""
+    of_last_row = "max_by(coalesce(broken, IF(reason = 'unknown_target', broken_by_target, NULL)), row_id)"
     repeated = (F.col("copies") > 1) & ~F.col("file_name").isin(_MAY_REPEAT_KEYS)
     return (
         screened.groupBy("snapshot_id", "file_no", "owner", "key_rest")
-        .agg(F.count("*").alias("copies"), F.max_by(facts, "row_id").alias("last_row"))
-        .selectExpr("snapshot_id", f"{FILE_NAME} AS file_name", "copies", "last_row.*")
-        .withColumn("broken", F.coalesce("broken", F.when(repeated, "primary key")))
+        .agg(F.expr("count(*) AS copies"), F.expr(f"{of_last_row} AS broken"))
+        .withColumn("file_name", F.expr(FILE_NAME))
+        .withColumn("broken", F.coalesce("broken", F.when(repeated, _code("primary key"))))
+        .where("broken IS NOT NULL")
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from musterbook.operators.joins import skew_join
 from musterbook.operators.merge import UNSENT, keep_last, replace_groups, upsert
-from musterbook.plans.loading.parents import where_known
+from musterbook.plans.loading.parents import ids_for, where_known
 from musterbook.schema import OWNER, Table
 from musterbook.storage.store import Draft
 
@@ -55,7 +55,8 @@ def with_lineage(table: Table, rows: DataFrame) -> DataFrame:
 def last_mentions(table: Table, rows: DataFrame, known: DataFrame) -> DataFrame:
     """For each datasheet, the last `snapshot_id` that mentions it, provided that it was known by then."""
     last = rows.groupBy(OWNER).agg(F.expr("max(snapshot_id) AS snapshot_id"))
-    return where_known(last, known, table.owner)
+    # Both sides have one row per datasheet, so a plain join is safe and reuses the grouping's shuffle.
+    return last.join(ids_for(known, table.owner), OWNER).where("known_since <= snapshot_id").drop("known_since")
 
 
 def inserted_rows(table: Table, rows: DataFrame, known: DataFrame) -> DataFrame:

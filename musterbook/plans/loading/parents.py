@@ -62,10 +62,15 @@ def flag_known(rows: DataFrame, known: DataFrame, column: str, parent_file: str,
     return joined.selectExpr("* EXCEPT (parent_file, known_since)", f"{in_time} AS {flag}")
 
 
+def ids_for(known: DataFrame, foreign_key: Field) -> DataFrame:
+    """The ids that a foreign key may hold, under its own name, with `known_since`."""
+    ids = known.where(f"parent_file = '{foreign_key.parent_file}'")
+    return ids.selectExpr(f"id AS {foreign_key.name}", "known_since")
+
+
 def where_known(rows: DataFrame, known: DataFrame, foreign_key: Field) -> DataFrame:
     """Keep the rows whose parent was known in time. An optional foreign key may also be null."""
-    column, in_time = foreign_key.name, "known_since <= snapshot_id"
-    ids = known.where(f"parent_file = '{foreign_key.parent_file}'").selectExpr(f"id AS {column}", "known_since")
+    column, ids, in_time = foreign_key.name, ids_for(known, foreign_key), "known_since <= snapshot_id"
     if foreign_key.required:
         return skew_join(rows, ids, column, "semi", in_time)
     return skew_join(rows, ids, column, "left").where(f"{column} IS NULL OR {in_time}").drop("known_since")

@@ -74,6 +74,14 @@ def test_validation_passes_with_warnings_and_fails_on_an_absent_file(tmp_path, c
     assert "the export does not have this file" in printed and "missing_columns" in printed
 
 
+def test_one_export_can_be_taken_from_the_table_of_pieces(messy, tmp_path, capsys):
+    table = f"{messy}/export_files.parquet"
+    assert cli.main(["validate", table, "--export-id", "3"]) == 1
+    assert "last_update: 2025-03-01 00:00:00" in capsys.readouterr().out
+    assert cli.main(["import", table, str(tmp_path), "--export-id", "4"]) == 1
+    assert "decision: fail" in capsys.readouterr().out
+
+
 def test_jobs_are_listed_with_their_purpose(capsys):
     assert cli.main(["jobs"]) == 0
     assert "load_factions: Upsert the armies." in capsys.readouterr().out
