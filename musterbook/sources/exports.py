@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Iterable
 from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ def announced_versions(pieces: DataFrame) -> DataFrame:
     """
     version_pieces = open_readable(pieces.where(F.col("file_name") == VERSION_HISTORY.file_name))
     records = with_cells(data_records(version_pieces)).selectExpr(
-        "export_id", "struct(file_id, row_no) AS place", "get(cells, 0) AS text", "too_long"
+        "export_id", "struct(file_id, row_no) AS place", "cell_0 AS text", "too_long"
     )
     return (
         union_all([records, pieces.select("export_id")])
@@ -39,18 +40,23 @@ class ExportFeed(Feed):
     """The exports among some downloaded pieces. Each export is a snapshot, numbered by its `export_id`.
 
     Nothing but the version file is parsed until rows are asked for. Then all pieces are parsed once
-    into a scratch table with one partition per file, which the loads of the 19 tables share.
+    into a table with one partition per file, which the loads of the 19 tables share. It is written under
+    `work_folder`, by default in scratch space.
     """
 
-    def __init__(self, pieces: DataFrame, parsed: DataFrame | None = None):
+    def __init__(self, pieces: DataFrame, work_folder: str | None = None):
         self.spark = pieces.sparkSession
         self._pieces = pieces
-        self._parsed = parsed
+        self._work_folder = work_folder
+        self._parsed: DataFrame | None = None
         self._parsing = Lock()
 
     def only(self, snapshot_ids: Collection[int]) -> "ExportFeed":
         chosen = F.col("export_id").isin(sorted(snapshot_ids))
-        return ExportFeed(self._pieces.where(chosen), None if self._parsed is None else self._parsed.where(chosen))
+        narrowed = ExportFeed(self._pieces.where(chosen), self._work_folder)
+        if self._parsed is not None:
+            narrowed._parsed = self._parsed.where(chosen)
+        return narrowed
 
     def versions(self) -> DataFrame:
         return announced_versions(self._pieces).withColumnRenamed("export_id", "snapshot_id")
@@ -75,7 +81,8 @@ class ExportFeed(Feed):
     def _records(self) -> DataFrame:
         with self._parsing:
             if self._parsed is None:
-                self._parsed = materialize(_parse(self._pieces), "records", partition_by="file_name")
+                path = self._work_folder and f"{self._work_folder}/{uuid4().hex}"
+                self._parsed = materialize(_parse(self._pieces), "records", path, partition_by="file_name")
         return self._parsed
 
 
@@ -83,13 +90,7 @@ def _parse(pieces: DataFrame) -> DataFrame:
     # A typed column is converted whether or not the file has it, so only text columns can be unsent.
     unsent = "filter(declared, (field, index) -> field.type = 'string' AND positions[index] IS NULL).name"
     opened = open_readable(pieces.where(F.col("file_name").isin(FILE_NAMES)))
-    return with_cells(data_records(opened.withColumn(UNSENT, F.expr(unsent)))).selectExpr(
-        "export_id",
-        "file_id",
-        "row_no",
-        "cells",
-        UNSENT,
-        "too_long",
-        "IF(too_long, struct(header, fields), NULL) AS as_delivered",
-        "file_name",
-    )
+    records = with_cells(data_records(opened.withColumn(UNSENT, F.expr(unsent))))
+    cells = [column for column in records.columns if column.startswith("cell_")]
+    as_delivered = "IF(too_long, struct(header, fields), NULL) AS as_delivered"
+    return records.selectExpr("export_id", "file_id", "row_no", *cells, UNSENT, "too_long", as_delivered, "file_name")

@@ -1,6 +1,7 @@
 """The landing folder: Parquet tables that hold the exports split into fields, but not yet cleaned."""
 
 from collections.abc import Collection, Iterable, Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,27 +69,29 @@ def stream_table(spark: SparkSession, path: str, name: str, schema: str, **optio
 
 
 class LandedFeed(Feed):
-    """The snapshots in the landing folder at `path`: all of them, or those in `snapshot_ids`."""
+    """The snapshots in the landing folder at `path`.
 
-    def __init__(self, spark: SparkSession, path: str, snapshot_ids: Collection[int] | None = None):
+    A table's files are listed once, so all steps of a run see the same rows while new ones keep landing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._path = path
-        self._snapshot_ids = snapshot_ids
+        self._snapshot_ids: set[int] | None = None
         self._opened: dict[str, DataFrame] = {}
 
     def only(self, snapshot_ids: Collection[int]) -> "LandedFeed":
-        if self._snapshot_ids is not None:
-            snapshot_ids = set(snapshot_ids) & set(self._snapshot_ids)
-        return LandedFeed(self.spark, self._path, snapshot_ids)
+        narrowed, wanted = copy(self), set(snapshot_ids)
+        narrowed._snapshot_ids = wanted if self._snapshot_ids is None else wanted & self._snapshot_ids
+        return narrowed
 
     def landed(self, name: str) -> DataFrame:
-        """A landed table as it is. Its files are listed once, however often it is asked for."""
+        """A landed table as it is."""
         if name not in self._opened:
-            rows = self.spark.read.schema(landed_schema(name)).parquet(f"{self._path}/{name}.parquet")
-            if self._snapshot_ids is not None:
-                rows = rows.where(F.col("snapshot_id").isin(sorted(self._snapshot_ids)))
-            self._opened[name] = rows
-        return self._opened[name]
+            reader = self.spark.read.schema(landed_schema(name))
+            self._opened.setdefault(name, reader.parquet(f"{self._path}/{name}.parquet"))
+        rows = self._opened[name]
+        return rows if self._snapshot_ids is None else rows.where(F.col("snapshot_id").isin(self._snapshot_ids))
 
     def with_raw_values(self, chosen: DataFrame) -> DataFrame:
         """Add the map `raw_values`, all fields as delivered, to rows that name a `file_name` and `row_id`."""

@@ -83,11 +83,12 @@ def data_records(opened: DataFrame, first: int | None = None) -> DataFrame:
 
 
 def with_cells(records: DataFrame) -> DataFrame:
-    """Add `cells`: the record's texts in declared order, null where the header or the record has none."""
-    return records.withColumn("cells", F.expr("transform(positions, position -> get(fields, position))"))
+    """Add `cell_0`, `cell_1` and so on: the texts in declared order, null where header or record has none."""
+    widest = max(len(table.fields) for table in TABLES)
+    return records.selectExpr("*", *[f"get(fields, get(positions, {n})) AS cell_{n}" for n in range(widest)])
 
 
 def typed_rows(records: DataFrame, table: Table, *carried: str) -> DataFrame:
-    """Spread the `cells` of one file's records over its declared columns, after the `carried` SQL columns."""
-    cells = [f"get(cells, {index}) AS `{column}`" for index, column in enumerate(table.columns)]
+    """Name and type the cells of one file's records as its declared columns, after the `carried` SQL columns."""
+    cells = [f"cell_{n} AS `{column}`" for n, column in enumerate(table.columns)]
     return convert_fields(records.selectExpr(*carried, *cells), table.fields)

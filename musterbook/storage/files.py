@@ -1,5 +1,7 @@
 """The few file operations that DataFrames do not offer, through the file systems Spark is set up for."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -40,9 +42,22 @@ class Folder:
             self._files.delete(pending, False)
             raise FileExistsError(target.toString())
 
-    def new_temporary_folder(self, label: str) -> str:
+    def subfolder_until_exit(self, label: str) -> str:
         """Make a uniquely named subfolder that is removed again when the application ends."""
-        made = self._files.makeQualified(self._new_path(self._path, f"{label}-{uuid4().hex}"))
-        self._files.mkdirs(made)
+        made = self._new_subfolder(label)
         self._files.deleteOnExit(made)
         return made.toString()
+
+    @contextmanager
+    def temporary_subfolder(self, label: str) -> Iterator[str]:
+        """Make a uniquely named subfolder that is removed again at the end of the `with` block."""
+        made = self._new_subfolder(label)
+        try:
+            yield made.toString()
+        finally:
+            self._files.delete(made, True)
+
+    def _new_subfolder(self, label: str):
+        made = self._files.makeQualified(self._new_path(self._path, f"{label}-{uuid4().hex}"))
+        self._files.mkdirs(made)
+        return made

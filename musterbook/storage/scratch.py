@@ -1,6 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they survive lost executors."""
 
 import tempfile
+from contextlib import AbstractContextManager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +27,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
         shared = Folder(spark, shared_folder(spark))
-        _application_folders[application] = shared.new_temporary_folder("musterbook")
+        _application_folders[application] = shared.subfolder_until_exit("musterbook")
     return f"{_application_folders[application]}/{label}-{uuid4().hex}"
 
 
+def work_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """Scratch space that lasts for one `with` block, for applications that never end."""
+    return Folder(spark, shared_folder(spark)).temporary_subfolder("musterbook")
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None, **options: str) -> None:
     """Write to a new folder; an existing one is an error and is left alone."""
     rows.write.options(**options).parquet(path, mode="errorifexists", partitionBy=partition_by)

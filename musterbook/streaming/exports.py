@@ -14,6 +14,7 @@ from musterbook.schema import VERSION_HISTORY
 from musterbook.sources.exports import ExportFeed
 from musterbook.sources.landed import stream_table
 from musterbook.sources.pieces import PIECES_TABLE, PIECE_SCHEMA
+from musterbook.storage.scratch import work_folder
 from musterbook.storage.store import Store
 from musterbook.streaming.running import BOUNDED_BATCHES, catch_up, into_store
 
@@ -26,7 +27,8 @@ def import_batch(store: Store, pieces: DataFrame) -> None:
     """Import the exports among `pieces` that come after the last one loaded and pass the version check."""
     done = loaded_through(store.current(), VERSION_HISTORY)
     unseen = pieces if done is None else pieces.where(F.col("export_id") > done)
-    import_feed(store, ExportFeed(unseen))
+    with work_folder(store.spark) as folder:
+        import_feed(store, ExportFeed(unseen, folder))
 
 
 def follow_exports(pieces: DataFrame, store: Store) -> DataStreamWriter:

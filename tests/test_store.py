@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from musterbook.schema import UnknownTableError
+from musterbook.storage.files import Folder
 from musterbook.storage.scratch import materialize, scratch_path, shared_folder
 from musterbook.storage.store import ConcurrentWriteError, Store
 from tests.compare import assert_same_rows
@@ -76,6 +77,13 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert shared_folder(spark) in scratch_path(spark, "anything")
 
 
+def test_only_the_temporary_subfolder_itself_is_removed(spark, tmp_path):
+    (tmp_path / "precious").write_text("keep me")
+    with Folder(spark, str(tmp_path)).temporary_subfolder("work") as folder:
+        assert materialize(spark.range(3), "numbers", f"{folder}/numbers").count() == 3
+    assert [entry.name for entry in tmp_path.iterdir()] == ["precious"]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
