@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from musterbook.plans.catalog.access import Catalog
 from musterbook.plans.importing.gate import decide_all, due
 from musterbook.plans.importing.importer import import_feed, with_declared_tables
+from musterbook.plans.loading.parents import checked_parents, delivered_ids
 from musterbook.plans.loading.report import balance_tables, report_frame
 from musterbook.plans.loading.table_loads import load_table
 from musterbook.schema import TABLES, table_named
@@ -32,7 +33,8 @@ def export_load_report(spark: SparkSession, path: str) -> DataFrame:
     """A dry run of importing the downloaded exports into an empty store: the rows it would load and skip."""
     feed = ExportFeed(read_pieces(spark, path))
     export_ids = due(decide_all(None, feed))
-    report = balance_tables(None, feed.only(export_ids), export_ids, TABLES)
+    loaded = feed.only(export_ids)
+    report = balance_tables(loaded, export_ids, TABLES, delivered_ids(loaded, checked_parents(TABLES)))
     return report_frame(spark, report).withColumnRenamed("snapshot_id", "export_id")
 
 

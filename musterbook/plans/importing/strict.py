@@ -163,11 +163,10 @@ def import_strict(spark: SparkSession, path: str, store_path: str | None = None)
     leaves no trace in the store; the constraints that it breaks are logged.
     """
     store = Store(spark, store_path)
-    datasheets = with_declared_tables(store).read("Datasheets").count()
-    result = import_feed_strictly(store, LandedFeed(spark, path))
-    sizes = {(line["snapshot_id"], line["file_name"]): line["rows_stored"] for line in result.report}
-    outcomes = []
-    for snapshot_id, outcome in result.decisions.items():
-        datasheets = sizes.get((snapshot_id, "Datasheets.csv"), datasheets)
-        outcomes.append({"snapshot_id": snapshot_id, "outcome": outcome, "datasheets": datasheets})
+    decisions = import_feed_strictly(store, LandedFeed(spark, path)).decisions
+    inserts = with_declared_tables(store).read("Datasheets").groupBy("inserted_in").count().collect()
+    outcomes = [
+        {"snapshot_id": id_, "outcome": outcome, "datasheets": sum(count for since, count in inserts if since <= id_)}
+        for id_, outcome in decisions.items()
+    ]
     return literal_rows(spark, outcomes, "snapshot_id: bigint, outcome: string, datasheets: bigint")

@@ -6,16 +6,15 @@ task metrics, so they stay exact when tasks are retried.
 """
 
 import logging
+from collections import Counter
 from collections.abc import Collection, Sequence
-from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook.operators.frames import literal_rows, union_all
-from musterbook.plans.loading.parents import checked_parents, delivered_ids
-from musterbook.plans.loading.screening import FILE_NAME, entries_of, key_parts, screen
-from musterbook.schema import Table
+from musterbook.plans.loading.screening import entries_of, key_parts, screen
+from musterbook.schema import FILE_NAMES, Table
 from musterbook.sources.feed import Feed, scan_of, stack
 from musterbook.storage.store import Commit
 
@@ -33,18 +32,20 @@ VIOLATIONS = {
 _COUNTS = {"rows_read": "sum(copies)", **VIOLATIONS, "rows_loaded": "count_if(reason IS NULL)"}
 
 
-def count_rows(feed: Feed, tables: Sequence[Table], known: DataFrame | None) -> Report:
-    """The processed and skipped rows of every delivery of some files."""
-    counted = _count(_copies_per_key(feed, tables, known), "snapshot_id", "file_no")
-    return sorted(_lines(counted), key=itemgetter("snapshot_id", "file_name"))
+def count_rows(feed: Feed, snapshot_ids: Collection[int], tables: Sequence[Table], known: DataFrame | None) -> Report:
+    """The processed and skipped rows of some files in each of the feed's `snapshot_ids`."""
+    totals = _count(_copies_per_key(feed, tables, known), "snapshot_id", "file_no")
+    return _lines(totals, sorted(snapshot_ids), tables)
 
 
-def balance_tables(before: Commit | None, feed: Feed, snapshot_ids: Collection[int], tables: Sequence[Table]) -> Report:
-    """`count_rows`, also for files without rows, plus the effect that each snapshot has on the table.
+def balance_tables(
+    feed: Feed, snapshot_ids: Collection[int], tables: Sequence[Table], known: DataFrame, before: Commit | None = None
+) -> Report:
+    """`count_rows`, plus the effect of each snapshot on the tables as they were `before`.
 
     `rows_deleted` counts the stored child rows that it replaces; `rows_stored` is the size after it.
+    These take two more shuffles of the keys.
     """
-    known = delivered_ids(feed, checked_parents(tables), before)
     held = [scan_of(before.read(table.name), table) for table in tables if before and before.holds(table.name)]
     stored_keys = stack(held, key_parts).selectExpr("*", "1 AS copies") if held else None
     # Stored rows count as a first delivery, with a null snapshot.
@@ -58,18 +59,14 @@ def balance_tables(before: Commit | None, feed: Feed, snapshot_ids: Collection[i
         .groupBy("snapshot_id", "file_no")
         .agg(*[F.expr(f"sum({count}) AS {count}") for count in (*_COUNTS, "displaced")])
     )
-    counted = {(line["snapshot_id"], line["file_name"]): line for line in _lines(totals)}
-
-    nothing = dict.fromkeys([*_COUNTS, "displaced"], 0)
-    sizes = {table: counted.get((None, table.file_name), nothing)["rows_loaded"] for table in tables}
-    report = []
-    for snapshot_id in sorted(snapshot_ids):
-        for table in tables:
-            line = {"snapshot_id": snapshot_id, "file_name": table.file_name}
-            line |= counted.get((snapshot_id, table.file_name), nothing)
-            displaced = line.pop("displaced")
-            sizes[table] += line["rows_loaded"] - displaced
-            report.append(line | {"rows_deleted": displaced if table.is_child else 0, "rows_stored": sizes[table]})
+    children = {table.file_name for table in tables if table.is_child}
+    sizes, report = Counter(), []
+    for line in _lines(totals, [None, *sorted(snapshot_ids)], tables):
+        file_name, displaced = line["file_name"], line.pop("displaced")
+        sizes[file_name] += line["rows_loaded"] - displaced
+        if line["snapshot_id"] is not None:
+            deleted = displaced if file_name in children else 0
+            report.append(line | {"rows_deleted": deleted, "rows_stored": sizes[file_name]})
     return report
 
 
@@ -82,9 +79,16 @@ def _count(keys: DataFrame, *per: str) -> DataFrame:
     return keys.groupBy(*per).agg(*[F.expr(f"{sql} AS {name}") for name, sql in _COUNTS.items()])
 
 
-def _lines(totals: DataFrame) -> Report:
-    named = totals.selectExpr(f"{FILE_NAME} AS file_name", "* EXCEPT (file_no)")
-    return [line.asDict() for line in named.collect()]
+def _lines(totals: DataFrame, snapshot_ids: Sequence[int | None], tables: Sequence[Table]) -> Report:
+    """Fetch the totals per snapshot and file, in the given order and with zeros where there are none."""
+    counts = [column for column in totals.columns if column not in ("snapshot_id", "file_no")]
+    found = {(row.snapshot_id, FILE_NAMES[row.file_no]): row.asDict() for row in totals.collect()}
+    return [
+        {"snapshot_id": snapshot_id, "file_name": table.file_name}
+        | {count: found.get((snapshot_id, table.file_name), {}).get(count, 0) for count in counts}
+        for snapshot_id in snapshot_ids
+        for table in tables
+    ]
 
 
 def log_report(report: Report) -> None:
@@ -99,6 +103,6 @@ def log_report(report: Report) -> None:
 
 
 def report_frame(spark: SparkSession, report: Report) -> DataFrame:
-    """A report as a DataFrame."""
+    """A report as a DataFrame. `rows_deleted` and `rows_stored` are null unless it is a balance."""
     counts = ", ".join(f"{count}: bigint" for count in (*_COUNTS, "rows_deleted", "rows_stored"))
     return literal_rows(spark, report, f"snapshot_id: bigint, file_name: string, {counts}")

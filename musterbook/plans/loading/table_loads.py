@@ -51,7 +51,7 @@ def load_table(store: Store, feed: Feed, table: Table) -> Commit:
         return store.declare(table.name, table.schema)
     known = prepared_ids(feed, [table])
     # What a snapshot skips does not depend on the stored rows, so one count serves both runs.
-    count = cache(partial(count_rows, feed.only(pending), [table], known))
+    count = cache(partial(count_rows, feed.only(pending), pending, [table], known))
     for snapshot_ids in backlog_then_newest(pending):
         draft = store.begin()
         merge = partial(merge_into, draft, table, feed.only(snapshot_ids).rows(table), known)
