@@ -14,7 +14,8 @@ from tests.settings import changed_settings
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # All cores, and a second attempt for a task that fails, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, so that any shift of a wall-clock time shows.

@@ -2,11 +2,13 @@
 
 import logging
 
+from pyspark import TaskContext
+
 from musterbook.plans.audits.losses import rejected_rows
 from musterbook.plans.downloads.records import ragged_records
 from musterbook.plans.importing.importer import QUARANTINE, import_feed
-from musterbook.plans.loading.table_loads import load_factions, load_stratagem_links
-from musterbook.schema import TABLES, dependency_waves
+from musterbook.plans.loading.table_loads import load_factions, load_stratagem_links, load_table
+from musterbook.schema import TABLES, dependency_waves, table_named
 from musterbook.sources.exports import ExportFeed
 from musterbook.sources.landed import LandedFeed
 from musterbook.sources.pieces import read_pieces
@@ -53,6 +55,23 @@ def test_replaced_rows_are_stamped_afresh_and_violations_are_reported(spark, tmp
     assert "{'unknown_datasheets': 1, 'unknown_targets': 1, 'duplicates': 1}" in caplog.text
 
 
+def test_tasks_that_die_half_way_change_neither_rows_nor_counts(spark, messy):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    class UnreliableFeed(LandedFeed):
+        def landed(self, name):
+            rows = super().landed(name)
+            return rows.mapInArrow(die_once, rows.schema)
+
+    table = table_named("Datasheets_abilities")
+    steady, retried = (load_table(Store(spark), feed(spark, messy), table) for feed in (LandedFeed, UnreliableFeed))
+    assert retried.report == steady.report
+    assert_same_rows(retried.read(table.name, *table.columns), steady.read(table.name, *table.columns))
+
+
 def test_absent_files_and_stale_exports_leave_the_store_untouched(spark, tmp_path, caplog):
     landing, store = Landing(), Store(spark)
     for export_id, day in [(1, 1), (2, 2), (3, 2)]:
