@@ -10,7 +10,7 @@ from musterbook.operators.joins import skew_join
 from musterbook.plans.changes.retired import undelivered_ids
 from musterbook.plans.importing.figures import table_figures
 from musterbook.plans.maintenance.trial import store_or_trial
-from musterbook.schema import CHILD_TABLES, Table, table_named
+from musterbook.schema import CHILD_TABLES, TABLES, Table, table_named
 from musterbook.session import side_by_side
 from musterbook.sources.landed import LandedFeed
 from musterbook.storage.scratch import materialize
@@ -24,7 +24,7 @@ def delete_by_ids(store: Store, name: str, column: str, ids: Ids) -> int:
     """Delete the rows of a table whose `column` is among `ids`, and return how many there were.
 
     Nulls, repeats and unmatched ids have no effect. An unknown table or column raises an error before
-    anything is written, and nothing is published if nothing matches.
+    anything is written. Nothing is published if nothing matches, or if other rows point to a deleted one.
     """
     table, draft = table_named(name), store.begin()
     schema = draft.schema(table.name)
@@ -33,10 +33,19 @@ def delete_by_ids(store: Store, name: str, column: str, ids: Ids) -> int:
     typed = _as_frame(store.spark, ids).select(F.col("id").try_cast(schema[column].dataType))
     deleted = _delete(draft, table, column, materialize(typed.dropna().distinct(), "ids"))
     if deleted:
+        _refuse_new_orphans(draft, table)
         store.publish(draft)
     return deleted
 
 
+def _refuse_new_orphans(draft: Draft, parent: Table) -> None:
+    for table in (table for table in TABLES if draft.holds(table.name)):
+        for field in (field for field in table.foreign_keys if field.parent == parent.name):
+            gone = draft.base.read(parent.name, "id").subtract(draft.read(parent.name, "id"))
+            if not draft.read(table.name, field.name).distinct().toDF("id").join(gone, "id").isEmpty():
+                raise ValueError(f"{table.name}.{field.name} still points to some of these rows of {parent.name}")
+
+
 def purge_datasheets(store: Store, ids: Ids) -> dict[str, int]:
     """Delete datasheets with every child row that points to them, and return the count for each table.
 

@@ -62,6 +62,12 @@ def test_unknown_names_are_rejected_before_anything_changes(spark, store):
     assert store.history() == before
 
 
+def test_rows_that_others_point_to_cannot_be_deleted_alone(store):
+    with pytest.raises(ValueError, match="attached_datasheet_id still points"):
+        delete_by_ids(store, "Datasheets", "id", ["c"])
+    assert delete_by_ids(store, LEADERS, ENDS[1], ["c"]) == delete_by_ids(store, "Datasheets", "id", ["c"]) == 1
+
+
 def test_a_purge_follows_both_ends_of_a_link_in_one_commit(store):
     commits = len(store.history())
     deleted = purge_datasheets(store, ["a"])
