@@ -6,6 +6,7 @@ seen yet, publishes the table together with its load report, and returns the tab
 
 Child rows are checked against the ids in the landed parent files, so the loads can run in any order.
 A snapshot is taken once. If its rows may still be landing, use the jobs in `musterbook.streaming`.
+These loads take snapshots that the importer would skip, so give them a store of their own.
 """
 
 from collections.abc import Collection, Iterable
@@ -31,6 +32,7 @@ def loaded_through(commit: Commit, table: Table) -> int | None:
 
 
 def mark_loaded(draft: Draft, tables: Iterable[Table], snapshot_id: int) -> None:
+    """Record how far some tables have come, in the same commit as their rows."""
     draft.properties.setdefault(_LOADED_THROUGH, {}).update({table.name: snapshot_id for table in tables})
 
 

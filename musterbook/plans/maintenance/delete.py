@@ -39,11 +39,17 @@ def delete_by_ids(store: Store, name: str, column: str, ids: Ids) -> int:
 
 
 def _refuse_new_orphans(draft: Draft, parent: Table) -> None:
-    for table in (table for table in TABLES if draft.holds(table.name)):
-        for field in (field for field in table.foreign_keys if field.parent == parent.name):
+    for table, columns in _pointing_to(parent).items():
+        for column in columns if draft.holds(table.name) else []:
             gone = draft.base.read(parent.name, "id").subtract(draft.read(parent.name, "id"))
-            if not draft.read(table.name, field.name).distinct().toDF("id").join(gone, "id").isEmpty():
-                raise ValueError(f"{table.name}.{field.name} still points to some of these rows of {parent.name}")
+            if not skew_join(draft.read(table.name, column), gone.toDF(column), column, "semi").isEmpty():
+                raise ValueError(f"{table.name}.{column} still points to some of these rows of {parent.name}")
+
+
+def _pointing_to(parent: Table) -> dict[Table, list[str]]:
+    """The tables with a foreign key to `parent`, and the columns that are one."""
+    columns = {table: [f.name for f in table.foreign_keys if f.parent == parent.name] for table in TABLES}
+    return {table: names for table, names in columns.items() if names}
 
 
 def purge_datasheets(store: Store, ids: Ids) -> dict[str, int]:
@@ -53,9 +59,8 @@ def purge_datasheets(store: Store, ids: Ids) -> dict[str, int]:
     """
     draft = store.begin()
     listed = materialize(_as_frame(store.spark, ids).dropna().distinct(), "ids")
-    pointing = {table_named("Datasheets"): ["id"]}
-    for child in CHILD_TABLES:
-        pointing[child] = [field.name for field in child.foreign_keys if field.parent == "Datasheets"]
+    datasheets = table_named("Datasheets")
+    pointing = {datasheets: ["id"]} | _pointing_to(datasheets)
 
     def purge(table: Table) -> tuple[str, int]:
         return table.name, sum(_delete(draft, table, column, listed) for column in pointing[table])
