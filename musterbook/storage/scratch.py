@@ -2,14 +2,13 @@
 
 import tempfile
 from contextlib import AbstractContextManager
+from functools import lru_cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.storage.files import Folder
 
-_application_folders: dict[str, str] = {}
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may do without one."""
@@ -24,11 +23,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet. Whatever is written there lasts until the application ends."""
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        shared = Folder(spark, shared_folder(spark))
-        _application_folders[application] = shared.subfolder_until_exit("musterbook")
-    return f"{_application_folders[application]}/{label}-{uuid4().hex}"
+    return f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
+
+
+@lru_cache(maxsize=16)
+def _own_folder(spark: SparkSession, shared: str) -> str:
+    return Folder(spark, shared).subfolder_until_exit("musterbook")
 
 
 def work_folder(spark: SparkSession) -> AbstractContextManager[str]:
