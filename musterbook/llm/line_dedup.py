@@ -80,7 +80,8 @@ def _merged_spans(starts: Column, window: int) -> Column:
     """The maximal spans that windows at these sorted line numbers cover."""
     opening = F.filter(starts, lambda start, at: (at == 0) | (start > F.get(starts, at - 1) + window))
     closing = F.filter(starts, lambda start, at: (at == F.size(starts) - 1) | (F.get(starts, at + 1) > start + window))
-    return F.zip_with(opening, closing, lambda first, last: F.struct(first.alias("start"), (last + window).alias("end")))
+    spans = F.zip_with(opening, closing, lambda first, last: F.struct(first, last + window))
+    return spans.cast("array<struct<start: int, end: int>>")
 
 
 def _text_outside_spans() -> Column:

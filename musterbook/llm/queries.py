@@ -4,14 +4,19 @@ Such a folder holds the Parquet tables `documents` (doc_id, text, source, ...),
 `benchmark` (item_id, text) and `embeddings` (vec_id, embedding).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.llm import mixing
+from musterbook.llm.decontamination import contamination_report
 from musterbook.llm.hamming_search import nearest_codes, sign_code
+from musterbook.llm.language_model import score_texts, train_language_model
 from musterbook.llm.line_dedup import remove_repeated_lines
+from musterbook.llm.near_duplicates import Similarity, near_duplicate_groups
+from musterbook.llm.secret_scan import FORMS, KINDS, find_secrets, labelled_samples, train_randomness_model
 from musterbook.llm.token_counts import count_tokens
 from musterbook.llm.token_shards import token_checksums, write_token_shards
+from musterbook.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity_model
 from musterbook.storage.scratch import scratch_path
 
 END_ID = 2
@@ -24,6 +29,17 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{name}.parquet")
 
 
+def _fold(folds: int) -> Column:
+    """The CRC-32 of `doc_id` as text, modulo `folds`. A null id is in fold 0."""
+    return F.zeroifnull(F.crc32(F.col("doc_id").cast("string")) % folds)
+
+
+def toxicity_model(spark: SparkSession, path: str) -> ToxicityModel:
+    """The model that the folder's labels teach, without the third of them that is held out."""
+    labels = read_table(spark, path, "labels").where(_fold(3) != 1)
+    return train_toxicity_model(read_table(spark, path, "documents"), labels)
+
+
 def token_output(spark: SparkSession, path: str, output_path: str | None = None) -> DataFrame:
     """Write the documents as token shards, by default to scratch space, and give each one's checksum from the files."""
     folder = output_path or scratch_path(spark, "tokens")
@@ -31,6 +47,30 @@ def token_output(spark: SparkSession, path: str, output_path: str | None = None)
     return token_checksums(spark, folder)
 
 
+def benchmark_leaks(spark: SparkSession, path: str) -> DataFrame:
+    """Tell which items of the benchmark each document holds, with up to one edit in ten characters."""
+    return contamination_report(read_table(spark, path, "documents"), read_table(spark, path, "benchmark"))
+
+
+def secret_spans(spark: SparkSession, path: str) -> DataFrame:
+    """Count each document's secrets by kind and list their `spans` as `kind:start:end`, without repeating them.
+
+    `base_sha256` is the digest of that list for the kinds found by form, which no retraining changes.
+    """
+    docs = read_table(spark, path, "documents")
+    found = find_secrets(docs, train_randomness_model(labelled_samples(docs)))
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    *by_form, n_random = (F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS)
+    digest = F.sha2(listed(of_kind(*FORMS)), 256).alias("base_sha256")
+    return found.select("doc_id", *by_form, digest, listed(F.col("spans")).alias("spans"), n_random)
+
+
 def token_counts(spark: SparkSession, path: str) -> DataFrame:
     """Count each document's bytes and tokens, and tell whether it is `over_limit` for one context."""
     counts = count_tokens(read_table(spark, path, "documents"))
@@ -43,12 +83,34 @@ def source_mix(spark: SparkSession, path: str) -> DataFrame:
     return mixing.allot_copies(sizes, mixing.plan_mix(sizes, mixing.cyclic_weights(sizes, SOURCE_WEIGHTS)))
 
 
+def toxicity_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Score every document for toxicity. The labels of those that are `held_out` play no part, so they can test it."""
+    scored = score_toxicity(read_table(spark, path, "documents"), toxicity_model(spark, path))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", predicted)
+
+
+def near_duplicates(spark: SparkSession, path: str) -> DataFrame:
+    """Group the documents whose sets of three-word shingles have a Jaccard similarity of 0.85 or more."""
+    return near_duplicate_groups(read_table(spark, path, "documents"), Similarity(shingle_words=3, threshold=0.85))
+
+
 def hamming_neighbors(spark: SparkSession, path: str) -> DataFrame:
     """For each embedding whose id is divisible by 50, the ten of all embeddings whose signs differ least."""
-    codes = read_table(spark, path, "embeddings").select(F.col("vec_id").alias("id"), sign_code("embedding").alias("code"))
+    embeddings = read_table(spark, path, "embeddings")
+    codes = embeddings.select(F.col("vec_id").alias("id"), sign_code("embedding").alias("code"))
     return nearest_codes(codes, codes.where("id % 50 = 0"), k=10)
 
 
+def language_model_scores(spark: SparkSession, path: str, model_path: str | None = None) -> DataFrame:
+    """Score every document under a trigram model of all but the tenth that is `held_out`."""
+    docs = read_table(spark, path, "documents")
+    model = train_language_model(docs.where(_fold(10) != 0), model_path or scratch_path(spark, "language-model"))
+    known = {"held_out": _fold(10) == 0, "train_tokens": F.lit(model.train_tokens).cast("long")}
+    columns = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"]
+    return score_texts(docs, model).withColumns(known).select(columns)
+
+
 def deduplicated_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each document without the three-line passages that the corpus has had before."""
     return remove_repeated_lines(read_table(spark, path, "documents"))

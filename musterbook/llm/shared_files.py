@@ -4,10 +4,13 @@ Every attempt of a task writes under a name of its own and returns that name as
 the result of exactly one attempt, so a file left by a lost executor is never read.
 """
 
+from pathlib import Path
+from shutil import copyfileobj
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import SparkFiles
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -33,3 +36,21 @@ def open_file(folder: str, name: str) -> pa.NativeFile:
     """Open a file for reading at any offset."""
     files, path = locate(folder)
     return files.open_input_file(f"{path}/{name}")
+
+
+def map_file(folder: str, name: str) -> pa.MemoryMappedFile:
+    """Map a file into memory, where all workers of a machine share its pages.
+
+    A mounted folder is mapped in place. A file of any other store is first fetched into Spark's own cache of
+    distributed files, once per executor; an executor that replaces a lost one just fetches it again.
+    """
+    files, path = locate(folder)
+    if isinstance(files, fs.LocalFileSystem):
+        return pa.memory_map(f"{path}/{name}")
+    cached = Path(SparkFiles.get(name))
+    if not cached.exists():
+        partial = cached.with_name(attempt_name(name, "partial"))
+        with files.open_input_stream(f"{path}/{name}", compression=None) as source, partial.open("wb") as target:
+            copyfileobj(source, target)
+        partial.replace(cached)
+    return pa.memory_map(str(cached))

@@ -1,6 +1,9 @@
 """Keeping what is broadcast or fitted on within a known size."""
 
-from pyspark.sql import DataFrame
+from functools import cached_property
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.storage.scratch import materialize
@@ -8,16 +11,32 @@ from musterbook.storage.scratch import materialize
 BROADCAST_ROWS = 500_000
 
 
-def lookup_table(rows: DataFrame, label: str) -> DataFrame:
-    """Write narrow rows that a corpus is to be joined with, and broadcast them if they prove few.
+class SharedModel:
+    """Broadcasts an object of bounded size together with its class, which a plain broadcast would only name."""
+
+    def __init__(self, spark: SparkSession, model: object):
+        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(model))
+
+    @cached_property
+    def value(self):
+        """The object, loaded once per task."""
+        return cloudpickle.loads(self._pickled.value)
+
+
+def broadcast_if_small(written: DataFrame) -> DataFrame:
+    """Count a written table of narrow rows that a corpus is to be joined with, and broadcast it if they are few.
 
     The texts then stay where they are. Beyond `BROADCAST_ROWS` the join is an ordinary shuffle of two
     scans, which is the shape in which adaptive execution splits a hot key.
     """
-    written = materialize(rows, label)
     return F.broadcast(written) if written.count() <= BROADCAST_ROWS else written
 
 
+def lookup_table(rows: DataFrame, label: str) -> DataFrame:
+    """Write narrow rows to scratch space, for a join as `broadcast_if_small` describes it."""
+    return broadcast_if_small(materialize(rows, label))
+
+
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """At most `size` rows, chosen by the hash of `key`: all of them if there are no more, and the same every time."""
     total = rows.count()

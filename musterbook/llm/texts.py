@@ -28,11 +28,7 @@ def word_count() -> Column:
 
 def row_key() -> Column:
     """What tells rows apart even if ids repeat or are null. It sorts by `doc_id`, null last, and is never null."""
-    return F.struct(
-        F.isnull("doc_id").alias("unnamed"),
-        F.zeroifnull("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64("text").alias("text_hash"),
-    )
+    return F.expr("named_struct('unnamed', doc_id IS NULL, 'doc_id', coalesce(doc_id, 0L), 'text', xxhash64(text))")
 
 
 def text_function(make_kernel: Callable[[], Kernel], returns: str) -> Column:
