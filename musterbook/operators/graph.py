@@ -4,13 +4,14 @@ Every iteration is written to the shared scratch folder. Plans stay short that w
 costs one iteration's tasks instead of the whole computation.
 """
 
+from contextlib import ExitStack
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.operators.joins import fan_out_join, skew_join
-from musterbook.storage.scratch import materialize, scratch_path, write_parquet
+from musterbook.storage.scratch import materialize, scratch_path, work_folder
 
 # A longer stride may produce this many candidate paths for each path that is already known.
 _CANDIDATES_PER_KNOWN_PATH = 4
@@ -24,10 +25,16 @@ def component_roots(edges: DataFrame) -> DataFrame:
     component is a star. The edge count never grows, and a chain of n nodes takes about log n iterations.
     """
     downward = edges.selectExpr("greatest(source, target) AS node", "least(source, target) AS root")
-    links = materialize(downward.where("node <> root").distinct(), "stars")
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)), "stars")
-    return links
+    links = downward.where("node <> root").distinct()
+    with ExitStack() as folders:
+        while True:
+            # An iteration's folder is removed as soon as the next one has been written.
+            with folders.pop_all():
+                folder = folders.enter_context(work_folder(edges.sparkSession))
+                links = materialize(links, "stars", f"{folder}/stars")
+            if _are_stars(links):
+                return materialize(links, "roots")
+            links = _small_star(_large_star(links))
 
 
 def _lowest_neighbours(links: DataFrame, column: str) -> DataFrame:
@@ -61,13 +68,18 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     found = edges.select("source", "target").distinct().withColumn("hops", F.lit(1))
-    schema, folder, depth = found.schema, scratch_path(spark, "paths"), 1
+    folder, depth = scratch_path(spark, "paths"), 1
+
+    def add_to(table: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        added = materialize(rows, table, f"{folder}/{table}/up_to_{depth}")
+        return added, spark.read.schema(rows.schema).parquet(f"{folder}/{table}", recursiveFileLookup=True)
+
     while True:
-        write_parquet(found, f"{folder}/up_to_{depth}")
-        paths = spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
-        frontier = paths.where(F.col("hops") == depth).selectExpr("source", "target AS via")
+        newest, paths = add_to("paths", found)
+        _, leaving = add_to("counts", newest.groupBy("source", "hops").count().toDF("via", "hops", "leaving"))
+        frontier = newest.where(F.col("hops") == depth).selectExpr("source", "target AS via")
         onward = paths.withColumnRenamed("source", "via")
-        stride, candidates = _affordable_stride(frontier, onward)
+        stride, candidates = _affordable_stride(frontier, leaving)
         if not candidates:
             return paths
         found = (
@@ -79,14 +91,13 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         depth += stride
 
 
-def _affordable_stride(frontier: DataFrame, onward: DataFrame) -> tuple[int, int]:
+def _affordable_stride(frontier: DataFrame, leaving: DataFrame) -> tuple[int, int]:
     """The longest stride whose join stays in proportion to the result, and the size of that join.
 
     Around hubs a long stride would find the same pairs over and over. The size of the join is known from
-    counts alone, and where it is too large the search advances by single hops.
+    the counts of paths `leaving` each node, and where it is too large the search advances by single hops.
     """
     arriving = frontier.groupBy("via").agg(F.count("*").alias("arriving"))
-    leaving = onward.groupBy("via", "hops").agg(F.count("*").alias("leaving"))
     by_hops = sorted(
         leaving.join(arriving, "via", "left")
         .groupBy("hops")

@@ -7,7 +7,7 @@ vocabulary nor the features of one item have to fit in a single place.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.operators.joins import skew_join
+from musterbook.operators.joins import fan_out_join, skew_join
 from musterbook.storage.scratch import materialize
 
 _SMOOTHING = 0.1
@@ -28,12 +28,15 @@ def predict_labels(items: DataFrame, features: DataFrame) -> DataFrame:
     counts = materialize(skew_join(features, labelled, "id").groupBy("feature", "label").count(), "counts")
     labels = materialize(_label_weights(labelled, counts), "labels")
 
+    labels_per_feature = counts.groupBy("feature").agg(F.count("*").alias("labels"))
+    per_item = skew_join(features, labels_per_feature, "feature").groupBy("id")
+    familiar = materialize(per_item.agg(F.count("*").alias("count"), F.sum("labels").alias("pairs")), "familiar")
+    (pairs,) = familiar.agg(F.zeroifnull(F.sum("pairs"))).first()
     evidence = (
-        skew_join(features, counts, "feature")
+        fan_out_join(features, counts, "feature", pairs)
         .groupBy("id", "label")
         .agg(F.sum(_log(F.col("count") / _SMOOTHING + 1)).alias("evidence"))
     )
-    familiar = skew_join(features, counts.select("feature"), "feature", "semi").groupBy("id").count()
     best = (
         skew_join(skew_join(evidence, labels, "label"), familiar, "id")
         .groupBy("id")

@@ -33,7 +33,9 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[Column | str], name
     )
 
 
-def first_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], count: int, name: str) -> DataFrame:
+def first_rows(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int, name: str
+) -> DataFrame:
     """The first `count` rows of each group by `order`, numbered from 1.
 
     Spark applies such a limit inside every task before the shuffle, so a huge group sends only a few
