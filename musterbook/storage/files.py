@@ -1,11 +1,15 @@
 """The few file operations that DataFrames do not offer, through the file systems Spark is set up for."""
 
+import errno
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_NO_HARD_LINKS = (errno.EPERM, errno.ENOSYS, errno.ENOTSUP)
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk. It need not exist yet."""
@@ -30,7 +34,11 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Make a small file appear whole or not at all. Raises FileExistsError if the name is taken."""
+        """Make a small file appear whole or not at all. Raises FileExistsError if the name is taken.
+
+        Of two writers at the same moment only one succeeds, provided that the file system has hard links or a
+        rename that never overwrites, as HDFS does. An object store without either cannot promise that.
+        """
         target = self._new_path(self._path, name)
         pending = self._new_path(self._path, f"_pending-{uuid4().hex}")
         stream = self._files.create(pending, False)
@@ -38,8 +46,20 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(pending, target):
+        try:
+            self._claim(pending, target)
+        finally:
             self._files.delete(pending, False)
+
+    def _claim(self, pending, target) -> None:
+        if self._files.getUri().getScheme() == "file":
+            # A local rename would silently replace a file that has just appeared. A link fails instead.
+            try:
+                return os.link(*(self._files.makeQualified(path).toUri().getPath() for path in (pending, target)))
+            except OSError as error:
+                if error.errno not in _NO_HARD_LINKS:
+                    raise
+        if self._files.exists(target) or not self._files.rename(pending, target):
             raise FileExistsError(target.toString())
 
     def subfolder_until_exit(self, label: str) -> str:

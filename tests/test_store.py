@@ -9,6 +9,7 @@ from musterbook.storage.files import Folder
 from musterbook.storage.scratch import materialize, scratch_path, shared_folder
 from musterbook.storage.store import ConcurrentWriteError, Store
 from tests.compare import assert_same_rows
+from tests.together import run_each
 
 
 @pytest.fixture
@@ -51,6 +52,15 @@ def test_the_slower_of_two_writers_is_refused(store):
     assert store.history() == [1, 2] and store.current().read("numbers").count() == 40
 
 
+def test_of_writers_at_the_same_moment_exactly_one_gets_a_name(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    for name in map(str, range(10)):
+        outcomes = run_each(lambda writer: folder.create_text(name, writer), "abcdef")
+        (winner,) = [writer for writer, outcome in outcomes.items() if outcome.exception() is None]
+        assert folder.read_text(name) == winner
+    assert len(folder.names()) == 10
+
+
 def test_a_rewrite_leaves_the_other_files_in_place(spark, store):
     draft = store.begin()
     matches = draft.count_matches("numbers", spark.range(12, 15))
