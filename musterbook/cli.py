@@ -12,18 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from musterbook.jobs import all_jobs
 from musterbook.plans.catalog.access import create_views, open_catalog
 from musterbook.plans.downloads.records import preview
-from musterbook.plans.downloads.validation import list_findings, summarize
+from musterbook.plans.downloads.validation import account_for_files, summarize
 from musterbook.plans.importing.figures import closing_summary
 from musterbook.plans.importing.gate import FAIL, LOAD, SKIP, decide_all
 from musterbook.plans.importing.importer import import_feed, with_declared_tables
 from musterbook.plans.importing.strict import import_feed_strictly
 from musterbook.plans.loading.table_loads import loaded_through
+from musterbook.plans.maintenance.backup import back_up, restore
 from musterbook.plans.maintenance.delete import delete_by_ids, purge_datasheets
 from musterbook.plans.maintenance.index import build_indexes
-from musterbook.plans.maintenance.reset import clear_version_history, reset
+from musterbook.plans.maintenance.reset import reset
 from musterbook.schema import VERSION_HISTORY, UnknownTableError
 from musterbook.session import build_session
-from musterbook.sources.download import download, export_addresses
 from musterbook.sources.exports import ExportFeed
 from musterbook.sources.folder import read_export_folder
 from musterbook.sources.pieces import PIECE_SCHEMA
@@ -32,11 +32,12 @@ from musterbook.storage.store import ConcurrentWriteError, Store
 
 log = logging.getLogger(__name__)
 
-_SHOWN_ROWS = 200
+_ESCAPES = str.maketrans({"\t": r"\t", "\n": r"\n", "\r": r"\r"})
 _VERSION_FILE = VERSION_HISTORY.file_name
 _HELP = {
-    "export": "a folder of files, the web address that they share, or a .parquet table of downloaded pieces",
+    "export": "a folder of files, or a .parquet table of downloaded pieces",
     "store": "the root folder of the store",
+    "backup": "the folder of the backup",
     "path": "a landing folder or the root folder of a store",
 }
 
@@ -67,18 +68,21 @@ def _parser() -> ArgumentParser:
     validating = command("validate", _validate, "export")
     validating.add_argument("--export-id", type=int, default=1, help="which export of a table of pieces to test")
     validating.add_argument("--preview", action="store_true", help="show the first records of each file")
+    validating.add_argument("--output", help="write the findings and the preview under this folder instead")
     importing = command("import", _import, "export", "store")
     importing.add_argument("--export-id", type=int, help="its number; by default the one after the last loaded")
-    importing.add_argument("--force", action="store_true", help="clear the version history first")
+    importing.add_argument("--force", action="store_true", help="load it whatever its version; the history restarts")
     importing.add_argument("--strict", action="store_true", help="refuse an export that breaks a constraint")
     command("delete", _delete, "store", "table", "column", "id_file")
     command("purge", _purge, "store", "id_file")
     command("index", _index, "store", "table").add_argument("columns", nargs="*")
+    command("backup", _back_up, "store", "backup")
+    command("restore", _restore, "store", "backup")
     command("jobs", _jobs)
     running = command("run", _run, "job", "path")
     running.add_argument("parameters", nargs="*", metavar="NAME=VALUE", help="numbers and lists are written as JSON")
     for answering in (running, command("sql", _sql, "path", "statement")):
-        answering.add_argument("--output", help="write the whole result to this new folder instead of showing it")
+        answering.add_argument("--output", help="write the result to this new folder instead of printing it")
     return parser
 
 
@@ -91,8 +95,9 @@ def _validate(options: Namespace) -> int:
     """Test the files of one export. Warnings pass; a failed file does not."""
     pieces = _pieces(build_session(), options.export, options.export_id)
     if options.preview:
-        _show(preview(pieces))
-    _show(list_findings(pieces).drop("export_id").orderBy("finding", "file_name", "file_id"))
+        ordered = preview(pieces).orderBy("file_name", "file_id", "row_no", "field_no")
+        _deliver(ordered, options.output and f"{options.output}/preview")
+    _deliver(account_for_files(pieces).drop("export_id"), options.output and f"{options.output}/findings")
     summary = summarize(pieces).drop("export_id").first()
     if summary is None:
         raise ValueError(f"there are no files in {options.export}")
@@ -106,14 +111,13 @@ def _import(options: Namespace) -> int:
     export_id = options.export_id
     if export_id is None:
         export_id = (loaded_through(store.current(), VERSION_HISTORY) or 0) + 1
-    # The version file comes first, so that nothing else is fetched for an export that will not load.
+    # The version file comes first, so that nothing else is read for an export that will not load.
     version = ExportFeed(_pieces(store.spark, options.export, export_id, only_version=True))
     decision = decide_all(None if options.force else store.current(), version).get(export_id, FAIL)
     if decision == LOAD:
         feed = ExportFeed(_pieces(store.spark, options.export, export_id))
-        if options.force:
-            clear_version_history(store)
-        decision = (import_feed_strictly if options.strict else import_feed)(store, feed).decisions[export_id]
+        run = import_feed_strictly if options.strict else import_feed
+        decision = run(store, feed, force=options.force).decisions[export_id]
     _print_fields({"export_id": export_id, "decision": decision})
     if decision not in (LOAD, SKIP):
         log.error("nothing was imported: the export %s", "has no version" if decision == FAIL else "was refused")
@@ -123,12 +127,9 @@ def _import(options: Namespace) -> int:
 
 
 def _pieces(spark: SparkSession, export: str, export_id: int, only_version: bool = False) -> DataFrame:
-    """The files of an export in a folder, a table of pieces or on the web; or at least its version file."""
+    """The files of an export in a folder or a table of pieces; or at least its version file."""
     if export.rstrip("/").endswith(".parquet"):
         return spark.read.schema(PIECE_SCHEMA).parquet(export).where(f"export_id = {export_id}")
-    if export.startswith(("http://", "https://")):
-        addresses = export_addresses(spark, export, export_id)
-        return download(addresses.where(addresses.file_name == _VERSION_FILE) if only_version else addresses)
     return read_export_folder(spark, f"{export}/{_VERSION_FILE}" if only_version else export, export_id)
 
 
@@ -150,10 +151,20 @@ def _ids(spark: SparkSession, id_file: str) -> DataFrame:
 
 
 def _index(options: Namespace) -> None:
-    """Index a table for lookups by some columns, by default by its foreign keys."""
+    """Index a table by further columns, besides its declared indexes. Later changes keep them true."""
     build_indexes(Store(build_session(), options.store), options.table, options.columns)
 
 
+def _back_up(options: Namespace) -> None:
+    """Copy the current state of a store to a folder that needs nothing else to restore it."""
+    back_up(Store(build_session(), options.store), options.backup)
+
+
+def _restore(options: Namespace) -> None:
+    """Replace all tables of a new or existing store by those of a backup, or none if that is incomplete."""
+    restore(Store(build_session(), options.store), options.backup)
+
+
 def _jobs(_: Namespace) -> None:
     """List the jobs that `run` knows."""
     _print_fields({name: getdoc(job).splitlines()[0] for name, job in sorted(all_jobs().items())})
@@ -183,11 +194,14 @@ def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         write_parquet(result, output)
     else:
-        _show(result)
+        _print_rows(result)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=False)
+def _print_rows(rows: DataFrame) -> None:
+    """Print all rows, one to a line with tabs between the values, holding one partition at a time."""
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*("NULL" if value is None else str(value).translate(_ESCAPES) for value in row), sep="\t")
 
 
 def _print_fields(fields: dict) -> None:

@@ -17,7 +17,7 @@ _FIELD = f"(?:{_QUOTED})?+[^|]*+"
 # Plain text, a quoted part at the start of a field, a quote anywhere else, or a CR that ends no line.
 _RECORD = rf'(?:[^"\r\n]++|(?<![^|\n]){_QUOTED}|"|\r(?!\n))++'
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # Every Unicode white-space character; the last of them is U+3000.
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
@@ -37,6 +37,11 @@ def first_record(text: Column) -> Column:
     return F.regexp_extract(text, _RECORD, 0)
 
 
+def first_records(text: Column, count: int) -> Column:
+    """The text up to the end of the first `count` records, found without matching the rest."""
+    return F.regexp_extract(text, rf"\A(?:(?:\r?\n)*+{_RECORD}){{0,{count}}}", 0)
+
+
 def split_records(text: Column) -> Column:
     """The text of every record, in order. Empty lines are not records. Without quotes, records are lines."""
     lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
@@ -60,7 +65,7 @@ def _unquote(field: Column) -> Column:
 
 def clean_name(name: Column) -> Column:
     """A header name without byte-order marks and outer white space."""
-    return F.btrim(F.replace(name, F.lit(_BYTE_ORDER_MARK)), F.lit(_WHITE_SPACE))
+    return F.btrim(F.replace(name, F.lit(BYTE_ORDER_MARK)), F.lit(_WHITE_SPACE))
 
 
 def rightmost(names: Column, name: Column) -> Column:

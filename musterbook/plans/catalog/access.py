@@ -1,25 +1,36 @@
 """Opening the catalog for reading."""
 
+from collections.abc import Callable, Collection, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from musterbook.operators.joins import skew_join
+from musterbook.operators.merge import keep_last
 from musterbook.plans.loading.merging import merged
 from musterbook.plans.loading.parents import checked_parents, delivered_ids
+from musterbook.plans.loading.screening import FILE_NAME, entries_of, screen
 from musterbook.schema import TABLES, Table, table_named
-from musterbook.sources.feed import Feed
+from musterbook.sources.feed import Feed, scan_of, stack
 from musterbook.sources.landed import LandedFeed
+from musterbook.storage.scratch import materialize
 from musterbook.storage.store import Store
 
+# For a table, the SQL expression of each column of a stack.
+Columns = Callable[[Table], dict[str, str]]
+
 
 class Catalog(Protocol):
     """Anything that serves the declared tables: a commit of the store or a replay."""
 
     def read(self, name: str, *columns: str) -> DataFrame: ...
 
+    def lookup(self, name: str, column: str, values: Collection, *columns: str) -> DataFrame: ...
+
 
 class Replay:
-    """The tables that merging a whole feed into an empty store would leave, as plans. Nothing is written."""
+    """The tables that merging a whole feed into an empty store would leave, as plans. No store is written."""
 
     def __init__(self, feed: Feed):
         self._feed = feed
@@ -27,12 +38,49 @@ class Replay:
 
     def read(self, name: str, *columns: str) -> DataFrame:
         """A table. Naming the columns keeps all others out of the scans and shuffles."""
+        return self._merged(name, columns, lambda rows: rows)
+
+    def lookup(self, name: str, column: str, values: Collection, *columns: str) -> DataFrame:
+        """The rows whose `column` is among `values`. The first key column narrows the feed before the merge."""
+        is_wanted = F.col(column).isin(list(values))
+        if column == table_named(name).key[0]:
+            return self._merged(name, columns, lambda rows: rows.where(is_wanted))
+        return self.read(name).where(is_wanted).select(*columns or "*")
+
+    def row_counts(self) -> DataFrame:
+        """The `row_count` of each `file_name` that has rows. A first key keeps what its last snapshot loaded."""
+        return (
+            self._screened(TABLES)
+            .groupBy("file_no", "owner", "snapshot_id")
+            .agg(F.expr("count(DISTINCT IF(reason IS NULL, key_rest, NULL)) AS loaded"))
+            .groupBy("file_no", "owner")
+            .agg(F.expr("max_by(loaded, snapshot_id) AS stored"))
+            .groupBy(F.expr(f"{FILE_NAME} AS file_name"))
+            .agg(F.expr("sum(stored) AS row_count"))
+        )
+
+    def stacked(self, tables: Sequence[Table], columns: Columns) -> DataFrame:
+        """`file_name` and `columns` for the rows of several tables, from one shared merge instead of one each."""
+        delivery, names = ["owner", "file_no", "snapshot_id"], list(columns(tables[0]))
+        entries = self._screened(tables, columns).select(*delivery, "key_rest", "reason", "row_id", *names)
+        last_rows = materialize(keep_last(entries, [*delivery, "key_rest", "reason"], ["row_id"]), "entries")
+        last_mentions = last_rows.groupBy("owner", "file_no").agg(F.expr("max(snapshot_id) AS snapshot_id"))
+        stored = skew_join(last_rows.where("reason IS NULL"), last_mentions, delivery, "semi")
+        return stored.selectExpr(f"{FILE_NAME} AS file_name", *names)
+
+    def _merged(self, name: str, columns: Sequence[str], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         table = table_named(name).only(columns) if columns else table_named(name)
-        parents = tuple(checked_parents([table]))
+        rows = merged(table, narrow(self._feed.rows(table)), self._known_ids([table]))
+        return rows.select(*(columns or table.columns + table.lineage))
+
+    def _screened(self, tables: Sequence[Table], columns: Columns | None = None) -> DataFrame:
+        return screen(entries_of(self._feed.scans(tables), columns), self._known_ids(tables))
+
+    def _known_ids(self, tables: Sequence[Table]) -> DataFrame | None:
+        parents = tuple(checked_parents(tables))
         if parents and parents not in self._known:
             self._known[parents] = delivered_ids(self._feed, parents)
-        rows = merged(table, self._feed.rows(table), self._known.get(parents))
-        return rows.select(*(columns or table.columns + table.lineage))
+        return self._known.get(parents)
 
 
 def open_catalog(spark: SparkSession, path: str) -> Catalog:
@@ -41,6 +89,20 @@ def open_catalog(spark: SparkSession, path: str) -> Catalog:
     return commit if commit.number else Replay(LandedFeed(spark, path))
 
 
+def stacked(catalog: Catalog, tables: Sequence[Table], columns: Columns) -> DataFrame:
+    """The rows of several tables in one shape: `file_name` and `columns`."""
+    if isinstance(catalog, Replay):
+        return catalog.stacked(tables, columns)
+    return stack([scan_of(catalog.read(table.name), table) for table in tables], columns)
+
+
+def row_counts(catalog: Catalog) -> DataFrame:
+    """The `row_count` of each `file_name`. An empty table may have no row."""
+    if isinstance(catalog, Replay):
+        return catalog.row_counts()
+    return stacked(catalog, TABLES, lambda table: {}).groupBy("file_name").agg(F.expr("count(*) AS row_count"))
+
+
 def create_views(catalog: Catalog) -> None:
     """Make the 19 tables available to `spark.sql` under their names."""
     for table in TABLES:

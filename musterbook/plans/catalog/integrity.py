@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from musterbook.operators.frames import union_all
 from musterbook.operators.joins import skew_join
-from musterbook.plans.audits.cells import cells
-from musterbook.plans.catalog.access import Catalog, open_catalog
-from musterbook.schema import DATA_TABLES, OWNER, PARENT_TABLES, Field
-from musterbook.sources.feed import scan_of
+from musterbook.plans.audits.cells import packed, unpacked
+from musterbook.plans.catalog.access import Catalog, open_catalog, stacked
+from musterbook.schema import DATA_TABLES, OWNER, PARENT_TABLES, Field, Table
 
 # The child tables in which every playable unit has rows, by the flag that says it has none.
 _BASIC_CHILDREN = {
@@ -79,10 +78,13 @@ def stored_violations(spark: SparkSession, path: str) -> DataFrame:
         parent_id = column if field.parent else "string(NULL)"
         return f"{is_null} AS not_null, {too_long} AS length, {parent_id} AS id, '{field.parent or ''}' AS parent"
 
+    def suspect_cells(table: Table) -> dict[str, str]:
+        all_cells = packed(table, describe)["cells"]
+        return {"cells": f"filter({all_cells}, cell -> cell.not_null OR cell.length OR cell.id IS NOT NULL)"}
+
     catalog, place = open_catalog(spark, path), ["file_name", "column_name"]
     values = (
-        cells([scan_of(catalog.read(table.name), table) for table in DATA_TABLES], describe)
-        .where("not_null OR length OR id IS NOT NULL")
+        unpacked(stacked(catalog, DATA_TABLES, suspect_cells))
         .groupBy(*place, "not_null", "length", "id", "parent")
         .count()
     )

@@ -19,6 +19,8 @@ _CARD_LISTS = {
     "wargear": ("Datasheets_wargear", ["line", "line_in_wargear", "name", "a", "bs_ws", "s", "ap", "d"]),
     "costs": ("Datasheets_models_cost", ["line", "description", "cost"]),
 }
+# Up to so many rules of one unit are looked up by id. More are found by a join with all rules.
+_LOOKED_UP_RULES = 200
 
 
 def _narrowed(rows: DataFrame, column: str, value: str | None) -> DataFrame:
@@ -29,12 +31,22 @@ def _names(catalog: Catalog, table: str, id_as: str, name_as: str) -> DataFrame:
     return catalog.read(table, "id", "name").toDF(id_as, name_as)
 
 
-def linked_rules(catalog: Catalog, link_table: str, *columns: str) -> DataFrame:
-    """The rows of a link table, each with some columns of the rule that it points to."""
-    links = table_named(link_table)
-    rules = catalog.read(links.target.parent, "id", *columns).withColumnRenamed("id", links.target.name)
-    joined = skew_join(catalog.read(links.name, *links.key), rules, links.target.name)
-    return joined.select(*links.key, *columns)
+def _of_unit(catalog: Catalog, name: str, datasheet_id: str | None, *columns: str) -> DataFrame:
+    """Columns of the datasheets or of a child table: for all units, or looked up for one."""
+    if datasheet_id is None:
+        return catalog.read(name, *columns)
+    return catalog.lookup(name, table_named(name).key[0], [datasheet_id], *columns)
+
+
+def linked_rules(catalog: Catalog, link_table: str, *columns: str, datasheet_id: str | None = None) -> DataFrame:
+    """The rows of a link table, for all units or one, each with some columns of the rule that it points to."""
+    table = table_named(link_table)
+    target, links = table.target, _of_unit(catalog, table.name, datasheet_id, *table.key)
+    if datasheet_id is not None and len(few := links.take(_LOOKED_UP_RULES + 1)) <= _LOOKED_UP_RULES:
+        rules = catalog.lookup(target.parent, "id", [link[target.name] for link in few], "id", *columns)
+    else:
+        rules = catalog.read(target.parent, "id", *columns)
+    return skew_join(links, rules.withColumnRenamed("id", target.name), target.name).select(*table.key, *columns)
 
 
 def datasheets_by_faction(spark: SparkSession, path: str, faction: str | None = None) -> DataFrame:
@@ -50,16 +62,16 @@ def wargear_profiles(spark: SparkSession, path: str, datasheet_id: str | None =
     """List the weapon profiles of every unit, or of one, with `sort_no` giving their printed order."""
     catalog = open_catalog(spark, path)
     order, profile = ["line", "line_in_wargear"], ["name", "range", "type", "a", "bs_ws", "s", "ap", "d"]
-    wargear = _narrowed(catalog.read("Datasheets_wargear", OWNER, *order, *profile), OWNER, datasheet_id)
-    units = _narrowed(_names(catalog, "Datasheets", OWNER, "unit"), OWNER, datasheet_id)
+    wargear = _of_unit(catalog, "Datasheets_wargear", datasheet_id, OWNER, *order, *profile)
+    units = _of_unit(catalog, "Datasheets", datasheet_id, "id", "name").toDF(OWNER, "unit")
     numbered = number_rows(wargear, OWNER, order, "sort_no")
     return skew_join(numbered, units, OWNER).select(OWNER, "sort_no", "unit", *profile)
 
 
 def stratagems_by_datasheet(spark: SparkSession, path: str, datasheet_id: str | None = None) -> DataFrame:
     """List the stratagems that every unit, or one, may use, with their cost and timing."""
-    linked = linked_rules(open_catalog(spark, path), "Datasheets_stratagems", "name", "type", "cp_cost", "phase")
-    return _narrowed(linked, OWNER, datasheet_id)
+    shown = ["name", "type", "cp_cost", "phase"]
+    return linked_rules(open_catalog(spark, path), "Datasheets_stratagems", *shown, datasheet_id=datasheet_id)
 
 
 def detachment_rules_by_datasheet(spark: SparkSession, path: str) -> DataFrame:

@@ -7,7 +7,7 @@ from musterbook.functions.convert import to_int
 from musterbook.operators.frames import literal_rows, union_all
 from musterbook.operators.joins import skew_join
 from musterbook.operators.ranking import first_rows
-from musterbook.plans.catalog.access import open_catalog
+from musterbook.plans.catalog.access import open_catalog, row_counts
 from musterbook.schema import CHILD_TABLES, OWNER, RULE_TABLES, TABLES, UNIVERSAL_FACTION, Table
 
 
@@ -19,10 +19,13 @@ def latest_data_version(spark: SparkSession, path: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, path: str) -> DataFrame:
     """Count the rows of all 19 tables, empty ones included."""
-    catalog = open_catalog(spark, path)
-    names = literal_rows(spark, [{"table_name": table.name} for table in TABLES], "table_name: string")
-    rows = [catalog.read(t.name, *t.key).selectExpr(f"'{t.name}' AS table_name", "true AS stored") for t in TABLES]
-    return union_all([names, *rows]).groupBy("table_name").agg(F.count("stored").alias("row_count"))
+    zeros = [{"file_name": table.file_name, "row_count": 0} for table in TABLES]
+    return (
+        literal_rows(spark, zeros, "file_name: string, row_count: bigint")
+        .unionByName(row_counts(open_catalog(spark, path)))
+        .groupBy(F.expr("replace(file_name, '.csv') AS table_name"))
+        .agg(F.sum("row_count").alias("row_count"))
+    )
 
 
 def faction_overview(spark: SparkSession, path: str) -> DataFrame:

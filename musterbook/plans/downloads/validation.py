@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from musterbook.functions.delimited import clean_name, split_records
 from musterbook.schema import FILE_NAMES
 from musterbook.sources.exports import announced_versions
-from musterbook.sources.pieces import FIRST_HTTP_ERROR, declared_fields, is_readable, read_pieces, with_header
+from musterbook.sources.pieces import declared_fields, failure, is_readable, of_cut, read_pieces, with_header
 
-_ERROR = f"""
-    CASE WHEN http_status IS NULL THEN 'the server did not answer'
-         WHEN http_status >= {FIRST_HTTP_ERROR} THEN 'HTTP status ' || http_status
-         WHEN NOT success THEN 'the body holds no header'
-    END
-"""
+# What can be said of a file, gravest first.
+_FINDINGS = {
+    "failed": "error",
+    "missing_columns": "IF(size(missing) > 0, to_json(missing), NULL)",
+    "no_rows": "IF(success AND row_count = 0, 'the file holds only a header', NULL)",
+    "extra_columns": "IF(size(extra) > 0, to_json(extra), NULL)",
+}
+_READABLE = {"readable": "IF(success, row_count || ' rows, ' || file_size || ' bytes', NULL)"}
 
 
 def inspect_pieces(pieces: DataFrame) -> DataFrame:
@@ -26,16 +28,19 @@ def inspect_pieces(pieces: DataFrame) -> DataFrame:
     that are `missing` or `extra`. Names are compared as delivered, so that a stray byte-order mark or a
     trailing delimiter shows up although the importer would cope with it.
     """
-    readable_only = pieces.withColumns({"success": is_readable(), "content": F.when(is_readable(), F.col("content"))})
+    readable_only = pieces.where(of_cut(pieces, "is_first", F.lit(True))).withColumns(
+        {"success": is_readable(), "error": failure(), "content": F.when(is_readable(), F.col("content"))}
+    )
+    file_size = of_cut(pieces, "file_size", F.octet_length("content"))
+    row_count = of_cut(pieces, "file_rows", F.array_size(split_records(F.col("content"))) - 1)
     return (
         with_header(readable_only)
         .withColumn("expected", declared_fields()["header"])
         .withColumns(
             {
-                "error": F.expr(_ERROR),
-                "file_size": F.expr("bigint(zeroifnull(octet_length(content)))"),
+                "file_size": F.when(F.col("success"), file_size).otherwise(0).cast("bigint"),
                 "column_count": F.expr("zeroifnull(array_size(header))"),
-                "row_count": F.zeroifnull(F.array_size(split_records(F.col("content"))) - 1).cast("bigint"),
+                "row_count": F.zeroifnull(row_count).cast("bigint"),
                 "missing": F.expr("coalesce(array_except(expected, header), array())"),
                 "extra": F.expr("coalesce(array_except(header, expected), array())"),
             }
@@ -81,15 +86,21 @@ def summarize(pieces: DataFrame) -> DataFrame:
 
 def list_findings(pieces: DataFrame) -> DataFrame:
     """One row for each thing that is wrong with a piece or an export, with a `detail` for people."""
-    findings = """
-        map('failed', error,
-            'missing_columns', IF(size(missing) > 0, to_json(missing), NULL),
-            'extra_columns', IF(size(extra) > 0, to_json(extra), NULL),
-            'no_rows', IF(success AND row_count = 0, 'the file holds only a header', NULL))
-    """
+    return _unfolded(pieces, _FINDINGS)
+
+
+def account_for_files(pieces: DataFrame) -> DataFrame:
+    """All of `list_findings`, failures first, and then each 'readable' file with its rows and bytes."""
+    findings = _FINDINGS | _READABLE
+    gravity = F.array_position(F.lit(list(findings)), F.col("finding"))
+    return _unfolded(pieces, findings).orderBy("export_id", gravity, "file_name", "file_id")
+
+
+def _unfolded(pieces: DataFrame, findings: dict[str, str]) -> DataFrame:
+    details = ", ".join(f"'{finding}', {detail}" for finding, detail in findings.items())
     return (
         inspect_exports(pieces)
-        .selectExpr("export_id", "file_name", "file_id", f"explode({findings}) AS (finding, detail)")
+        .selectExpr("export_id", "file_name", "file_id", f"explode(map({details})) AS (finding, detail)")
         .where("detail IS NOT NULL")
     )
 

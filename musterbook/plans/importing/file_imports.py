@@ -1,11 +1,9 @@
 """Imports of downloaded files. `store_path` names the store; by default it is new, in scratch space."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.plans.catalog.access import Catalog
+from musterbook.plans.importing.figures import as_text_rows
 from musterbook.plans.importing.gate import decide_all, due
 from musterbook.plans.importing.importer import import_feed, with_declared_tables
 from musterbook.plans.loading.parents import checked_parents, delivered_ids
@@ -13,7 +11,6 @@ from musterbook.plans.loading.report import balance_tables, report_frame
 from musterbook.plans.loading.table_loads import load_table
 from musterbook.schema import TABLES, table_named
 from musterbook.sources.exports import ExportFeed
-from musterbook.sources.feed import scan_of, stack
 from musterbook.sources.pieces import read_pieces
 from musterbook.storage.store import Store
 
@@ -38,19 +35,6 @@ def export_load_report(spark: SparkSession, path: str) -> DataFrame:
     return report_frame(spark, report).withColumnRenamed("snapshot_id", "export_id")
 
 
-def as_text_rows(catalog: Catalog) -> DataFrame:
-    """Every row of every table in one shape, for comparing stores: `row_key` and `row_values` as text."""
-
-    def joined(columns: Sequence[str]) -> str:
-        texts = ", ".join(f"CAST(`{column}` AS string)" for column in columns)
-        return f"array_join(array({texts}), '|', '<null>')" if columns else "''"
-
-    scans = [scan_of(catalog.read(table.name), table) for table in TABLES]
-    return stack(
-        scans, lambda t: {"row_key": joined(t.key), "row_values": joined(t.values), "inserted_in": "inserted_in"}
-    )
-
-
 def upsert_sent_columns(spark: SparkSession, path: str, store_path: str | None = None) -> DataFrame:
     """Upsert the datasheets of all downloaded exports, without a version check.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from musterbook.functions.text import nested_literal
 from musterbook.operators.frames import literal_rows
 from musterbook.plans.importing.gate import LOAD, Gate, announcements, due
-from musterbook.plans.importing.importer import ImportResult, publish_snapshots, with_declared_tables
+from musterbook.plans.importing.importer import ImportResult, begin_import, publish_snapshots, with_declared_tables
 from musterbook.plans.loading.parents import first_sightings, flag_known, stored_ids
 from musterbook.plans.loading.screening import FILE_NAME, Entries, entries_of, screen
 from musterbook.schema import DATA_TABLES, PARENT_TABLES, RULE_TABLES, Table, table_named
@@ -141,10 +141,10 @@ def judge_strictly(stored: Commit | None, feed: Feed) -> Verdicts:
     return verdicts
 
 
-def import_feed_strictly(store: Store, feed: Feed) -> ImportResult:
+def import_feed_strictly(store: Store, feed: Feed, force: bool = False) -> ImportResult:
     """Publish the snapshots that are both newer and sound, and log what is wrong with each refused one."""
-    draft = with_declared_tables(store)
-    decisions, findings = judge_strictly(draft.base, feed)
+    draft = begin_import(store, force)
+    decisions, findings = judge_strictly(draft, feed)
     for finding in findings:
         log.error("snapshot %d is refused: %s breaks '%s' (keys: %d)", *finding)
     return ImportResult(decisions, publish_snapshots(draft, feed, due(decisions)).report if due(decisions) else [])
@@ -165,8 +165,11 @@ def import_strict(spark: SparkSession, path: str, store_path: str | None = None)
     store = Store(spark, store_path)
     decisions = import_feed_strictly(store, LandedFeed(spark, path)).decisions
     inserts = with_declared_tables(store).read("Datasheets").groupBy("inserted_in").count().collect()
+
+    def stored_after(snapshot_id: int) -> int:
+        return sum(count for since, count in inserts if since is None or since <= snapshot_id)
+
     outcomes = [
-        {"snapshot_id": id_, "outcome": outcome, "datasheets": sum(count for since, count in inserts if since <= id_)}
-        for id_, outcome in decisions.items()
+        {"snapshot_id": id_, "outcome": outcome, "datasheets": stored_after(id_)} for id_, outcome in decisions.items()
     ]
     return literal_rows(spark, outcomes, "snapshot_id: bigint, outcome: string, datasheets: bigint")

@@ -21,10 +21,19 @@ DELIVERY_ORDER = ["snapshot_id", "row_id"]
 
 
 def merge_into(draft: Draft, table: Table, rows: DataFrame, known: DataFrame | None) -> None:
-    """Merge delivered rows into a table of the draft. Inserted rows get the draft's time stamp."""
-    draft.create(table.name, table.schema)
-    result = merged(table, rows, known, stored=draft.read(table.name) if draft.holds(table.name) else None)
-    draft.replace(table.name, stamp_new_rows(result, draft).sortWithinPartitions(*table.key))
+    """Merge delivered rows into a table of the draft. Inserted rows get the draft's time stamp.
+
+    Only the files that hold one of the delivered ids or datasheets are rewritten.
+    """
+
+    def change(stored: DataFrame | None) -> DataFrame:
+        return stamp_new_rows(merged(table, rows, known, stored), draft)
+
+    draft.create_declared(table)
+    if touched := draft.count_matches(table.name, rows.select(table.key[0]).distinct()):
+        draft.rewrite(table.name, touched, change)
+    else:
+        draft.append(table.name, change(None))
 
 
 def stamp_new_rows(rows: DataFrame, draft: Draft) -> DataFrame:

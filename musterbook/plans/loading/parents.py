@@ -16,6 +16,8 @@ from musterbook.sources.feed import Feed
 from musterbook.storage.scratch import materialize
 from musterbook.storage.store import Commit
 
+_ALWAYS_KNOWN = f"{-(1 << 63)}L AS known_since"
+
 
 def checked_parents(tables: Iterable[Table]) -> list[Table]:
     """The tables against which a load checks the rows of `tables`."""
@@ -24,11 +26,11 @@ def checked_parents(tables: Iterable[Table]) -> list[Table]:
 
 
 def stored_ids(commit: Commit | None, parents: Iterable[Table]) -> DataFrame | None:
-    """The known ids in some tables of a commit. None if it has none of these tables."""
+    """The ids in some tables of a commit, which any snapshot may rely on. None if it has no such rows."""
     ids = [
-        commit.read(table.name).selectExpr("id", f"'{table.file_name}' AS parent_file", "inserted_in AS known_since")
+        commit.read(table.name).selectExpr("id", f"'{table.file_name}' AS parent_file", _ALWAYS_KNOWN)
         for table in parents
-        if commit and table.name in commit.tables
+        if commit and commit.holds(table.name)
     ]
     return union_all(ids) if ids else None
 
@@ -45,10 +47,10 @@ def delivered_ids(feed: Feed, parents: Sequence[Table], before: Commit | None =
     return first_sightings(delivered, stored_ids(before, parents))
 
 
-def prepared_ids(feed: Feed, tables: Iterable[Table]) -> DataFrame | None:
+def prepared_ids(feed: Feed, tables: Iterable[Table], before: Commit | None = None) -> DataFrame | None:
     """The known ids needed to load `tables`, written once for repeated use. None if they need none."""
     parents = checked_parents(tables)
-    return materialize(delivered_ids(feed, parents), "known", partition_by="parent_file") if parents else None
+    return materialize(delivered_ids(feed, parents, before), "known", partition_by="parent_file") if parents else None
 
 
 def flag_known(rows: DataFrame, known: DataFrame, column: str, parent_file: str, flag: str) -> DataFrame:

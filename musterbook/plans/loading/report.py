@@ -1,7 +1,8 @@
 """The load report: what became of every row read. Each commit of a load carries its own.
 
-A report has one line per snapshot and file. `rows_read` is the sum of `rows_loaded` and the four kinds of
-`VIOLATIONS`. Only key columns are read for it, and the figures come from aggregations rather than from
+A report has one line per snapshot and file. `rows_read` counts its records: it is the sum of `rows_loaded`,
+the four kinds of `VIOLATIONS` and those that are `over_long`. `failed_pieces` could not be read at all, for the
+causes in `failures`. Only key columns are read for it, and the figures come from aggregations rather than from
 task metrics, so they stay exact when tasks are retried.
 """
 
@@ -15,12 +16,12 @@ from pyspark.sql import functions as F
 from musterbook.operators.frames import literal_rows, union_all
 from musterbook.plans.loading.screening import entries_of, key_parts, screen
 from musterbook.schema import FILE_NAMES, Table
-from musterbook.sources.feed import Feed, scan_of, stack
+from musterbook.sources.feed import Feed, Loss, scan_of, stack
 from musterbook.storage.store import Commit
 
 log = logging.getLogger(__name__)
 
-Report = list[dict[str, int | str]]
+Report = list[dict]
 
 # Skipped rows, by the constraint that they violate: two foreign keys, a required key, the primary key.
 VIOLATIONS = {
@@ -35,7 +36,7 @@ _COUNTS = {"rows_read": "sum(copies)", **VIOLATIONS, "rows_loaded": "count_if(re
 def count_rows(feed: Feed, snapshot_ids: Collection[int], tables: Sequence[Table], known: DataFrame | None) -> Report:
     """The processed and skipped rows of some files in each of the feed's `snapshot_ids`."""
     totals = _count(_copies_per_key(feed, tables, known), "snapshot_id", "file_no")
-    return _lines(totals, sorted(snapshot_ids), tables)
+    return _lines(feed, totals, sorted(snapshot_ids), tables)
 
 
 def balance_tables(
@@ -61,7 +62,7 @@ def balance_tables(
     )
     children = {table.file_name for table in tables if table.is_child}
     sizes, report = Counter(), []
-    for line in _lines(totals, [None, *sorted(snapshot_ids)], tables):
+    for line in _lines(feed, totals, [None, *sorted(snapshot_ids)], tables):
         file_name, displaced = line["file_name"], line.pop("displaced")
         sizes[file_name] += line["rows_loaded"] - displaced
         if line["snapshot_id"] is not None:
@@ -79,30 +80,38 @@ def _count(keys: DataFrame, *per: str) -> DataFrame:
     return keys.groupBy(*per).agg(*[F.expr(f"{sql} AS {name}") for name, sql in _COUNTS.items()])
 
 
-def _lines(totals: DataFrame, snapshot_ids: Sequence[int | None], tables: Sequence[Table]) -> Report:
-    """Fetch the totals per snapshot and file, in the given order and with zeros where there are none."""
+def _lines(feed: Feed, totals: DataFrame, snapshot_ids: Sequence[int | None], tables: Sequence[Table]) -> Report:
+    """Fetch the totals and losses per snapshot and file, in the given order and with zeros where there are none."""
     counts = [column for column in totals.columns if column not in ("snapshot_id", "file_no")]
-    found = {(row.snapshot_id, FILE_NAMES[row.file_no]): row.asDict() for row in totals.collect()}
-    return [
-        {"snapshot_id": snapshot_id, "file_name": table.file_name}
-        | {count: found.get((snapshot_id, table.file_name), {}).get(count, 0) for count in counts}
-        for snapshot_id in snapshot_ids
-        for table in tables
-    ]
+    found, losses = {(FILE_NAMES[row.file_no], row.snapshot_id): row for row in totals.collect()}, feed.losses()
+
+    def line(file_name: str, snapshot_id: int | None) -> dict:
+        row, loss = found.get((file_name, snapshot_id)), losses.get((file_name, snapshot_id), Loss())
+        counted = {count: row[count] if row else 0 for count in counts}
+        counted["rows_read"] += loss.over_long
+        return {"snapshot_id": snapshot_id, "file_name": file_name} | counted | loss._asdict()
+
+    return [line(table.file_name, snapshot_id) for snapshot_id in snapshot_ids for table in tables]
 
 
 def log_report(report: Report) -> None:
     for line in report:
         place = f"snapshot {line['snapshot_id']}, {line['file_name']}"
+        if line["failed_pieces"]:
+            causes = "; ".join(line["failures"])
+            log.warning("%s: the rows of %d failed piece(s) are lacking: %s", place, line["failed_pieces"], causes)
         if not line["rows_read"]:
             log.warning("%s: the file is missing or empty, so its table stays as it is", place)
             continue
         log.info("%s: processed %d of %d rows", place, line["rows_loaded"], line["rows_read"])
+        if line["over_long"]:
+            log.warning("%s: skipped %d record(s) with more fields than the header", place, line["over_long"])
         if skipped := {kind: line[kind] for kind in VIOLATIONS if line[kind]}:
             log.warning("%s: skipped rows that violate constraints: %s", place, skipped)
 
 
 def report_frame(spark: SparkSession, report: Report) -> DataFrame:
-    """A report as a DataFrame. `rows_deleted` and `rows_stored` are null unless it is a balance."""
-    counts = ", ".join(f"{count}: bigint" for count in (*_COUNTS, "rows_deleted", "rows_stored"))
+    """A report's counts as a DataFrame. `rows_deleted` and `rows_stored` are null unless it is a balance."""
+    names = (*_COUNTS, "rows_deleted", "rows_stored", "over_long", "failed_pieces")
+    counts = ", ".join(f"{count}: bigint" for count in names)
     return literal_rows(spark, report, f"snapshot_id: bigint, file_name: string, {counts}")

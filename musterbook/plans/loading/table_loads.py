@@ -5,17 +5,19 @@ load into (by default a new one in scratch space). It merges the snapshots that
 seen yet, publishes the table together with its load report, and returns the table as stored.
 
 Child rows are checked against the ids in the landed parent files, so the loads can run in any order.
-A snapshot is taken once. If its rows may still be landing, use the jobs in `musterbook.streaming`.
+Rows may land late. A commit records how many rows each snapshot had, also in the parent files, and the next
+load merges again from the first snapshot whose count has changed.
 These loads take snapshots that the importer would skip, so give them a store of their own.
 """
 
-from collections.abc import Collection, Iterable
-from functools import cache, partial
+from collections.abc import Iterable
+from functools import partial
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.plans.loading.merging import merge_into
-from musterbook.plans.loading.parents import prepared_ids
+from musterbook.plans.loading.parents import checked_parents, prepared_ids
 from musterbook.plans.loading.report import count_rows, log_report
 from musterbook.schema import Table, table_named
 from musterbook.session import side_by_side
@@ -24,6 +26,7 @@ from musterbook.sources.landed import LandedFeed
 from musterbook.storage.store import Commit, Draft, Store
 
 _LOADED_THROUGH = "loaded_through"
+_ROWS_SEEN = "rows_seen"
 
 
 def loaded_through(commit: Commit, table: Table) -> int | None:
@@ -36,32 +39,31 @@ def mark_loaded(draft: Draft, tables: Iterable[Table], snapshot_id: int) -> None
     draft.properties.setdefault(_LOADED_THROUGH, {}).update({table.name: snapshot_id for table in tables})
 
 
-def backlog_then_newest(snapshot_ids: Collection[int]) -> list[list[int]]:
-    """Split pending snapshots into at most two runs, however many there are.
-
-    The newest gets a commit of its own, so that the state just before it can still be read and compared.
-    """
-    ordered = sorted(snapshot_ids)
-    return [run for run in (ordered[:-1], ordered[-1:]) if run]
+def forget_loads(draft: Draft, table: Table) -> None:
+    """Empty a table, together with all record of what was loaded into it."""
+    draft.clear(table.name)
+    for record in (_LOADED_THROUGH, _ROWS_SEEN):
+        draft.properties.get(record, {}).pop(table.name, None)
 
 
 def load_table(store: Store, feed: Feed, table: Table) -> Commit:
-    """Bring one stored table up to date with a feed. Calling it again without news changes nothing."""
-    done = loaded_through(store.current(), table)
-    pending = [id_ for id_ in feed.snapshots_with(table) if done is None or id_ > done]
+    """Bring one stored table up to date with a feed, in one merge. Calling it again without news changes nothing."""
+    draft = store.begin()
+    seen = set(map(tuple, draft.properties.get(_ROWS_SEEN, {}).get(table.name, [])))
+    deliveries = feed.deliveries([table, *checked_parents([table])])
+    landed = sorted((id_, file_name, count) for (file_name, id_), count in deliveries.items())
+    first_changed = min((delivery[0] for delivery in set(landed) - seen), default=inf)
+    pending = [id_ for id_, file_name, _ in landed if file_name == table.file_name and id_ >= first_changed]
     if not pending:
         return store.declare(table.name, table.schema)
-    known = prepared_ids(feed, [table])
-    # What a snapshot skips does not depend on the stored rows, so one count serves both runs.
-    count = cache(partial(count_rows, feed.only(pending), pending, [table], known))
-    for snapshot_ids in backlog_then_newest(pending):
-        draft = store.begin()
-        merge = partial(merge_into, draft, table, feed.only(snapshot_ids).rows(table), known)
-        _, report = side_by_side(store.spark, [merge, count])
-        draft.report = [line for line in report if line["snapshot_id"] in snapshot_ids]
-        mark_loaded(draft, [table], max(snapshot_ids))
-        log_report(store.publish(draft).report)
-    return store.current()
+    known, batch = prepared_ids(feed, [table]), feed.only(pending)
+    merge = partial(merge_into, draft, table, batch.rows(table), known)
+    _, draft.report = side_by_side(store.spark, [merge, partial(count_rows, batch, pending, [table], known)])
+    draft.properties.setdefault(_ROWS_SEEN, {})[table.name] = landed
+    mark_loaded(draft, [table], max(pending))
+    commit = store.publish(draft)
+    log_report(commit.report)
+    return commit
 
 
 def _load(spark: SparkSession, path: str, store_path: str | None, name: str) -> DataFrame:

@@ -1,17 +1,30 @@
-"""Adding rows to a stored table without touching those it has."""
+"""Adding rows to a stored table under its declared constraints, without touching or rechecking those it has."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterbook.functions.text import nested_literal
+from musterbook.operators.frames import union_all
+from musterbook.operators.joins import skew_join
+from musterbook.plans.importing.importer import with_declared_tables
 from musterbook.plans.loading.parents import checked_parents, delivered_ids, where_known
 from musterbook.plans.maintenance.trial import store_or_trial
-from musterbook.schema import Table, table_named
+from musterbook.schema import DATA_TABLES, OWNER, TABLES, VERSION_HISTORY, Table, dependency_waves, table_named
+from musterbook.session import side_by_side
 from musterbook.sources.landed import LandedFeed
-from musterbook.storage.store import Commit, Store
+from musterbook.storage.scratch import materialize
+from musterbook.storage.store import Commit, Draft, Store
+
+# The kinds of constraint, in the order in which a refusal names them.
+CONSTRAINTS = ("length", "required", "key", "reference")
+INSERTED = "inserted"
 
 
-class KeyViolationError(ValueError):
-    """Appended rows have a null key, or a key that another row has."""
+class ConstraintError(ValueError):
+    """Appended rows break a declared constraint."""
 
 
 def with_defaults(rows: DataFrame, table: Table) -> DataFrame:
@@ -22,30 +35,113 @@ def with_defaults(rows: DataFrame, table: Table) -> DataFrame:
     return rows.select("*", *[F.lit(field.default).cast(field.type).alias(field.name) for field in unsent])
 
 
-def append_rows(store: Store, name: str, rows: DataFrame) -> Commit:
-    """Insert rows as new files of a table. If any breaks the primary key, none is published."""
-    table, draft = table_named(name), store.begin()
-    draft.create(table.name, table.schema)
-    draft.append(table.name, with_defaults(rows, table).withColumn("date_imported", draft.stamp))
-    has_null = " OR ".join(f"{column} IS NULL" for column in table.key)
-    offender = draft.read(table.name).groupBy(*table.key).count().where(f"count > 1 OR {has_null}").first()
-    if offender:
-        raise KeyViolationError(f"{table.name} cannot take the key {offender[:-1]}: it is null or repeated")
+def judge_inserts(stored: Commit, table: Table, rows: DataFrame, enforced: Collection[str] = CONSTRAINTS) -> DataFrame:
+    """Judge the rows that share a value of the first key column as one insert.
+
+    Returns:
+        For each such `first_key`: `rows_sent`, the `outcome`, which is the first of the `CONSTRAINTS` that any of
+        its rows breaks or else 'inserted', and the `column_name` of that constraint.
+    """
+    faults: dict[tuple[str, str], Column] = {}
+    faults |= {("length", f.name): F.length(f.name) > f.limit for f in table.fields if f.limit}
+    faults |= {("required", f.name): F.isnull(f.name) for f in table.fields if f.required}
+    faults["key", ", ".join(table.key)] = F.lit(False)
+    key_fault = len(faults) - 1
+    for field in table.foreign_keys if "reference" in enforced else []:
+        ids = stored.read(field.parent).selectExpr(f"id AS {field.name}", f"true AS has_{field.name}")
+        rows = skew_join(rows, ids, field.name, "left")
+        faults["reference", field.name] = F.expr(f"{field.name} IS NOT NULL AND has_{field.name} IS NULL")
+    # Rows carry the number of their first fault, so that both aggregations can take the lowest without sorting.
+    numbers = [F.when(is_broken, n) for n, ((kind, _), is_broken) in enumerate(faults.items()) if kind in enforced]
+    sent = rows.select(*table.key, F.coalesce(*numbers, F.lit(len(faults))).alias("fault"))
+    repeats = F.lit("key" in enforced) & (F.count("*") > 1)
+    outcomes = [{"outcome": kind, "column_name": column} for kind, column in [*faults, (INSERTED, None)]]
+    outcome = nested_literal(outcomes, "array<struct<outcome: string, column_name: string>>")[F.min("fault")]
+    return (
+        union_all([sent, stored.read(table.name, *table.key)])
+        .groupBy(*table.key)
+        .agg(F.count("fault").alias("sent"), F.least(F.min("fault"), F.when(repeats, key_fault)).alias("fault"))
+        .where("sent > 0")
+        .groupBy(F.col(table.key[0]).alias("first_key"))
+        .agg(F.sum("sent").alias("rows_sent"), outcome.alias("verdict"))
+        .select("first_key", "rows_sent", "verdict.*")
+    )
+
+
+def append_rows(store: Store, name: str, rows: DataFrame, enforced: Collection[str] = CONSTRAINTS) -> Commit:
+    """Insert all rows as new files of a table, or none: a broken constraint raises an error that names it."""
+    table, draft = table_named(name), with_declared_tables(store)
+    # Written first, so that the rows that are stored are the very rows that were checked.
+    rows = materialize(with_defaults(rows, table), "sent")
+    if refused := judge_inserts(draft, table, rows, enforced).where(F.col("outcome") != INSERTED).first():
+        raise ConstraintError(
+            f"{table.name}: the rows of {refused.first_key!r} break '{refused.outcome}' on {refused.column_name}"
+        )
+    draft.append(table.name, rows.withColumn("date_imported", draft.stamp))
     return store.publish(draft)
 
 
+def insert_rows(store: Store, name: str, rows: DataFrame) -> DataFrame:
+    """Store each insert among the rows whole or refuse it whole, and return the verdicts of `judge_inserts`."""
+    table, draft = table_named(name), with_declared_tables(store)
+    verdicts = _insert(draft, table, materialize(with_defaults(rows, table), "sent"))
+    store.publish(draft)
+    return verdicts
+
+
+def _insert(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
+    verdicts = materialize(judge_inserts(draft, table, rows), "verdicts")
+    accepted = verdicts.where(F.col("outcome") == INSERTED).selectExpr(f"first_key AS {table.key[0]}")
+    if not accepted.isEmpty():
+        sound = skew_join(rows, accepted, table.key[0], "semi")
+        draft.append(table.name, sound.withColumn("date_imported", draft.stamp))
+    return verdicts
+
+
+def insert_under_constraints(spark: SparkSession, path: str, store_path: str | None = None) -> DataFrame:
+    """Insert the newest snapshot as a database with all declared constraints would, and tell what became of it.
+
+    The rows of a file that share their first key column are one insert. Parents go first, so an accepted one
+    can be referred to, and all tables are published together. A trial store holds the earlier snapshots.
+
+    Returns:
+        Per `file_name` and `first_key`: the `outcome`, `rows_sent`, and `rows_stored` under that key afterwards.
+    """
+    feed = LandedFeed(spark, path)
+    delivered = feed.deliveries(TABLES)
+    newest = sorted(id_ for file_name, id_ in delivered if file_name == VERSION_HISTORY.file_name)[-1:]
+    store = store_or_trial(store_path, feed, DATA_TABLES, {id_ for _, id_ in delivered if newest and id_ < newest[0]})
+    draft = with_declared_tables(store)
+
+    def insert(table: Table) -> DataFrame:
+        rows = feed.only(newest).rows(table).withColumnRenamed("snapshot_id", "inserted_in")
+        return _insert(draft, table, rows).withColumn("file_name", F.lit(table.file_name))
+
+    verdicts = []
+    for wave in dependency_waves(DATA_TABLES):
+        verdicts += side_by_side(spark, [partial(insert, table) for table in wave])
+    stored = store.publish(draft).read_across([table.name for table in DATA_TABLES], f"id string, {OWNER} string")
+    sizes = stored.groupBy(F.expr("table_name || '.csv' AS file_name"), F.coalesce("id", OWNER).alias("first_key"))
+    return (
+        union_all(verdicts)
+        .join(sizes.count(), ["file_name", "first_key"], "left")
+        .selectExpr("file_name", "first_key", "outcome", "rows_sent", "zeroifnull(count) AS rows_stored")
+    )
+
+
 def append_with_defaults(spark: SparkSession, path: str, store_path: str | None = None) -> DataFrame:
     """Take only the additions from the newest keyword file, leaving every stored keyword in place.
 
     The new pairs of datasheet and keyword send nothing but their key, so their other columns take the
-    declared defaults. `appended` marks them in the returned table. A trial store holds the earlier snapshots.
+    declared defaults. `appended` marks them in the returned table. As in a load, a datasheet must have landed,
+    and a keyword may be of any length. A trial store holds the earlier snapshots.
     """
     table, feed = table_named("Datasheets_keywords"), LandedFeed(spark, path)
     delivered = feed.snapshots_with(table)
     store = store_or_trial(store_path, feed, [table], delivered[:-1])
     known = delivered_ids(feed, checked_parents([table]))
     newest = where_known(feed.only(delivered[-1:]).rows(table), known, table.owner)
-    pairs = newest.select(*table.key).dropna().distinct()
-    commit = append_rows(store, table.name, pairs.join(store.current().read(table.name), table.key, "anti"))
+    pairs = newest.select(*table.key).dropna().distinct().join(store.current().read(table.name), table.key, "anti")
+    commit = append_rows(store, table.name, pairs, enforced=["required", "key"])
     appended = F.col("date_imported") == commit.stamp
     return commit.read(table.name).select(*table.columns, appended.alias("appended"))

@@ -38,6 +38,7 @@ class Field:
         if_blank: What a blank field is replaced with.
         default: What an appended row gets when it does not send the column.
         renamed: A newer header for the same column. It wins when a file has both.
+        searched: Whether rows are looked up by it although it is no foreign key.
     """
 
     header: str
@@ -48,6 +49,7 @@ class Field:
     if_blank: str | None = None
     default: bool | None = None
     renamed: str | None = None
+    searched: bool = False
 
     @property
     def name(self) -> str:
@@ -57,6 +59,10 @@ class Field:
     def parent_file(self) -> str | None:
         return self.parent and f"{self.parent}.csv"
 
+    @property
+    def is_indexed(self) -> bool:
+        return self.searched or self.parent is not None
+
     @property
     def is_converted(self) -> bool:
         """Whether a load may change the delivered text: by typing it, or by filling or nulling a blank id."""
@@ -96,6 +102,10 @@ class Table:
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.parent]
 
+    @property
+    def indexes(self) -> list[str]:
+        return [field.name for field in self.fields if field.is_indexed]
+
     @property
     def is_child(self) -> bool:
         """Child tables are replaced datasheet by datasheet; all others are upserted row by row."""

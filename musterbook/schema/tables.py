@@ -56,7 +56,7 @@ PARENT_TABLES = (
         Field("type", 100),
         Field("edition", 50),
         Field("version", 50),
-        Field("errata_date", type="date"),
+        Field("errata_date", type="date", searched=True),
         Field("errata_link", 500),
     ),
     *RULE_TABLES,

@@ -1,6 +1,6 @@
 """Downloaded exports as a feed for the importer."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from threading import Lock
 from uuid import uuid4
 
@@ -11,8 +11,8 @@ from musterbook.functions.convert import to_timestamp
 from musterbook.operators.frames import union_all
 from musterbook.operators.merge import UNSENT
 from musterbook.schema import FILE_NAMES, VERSION_HISTORY, Table, table_named
-from musterbook.sources.feed import Feed
-from musterbook.sources.pieces import data_records, open_readable, typed_rows, with_cells
+from musterbook.sources.feed import Feed, Loss
+from musterbook.sources.pieces import data_records, failure, is_readable, open_readable, typed_rows, with_cells
 from musterbook.storage.scratch import materialize
 
 
@@ -73,10 +73,14 @@ class ExportFeed(Feed):
         too_long = self._records().where("too_long")
         return too_long.selectExpr("export_id", "string(file_id) AS file_id", "row_no", "file_name", "as_delivered.*")
 
-    def deliveries(self, tables: Iterable[Table]) -> set[tuple[str, int]]:
-        wanted = F.col("file_name").isin([table.file_name for table in tables])
-        pairs = self._records().where(wanted & ~F.col("too_long")).select("file_name", "export_id")
-        return {tuple(pair) for pair in pairs.distinct().collect()}
+    def losses(self) -> dict[tuple[str, int], Loss]:
+        place = ["file_name", "export_id"]
+        failed = self._pieces.where(F.col("file_name").isin(FILE_NAMES) & ~is_readable())
+        lost = union_all([failed.select(*place, failure().alias("failure")), self.malformed().select(*place)])
+        counted = lost.groupBy(*place).agg(
+            F.count_if(F.isnull("failure")), F.count("failure"), F.sort_array(F.collect_set("failure"))
+        )
+        return {(file_name, export_id): Loss(*loss) for file_name, export_id, *loss in counted.collect()}
 
     def _records(self) -> DataFrame:
         with self._parsing:

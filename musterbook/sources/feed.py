@@ -22,6 +22,14 @@ class Scan(NamedTuple):
         return list({field.name: field for table in self.tables for field in table.fields}.values())
 
 
+class Loss(NamedTuple):
+    """What a file of a snapshot lost before it became rows."""
+
+    over_long: int = 0
+    failed_pieces: int = 0
+    failures: Sequence[str] = ()
+
+
 class Feed(ABC):
     """A series of full snapshots of the catalog, ordered by `snapshot_id`."""
 
@@ -51,10 +59,14 @@ class Feed(ABC):
         """Records that could not be turned into rows, if the feed can have any."""
         return None
 
-    def deliveries(self, tables: Iterable[Table]) -> set[tuple[str, int]]:
-        """The pairs of file name and snapshot that have any rows: at most 19 per snapshot."""
+    def losses(self) -> dict[tuple[str, int], Loss]:
+        """The losses of each pair of file name and snapshot that has any."""
+        return {}
+
+    def deliveries(self, tables: Iterable[Table]) -> dict[tuple[str, int], int]:
+        """The number of rows for each pair of file name and snapshot that has any: at most 19 per snapshot."""
         pairs = union_all(scan.rows.select("file_name", "snapshot_id") for scan in self.scans(tables))
-        return {tuple(pair) for pair in pairs.distinct().collect()}
+        return {(file_name, id_): count for file_name, id_, count in pairs.groupBy(pairs.columns).count().collect()}
 
     def snapshots_with(self, table: Table) -> list[int]:
         """The snapshots in which a file has any rows, oldest first."""

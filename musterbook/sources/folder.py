@@ -1,11 +1,13 @@
 """One export that lies in a folder as plain files."""
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from musterbook.functions.delimited import ends_inside_quotes, first_record, has_records
+from musterbook.functions.delimited import BYTE_ORDER_MARK, ends_inside_quotes, first_record, split_records
+from musterbook.operators.frames import union_all
 from musterbook.operators.joins import skew_join
 from musterbook.schema import FILE_NAMES
 from musterbook.storage.scratch import materialize
@@ -23,52 +25,61 @@ def read_export_folder(
     """The files of a folder as pieces, read by the executors.
 
     A file is either `<folder>/Factions.csv` or a folder of that name with parts that each start with a
-    header. Anything larger than `whole_file_bytes` is cut into pieces first. A piece's `file_id` starts
-    with its path, so the parts of a file are taken in the order of their names.
+    header. A piece's `file_id` is its path, so the parts of a file are taken in the order of their names.
+    Anything larger than `whole_file_bytes` comes as several *cuts*, which changes no result.
     """
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     is_large = F.col("length") > whole_file_bytes
-    texts = files.where(~is_large).selectExpr("path", "path AS file_id", "string(content) AS content")
+    texts = files.where(~is_large).selectExpr("path", "make_valid_utf8(string(content)) AS content")
     if large := [file.path for file in files.where(is_large).select("path").collect()]:
-        texts = texts.unionByName(cut_into_pieces(spark, large))
+        texts = union_all([texts, cut_files(spark, large)])
     parent = F.substring_index(F.substring_index("path", "/", -2), "/", 1)
     return texts.select(
-        "file_id",
+        F.col("path").alias("file_id"),
         F.lit(export_id).cast("bigint").alias("export_id"),
         F.when(parent.isin(FILE_NAMES), parent).otherwise(F.substring_index("path", "/", -1)).alias("file_name"),
         F.localtimestamp().alias("fetched_at"),
         F.lit(200).alias("http_status"),
-        F.make_valid_utf8("content").alias("content"),
+        *texts.columns[1:],
     )
 
 
-def cut_into_pieces(spark: SparkSession, paths: list[str], lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """Cut files of any size into pieces of whole records, each with its file's header, in parallel.
+def cut_files(spark: SparkSession, paths: list[str], lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+    """Cut files of any size into runs of whole records, each with its file's header, in parallel.
 
     Spark can split a file at any line break, but a quoted field may span lines. So the lines are first
     packed into chunks, and a chunk that turns out to begin inside quotes hands the rest of that record
-    back to the piece before it.
+    back to the cut before it.
+
+    Returns:
+        `path`, `content` and `cut`, as `musterbook.sources.pieces` describes it.
     """
-    chunks = materialize(_chunks(spark, paths, lines_per_chunk), "chunks", **_SMALL_ROW_GROUPS)
-    numbered = materialize(_number_pieces(chunks.drop("text")), "numbers")
-    parts = chunks.join(numbered, ["path", "chunk"]).selectExpr(
+    chunks = _chunks(spark, paths, lines_per_chunk)
+    parts = chunks.join(_handed_back(chunks), ["path", "chunk"]).selectExpr(
         "path",
-        "chunk",
-        "stack(2, piece_no - 1, left(text, handed_back), piece_no, substr(text, handed_back + 1)) AS (piece_no, part)",
+        "chunk AS place",
+        "stack(2, open_cut, left(text, handed_back), chunk, substr(text, handed_back + 1)) AS (cut, part)",
     )
-    pieces = parts.where("part <> ''").groupBy("path", "piece_no").agg(_in_order("chunk", "part"))
-    pieces = materialize(pieces, "pieces", **_SMALL_ROW_GROUPS)
+    cuts = parts.where("part <> ''").groupBy("path", F.col("cut").alias("chunk")).agg(_in_order("place", "part"))
     text = F.col("text")
-    headers = (
-        pieces.where(has_records(text))
-        .groupBy("path")
-        .agg(F.min("piece_no").alias("header_piece"), F.min_by(first_record(text), "piece_no").alias("header"))
+    facts = {"records": F.array_size(split_records(text)), "size": F.octet_length(text), "opening": first_record(text)}
+    cuts = materialize(cuts.withColumns(facts), "cuts", **_SMALL_ROW_GROUPS)
+    # A file is represented by the cut with its header or, if it holds only empty lines, by its first.
+    files = cuts.groupBy("path").agg(
+        F.expr("min(struct(records = 0, chunk, opening)) AS head"),
+        F.expr("greatest(sum(records) - 1, 0) AS file_rows"),
+        F.expr("sum(size) AS file_size"),
     )
-    with_header = F.when(F.col("piece_no") > F.col("header_piece"), F.concat("header", F.lit("\r\n"), text))
-    return skew_join(pieces, headers, "path", "left").select(
-        "path",
-        F.format_string("%s#%012d", "path", "piece_no").alias("file_id"),
-        with_header.otherwise(text).alias("content"),
+    counted = _over_earlier_chunks(cuts.select("path", "chunk", "records"), F.sum, "records", "records_before")
+    return (
+        skew_join(cuts.join(counted.drop("records"), ["path", "chunk"]), files, "path")
+        .withColumn("is_first", F.expr("chunk = head.chunk"))
+        .where("is_first OR records > 0")
+        .selectExpr(
+            "path",
+            r"IF(is_first, text, head.opening || '\r\n' || text) AS content",
+            "struct(is_first, greatest(records_before - 1, 0) AS rows_before, file_rows, file_size) AS cut",
+        )
     )
 
 
@@ -77,42 +88,69 @@ def _in_order(place: str, text: str) -> Column:
 
 
 def _chunks(spark: SparkSession, paths: list[str], lines_per_chunk: int) -> DataFrame:
-    """Runs of lines, each described for both states in which it may begin.
-
-    `from_outside` and `from_inside` say whether it then ends inside quotes. If it begins inside, `overhang`
-    is the length of the record that it continues, and `is_overhang` whether that is all of it.
-    """
+    """Runs of lines whose `text`, in the order of `chunk`, is exactly that of the file at `path`."""
     literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
-    lines = spark.read.text(literal_paths, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.concat(F.make_valid_utf8("value"), F.lit("\n")).alias("line"),
+    lines = spark.read.text(literal_paths, lineSep="\n").selectExpr(
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
+        "_metadata.file_size",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS line_no",
+        r"make_valid_utf8(value) || '\n' AS line",
+        "octet_length(value) + 1 AS size",
     )
+    packed = lines.groupBy("path", "file_size", F.expr(f"struct(block, line_no DIV {lines_per_chunk} AS run) AS chunk"))
+    chunks = packed.agg(_in_order("line_no", "line"), F.sum("size").alias("size"))
+    chunks = materialize(chunks, "chunks", **_SMALL_ROW_GROUPS)
+    # The line reader drops a byte-order mark, three bytes, and the last line gets a line feed even if it had
+    # none. So the bytes that the chunks fall short of their file tell both: 3 or 2, and 2 or -1.
+    ends = chunks.groupBy("path").agg(
+        F.expr("IF(max(file_size) - sum(size) IN (3, 2), min(chunk), NULL) AS lost_mark"),
+        F.expr("IF(max(file_size) - sum(size) IN (2, -1), max(chunk), NULL) AS gained_line_feed"),
+    )
+    mark = f"IF(chunk = lost_mark, '{BYTE_ORDER_MARK}', '')"
+    text = f"{mark} || IF(chunk = gained_line_feed, left(text, length(text) - 1), text) AS text"
+    return skew_join(chunks, materialize(ends, "ends"), "path").selectExpr("path", "chunk", text)
+
+
+def _handed_back(chunks: DataFrame) -> DataFrame:
+    """Per chunk: the length `handed_back`, and the chunk that began the `open_cut` which it goes to.
+
+    Whether it begins inside or outside of quotes, a chunk either settles the state, or keeps it, or flips it. So
+    the state before a chunk is that of the last settling one, flipped once for every flipping one since.
+    """
     continued = F.concat(F.lit('"'), "text")
-    return (
-        lines.groupBy("path", F.expr(f"struct(block, line_no DIV {lines_per_chunk} AS run) AS chunk"))
-        .agg(_in_order("line_no", "line"))
-        .withColumn("from_outside", ends_inside_quotes(F.col("text")))
-        .withColumn("from_inside", ends_inside_quotes(continued))
-        .withColumn("overhang", F.length(first_record(continued)) - 1)
-        .withColumn("is_overhang", F.expr("overhang = length(text)"))
+    states = chunks.select(
+        "path",
+        "chunk",
+        ends_inside_quotes(F.col("text")).alias("from_outside"),
+        ends_inside_quotes(continued).alias("from_inside"),
+        (F.length(first_record(continued)) - 1).alias("overhang"),
+        F.length("text").alias("length"),
     )
+    states = _over_earlier_chunks(states, F.sum, "int(from_outside AND NOT from_inside)", "flips").fillna({"flips": 0})
+    settling = "IF(from_outside = from_inside, struct(chunk, int(from_inside) - flips AS state), NULL)"
+    states = _over_earlier_chunks(states, F.max, settling, "settled")
+    states = states.withColumn("handed_back", F.expr("IF((zeroifnull(settled.state) + flips) % 2 <> 0, overhang, 0)"))
+    states = _over_earlier_chunks(states, F.max, "IF(handed_back < length, chunk, NULL)", "open_cut")
+    return states.select("path", "chunk", "handed_back", "open_cut")
 
 
-def _number_pieces(chunks: DataFrame) -> DataFrame:
-    """Per chunk: the length `handed_back`, and the `piece_no` of the rest. The windows see no text.
+def _over_earlier_chunks(chunks: DataFrame, aggregate: Callable[[str], Column], value: str, name: str) -> DataFrame:
+    """Add `name`: the sum or the maximum of the SQL `value` over the earlier chunks of the file.
 
-    A chunk either settles the state whatever it was, or keeps it, or flips it. So the state before a chunk
-    is that of the last settling one, flipped once for every flipping one since.
+    A window over the file would sort all its chunks in one task. Instead each input split gets one more row,
+    ahead of its own, with the total of the splits before it.
     """
-    in_file = Window.partitionBy("path").orderBy("chunk")
-    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    flips = F.count_if(F.expr("from_outside AND NOT from_inside")).over(before)
-    settled = F.last(F.expr("IF(from_outside = from_inside, int(from_inside) - flips, NULL)"), True).over(before)
+    chunks = materialize(chunks.selectExpr("*", "chunk.block", f"{value} AS own"), name)
+
+    def over_earlier(order: str, *group: str) -> Column:
+        earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return aggregate("own").over(earlier)
+
+    totals = chunks.groupBy("path", "block").agg(aggregate("own").alias("own"))
     return (
-        chunks.withColumn("flips", flips)
-        .withColumn("inside", (F.zeroifnull(settled) + F.col("flips")) % 2 != 0)
-        .withColumn("piece_no", F.count_if(F.expr("NOT (inside AND is_overhang)")).over(before))
-        .selectExpr("path", "chunk", "piece_no", "IF(inside, overhang, 0) AS handed_back")
+        union_all([chunks, totals.withColumn("own", over_earlier("block", "path"))])
+        .withColumn(name, over_earlier("chunk", "path", "block"))
+        .where("chunk IS NOT NULL")
+        .drop("block", "own")
     )

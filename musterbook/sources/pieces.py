@@ -1,13 +1,25 @@
 """Downloaded files, one row per *piece*. A large file comes in several pieces, each with its own header.
 
 A piece is the unit of parallel work: everything here is computed row by row, without a shuffle.
+
+A piece too large for one row is spread over several *cuts*, which share its `file_id` and repeat its header. Their
+struct `cut` holds `is_first`, the data records in earlier cuts as `rows_before`, and the whole piece's `file_rows`
+and `file_size`. Other pieces have a null there, or no such column.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.convert import convert_fields
-from musterbook.functions.delimited import clean_name, first_record, has_records, rightmost, split_fields, split_records
+from musterbook.functions.delimited import (
+    clean_name,
+    first_record,
+    first_records,
+    has_records,
+    rightmost,
+    split_fields,
+    split_records,
+)
 from musterbook.functions.text import nested_literal
 from musterbook.operators.frames import computed_once
 from musterbook.schema import TABLES, Table
@@ -30,6 +42,21 @@ def is_readable() -> Column:
     return F.coalesce((F.col("http_status") < FIRST_HTTP_ERROR) & has_records(F.col("content")), F.lit(False))
 
 
+def failure() -> Column:
+    """Why a piece is not readable, in words; null if it is."""
+    status = F.col("http_status")
+    return (
+        F.when(status.isNull(), "the server did not answer")
+        .when(status >= FIRST_HTTP_ERROR, F.concat(F.lit("HTTP status "), status))
+        .when(~is_readable(), "the body holds no header")
+    )
+
+
+def of_cut(pieces: DataFrame, field: str, otherwise: Column) -> Column:
+    """A field of `cut`, or `otherwise` for a piece that is whole."""
+    return F.coalesce(f"cut.{field}", otherwise) if "cut" in pieces.columns else otherwise
+
+
 def declared_fields() -> Column:
     """The fields declared for the row's `file_name`, in order; null for a file that is not one of the 19."""
     declared = {
@@ -73,12 +100,16 @@ def data_records(opened: DataFrame, first: int | None = None) -> DataFrame:
     Adds `row_no`, counted from 1 within the piece, `fields`, and `too_long`, which is true when the
     record has more fields than the header.
     """
-    records = split_records(F.col("content"))
+    text, rows_before = F.col("content"), of_cut(opened, "rows_before", F.lit(0).cast("bigint"))
+    row_no, is_wanted = F.col("place") + rows_before, F.col("place") > 0
     if first is not None:
-        records = F.slice(records, 1, first + 1)
-    numbered = opened.select("*", F.posexplode(records).alias("row_no", "record")).where("row_no > 0")
-    return computed_once(numbered, "fields", split_fields(F.col("record"))).selectExpr(
-        "* EXCEPT (content, record, row_no)", "bigint(row_no) AS row_no", "size(fields) > size(header) AS too_long"
+        opened, text = opened.where(rows_before < first), first_records(text, first + 1)
+        is_wanted &= row_no <= first
+    numbered = opened.select("*", F.posexplode(split_records(text)).alias("place", "record")).where(is_wanted)
+    return (
+        computed_once(numbered, "fields", split_fields(F.col("record")))
+        .withColumn("row_no", row_no)
+        .selectExpr("* EXCEPT (content, record, place)", "size(fields) > size(header) AS too_long")
     )
 
 

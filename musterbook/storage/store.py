@@ -1,6 +1,7 @@
 """A set of Parquet tables that change together or not at all.
 
     <root>/tables/<name>/<unique id>/part-*.parquet    written once, never changed or removed
+    <root>/indexes/<unique id>/                        see `musterbook.storage.indexes`
     <root>/commits/<number>.json                       the schema and the paths of every table
 
 A writer puts new files beside the old ones and then creates the next commit file. Readers follow the
@@ -8,34 +9,32 @@ highest commit, so they never see the files of a run that was stopped, and a rer
 """
 
 import json
-from collections.abc import Callable, Collection
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 from copy import deepcopy
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from musterbook.operators.frames import union_all
 from musterbook.operators.joins import skew_join
-from musterbook.schema import UnknownTableError
+from musterbook.schema import Table, UnknownTableError
+from musterbook.session import side_by_side
+from musterbook.storage import indexes
 from musterbook.storage.files import Folder
+from musterbook.storage.indexes import folder_of, in_ranges, relative_path, source_file, source_table
 from musterbook.storage.scratch import scratch_path, write_parquet
 
-# A data file lies this many levels below the root. Commits hold relative paths, so a store can be moved.
-_FILE_DEPTH = 4
-
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer published first. Nothing of this run is visible; run it again."""
 
 
-def source_file() -> Column:
-    """For rows read from a store: the data file that holds each, relative to the store's root."""
-    return F.substring_index("_metadata.file_path", "/", -_FILE_DEPTH).alias("source_file")
-
-
 class Store:
     """The store at `root`, or a new one in scratch space. It takes one writer at a time."""
 
@@ -72,7 +71,8 @@ class Store:
         return self.publish(draft)
 
     def publish(self, draft: "Draft") -> "Commit":
-        """Show all changes of a draft to readers at once."""
+        """Index what a draft has written, and show all its changes to readers at once."""
+        draft.index_new_files()
         manifest = {part: getattr(draft, part) for part in ("started_at", "tables", "properties", "report")}
         try:
             self._commits.create_text(f"{draft.number:010}.json", json.dumps(manifest))
@@ -87,7 +87,7 @@ class Commit:
 
     Attributes:
         started_at: When the run that made the commit began, as ISO text in UTC.
-        tables: The schema and the paths of each table.
+        tables: The schema, key, indexed columns and paths of each table, and the index segment of each folder.
         properties: Small values that later commits inherit, such as how far a load has come.
         report: The figures on the run that made this very commit.
     """
@@ -119,6 +119,44 @@ class Commit:
         """The folders and files that make up a table, relative to the store's root."""
         return list(self._entry(name)["paths"])
 
+    def key(self, name: str) -> list[str]:
+        """The columns in ranges of which a table is written, if any."""
+        return self._entry(name).get("key", [])
+
+    def indexes(self, name: str) -> list[str]:
+        """The columns by which a table is indexed."""
+        return self._entry(name).get("indexes", [])
+
+    def unindexed_paths(self, name: str) -> list[str]:
+        """The paths of a table that no index segment covers."""
+        segments = self._entry(name).get("segments", {})
+        return [path for path in self.paths(name) if folder_of(path) not in segments]
+
+    def lookup(self, name: str, column: str, values: Collection, *columns: str) -> DataFrame:
+        """The rows of a table, or some of their `columns`, whose `column` is among a few `values`.
+
+        By an indexed column, or by the first key column of a table that has any, only files whose range covers a
+        value are opened. Otherwise the table is scanned. The rows are the same, and nothing is written.
+        """
+        literals = [F.lit(value).try_cast(self.schema(name)[column].dataType) for value in values]
+        is_served = column in self.indexes(name) + self.key(name)[:1]
+        rows = self._candidates(name, column, literals) if is_served else self.read(name)
+        return rows.where(F.col(column).isin(literals)).select(*columns or "*")
+
+    def _candidates(self, name: str, column: str, literals: list[Column]) -> DataFrame:
+        segments = {f"{self.store.root}/{segment}" for segment in self._entry(name).get("segments", {}).values()}
+        index_name, texts = f"{name}.{column}", [literal.cast("string") for literal in literals]
+        files, current = indexes.covering_files(self.spark, segments, index_name, texts), set(self.paths(name))
+        if column == self.key(name)[0]:
+            files = [file for file in files if current & {file, folder_of(file)}]
+            return self.read_paths(name, files + self.unindexed_paths(name))
+        schema = self.schema(name)
+        for extra in indexes.COPY_COLUMNS:
+            schema.add(extra, "string")
+        is_wanted = (F.col("index_name") == index_name) & F.col("index_value").isin(texts)
+        copies = self._scan(schema, files).where(is_wanted & indexes.is_among(F.col("copied_from"), current))
+        return union_all([copies.drop(*indexes.COPY_COLUMNS), self.read_paths(name, self.unindexed_paths(name))])
+
     def read(self, name: str, *columns: str) -> DataFrame:
         """A table, or some of its columns."""
         rows = self.read_paths(name, self.paths(name))
@@ -131,8 +169,7 @@ class Commit:
     def read_across(self, names: Collection[str], schema: str) -> DataFrame:
         """Columns that several tables share, read in a single scan, with each row's `table_name`."""
         paths = [path for name in names if self.holds(name) for path in self.paths(name)]
-        table_name = F.substring_index(F.substring_index(source_file(), "/", 2), "/", -1)
-        return self._scan(schema, paths).withColumn("table_name", table_name if paths else F.lit(""))
+        return self._scan(schema, paths).withColumn("table_name", source_table() if paths else F.lit(""))
 
     def _scan(self, schema: StructType | str, paths: Collection[str]) -> DataFrame:
         if not paths:
@@ -154,9 +191,17 @@ class Draft(Commit):
         super().__init__(base.store, base.number + 1, now, deepcopy(base.tables), deepcopy(base.properties), [])
         self.base = base
 
-    def create(self, name: str, schema: StructType) -> None:
-        """Add an empty table, unless there is one of that name."""
-        self.tables.setdefault(name, {"schema": schema.toNullable().jsonValue(), "paths": []})
+    def create(self, name: str, schema: StructType, key: Sequence[str] = (), indexes: Collection[str] = ()) -> None:
+        """Add an empty table, unless there is one of that name. A table with a `key` can be given `indexes`."""
+        entry = self.tables.setdefault(name, {"schema": schema.toNullable().jsonValue(), "paths": []})
+        if key:
+            entry["key"] = list(key)
+        if set(indexes) - set(self.indexes(name)):
+            entry.update(indexes=sorted({*indexes, *self.indexes(name)}), segments={})
+
+    def create_declared(self, table: Table) -> None:
+        """Add one of the catalog's tables with its key and indexes, unless it is there."""
+        self.create(table.name, table.schema, table.key, table.indexes)
 
     def drop_all(self) -> None:
         """Start from nothing. Earlier commits stay readable."""
@@ -165,7 +210,7 @@ class Draft(Commit):
 
     def clear(self, name: str) -> None:
         """Remove all rows of a table and keep its schema."""
-        self._entry(name)["paths"] = []
+        self._set_paths(name, [])
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make `rows` the whole content of a table."""
@@ -185,10 +230,34 @@ class Draft(Commit):
 
     def rewrite(self, name: str, files: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Pass the rows of some data files through `change`. The table's other files stay as they are."""
-        stored = ("/".join(uri.split("/")[-_FILE_DEPTH:]) for uri in self.read(name).inputFiles())
-        self._write(name, change(self.read_paths(name, files)), kept=sorted(set(stored) - set(files)))
+        # Only a folder that loses a file has to be listed file by file.
+        opened = set(self.paths(name)) & set(map(folder_of, files))
+        listed = {*self.paths(name), *map(relative_path, self.read_paths(name, opened).inputFiles())}
+        self._write(name, change(self.read_paths(name, files)), kept=sorted(listed - opened - set(files)))
+
+    def index_new_files(self) -> None:
+        """Write index segments for all files that have none. Tables whose keys start alike share one."""
+        groups = defaultdict(list)
+        for name in self.tables:
+            if self.indexes(name) and self.unindexed_paths(name):
+                groups[self.key(name)[0]].append(name)
+        side_by_side(self.spark, [partial(self._index, leading, names) for leading, names in groups.items()])
+
+    def _index(self, leading: str, names: list[str]) -> None:
+        copied = [field for name in names if self.indexes(name) != [leading] for field in self.schema(name)]
+        fields = {field.name: field for field in [self.schema(names[0])[leading], *copied]}
+        paths = [path for name in names for path in self.unindexed_paths(name)]
+        rows = self._scan(StructType(list(fields.values())), paths)
+        segment = indexes.write_segment(self.store.root, rows, leading, {name: self.indexes(name) for name in names})
+        for name in names:
+            self._entry(name)["segments"] |= {folder_of(path): segment for path in self.unindexed_paths(name)}
 
     def _write(self, name: str, rows: DataFrame, kept: list[str]) -> None:
-        folder = f"tables/{name}/{uuid4().hex}"
-        write_parquet(rows.to(self.schema(name)), f"{self.store.root}/{folder}")
-        self._entry(name)["paths"] = [*kept, folder]
+        folder, rows = f"tables/{name}/{uuid4().hex}", rows.to(self.schema(name))
+        write_parquet(in_ranges(rows, self.key(name)) if self.key(name) else rows, f"{self.store.root}/{folder}")
+        self._set_paths(name, [*kept, folder])
+
+    def _set_paths(self, name: str, paths: list[str]) -> None:
+        entry, folders = self._entry(name), set(map(folder_of, paths))
+        segments = {folder: segment for folder, segment in entry.get("segments", {}).items() if folder in folders}
+        entry.update(paths=paths, segments=segments)

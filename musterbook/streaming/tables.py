@@ -38,13 +38,9 @@ def _merge_batch(
 ) -> None:
     """Publish `merge` of the stored rows in the files that share a datasheet with the batch."""
     draft = store.begin()
-    draft.create(name, _live_schema(table))
-
-    def change(stored: DataFrame) -> DataFrame:
-        rows = stamp_new_rows(merge(stored), draft)
-        return rows.repartitionByRange(*table.key).sortWithinPartitions(*table.key)
-
-    draft.rewrite(name, draft.count_matches(name, batch.select(table.key[0]).distinct()), change)
+    draft.create(name, _live_schema(table), table.key)
+    touched = draft.count_matches(name, batch.select(table.key[0]).distinct())
+    draft.rewrite(name, touched, lambda stored: stamp_new_rows(merge(stored), draft))
     store.publish(draft)
 
 

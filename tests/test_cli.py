@@ -6,9 +6,9 @@ import pytest
 
 from musterbook import cli
 from musterbook.schema import TABLES
-from musterbook.sources.download import download, export_addresses
 from musterbook.storage.store import Store
 from tests.compare import assert_same_rows
+from tests.landing import Landing
 
 FILES = {
     "Last_update.csv": "\ufefflast_update|\r\n2025-07-09 10:11:12|\r\n",
@@ -48,9 +48,12 @@ def test_import_query_delete_and_reset(spark, tmp_path, capsys):
     assert "datasheets: 2" in capsys.readouterr().out
     assert cli.main(["purge", store.root, str(tmp_path / "ids")]) == 0
     assert "Datasheets: 1" in capsys.readouterr().out
-    assert cli.main(["index", store.root, "Datasheets"]) == 0
+    assert cli.main(["index", store.root, "Datasheets", "role"]) == 0
+    assert cli.main(["backup", store.root, str(tmp_path / "backup")]) == 0
     assert cli.main(["reset", store.root]) == 0
     assert store.current().read("Datasheets").isEmpty()
+    assert cli.main(["restore", store.root, str(tmp_path / "backup")]) == 0
+    assert store.current().read("Datasheets").count() == 1
 
 
 def test_failures_exit_with_one_and_write_nothing(spark, tmp_path):
@@ -87,24 +90,34 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     assert "load_factions: Upsert the armies." in capsys.readouterr().out
 
 
-def test_a_download_keeps_bodies_and_records_failures(spark, tmp_path):
-    published = {name: FILES[name] for name in ("Last_update.csv", "Factions.csv")}
-    write_export(tmp_path, published)
-    pieces = download(export_addresses(spark, tmp_path.as_uri(), export_id=3), connections=2, pause=0).collect()
-    assert {piece.file_name: piece.content for piece in pieces if piece.http_status == 200} == published
-    assert sum(piece.http_status is None for piece in pieces) == 17
-
-
-def test_only_the_version_of_a_stale_export_is_downloaded(spark, tmp_path, monkeypatch):
-    site, store, requests = Path(write_export(tmp_path / "site", FILES)), Store(spark), []
-
-    def counted_download(addresses):
-        requests.append(addresses.count())
-        return download(addresses, pause=0)
-
-    monkeypatch.setattr(cli, "export_addresses", lambda session, _, id_: export_addresses(session, site.as_uri(), id_))
-    monkeypatch.setattr(cli, "download", counted_download)
-    # A made-up address; the files come from the folder above.
-    assert [cli.main(["import", "https://publisher.example/", store.root]) for _ in range(2)] == [0, 0]
-    assert requests == [1, 19, 1]
-    assert_same_rows(store.current().read("Factions", "id", "name"), [("UN", "Everyone")])
+def test_validation_lists_every_file_with_the_failures_first(spark, tmp_path, capsys):
+    landing = Landing()
+    for number in range(250):
+        landing.piece(1, "Factions.csv", f"id|name|link|colour\n{number}|n|l|red")
+    table = f"{landing.piece(1, 'Source.csv', None, 503).write(tmp_path)}/export_files.parquet"
+    assert cli.main(["validate", table, "--preview"]) == 1
+    lines = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    findings = [line[2] for line in lines if len(line) == 4]
+    assert findings == ["finding"] + ["failed"] * 18 + ["extra_columns"] * 250 + ["readable"] * 250
+    assert ["Source.csv", "251", "failed", "HTTP status 503"] in lines
+    assert ["Factions.csv", "1", "readable", "1 rows, 29 bytes"] in lines
+    assert sum(line[-1] == "red" for line in lines) == 250
+
+    assert cli.main(["validate", table, "--preview", "--output", str(tmp_path / "out")]) == 1
+    assert [spark.read.parquet(str(tmp_path / "out" / name)).count() for name in ("findings", "preview")] == [518, 1000]
+
+
+def test_a_forced_import_is_all_or_nothing(spark, tmp_path, capsys):
+    def export(month: int) -> str:
+        files = {"Last_update.csv": f"last_update\n2025-{month}-1 0:0:0", "Factions.csv": f"id|link\nA|{month}"}
+        return write_export(tmp_path / str(month), files)
+
+    store = Store(spark)
+    assert cli.main(["import", export(2), store.root, "--export-id", "2"]) == 0
+    assert cli.main(["import", export(3), store.root, "--force", "--strict"]) == 1
+    assert cli.main(["import", export(1), store.root]) == 0
+    assert store.history() == [1] and "decision: skip" in capsys.readouterr().out
+
+    assert cli.main(["import", export(1), store.root, "--force", "--export-id", "1"]) == 0
+    assert store.history() == [1, 2] and "last_update: 2025-01-01" in capsys.readouterr().out
+    assert_same_rows(store.current().read("Factions", "link"), [("1",)])

@@ -1,10 +1,16 @@
+"""A large file is cut for parallel work, and no result may tell."""
+
 import random
 
 import pytest
 
-from musterbook.plans.downloads.records import read_files
-from musterbook.sources.folder import cut_into_pieces, read_export_folder
+from musterbook.plans.downloads.records import preview, read_files
+from musterbook.plans.downloads.validation import account_for_files, summarize
+from musterbook.sources.exports import ExportFeed
+from musterbook.sources.folder import cut_files, read_export_folder
+from tests.compare import assert_same_rows
 from tests.row_by_row import parse
+from tests.together import run_each
 
 
 @pytest.mark.parametrize("lines_per_chunk", [1, 7])
@@ -12,29 +18,49 @@ def test_cutting_a_file_never_cuts_a_record(spark, tmp_path, settings, lines_per
     settings({"spark.sql.files.maxPartitionBytes": "500"})
     chance = random.Random(lines_per_chunk)
     # Made-up noise, in which quotes open, close and stand alone at random.
-    texts = {f"{n}.csv": "\n\n" + "".join(chance.choices('aé|""\r\n\n', k=3_000)) + "\n" for n in range(4)}
+    ends = [("\n\n", "\n"), ('﻿"', "\r"), ("﻿\n", "\n"), ("", "a")]
+    texts = {f"{n}.csv": "".join(chance.choices('aé|""\r\n\n', k=3_000)).join(own) for n, own in enumerate(ends)}
     for name, text in texts.items():
         (tmp_path / name).write_bytes(text.encode())
-    cut = cut_into_pieces(spark, [str(tmp_path / name) for name in texts], lines_per_chunk).orderBy("file_id").collect()
+    cuts = cut_files(spark, [str(tmp_path / name) for name in texts], lines_per_chunk).collect()
     for name, text in texts.items():
         header, *records = parse(text)
-        pieces = [parsed for piece in cut if piece.path.endswith(name) and (parsed := parse(piece.content))]
-        assert len(pieces) > 20 and all(piece[0] == header for piece in pieces)
-        assert [record for piece in pieces for record in piece[1:]] == records
+        own = [(row.cut, *parse(row.content)) for row in cuts if row.path.endswith(name)]
+        assert len(own) > 20 and sum(cut.is_first for cut, *_ in own) == 1
+        assert all((cut[2:], first) == ((len(records), len(text.encode())), header) for cut, first, *_ in own)
+        numbered = [pair for cut, _, *rest in own for pair in enumerate(rest, cut.rows_before)]
+        assert sorted(numbered) == list(enumerate(records))
 
 
-def test_pieces_stay_small_when_every_chunk_begins_inside_quotes(spark, tmp_path):
+def test_cuts_stay_small_when_every_chunk_begins_inside_quotes(spark, tmp_path):
     (tmp_path / "pairs.csv").write_text("id|name\n" + '1|"two\nlines"\n' * 500)
-    pieces = cut_into_pieces(spark, [str(tmp_path / "pairs.csv")], lines_per_chunk=10).collect()
-    assert [len(parse(piece.content)) for piece in pieces if "two" in piece.content] == [6] * 100
+    cuts = cut_files(spark, [str(tmp_path / "pairs.csv")], lines_per_chunk=10).collect()
+    assert [len(parse(cut.content)) for cut in cuts] == [6] * 100
 
 
-def test_a_large_file_gives_the_rows_that_it_would_if_read_whole(spark, tmp_path, settings):
-    settings({"spark.sql.files.maxPartitionBytes": "2000"})
-    rows = [(str(number), f"line one\r\nline {number}", None) for number in range(500)]
-    text = "\N{BYTE ORDER MARK}id|name" + "".join(f'\r\n{id_}|"{name}"' for id_, name, _ in rows)
+def test_files_give_the_same_results_whether_they_are_read_whole_or_cut(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "400"})
+    records = [f'{n}|"line one\r\nline {n}"' + "|surplus" * (n % 30 == 29) for n in range(100)]
+    files = {
+        "Factions.csv/part [1] 5%+": "\r\n".join(["﻿id|name", *records]),
+        "Source.csv": "\n" * 900 + "".join(f"{first}|{'wide ' * 90}\n" for first in ("id", 1, 2, 3, 4, 5)),
+        "Abilities.csv": "﻿id|name\n" + "1|plain\n" * 100 + '2|"never\nclosed',
+        "Stratagems.csv": "id|name" + "\n" * 900,
+        "Enhancements.csv": "\r\n" * 500,
+        "Last_update.csv": "last_update\n2025-07-09 10:11:12",
+    }
     (tmp_path / "Factions.csv").mkdir()
-    (tmp_path / "Factions.csv" / "part [1]").write_bytes(text.encode())
-    pieces = read_export_folder(spark, str(tmp_path), export_id=1, whole_file_bytes=1_000)
-    read = read_files(pieces, "Factions").orderBy("file_id", "row_no").select("id", "name", "link")
-    assert pieces.count() > 1 and [tuple(row) for row in read.collect()] == rows
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    whole, cut = (read_export_folder(spark, str(tmp_path), 1, whole_file_bytes) for whole_file_bytes in (10**6, 100))
+    assert whole.count() == len(files) and cut.count() > 2 * len(files)
+    results = [
+        summarize,
+        account_for_files,
+        preview,
+        lambda pieces: read_files(pieces, "Factions"),
+        lambda pieces: read_files(pieces, "Abilities"),
+        lambda pieces: ExportFeed(pieces).malformed(),
+    ]
+    for outcome in run_each(lambda result: assert_same_rows(result(cut), result(whole)), results).values():
+        outcome.result()

@@ -1,18 +1,23 @@
 """The set-based importer against the row-by-row one."""
 
+from collections import Counter
+
 from musterbook.plans.catalog.integrity import stored_violations
 from musterbook.plans.importing.file_imports import export_load_report, import_export_files
 from musterbook.plans.importing.gate import decide_all, version_gate
 from musterbook.plans.importing.importer import import_feed
 from musterbook.plans.importing.landed_imports import force_reimport, import_restart_after_stop
 from musterbook.plans.importing.strict import import_strict
-from musterbook.schema import TABLES
+from musterbook.plans.maintenance.backup import backup_and_restore_store
+from musterbook.plans.maintenance.index import maintain_indexes
+from musterbook.schema import TABLES, Table
 from musterbook.sources.exports import ExportFeed
 from musterbook.sources.landed import LandedFeed
 from musterbook.sources.pieces import read_pieces
 from musterbook.storage.store import Commit, Store
 from tests.compare import assert_same_rows
-from tests.row_by_row import RowByRowStore, downloaded_snapshots, landed_snapshots
+from tests.landing import read_rows
+from tests.row_by_row import RowByRowStore, downloaded_snapshots, landed_snapshots, parse
 from tests.together import on_every_landing
 
 
@@ -23,23 +28,43 @@ def assert_same_store(commit: Commit, expected: RowByRowStore) -> None:
         assert_same_rows(commit.read(table.name, *columns), rows)
 
 
+def as_text(table: Table, row: dict) -> tuple:
+    def joined(columns):
+        values = [str(row[column]).lower() if isinstance(row[column], bool) else row[column] for column in columns]
+        return "|".join("<null>" if value is None else str(value) for value in values)
+
+    return joined(table.key), joined(table.values), row["inserted_in"]
+
+
+def text_rows(snapshots: dict) -> list[tuple]:
+    store = RowByRowStore()
+    store.import_all(snapshots)
+    return [(table.file_name, *as_text(table, row)) for table in TABLES for row in store.rows(table)]
+
+
 @on_every_landing
 def test_downloaded_exports_end_up_as_typed_rows(spark, landing):
-    expected = RowByRowStore()
-    expected.import_all(downloaded_snapshots(landing))
+    assert_same_rows(import_export_files(spark, landing), text_rows(downloaded_snapshots(landing)))
 
-    def joined(row, columns):
-        values = [str(row[column]).lower() if isinstance(row[column], bool) else row[column] for column in columns]
-        return "|".join("<null>" if value is None else str(value) for value in values)
 
-    assert_same_rows(
-        import_export_files(spark, landing),
-        [
-            (table.file_name, joined(row, table.key), joined(row, table.values), row["inserted_in"])
-            for table in TABLES
-            for row in expected.rows(table)
-        ],
-    )
+@on_every_landing
+def test_a_restored_store_has_the_rows_that_were_imported(spark, landing):
+    assert_same_rows(backup_and_restore_store(spark, landing), text_rows(landed_snapshots(landing)))
+
+
+@on_every_landing
+def test_lookups_equal_filters_before_and_after_an_import(spark, landing):
+    snapshots, before, after, expected = landed_snapshots(landing), RowByRowStore(), RowByRowStore(), []
+    before.import_all({snapshot_id: snapshots[snapshot_id] for snapshot_id in after.import_all(snapshots)[:-1]})
+    indexed = [(table, column) for table in TABLES for column in table.indexes]
+    for table, column in indexed:
+        counts = Counter(row[column] for row in before.rows(table) if row[column] is not None)
+        for probe in sorted(counts, key=lambda value: (-counts[value], value))[:1]:
+            for phase, store in [("before", before), ("after", after)]:
+                found = [row for row in store.rows(table) if row[column] == probe]
+                expected += [(phase, table.file_name, column, str(probe), *as_text(table, row)) for row in found]
+    assert len(indexed) == 23
+    assert_same_rows(maintain_indexes(spark, landing), expected)
 
 
 def test_exports_imported_over_several_runs_give_the_same_store(spark, messy):
@@ -72,7 +97,14 @@ def test_a_dry_run_predicts_the_skipped_rows_and_table_sizes(spark, landing):
                 counts = [skipped[table.name, reason] for reason in reasons]
                 sizes = len(snapshot[table.name]), len(store.rows(table))
                 expected.append((export_id, table.file_name, sizes[0], *counts, sizes[1]))
-    assert_same_rows(export_load_report(spark, landing).drop("rows_loaded", "rows_deleted"), expected)
+    report = export_load_report(spark, landing)
+    parsed = report.withColumn("rows_read", report.rows_read - report.over_long)
+    assert_same_rows(parsed.drop("rows_loaded", "rows_deleted", "over_long", "failed_pieces"), expected)
+    records = Counter()
+    for piece in read_rows(landing, "export_files"):
+        if (piece["http_status"] or 400) < 400:
+            records[piece["export_id"], piece["file_name"]] += len(parse(piece["content"] or "")[1:])
+    assert all(line.rows_read == records[line.export_id, line.file_name] for line in report.collect())
 
 
 @on_every_landing

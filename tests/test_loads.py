@@ -46,6 +46,7 @@ def test_replaced_rows_are_stamped_afresh_and_violations_are_reported(spark, tmp
     landing, store = Landing().add("Stratagems", 1, id="s").add("Stratagems", 3, id="late"), Store(spark)
     for unit in ("kept", "resent", "emptied"):
         landing.add("Datasheets", 1, id=unit).add("Datasheets_stratagems", 1, datasheet_id=unit, target_id="s")
+    load_stratagem_links(spark, landing.write(tmp_path), store.root)
     for unit, target in [("resent", "s"), ("resent", "s"), ("emptied", "late"), ("stranger", "s")]:
         landing.add("Datasheets_stratagems", 2, datasheet_id=unit, target_id=target)
     loaded = load_stratagem_links(spark, landing.write(tmp_path), store.root)
@@ -55,6 +56,35 @@ def test_replaced_rows_are_stamped_afresh_and_violations_are_reported(spark, tmp
     assert "{'unknown_datasheets': 1, 'unknown_targets': 1, 'duplicates': 1}" in caplog.text
 
 
+def test_rows_that_land_late_give_the_table_of_a_fresh_load(spark, tmp_path):
+    landing, store, links = Landing().add("Stratagems", 1, id="s"), Store(spark), "Datasheets_stratagems"
+    for unit in ("resent", "slow"):
+        landing.add("Datasheets", 1, id=unit)
+    landing.add(links, 1, datasheet_id="waiting", target_id="s").add(links, 2, datasheet_id="resent", target_id="s")
+    assert_same_rows(load_stratagem_links(spark, landing.write(tmp_path), store.root), [("resent", "s", 2)])
+    assert store.history() == [1]
+
+    landing.add(links, 1, datasheet_id="slow", target_id="s").add(links, 1, datasheet_id="resent", target_id="s")
+    expected = [("resent", "s", 2), ("slow", "s", 1)]
+    assert_same_rows(load_stratagem_links(spark, landing.write(tmp_path), store.root), expected)
+    path = landing.add("Datasheets", 1, id="waiting").write(tmp_path)
+    assert_same_rows(load_stratagem_links(spark, path, store.root), [*expected, ("waiting", "s", 1)])
+
+
+def test_lost_records_and_pieces_are_reported_and_quarantined_once(spark, tmp_path, caplog):
+    landing = Landing().piece(1, "Last_update.csv", "last_update\nunreadable")
+    landing.piece(1, "Factions.csv", "id\nA\nB|surplus").piece(1, "Factions.csv", "", 503)
+    feed = ExportFeed(read_pieces(spark, landing.piece(1, "Source.csv", "id\n1|surplus").write(tmp_path)))
+    store = Store(spark)
+    report = [import_feed(store, feed).report for _ in range(2)][-1]
+    counts = ("rows_read", "rows_loaded", "over_long", "failed_pieces")
+    assert [[line[count] for count in counts] for line in report[1:3]] == [[2, 1, 1, 1], [1, 0, 1, 0]]
+    assert "Factions.csv: the rows of 1 failed piece(s) are lacking: HTTP status 503" in caplog.text
+    assert "Source.csv: skipped 1 record(s)" in caplog.text and "Source.csv: the file is missing" not in caplog.text
+    assert store.at(1).read(QUARANTINE).count() == 2
+    assert_same_rows(store.at(2).read(QUARANTINE), store.at(1).read(QUARANTINE))
+
+
 def test_tasks_that_die_half_way_change_neither_rows_nor_counts(spark, messy):
     def die_once(batches):
         yield from batches

@@ -1,10 +1,10 @@
-from datetime import date
+import shutil
 
 import pytest
+from pyspark.sql import DataFrame
 
-from musterbook.plans.maintenance.append import KeyViolationError, append_rows, append_with_defaults
+from musterbook.plans.maintenance.append import ConstraintError, append_rows, append_with_defaults, insert_rows
 from musterbook.plans.maintenance.delete import delete_by_ids, purge_datasheets
-from musterbook.plans.maintenance.index import build_indexes, lookup
 from musterbook.plans.maintenance.reset import describe, reset
 from musterbook.schema import UnknownTableError
 from musterbook.storage.store import Store
@@ -15,28 +15,53 @@ LEADERS = "Datasheets_leader"
 ENDS = ["datasheet_id", "attached_datasheet_id"]
 
 
-@pytest.fixture
-def store(spark) -> Store:
-    store = Store(spark)
-    reset(store)
-    append_rows(store, "Datasheets", spark.createDataFrame([("a",), ("b",), ("c",)], ["id"]))
+def units(spark, *ids: str | None) -> DataFrame:
+    rows = [(id_, "Unit", "UN", "UN") for id_ in ids]
+    return spark.createDataFrame(rows, "id string, name string, faction_id string, source_id string")
+
+
+@pytest.fixture(scope="module")
+def filled_store(spark, tmp_path_factory) -> Store:
+    store = Store(spark, str(tmp_path_factory.mktemp("store")))
+    for parent in ("Factions", "Source"):
+        append_rows(store, parent, spark.createDataFrame([("UN", "Everyone")], ["id", "name"]))
+    append_rows(store, "Datasheets", units(spark, "a", "b", "c"))
     append_rows(store, LEADERS, spark.createDataFrame([("a", "a"), ("a", "b"), ("b", "a"), ("b", "c")], ENDS))
     return store
 
 
+@pytest.fixture
+def store(spark, filled_store, tmp_path) -> Store:
+    return Store(spark, str(shutil.copytree(filled_store.root, tmp_path / "store")))
+
+
 def test_unsent_columns_get_defaults_but_a_sent_null_stays(spark, store):
-    commit = append_rows(store, "datasheets", spark.createDataFrame([("d", None)], "id string, virtual boolean"))
+    commit = append_rows(store, "datasheets", units(spark, "d").selectExpr("*", "boolean(NULL) AS virtual"))
     assert dict(commit.read("Datasheets", "id", "virtual").collect()) == {"a": False, "b": False, "c": False, "d": None}
 
 
-@pytest.mark.parametrize("ids", [["a"], ["x", "x"], [None]])
-def test_an_append_that_breaks_the_key_is_not_published(spark, store, ids):
-    before = store.history()
-    with pytest.raises(KeyViolationError):
-        append_rows(store, "Datasheets", spark.createDataFrame([(id_,) for id_ in ids], "id string"))
+def test_an_append_that_breaks_a_constraint_is_not_published(spark, store):
+    before, sound = store.history(), units(spark, "x")
+    refused = [
+        (units(spark, "a"), "'key' on id"),
+        (units(spark, "x", "x"), "'key' on id"),
+        (units(spark, "x", None), "'required' on id"),
+        (sound.drop("name"), "'required' on name"),
+        (sound.selectExpr("*", "repeat('r', 101) AS role"), "'length' on role"),
+        (sound.replace("UN", "un"), "'reference' on faction_id"),
+    ]
+    for rows, constraint in refused:
+        with pytest.raises(ConstraintError, match=constraint):
+            append_rows(store, "Datasheets", rows)
     assert store.history() == before
 
 
+def test_each_insert_is_stored_or_refused_whole(spark, store):
+    verdicts = insert_rows(store, LEADERS, spark.createDataFrame([("a", "c"), ("c", "a"), ("c", "stranger")], ENDS))
+    assert_same_rows(verdicts, [("a", 1, "inserted", None), ("c", 2, "reference", ENDS[1])])
+    assert_same_rows(store.current().read(LEADERS).groupBy(ENDS[0]).count(), [("a", 3), ("b", 2)])
+
+
 def test_a_datasheet_is_known_even_if_its_snapshot_had_no_keywords(spark, tmp_path):
     landing = Landing().add("Datasheets", 1, id="u")
     for snapshot_id, keyword in [(2, "old"), (3, "new")]:
@@ -79,24 +104,3 @@ def test_a_purge_follows_both_ends_of_a_link_in_one_commit(store):
 
 def test_a_reset_store_looks_like_a_new_one(spark, store):
     assert_same_rows(describe(reset(store)), describe(reset(Store(spark))))
-
-
-def test_an_index_skips_files_and_spreads_a_hot_value(spark, store, settings):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    name, columns = "Datasheets_stratagems", ["datasheet_id", "stratagem_id"]
-    links = spark.range(3_000).selectExpr("string(id DIV 3)", "IF(id % 3 = 0, 'hot', string(id % 100))").toDF(*columns)
-    append_rows(store, name, links)
-    commit = build_indexes(store, name)
-    for column, value, files in [(columns[0], "500", [1, 2]), (columns[1], "42", [1, 2]), (columns[1], "hot", [3, 4])]:
-        found = lookup(commit, name, column, value)
-        assert_same_rows(found.select(*columns), links.where(links[column] == value))
-        assert len(found.inputFiles()) in files
-    assert lookup(commit, name, columns[1], "zzz").inputFiles() == []
-
-
-def test_an_outdated_index_is_not_used(spark, store):
-    day = date(2025, 7, 9)
-    append_rows(store, "Source", spark.createDataFrame([("1", day), ("2", None)], ["id", "errata_date"]))
-    assert lookup(build_indexes(store, "Source", ["errata_date"]), "Source", "errata_date", day).count() == 1
-    commit = append_rows(store, "Source", spark.createDataFrame([("3", day)], ["id", "errata_date"]))
-    assert lookup(commit, "Source", "errata_date", day).count() == 2

@@ -117,7 +117,16 @@ def test_scans_read_only_the_asked_columns_and_rows(spark, sample, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     plan = plan_of(open_catalog(spark, sample).read("Stratagems", "id", "name"))
     assert "EqualTo(file_name,Stratagems.csv)" in plan and "description" not in plan
-    assert "EqualTo(datasheet_id,42)" in plan_of(JOBS["stratagems_by_datasheet"](spark, sample, datasheet_id="42"))
+    (unit,) = open_catalog(spark, sample).read("Datasheets_stratagems", "datasheet_id").first()
+    narrowed = plan_of(JOBS["stratagems_by_datasheet"](spark, sample, datasheet_id=unit))
+    scans = re.findall("FileScan .*raw_links.*", narrowed)
+    assert scans and all(f"EqualTo(datasheet_id,{unit})" in scan for scan in scans)
+
+
+def test_all_tables_are_counted_by_one_shared_plan(spark, sample, settings):
+    settings(NO_BROADCASTS)
+    plan = plan_of(JOBS["table_row_counts"](spark, sample))
+    assert plan.count("Exchange ") <= 12 and plan.count("FileScan ") <= 15
 
 
 @pytest.mark.parametrize("name", ["scan_export_fields", "read_wargear_files", "validate_export_files"])
