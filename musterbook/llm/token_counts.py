@@ -60,7 +60,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
 
 def _merge_ranks(spec: dict) -> Ranks:
     model = spec["model"]
-    if model["type"] != "BPE" or not is_plain_byte_level(spec) or any(map(model.get, _UNSUPPORTED_OPTIONS)):
+    is_plain = model["type"] == "BPE" and is_plain_byte_level(spec) and not any(map(model.get, _UNSUPPORTED_OPTIONS))
+    if not is_plain or set(pre_tokenizers.ByteLevel.alphabet()) - model["vocab"].keys():
         raise ValueError("tokens can be counted only for a plain byte-level BPE")
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
     return {tuple(pair): rank for rank, pair in enumerate(pairs)}
