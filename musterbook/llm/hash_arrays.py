@@ -13,15 +13,18 @@ of `_BUCKET_SIZE / 2**32`.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from musterbook.llm.arrays import bounds_of, extend_hash, narrowest, run_starts
-from musterbook.llm.shared_files import attempt_name, create, map_file
+from musterbook.llm.shared_files import map_file, put
 
 _BUCKET_SIZE = 16
+# A process may hold only so many mappings. The shards of a larger map take turns in the last place.
+_MAPPED_FILES = 8192
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
@@ -38,61 +41,53 @@ def _buckets(hashes: np.ndarray, shards: int, buckets: int) -> np.ndarray:
     return ((within_shard * np.uint64(buckets)) >> 32).view(np.int64)
 
 
-def write_shard(
-    folder: str, stem: str, shards: int, hashes: np.ndarray, values: Sequence[np.ndarray], whole_hashes: bool
-) -> str:
-    """Write one of `shards` shards, given its distinct hashes and a column for each value. Returns the file's name."""
-    count = len(hashes) // _BUCKET_SIZE + 1
-    buckets = _buckets(hashes, shards, count)
-    order = np.argsort(hashes if whole_hashes else buckets.view(np.uint64) << 32 | hashes & _LOW_HALF)
-    row_hashes = values[0].astype(np.uint64)
-    for column in values[1:]:
-        row_hashes = extend_hash(row_hashes, column)
-    distinct = np.sort(row_hashes)
-    row_numbers = np.searchsorted(distinct := distinct[run_starts(distinct)], row_hashes)
-    examples = np.empty(len(distinct), np.int64)
-    examples[row_numbers] = np.arange(len(hashes))
-    arrays = {
-        "directory": narrowest(bounds_of(np.bincount(buckets, minlength=count))),
-        "fingerprints": hashes.astype(np.uint64 if whole_hashes else np.uint32)[order],
-        "row_numbers": narrowest(row_numbers)[order],
-        "rows": narrowest(np.stack([column[examples] for column in values], axis=1).ravel()),
-    }
-    batch = pa.record_batch({name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()})
-    name = attempt_name(stem, "arrow")
-    with create(folder, name) as file, pa.ipc.new_file(file, batch.schema) as writer:
-        writer.write_batch(batch)
-    return name
-
-
 class HashArrays:
-    """A map whose shards are memory-mapped when they are first needed.
+    """A map of `shards` files in `folder`, with `width` values in a row. A file is mapped when it is first needed."""
 
-    Args:
-        folder: Where the files are.
-        files: The file of each shard that has entries.
-        shards: The number of shards.
-        width: The number of values in a row.
-    """
-
-    def __init__(self, folder: str, files: dict[int, str], shards: int, width: int):
-        self._folder, self._files, self._shards, self._width = folder, files, shards, width
+    def __init__(self, folder: str, shards: int, width: int):
+        self._folder, self._shards, self._width = folder, shards, width
         self._mapped: dict[int, list[np.ndarray]] = {}
 
+    def write_shard(self, shard: int, hashes: np.ndarray, values: Sequence[np.ndarray], whole_hashes: bool) -> None:
+        """Store a shard, given its distinct hashes and a column for each value. Even an empty one must be stored."""
+        count = len(hashes) // _BUCKET_SIZE + 1
+        buckets = _buckets(hashes, self._shards, count)
+        order = np.argsort(hashes if whole_hashes else buckets.view(np.uint64) << 32 | hashes & _LOW_HALF)
+        row_hashes = reduce(extend_hash, values[1:], values[0].astype(np.uint64))
+        distinct = np.sort(row_hashes)
+        distinct = distinct[run_starts(distinct)]
+        row_numbers, examples = np.searchsorted(distinct, row_hashes), np.empty(len(distinct), np.int64)
+        examples[row_numbers] = np.arange(len(hashes))
+        arrays = {
+            "directory": narrowest(bounds_of(np.bincount(buckets, minlength=count))),
+            "fingerprints": hashes.astype(np.uint64 if whole_hashes else np.uint32)[order],
+            "row_numbers": narrowest(row_numbers)[order],
+            "rows": narrowest(np.stack([column[examples] for column in values], axis=1).ravel()),
+        }
+        batch = pa.record_batch({name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in arrays.items()})
+        with pa.ipc.new_file(sink := pa.BufferOutputStream(), batch.schema) as writer:
+            writer.write_batch(batch)
+        put(self._folder, f"{shard:06d}.arrow", sink.getvalue())
+
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """One array for each value, with zeros for the hashes that are absent."""
         found = np.zeros((len(hashes), self._width), np.uint64)
         for shard, positions in by_shard(hashes, self._shards):
-            if shard in self._files:
+            if len(self._arrays(shard)[-1]):
                 present, rows = self._search(shard, hashes[positions])
                 found[positions[present]] = rows
         return found.T
 
-    def _search(self, shard: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _arrays(self, shard: int) -> list[np.ndarray]:
         if shard not in self._mapped:
-            with map_file(self._folder, self._files[shard]) as file:
+            if len(self._mapped) == _MAPPED_FILES:
+                self._mapped.popitem()
+            with map_file(self._folder, f"{shard:06d}.arrow") as file:
                 self._mapped[shard] = [array.values.to_numpy() for array in pa.ipc.open_file(file).get_batch(0).columns]
-        directory, fingerprints, row_numbers, rows = self._mapped[shard]
+        return self._mapped[shard]
+
+    def _search(self, shard: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        directory, fingerprints, row_numbers, rows = self._arrays(shard)
         buckets, wanted = _buckets(hashes, self._shards, len(directory) - 1), hashes.astype(fingerprints.dtype)
         at = directory[buckets].astype(np.int64)
         left = directory[buckets + 1] - at

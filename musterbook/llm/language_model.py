@@ -16,10 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.llm.arrays import bounds_of, extend_hash
-from musterbook.llm.hash_arrays import HashArrays
-from musterbook.llm.ngram_counts import VOCABULARY, Vocabulary, count_ngrams, padded
-from musterbook.llm.sizing import SharedModel
+from musterbook.llm.ngram_counts import VOCABULARY, count_ngrams, numbered_tokens, padded, stored_table
 from musterbook.llm.texts import Kernel, text_function
+from musterbook.storage.files import Folder
 
 # What is taken off the counts 1, 2 and more where the corpus is too small to estimate it.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -29,9 +28,8 @@ _PSEUDOCOUNT = 0.1
 
 @dataclass(frozen=True)
 class Level:
-    """The n-grams of one order: each shard's file, the sum of their counts, and how many count 1, 2, 3, 4 and more."""
+    """The n-grams of one order: the sum of their counts, and how many count 1, 2, 3, 4 and more."""
 
-    files: dict[int, str]
     total: int
     frequencies: tuple[int, ...]
 
@@ -70,19 +68,16 @@ def train_language_model(docs: DataFrame, folder: str, order: int = 3) -> Langua
     """Count all texts and store the model in a new `folder`, an absolute path or URI that all executors can reach."""
     if order < 1:
         raise ValueError("the order must be positive")
+    if Folder(docs.sparkSession, folder).names():
+        raise FileExistsError(f"{folder} is not empty")
     count_ngrams(docs, folder, order)
     return load_language_model(docs.sparkSession, folder)
 
 
 def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
-    """Read a stored model's manifest, which has one row per file."""
-    entries = spark.read.parquet(f"{folder}/manifest").collect()
-    levels = []
-    for order in range(max((entry.order for entry in entries), default=1) + 1):
-        own = [entry for entry in entries if entry.order == order]
-        frequencies = tuple(sum(entry.frequencies[count] for entry in own) for count in range(5))
-        levels.append(Level({entry.shard: entry.file for entry in own}, sum(entry.total for entry in own), frequencies))
-    return LanguageModel(f"{folder}/tables", entries[0].shards if entries else 1, levels)
+    """Read a stored model's manifest, which has one row per order."""
+    orders = sorted(spark.read.parquet(f"{folder}/manifest").collect())
+    return LanguageModel(folder, orders[0].shards, [Level(row.total, tuple(row.frequencies)) for row in orders])
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -92,24 +87,22 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         `doc_id`, `n_tokens`, `n_known` (the tokens that training saw), `base_score` (the text's log10 probability
         under a unigram model that adds 0.1 to every count), `score` (that under the model) and `perplexity`.
     """
-    shared = SharedModel(docs.sparkSession, model)
     scores = text_function(
-        lambda: _scorer(shared.value), "struct<n_tokens: long, n_known: long, base_score: double, score: double>"
+        lambda: _scorer(model), "struct<n_tokens: long, n_known: long, base_score: double, score: double>"
     )
     scored = docs.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
     return scored.selectExpr("*", "pow(10, -score / n_tokens) AS perplexity")
 
 
 def _scorer(model: LanguageModel) -> Kernel:
-    words, *levels = model.levels
+    levels = model.levels[1:]
     order, outcomes = len(levels), model.vocabulary_size + 1
-    vocabulary = Vocabulary(model.folder, words.files, model.shards)
-    tables = [HashArrays(model.folder, level.files, model.shards, 1 if level is levels[-1] else 5) for level in levels]
+    vocabulary, *tables = (stored_table(model.folder, model.shards, length, order) for length in range(order + 1))
     once, twice, *more = levels[0].frequencies
     empty_context = np.array([[once], [twice], [sum(more)], [levels[0].total - once - 2 * twice]])
 
     def kernel(texts: pa.Array) -> pa.Array:
-        numbers, seen, n_tokens = vocabulary.tokens(texts)
+        numbers, seen, n_tokens = numbered_tokens(texts, vocabulary)
         sequence, positions = padded(numbers, n_tokens, order)
         probabilities, followers = np.full(len(positions), 1 / outcomes), empty_context
         hashes = np.zeros(len(sequence), np.uint64)

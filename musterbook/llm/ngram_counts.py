@@ -9,7 +9,7 @@ n-gram nor a word with very many followers makes a shard large. Partial sums tra
 columns, at about four bytes for a trigram where a row of its own would take twenty.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from math import ceil
 from typing import Self
@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from musterbook.llm.arrays import bounds_of, extend_hash, narrowest, ranges, run_starts
-from musterbook.llm.hash_arrays import HashArrays, by_shard, write_shard
+from musterbook.llm.hash_arrays import HashArrays, by_shard
 from musterbook.llm.planes import compress_planes, expand_planes
 from musterbook.llm.texts import hashed_words, slices, whole_text
-from musterbook.storage.scratch import materialize
+from musterbook.operators.frames import union_all
+from musterbook.storage.scratch import materialize, write_parquet
 
 # There is one shard of each order for so many bytes of text.
 SHARD_TEXT_BYTES = 10_000_000
@@ -36,21 +37,13 @@ VOCABULARY = 0
 _BEGIN, _FIRST_WORD = 1, 2
 _END_HASH = np.uint64(0)
 
-# The description of a stored shard. `frequencies` are the numbers of n-grams with a count of 1, 2, 3, 4 and more.
-_ENTRY = pa.struct(
-    [
-        ("order", pa.int32()),
-        ("shard", pa.int32()),
-        ("file", pa.string()),
-        ("total", pa.int64()),
-        ("frequencies", pa.list_(pa.int64())),
-    ]
-)
+# The totals of a stored shard. `frequencies` are the numbers of n-grams with a count of 1, 2, 3, 4 and more.
+_ENTRY = pa.struct([("order", pa.int32()), ("total", pa.int64()), ("frequencies", pa.list_(pa.int64()))])
 # A shuffled row is a block of partial sums for a shard, or an entry on its way to the manifest.
 _MESSAGE = pa.schema([("shard", pa.int32()), ("block", pa.list_(pa.list_(pa.binary()))), ("entry", _ENTRY)])
 
 
-def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's words and of its end, and the number of those tokens in each text."""
     words, counts = hashed_words(texts)
     return np.insert(words, np.cumsum(counts), _END_HASH), counts + 1
@@ -105,68 +98,76 @@ class _Sums:
         return sent
 
     @classmethod
-    def received(cls, messages: pa.Table, key_columns: int) -> Self | None:
+    def received(cls, messages: pa.Table, key_columns: int) -> Self:
         parts = []
         for block in messages["block"].drop_null().to_pylist():
             steps, *others = map(expand_planes, block)
             columns = [narrowest(np.cumsum(steps, dtype=np.uint64)), *others]
             parts.append(cls(columns[:key_columns], columns[key_columns:]))
-        return cls.stacked(parts) if parts else None
+        return cls.stacked(parts) if parts else cls([np.empty(0, np.uint8)], [np.empty(0, np.uint8)])
 
 
-def count_ngrams(docs: DataFrame, folder: str, order: int) -> DataFrame:
-    """Store the vocabulary and the n-grams of all orders under `folder`, and return the written manifest.
+def stored_table(folder: str, shards: int, length: int, order: int) -> HashArrays:
+    """The n-grams of one `length`, or the `VOCABULARY`, of a model of some `order`.
 
     A word's row holds its number and its count. An n-gram of the highest order has its count. A shorter one has
     the number of distinct words before it, then the numbers of its followers with a count of 1, of 2 and of more,
     and the sum of the counts of those last.
     """
+    if length == VOCABULARY:
+        return HashArrays(f"{folder}/words", shards, 2)
+    return HashArrays(f"{folder}/{length}-grams", shards, 1 if length == order else 5)
+
+
+def numbered_tokens(texts: pa.Array, vocabulary: HashArrays) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of each token and its count in training, and the number of tokens in each text."""
+    hashes, counts = _token_hashes(texts)
+    distinct = pa.array(hashes).dictionary_encode()
+    numbers, seen = vocabulary.look_up(_Sums([distinct.dictionary.to_numpy()], []).hashes())
+    which = distinct.indices.to_numpy()
+    return narrowest(numbers)[which], seen[which], counts
+
+
+def count_ngrams(docs: DataFrame, folder: str, order: int) -> None:
+    """Store the vocabulary and the n-grams of all orders under `folder`.
+
+    The Parquet table `manifest` comes last and makes the model valid. It has one row for each `order`, with the
+    number of `shards`, the `total` of the counts and their `frequencies`.
+    """
     texts = docs.select(whole_text().alias("text"))
     size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()[0]
-    shards, tables = ceil((size or 1) / SHARD_TEXT_BYTES), f"{folder}/tables"
+    shards = ceil((size or 1) / SHARD_TEXT_BYTES)
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted(part: pa.Array) -> _Sums:
-            hashes, counts = np.unique(token_hashes(part)[0], return_counts=True)
+            hashes, counts = np.unique(_token_hashes(part)[0], return_counts=True)
             return _Sums([hashes], [narrowest(counts)])
 
         return _sent(map(counted, _text_slices(batches)), shards)
 
-    messages = texts.mapInArrow(words, from_arrow_schema(_MESSAGE))
-    word_entries = materialize(_summed_and_stored(messages, VOCABULARY, tables, shards).select("entry.*"), "vocabulary")
-    word_files = docs.sparkSession.sparkContext.broadcast(dict(word_entries.select("shard", "file").collect()))
-
     def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(tables, word_files.value, shards)
+        vocabulary = stored_table(folder, shards, VOCABULARY, order)
 
         def listed(part: pa.Array) -> _Sums:
-            numbers, _, counts = vocabulary.tokens(part)
+            numbers, _, counts = numbered_tokens(part, vocabulary)
             sequence, positions = padded(numbers, counts, order)
             keys = [sequence[positions - back] for back in reversed(range(order))]
             return _Sums(keys, [np.ones(len(positions), np.uint8)])
 
         return _sent(map(listed, _text_slices(batches)), shards)
 
-    messages = texts.mapInArrow(ngrams, from_arrow_schema(_MESSAGE))
-    for length in range(order, 0, -1):
-        messages = _summed_and_stored(messages, length, tables, shards)
-    manifest = messages.select("entry.*").unionByName(word_entries).withColumn("shards", F.lit(shards))
-    return materialize(manifest, "manifest", f"{folder}/manifest")
-
-
-class Vocabulary:
-    """The stored words."""
-
-    def __init__(self, folder: str, files: dict[int, str], shards: int):
-        self._words = HashArrays(folder, files, shards, 2)
+    def store_all(count: Callable, lengths: Iterable[int]) -> DataFrame:
+        # An empty message to every shard makes sure that it is stored even if no n-gram falls to it.
+        everyone = docs.sparkSession.range(shards, numPartitions=1).selectExpr("int(id) AS shard")
+        messages = union_all([texts.mapInArrow(count, from_arrow_schema(_MESSAGE)), everyone])
+        for length in lengths:
+            messages = _summed_and_stored(messages, length, stored_table(folder, shards, length, order), shards)
+        return messages.select("entry.*")
 
-    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The number of each token and its count in training, and the number of tokens in each text."""
-        hashes, counts = token_hashes(texts)
-        distinct = pa.array(hashes).dictionary_encode()
-        numbers, seen = self._words.look_up(_Sums([distinct.dictionary.to_numpy()], []).hashes())
-        which = distinct.indices.to_numpy()
-        return narrowest(numbers)[which], seen[which], counts
+    entries = materialize(store_all(words, [VOCABULARY]), "vocabulary").union(store_all(ngrams, range(order, 0, -1)))
+    frequencies = F.array(*[F.sum(F.col("frequencies")[count]) for count in range(5)])
+    manifest = entries.groupBy("order").agg(F.sum("total").alias("total"), frequencies.alias("frequencies"))
+    write_parquet(manifest.withColumn("shards", F.lit(shards)), f"{folder}/manifest")
 
 
 def _text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
@@ -184,21 +185,20 @@ def _sent(parts: Iterable[_Sums], shards: int) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(_Sums.stacked(held).messages(shards), _MESSAGE)
 
 
-def _summed_and_stored(messages: DataFrame, order: int, folder: str, shards: int) -> DataFrame:
+def _summed_and_stored(messages: DataFrame, length: int, table: HashArrays, shards: int) -> DataFrame:
     """Shuffle the blocks of one order to their shards, store those, and return the messages for the next order."""
 
     def store(incoming: pa.Table) -> pa.Table:
-        shard = incoming["shard"][0].as_py()
-        entries, blocks = incoming["entry"].drop_null().to_pylist(), []
-        if sums := _Sums.received(incoming, max(order, 1)):
-            sums, hashes = sums.summed()
-            counts, is_vocabulary = sums.values[0], order == VOCABULARY
-            values = [_word_numbers(counts, shard, shards), counts] if is_vocabulary else sums.values
-            file = write_shard(folder, f"{order}-{shard:06d}", shards, hashes, values, whole_hashes=is_vocabulary)
-            frequencies = np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=6)[1:].tolist()
-            entries.append(dict(zip(_ENTRY.names, (order, shard, file, int(counts.sum()), frequencies), strict=True)))
-            blocks = [block for part in _for_lower_order(sums) for block in part.messages(shards)]
-        return pa.Table.from_pylist(blocks + [{"shard": shard, "entry": entry} for entry in entries], _MESSAGE)
+        shard, is_vocabulary = incoming["shard"][0].as_py(), length == VOCABULARY
+        sums, hashes = _Sums.received(incoming, max(length, 1)).summed()
+        counts = sums.values[0]
+        values = [_word_numbers(counts, shard, shards), counts] if is_vocabulary else sums.values
+        table.write_shard(shard, hashes, values, whole_hashes=is_vocabulary)
+        frequencies = np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=6)[1:].tolist()
+        own = {"order": length, "total": int(counts.sum()), "frequencies": frequencies}
+        entries = [{"shard": shard, "entry": entry} for entry in [own, *incoming["entry"].drop_null().to_pylist()]]
+        blocks = [block for part in _for_lower_order(sums) for block in part.messages(shards)]
+        return pa.Table.from_pylist(entries + blocks, _MESSAGE)
 
     return messages.repartitionById(shards, "shard").groupBy("shard").applyInArrow(store, messages.schema)
 

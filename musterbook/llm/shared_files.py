@@ -1,9 +1,10 @@
 """Binary files that tasks write to a folder which all executors can reach.
 
-Every attempt of a task writes under a name of its own and returns that name as its result. Spark keeps
-the result of exactly one attempt, so a file left by a lost executor is never read.
+Every attempt of a task writes under a name of its own. It then either returns that name, of which Spark keeps
+exactly one, or renames the finished file. So what a lost executor leaves half-written is never read.
 """
 
+from hashlib import sha256
 from pathlib import Path
 from shutil import copyfileobj
 from uuid import uuid4
@@ -32,6 +33,14 @@ def create(folder: str, name: str) -> pa.NativeFile:
     return files.open_output_stream(f"{path}/{name}", compression=None)
 
 
+def put(folder: str, name: str, content: pa.Buffer) -> None:
+    """Make a file appear whole. Every attempt must give the same content, as any of them may be the last."""
+    files, path = locate(folder)
+    with create(folder, partial := attempt_name(name, "partial")) as file:
+        file.write(content)
+    files.move(f"{path}/{partial}", f"{path}/{name}")
+
+
 def open_file(folder: str, name: str) -> pa.NativeFile:
     """Open a file for reading at any offset."""
     files, path = locate(folder)
@@ -47,7 +56,7 @@ def map_file(folder: str, name: str) -> pa.MemoryMappedFile:
     files, path = locate(folder)
     if isinstance(files, fs.LocalFileSystem):
         return pa.memory_map(f"{path}/{name}")
-    cached = Path(SparkFiles.get(name))
+    cached = Path(SparkFiles.get(sha256(f"{folder}/{name}".encode()).hexdigest()))
     if not cached.exists():
         partial = cached.with_name(attempt_name(name, "partial"))
         with files.open_input_stream(f"{path}/{name}", compression=None) as source, partial.open("wb") as target:

@@ -7,9 +7,10 @@ from math import log10
 import numpy as np
 import pytest
 from pyarrow import fs
+from pyspark import TaskContext
 
 from musterbook.llm import ngram_counts, shared_files
-from musterbook.llm.hash_arrays import HashArrays, by_shard, write_shard
+from musterbook.llm.hash_arrays import HashArrays, by_shard
 from musterbook.llm.language_model import load_language_model, score_texts, train_language_model
 from tests.llm.corpus import documents, prose, with_odd_rows, words_of
 
@@ -75,17 +76,33 @@ def test_a_model_of_no_rows_scores_everything_as_certain(spark, tmp_path):
     model = train_language_model(documents(spark, []), str(tmp_path))
     assert tuple(score_texts(documents(spark, [(1, "two words")]), model).first()) == (1, 3, 0, 0.0, 0.0, 1.0)
     assert score_texts(documents(spark, []), model).collect() == []
+    with pytest.raises(FileExistsError):
+        train_language_model(documents(spark, [(1, "late")]), str(tmp_path))
+
+
+def test_one_hot_word_and_tasks_that_die_after_storing_change_nothing(spark, tmp_path, monkeypatch):
+    write_shard = HashArrays.write_shard
+
+    def write_and_die_once(*arguments, **options):
+        write_shard(*arguments, **options)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    monkeypatch.setattr(HashArrays, "write_shard", write_and_die_once)
+    monkeypatch.setattr(ngram_counts, "SHARD_TEXT_BYTES", 50_000)
+    docs = documents(spark, [(1, "a " * 70_000)])
+    scored = score_texts(docs, train_language_model(docs, str(tmp_path))).first()
+    assert scored[1:5] == pytest.approx(PlainModel(["a " * 70_000], 3).scores("a " * 70_000))
 
 
 @pytest.mark.parametrize("whole_hashes", [False, True])
-def test_hash_arrays_hold_exactly_their_entries_also_on_a_store_that_is_not_mounted(tmp_path, monkeypatch, whole_hashes):
+def test_hash_arrays_hold_exactly_their_entries_also_on_an_unmounted_store(tmp_path, monkeypatch, whole_hashes):
     remote = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
     monkeypatch.setattr(shared_files, "locate", lambda uri: (remote, uri))
     monkeypatch.setattr(shared_files.SparkFiles, "get", lambda name: str(tmp_path / name))
     hashes = np.random.default_rng(0).integers(0, 1 << 64, 20_000, np.uint64)
     values = np.stack([hashes % 7 + 1, hashes >> 24]) * (np.arange(len(hashes)) < 10_000)
-    files = {
-        shard: write_shard("store", "test", 3, hashes[own], values[:, own], whole_hashes)
-        for shard, own in by_shard(hashes[:10_000], 3)
-    }
-    assert (HashArrays("store", files, 3, 2).look_up(hashes) == values).all()
+    table = HashArrays("store", shards=3, width=2)
+    for shard, own in by_shard(hashes[:10_000], 3):
+        table.write_shard(shard, hashes[own], values[:, own], whole_hashes)
+    assert (table.look_up(hashes) == values).all()

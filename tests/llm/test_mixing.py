@@ -12,14 +12,13 @@ COLUMNS = "doc_id long, text string, source string"
 
 def test_excess_is_reshared_until_no_source_is_above_its_cap(spark):
     words = {"B": 10, "a": 100, "é": 400, "😀": 0, None: 490}
-    docs = documents(spark, [(n, "w " * size or None, source) for n, (source, size) in enumerate(words.items())], COLUMNS)
-    sizes = measure(docs)
+    sizes = measure(documents(spark, [(1, "w " * size or None, source) for source, size in words.items()], COLUMNS))
     plan = plan_mix(sizes, cyclic_weights(sizes, (5, 2, 1)))
     # B and 😀 are capped at once; that lifts a above its cap, and 670 words remain for the weights 1 and 2.
     expected = {"B": 30, "a": 300, "é": 670 / 3, "😀": 0, None: 1340 / 3}
     assert dict(plan.select("source", "target").collect()) == pytest.approx(expected)
 
-    weights = spark.createDataFrame([("B", 1.0), ("a", 0.0), ("é", None), ("absent", 9.0)], "source string, weight double")
+    weights = spark.createDataFrame([("B", 1.0), ("a", 0.0), ("é", None), ("absent", 9.0)], ["source", "weight"])
     targets = plan_mix(sizes, weights, max_epochs=2).select("source", "target")
     assert dict(targets.collect()) == dict.fromkeys(words, 0) | {"B": 20}
 

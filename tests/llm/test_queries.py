@@ -34,7 +34,8 @@ def fold(doc_id: int, folds: int) -> int:
 
 def test_written_documents_have_their_counted_tokens_and_an_end(spark, corpus):
     counted = queries.token_counts(spark, corpus).select("doc_id", "n_tokens", "over_limit")
-    assert_same_rows(queries.token_output(spark, corpus).selectExpr("doc_id", "n_tokens - 1", "n_tokens > 1025"), counted)
+    written = queries.token_output(spark, corpus)
+    assert_same_rows(written.selectExpr("doc_id", "n_tokens - 1", "n_tokens > 1025"), counted)
 
 
 def test_the_digest_covers_the_secrets_found_by_form(spark, corpus, texts):
