@@ -9,7 +9,7 @@ against the whole pattern. Neither step can lose a match.
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import chain, islice
 
 import ahocorasick
 import numpy as np
@@ -54,7 +54,7 @@ def closest_end(pattern: str, text: str) -> tuple[int, int]:
     for position, character in enumerate(pattern):
         bits[character] |= 1 << position
     distances = myers_distances(map(bits.__getitem__, text), len(pattern), (1 << len(pattern)) - 1)
-    return min((distance, end) for end, distance in enumerate([len(pattern), *distances]))
+    return min((distance, end) for end, distance in enumerate(chain([len(pattern)], distances)))
 
 
 class PatternIndex:

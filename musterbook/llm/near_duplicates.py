@@ -8,6 +8,7 @@
    of close copies of any size in linear time.
 4. Where a large neighbourhood is still not connected, those outside its main component meet all others in
    *tiles*. No candidate is dropped, so this step costs the product of the two numbers, spread evenly over tasks.
+   Where that is much, a count of shingles first rules out the texts that merely share a template.
 
 A text without words, null included, and a row with a null id are linked with nothing. Rows that share an id are
 one document, which any of their texts can link. An empty table gives no rows.
@@ -55,6 +56,11 @@ class Similarity:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1 or not 0 < self.miss_probability < 1:
             raise ValueError("shingles need a word, the threshold must be in (0, 1] and the probability in (0, 1)")
 
+    @property
+    def fraction(self) -> Fraction:
+        """The threshold as a ratio of small integers."""
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
     @property
     def bands(self) -> int:
         """The number of buckets that each document goes into."""
@@ -114,7 +120,7 @@ def _roots(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> Data
     if not divided.isEmpty():
         placed = divided.join(broadcast_if_small(lowest_reachable(links)), "doc_id", "left")
         placed = placed.selectExpr("scope", "doc_id", "weight", "coalesce(root, doc_id) AS component")
-        links = links.union(_confirmed_links(_tiled_seats(placed, entries, similarity.bands), texts, similarity))
+        links = links.union(_confirmed_links(_tiled_seats(placed, entries, texts, similarity), texts, similarity))
     return lowest_reachable(links.union(copies))
 
 
@@ -149,22 +155,22 @@ def _anchored_seats(members: DataFrame) -> DataFrame:
     return members.selectExpr("doc_id", "scope", f"{cell} AS cell", "doc_id AS component", "true AS probes")
 
 
-def _tiled_seats(placed: DataFrame, entries: DataFrame, bands: int) -> DataFrame:
+def _tiled_seats(placed: DataFrame, entries: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Seats such that any two members of different components meet, if they share a bucket.
 
     Tiling a neighbourhood copies its texts once per block of outsiders. Where those are more than the bands,
-    as in a long chain of loosely related texts, each of its buckets is tiled instead.
+    as in a long chain of loosely related texts, it is thinned out and each of its buckets is tiled instead.
     """
-    blocked = _with_block_counts(placed)
-    sprawling = blocked.where(F.col("outer_blocks") > bands).select("doc_id", "component")
+    blocked, sprawls = _with_block_counts(placed), F.col("outer_blocks") > similarity.bands
     by_bucket = None
-    if not sprawling.isEmpty():
-        in_buckets = entries.join(sprawling, "doc_id").selectExpr("bucket AS scope", "doc_id", "weight", "component")
+    if not blocked.where(sprawls).isEmpty():
+        remaining = _able_to_link(blocked.where(sprawls), texts, similarity)
+        in_buckets = entries.join(remaining, "doc_id").selectExpr("bucket AS scope", "doc_id", "weight", "component")
         by_bucket = _with_block_counts(materialize(in_buckets, "bucket-members"))
     block = "IF(probes, pmod(xxhash64(doc_id), outer_blocks), outer_blocks + pmod(xxhash64(doc_id), main_blocks))"
     partners = "array_remove(sequence(0L, outer_blocks + IF(probes, main_blocks, 0) - 1), block)"
     return (
-        union_all([blocked.where(F.col("outer_blocks") <= bands), by_bucket])
+        union_all([blocked.where(~sprawls), by_bucket])
         .withColumn("probes", F.expr("component <> main"))
         .withColumn("block", F.expr(block))
         .withColumn("partner", F.explode(F.expr(partners)))
@@ -173,6 +179,30 @@ def _tiled_seats(placed: DataFrame, entries: DataFrame, bands: int) -> DataFrame
     )
 
 
+def _able_to_link(placed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `doc_id` and `component` of the members that could reach the threshold with any of another component.
+
+    For that, other components together must hold at least that share of its shingles. This takes linear time.
+    """
+
+    def kernel(own_texts: pa.Array) -> pa.Array:
+        shingles, bounds = shingle_sets(own_texts, similarity.shingle_words)
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), shingles.view(np.int64))
+
+    shingles = text_function(lambda: kernel, "array<long>").alias("shingles")
+    sets = materialize(texts.join(placed, "doc_id").select("doc_id", "component", shingles), "sets")
+    held = sets.selectExpr("doc_id", "component", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
+    spread = held.groupBy("shingle").agg(F.expr("min(component) < max(component) AS is_shared"))
+    shared = materialize(spread.where("is_shared").select("shingle"), "shared-shingles")
+    return (
+        held.join(shared, "shingle", "semi")
+        .groupBy("doc_id", "component", "size")
+        .count()
+        .where(f"count * {similarity.fraction.denominator} >= size * {similarity.fraction.numerator}")
+        .select("doc_id", "component")
+    )
+
+
 def _with_block_counts(placed: DataFrame) -> DataFrame:
     """The members of scopes with several components, with the `main` one and the blocks in and outside of it."""
     scopes = (
@@ -189,7 +219,7 @@ def _with_block_counts(placed: DataFrame) -> DataFrame:
 
 
 def _confirmed_links(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    width, threshold = similarity.shingle_words, Fraction(similarity.threshold).limit_denominator(1_000_000)
+    width, threshold = similarity.shingle_words, similarity.fraction
 
     def compare(cell: pa.Table) -> pa.Table:
         own_texts = cell["text"].combine_chunks()

@@ -62,6 +62,24 @@ def test_one_row_of_each_group_stays_also_when_nothing_is_broadcast(spark, rows,
     assert_same_rows(kept.select("doc_id", "text"), {row for row in rows if row[0] in kept_ids})
 
 
+def test_texts_that_only_share_a_template_never_reach_a_tile(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CELL_WEIGHT", 5_000)
+    monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", 1_500)
+    template = " ".join(map(str, range(80)))
+    rows = [(id_, " ".join([template, *(f"{id_}-{n}" for n in range(20))])) for id_ in range(200)]
+    rows += [(200 + id_, f"{text} more") for id_, text in rows[:5]]
+    seated, confirm = [], near_duplicates._confirmed_links
+
+    def recording_confirm(seats, *others):
+        seated.append({seat.doc_id for seat in seats.collect()})
+        return confirm(seats, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed_links", recording_confirm)
+    groups = near_duplicate_groups(documents(spark, rows), Similarity(3, 0.85))
+    assert_same_rows(groups.where("NOT kept").select("doc_id", "component_id"), [(200 + n, n) for n in range(5)])
+    assert len(seated[0]) > 190 and set() < seated[1] <= {*range(5), *range(200, 205)}
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
