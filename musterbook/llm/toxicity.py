@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from musterbook.llm.abuse_grammar import ROLE_WORDS, AbuseGrammar, stem_of, tokens_of
 from musterbook.llm.sizing import SharedModel, bounded_sample, lookup_table
 from musterbook.llm.texts import slices, text_function, whole_text
-from musterbook.operators.ranking import first_rows
 from musterbook.storage.scratch import materialize
 
 THRESHOLD = 0.7
@@ -29,7 +28,9 @@ _FOLDS = 4
 _TOXIC_USE = 0.95
 # The log odds, before any label, that a listed word is an insult and that any other word is.
 _LISTED_ODDS, _UNLISTED_ODDS = 5.0, -7.0
-_LEAST_WEIGHT = 0.05
+# The log odds below which a word stays out of the lexicon.
+_LEAST_ODDS = -3.0
+_FIXED_POINT = 1_000_000
 # The coefficients of `_features` without labels. A fit is drawn towards them, and a few labels move them little.
 _DEFAULT_COEFFICIENTS = (-4.0, 2.0, 1.0)
 
@@ -134,22 +135,23 @@ def _lexicons(uses: DataFrame, base_rate: float, max_insults: int) -> list[dict[
     """The lexicon without each fold, then the one from all folds. A weight is the chance that the word is an insult."""
     toxic_use = max(_TOXIC_USE, (1 + base_rate) / 2)
     per_use = F.when(F.col("toxic"), log(toxic_use / base_rate)).otherwise(log((1 - toxic_use) / (1 - base_rate)))
-    # Decimals, because a sum of doubles would depend on the order of the rows.
-    evidence = F.col("uses").cast("decimal(20, 6)") * per_use.cast("decimal(9, 6)")
-    sums = [F.sum(F.when(F.col("fold") != left_out, evidence)).cast("double") for left_out in range(_FOLDS + 1)]
-    listed = F.col("word").isin(list(_listed_insults()))
-    words = (
+    # In fixed point, because a sum of doubles would depend on the order of the rows.
+    evidence = (F.col("uses") * per_use * _FIXED_POINT).cast("long")
+    listed = _listed_insults()
+    is_listed = F.col("word").isin(list(listed))
+    prior = F.when(is_listed, _LISTED_ODDS).otherwise(_UNLISTED_ODDS)
+    sums = [F.sum(F.when(F.col("fold") != left_out, evidence).otherwise(0)) for left_out in range(_FOLDS + 1)]
+    best = (
         uses.groupBy("word")
-        .agg(F.array(*sums).alias("evidence"))
-        .select("word", listed.alias("listed"), F.posexplode("evidence").alias("left_out", "evidence"))
-        .withColumn("odds", F.expr(f"evidence + IF(listed, {_LISTED_ODDS}, {_UNLISTED_ODDS})"))
-        .withColumn("weight", 1 / (1 + F.exp(-F.col("odds"))))
-        .where(f"weight >= IF(listed, 0, {_LEAST_WEIGHT})")
+        .agg(F.array(*[total / _FIXED_POINT + prior for total in sums]).alias("odds"))
+        .where(is_listed | (F.array_max("odds") >= _LEAST_ODDS))
+        .orderBy(is_listed.desc(), F.array_max("odds").desc(), "word")
+        .take(max_insults)
     )
-    lexicons = [_listed_insults() for _ in sums]
-    for row in first_rows(words, ["left_out"], [F.desc("listed"), F.desc("odds"), "word"], max_insults, "n").collect():
-        lexicons[row.left_out][row.word] = row.weight
-    return lexicons
+    return [
+        listed | {word: float(_logistic(odds[n])) for word, odds in best if word in listed or odds[n] >= _LEAST_ODDS}
+        for n in range(len(sums))
+    ]
 
 
 def _out_of_fold_features(examples: DataFrame, without_fold: list[AbuseGrammar]) -> tuple[np.ndarray, np.ndarray]:
