@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from musterbook.llm.arrays import bounds_of, extend_hash, narrowest, ranges, run_starts
 from musterbook.llm.hash_arrays import HashArrays, by_shard
 from musterbook.llm.planes import compress_planes, expand_planes
-from musterbook.llm.texts import hashed_words, slices, whole_text
+from musterbook.llm.texts import hashed_words, limit_batches, slices, whole_text
 from musterbook.operators.frames import union_all
 from musterbook.storage.scratch import materialize, write_parquet
 
@@ -134,6 +134,7 @@ def count_ngrams(docs: DataFrame, folder: str, order: int) -> None:
     The Parquet table `manifest` comes last and makes the model valid. It has one row for each `order`, with the
     number of `shards`, the `total` of the counts and their `frequencies`.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(whole_text().alias("text"))
     size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()[0]
     shards = ceil((size or 1) / SHARD_TEXT_BYTES)

@@ -5,13 +5,14 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.llm.arrays import hash_spans
 
 # The arrays derived from a slice take some twenty times its size. A longer text is a slice by itself.
 SLICE_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Kernel = Callable[[pa.Array], pa.Array]
 
@@ -31,6 +32,15 @@ def row_key() -> Column:
     return F.expr("named_struct('unnamed', doc_id IS NULL, 'doc_id', coalesce(doc_id, 0L), 'text', xxhash64(text))")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few slices at a time, unless the session has a limit of its own.
+
+    Its default of 10,000 rows suits short values. Of documents, that is tens of megabytes, held several times over.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4_000_000)
+
+
 def text_function(make_kernel: Callable[[], Kernel], returns: str) -> Column:
     """A column computed from `text` in Python. Each task makes one kernel and calls it on every slice."""
 
@@ -40,6 +50,7 @@ def text_function(make_kernel: Callable[[], Kernel], returns: str) -> Column:
             for rows in slices(texts):
                 yield kernel(texts[rows])
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(apply, returns)(whole_text())
 
 

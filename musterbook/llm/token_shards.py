@@ -19,7 +19,7 @@ from musterbook.llm.arrays import bounds_of, run_starts
 from musterbook.llm.fragments import FragmentCache, Fragmenter, read_tokenizer
 from musterbook.llm.shard_format import ShardReader, ShardWriter
 from musterbook.llm.shared_files import attempt_name, create, open_file
-from musterbook.llm.texts import slices, utf8_bytes, whole_text
+from musterbook.llm.texts import limit_batches, slices, utf8_bytes, whole_text
 from musterbook.storage.scratch import materialize
 
 _FRAGMENTS_PER_CALL = 2048
@@ -75,6 +75,7 @@ def write_token_shards(
             entry["n_bytes"] = file.tell()
         yield pa.RecordBatch.from_pylist([entry])
 
+    limit_batches(docs.sparkSession)
     order = [F.asc_nulls_last("doc_id"), "text_hash"]
     shards = (
         docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), F.xxhash64("text").alias("text_hash"))

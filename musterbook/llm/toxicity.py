@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from musterbook.llm.abuse_grammar import ROLE_WORDS, AbuseGrammar, stem_of, tokens_of
 from musterbook.llm.sizing import SharedModel, bounded_sample, lookup_table
-from musterbook.llm.texts import slices, text_function, whole_text
+from musterbook.llm.texts import limit_batches, slices, text_function, whole_text
 from musterbook.storage.scratch import materialize
 
 THRESHOLD = 0.7
@@ -93,6 +93,7 @@ def train_toxicity_model(
         labels: Rows with `doc_id` and `toxic`, 0 or 1.
         max_insults: The lexicon keeps so many words, those with the most evidence.
     """
+    limit_batches(docs.sparkSession)
     sampled = bounded_sample(labels.select("doc_id", "toxic").dropna(), "doc_id", sample_docs)
     examples = materialize(
         docs.select("doc_id", whole_text().alias("text"))
