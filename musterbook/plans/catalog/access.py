@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from musterbook.operators.joins import skew_join
 from musterbook.operators.merge import keep_last
 from musterbook.plans.loading.merging import merged
-from musterbook.plans.loading.parents import checked_parents, delivered_ids
+from musterbook.plans.loading.parents import checked_parents, delivered_ids, flag_known
 from musterbook.plans.loading.screening import FILE_NAME, entries_of, screen
-from musterbook.schema import TABLES, Table, table_named
+from musterbook.schema import CHILD_TABLES, TABLES, Table, table_named
 from musterbook.sources.feed import Feed, scan_of, stack
 from musterbook.sources.landed import LandedFeed
 from musterbook.storage.scratch import materialize
@@ -49,20 +49,24 @@ class Replay:
 
     def row_counts(self) -> DataFrame:
         """The `row_count` of each `file_name` that has rows. A first key keeps what its last snapshot loaded."""
-        return (
-            self._screened(TABLES)
+        known = self._known_ids(TABLES)
+        last_deliveries = (
+            screen(entries_of(self._feed.scans(TABLES)), known, check_owners=False)
             .groupBy("file_no", "owner", "snapshot_id")
             .agg(F.expr("count(DISTINCT IF(reason IS NULL, key_rest, NULL)) AS loaded"))
             .groupBy("file_no", "owner")
-            .agg(F.expr("max_by(loaded, snapshot_id) AS stored"))
-            .groupBy(F.expr(f"{FILE_NAME} AS file_name"))
-            .agg(F.expr("sum(stored) AS row_count"))
+            .agg(F.expr("max_by(loaded, snapshot_id) AS loaded"), F.expr("max(snapshot_id) AS snapshot_id"))
+            .withColumn("file_name", F.expr(FILE_NAME))
         )
+        parent_file = f"IF(file_name IN {tuple(table.file_name for table in CHILD_TABLES)}, 'Datasheets.csv', NULL)"
+        stored = flag_known(last_deliveries, known, "owner", parent_file, "is_known").where("is_known")
+        return stored.groupBy("file_name").agg(F.expr("sum(loaded) AS row_count"))
 
     def stacked(self, tables: Sequence[Table], columns: Columns) -> DataFrame:
         """`file_name` and `columns` for the rows of several tables, from one shared merge instead of one each."""
         delivery, names = ["owner", "file_no", "snapshot_id"], list(columns(tables[0]))
-        entries = self._screened(tables, columns).select(*delivery, "key_rest", "reason", "row_id", *names)
+        screened = screen(entries_of(self._feed.scans(tables), columns), self._known_ids(tables))
+        entries = screened.select(*delivery, "key_rest", "reason", "row_id", *names)
         last_rows = materialize(keep_last(entries, [*delivery, "key_rest", "reason"], ["row_id"]), "entries")
         last_mentions = last_rows.groupBy("owner", "file_no").agg(F.expr("max(snapshot_id) AS snapshot_id"))
         stored = skew_join(last_rows.where("reason IS NULL"), last_mentions, delivery, "semi")
@@ -73,9 +77,6 @@ class Replay:
         rows = merged(table, narrow(self._feed.rows(table)), self._known_ids([table]))
         return rows.select(*(columns or table.columns + table.lineage))
 
-    def _screened(self, tables: Sequence[Table], columns: Columns | None = None) -> DataFrame:
-        return screen(entries_of(self._feed.scans(tables), columns), self._known_ids(tables))
-
     def _known_ids(self, tables: Sequence[Table]) -> DataFrame | None:
         parents = tuple(checked_parents(tables))
         if parents and parents not in self._known:

@@ -60,11 +60,12 @@ def entries_of(scans: Sequence[Scan], extra: Callable[[Table], dict[str, str]] |
     )
 
 
-def screen(entries: Entries, known: DataFrame | None) -> DataFrame:
+def screen(entries: Entries, known: DataFrame | None, check_owners: bool = True) -> DataFrame:
     """Give each entry the first `reason` that keeps it out of its table, or null.
 
     The reasons are 'unknown_datasheet', 'unknown_target' and 'null_key'. Whether a row loses to a later
-    repeat of its key takes an aggregation and is left to the caller, so this also works on streams.
+    repeat of its key takes an aggregation and is left to the caller, so this also works on streams. A caller
+    that reduces the rows to one per datasheet can also spare the join for `check_owners` until it has.
     """
     children, judged = [], []
     if entries.linking_children is not None:
@@ -72,8 +73,10 @@ def screen(entries: Entries, known: DataFrame | None) -> DataFrame:
         children.append(linking.drop("target", "target_file"))
     if entries.plain_children is not None:
         children.append(entries.plain_children.selectExpr("*", "true AS target_known"))
-    if children:
+    if children and check_owners:
         judged.append(flag_known(union_all(children), known, "owner", "'Datasheets.csv'", "owner_known"))
+    elif children:
+        judged.append(union_all(children).selectExpr("*", "true AS owner_known"))
     if entries.parents is not None:
         judged.append(entries.parents.selectExpr("*", "true AS target_known", "true AS owner_known"))
     return union_all(judged).selectExpr("* EXCEPT (owner_known, target_known)", f"{_REASON} AS reason")

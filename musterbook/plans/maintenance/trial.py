@@ -12,9 +12,16 @@ from musterbook.storage.store import Store
 
 
 def store_or_trial(
-    store_path: str | None, feed: Feed, tables: Sequence[Table], snapshot_ids: Collection[int] | None = None
+    store_path: str | None,
+    feed: Feed,
+    tables: Sequence[Table],
+    snapshot_ids: Collection[int] | None = None,
+    indexed: bool = False,
 ) -> Store:
-    """The store at `store_path`, or else a new one that holds `tables` as all or some snapshots leave them."""
+    """The store at `store_path`, or else a new one that holds `tables` as all or some snapshots leave them.
+
+    A new one is sorted and `indexed` only on request, since most trials never look anything up.
+    """
     store = Store(feed.spark, store_path)
     if store_path:
         return store
@@ -22,6 +29,8 @@ def store_or_trial(
     applied = feed if snapshot_ids is None else feed.only(snapshot_ids)
 
     def fill(table: Table) -> None:
+        if not indexed:
+            draft.create(table.name, table.schema)
         merge_into(draft, table, applied.rows(table), known)
 
     side_by_side(feed.spark, [partial(fill, table) for table in tables])

@@ -15,7 +15,6 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.operators.frames import union_all
 from musterbook.storage.scratch import materialize, write_parquet
 
 # A file lies this many levels below the root. Commits hold relative paths, so a store can be moved.
@@ -30,9 +29,9 @@ def source_file() -> Column:
     return F.substring_index("_metadata.file_path", "/", -_FILE_DEPTH).alias("source_file")
 
 
-def source_table() -> Column:
-    """For rows read from a store's data files: the table that each belongs to."""
-    return F.split_part(source_file(), F.lit("/"), F.lit(2))
+def table_of(data_file: Column | str) -> Column:
+    """The table that a data file belongs to, given its path below the store's root."""
+    return F.substring_index(F.substring_index(data_file, "/", 2), "/", -1)
 
 
 def relative_path(uri: str) -> str:
@@ -65,26 +64,27 @@ def write_segment(root: str, rows: DataFrame, leading: str, indexes: Mapping[str
         indexes: The indexed columns of each table.
     """
     segment = f"indexes/{uuid4().hex}"
-
-    def entry(column: str) -> list[Column]:
-        name = F.concat(source_table(), F.lit(f".{column}"))
-        return [name.alias("index_name"), F.col(column).cast("string").alias("index_value")]
-
-    located = [rows.select(*entry(leading), source_file())]
+    ends = [F.min("index_value").alias("low"), F.max("index_value").alias("high")]
+    bounds = (
+        rows.select(source_file(), F.col(leading).cast("string").alias("index_value"))
+        .groupBy("source_file")
+        .agg(*ends)
+        .withColumn("index_name", F.concat(table_of("source_file"), F.lit(f".{leading}")))
+    )
     if others := [(table, column) for table, columns in indexes.items() for column in columns if column != leading]:
-        entries = F.array(*[F.struct(*entry(column)) for column in sorted({column for _, column in others})])
+        pairs = [f"'{column}', string(`{column}`)" for column in sorted({column for _, column in others})]
+        entries = F.expr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (index_name, index_value)")
         copies = (
-            rows.where(source_table().isin({table for table, _ in others}))
-            .select("*", source_file().alias("copied_from"), entries.alias("entries"))
-            .selectExpr("* EXCEPT (entries)", "inline_outer(entries)")
-            .where(F.col("index_value").isNotNull() & F.col("index_name").isin(list(map(".".join, others))))
+            rows.where(table_of(source_file()).isin({table for table, _ in others}))
+            .select("*", source_file().alias("copied_from"), entries)
+            .where("index_value IS NOT NULL")
+            .withColumn("index_name", F.concat_ws(".", table_of("copied_from"), "index_name"))
+            .where(F.col("index_name").isin(list(map(".".join, others))))
         )
         # With the leading key as a tie-breaker, a very common value spreads over many files and tasks.
         copies = in_ranges(copies, ["index_name", "index_value", leading])
         written = materialize(copies, "copies", f"{root}/{segment}/copies")
-        located.append(written.select("index_name", "index_value", source_file()))
-    per_file = union_all(located).groupBy("index_name", "source_file")
-    bounds = per_file.agg(F.min("index_value").alias("low"), F.max("index_value").alias("high"))
+        bounds = bounds.unionByName(written.groupBy(source_file(), "index_name").agg(*ends))
     write_parquet(bounds, f"{root}/{segment}/bounds")
     return segment
 

@@ -27,7 +27,7 @@ from musterbook.schema import Table, UnknownTableError
 from musterbook.session import side_by_side
 from musterbook.storage import indexes
 from musterbook.storage.files import Folder
-from musterbook.storage.indexes import folder_of, in_ranges, relative_path, source_file, source_table
+from musterbook.storage.indexes import folder_of, in_ranges, relative_path, source_file, table_of
 from musterbook.storage.scratch import scratch_path, write_parquet
 
 
@@ -169,7 +169,7 @@ class Commit:
     def read_across(self, names: Collection[str], schema: str) -> DataFrame:
         """Columns that several tables share, read in a single scan, with each row's `table_name`."""
         paths = [path for name in names if self.holds(name) for path in self.paths(name)]
-        return self._scan(schema, paths).withColumn("table_name", source_table() if paths else F.lit(""))
+        return self._scan(schema, paths).withColumn("table_name", table_of(source_file()) if paths else F.lit(""))
 
     def _scan(self, schema: StructType | str, paths: Collection[str]) -> DataFrame:
         if not paths:
@@ -201,7 +201,8 @@ class Draft(Commit):
 
     def create_declared(self, table: Table) -> None:
         """Add one of the catalog's tables with its key and indexes, unless it is there."""
-        self.create(table.name, table.schema, table.key, table.indexes)
+        if table.name not in self.tables:
+            self.create(table.name, table.schema, table.key, table.indexes)
 
     def drop_all(self) -> None:
         """Start from nothing. Earlier commits stay readable."""
