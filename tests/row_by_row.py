@@ -63,8 +63,8 @@ def _typed(table: Table, row: dict) -> dict:
     return {field.name: value(field) for field in table.fields if field.name in row or field.type != "string"}
 
 
-def landed_snapshots(folder: Path | str) -> dict[int, Snapshot]:
-    """The logged snapshots of a landing folder, oldest first."""
+def landed_snapshots(folder: Path | str, unlogged: bool = False) -> dict[int, Snapshot]:
+    """The logged snapshots of a landing folder, or also the `unlogged` ones, oldest first."""
     log = sorted(read_rows(folder, "raw_snapshots"), key=lambda row: row["snapshot_id"])
     snapshots = {row["snapshot_id"]: defaultdict(list, Last_update=[row]) for row in log}
     for table in DATA_TABLES:
@@ -73,9 +73,11 @@ def landed_snapshots(folder: Path | str) -> dict[int, Snapshot]:
                 row[table.key[1]] = row["target_id"]
             if row.get("detachment_id") is not None:
                 row["detachment"] = row["detachment_id"]
+            if unlogged:
+                snapshots.setdefault(row["snapshot_id"], defaultdict(list))
             if row["snapshot_id"] in snapshots and row.get("file_name", table.file_name) == table.file_name:
                 snapshots[row["snapshot_id"]][table.name].append(row)
-    return snapshots
+    return dict(sorted(snapshots.items()))
 
 
 def downloaded_snapshots(folder: Path | str) -> dict[int, Snapshot]:
@@ -160,6 +162,26 @@ class RowByRowStore:
         self.tables = trial.tables
         return "load"
 
+    def insert(self, table: Table, rows: list[dict]) -> list[tuple]:
+        """Insert under all constraints. Returns each first key with its outcome and its rows sent and stored."""
+        stored, inserts, outcomes = self.tables[table.name], defaultdict(list), {}
+        for row in (dict.fromkeys(table.columns) | _typed(table, row) for row in rows):
+            inserts[row[table.key[0]]].append(row)
+        for first_key, own in inserts.items():
+            keys = [tuple(row[column] for column in table.key) for row in own]
+            cells = [(field, row[field.name]) for row in own for field in table.fields]
+            broken = {
+                "length": any(f.limit and len(value or "") > f.limit for f, value in cells),
+                "required": any(f.required and value is None for f, value in cells),
+                "key": len(set(keys)) < len(keys) or any(key in stored for key in keys),
+                "reference": any(f.parent and v is not None and (v,) not in self.tables[f.parent] for f, v in cells),
+            }
+            outcomes[first_key] = next(filter(broken.get, broken), "inserted")
+            if outcomes[first_key] == "inserted":
+                stored.update(zip(keys, own))
+        sizes = Counter(key[0] for key in stored)
+        return [(key, outcome, len(inserts[key]), sizes[key]) for key, outcome in outcomes.items()]
+
     def violations(self) -> Counter:
         """The number of stored rows that break a constraint, by file name, column and kind."""
         found = Counter()

@@ -8,9 +8,10 @@ from musterbook.plans.importing.gate import decide_all, version_gate
 from musterbook.plans.importing.importer import import_feed
 from musterbook.plans.importing.landed_imports import force_reimport, import_restart_after_stop
 from musterbook.plans.importing.strict import import_strict
+from musterbook.plans.maintenance.append import insert_under_constraints
 from musterbook.plans.maintenance.backup import backup_and_restore_store
 from musterbook.plans.maintenance.index import maintain_indexes
-from musterbook.schema import TABLES, Table
+from musterbook.schema import DATA_TABLES, TABLES, Table
 from musterbook.sources.exports import ExportFeed
 from musterbook.sources.landed import LandedFeed
 from musterbook.sources.pieces import read_pieces
@@ -67,6 +68,16 @@ def test_lookups_equal_filters_before_and_after_an_import(spark, landing):
     assert_same_rows(maintain_indexes(spark, landing), expected)
 
 
+@on_every_landing
+def test_inserts_are_judged_as_they_would_be_one_by_one(spark, landing):
+    store, snapshots, expected = RowByRowStore(), landed_snapshots(landing, unlogged=True), []
+    for newest in list(landed_snapshots(landing))[-1:]:
+        for snapshot_id in (id_ for id_ in snapshots if id_ < newest):
+            store.apply(snapshot_id, snapshots[snapshot_id])
+        expected = [(t.file_name, *line) for t in DATA_TABLES for line in store.insert(t, snapshots[newest][t.name])]
+    assert_same_rows(insert_under_constraints(spark, landing), expected)
+
+
 def test_exports_imported_over_several_runs_give_the_same_store(spark, messy):
     store, feed, expected = Store(spark), ExportFeed(read_pieces(spark, messy)), RowByRowStore()
     assert expected.import_all(downloaded_snapshots(messy)) == [1, 2, 6, 8]
