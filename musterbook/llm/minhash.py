@@ -99,7 +99,7 @@ def spanning_links(
 
     components, links = components.copy(), []
     for probe in probes:
-        if not (apart := components != components[probe]).any():
+        if not (apart := (components != components[probe]) & (sizes > 0)).any():
             break
         looked_up = own[own_bounds[probe] : own_bounds[probe + 1]]
         shared = np.bincount(postings[ranges(posting_bounds[looked_up], posting_count[looked_up])], minlength=count)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from musterbook.llm import components, near_duplicates, sizing
-from musterbook.llm.minhash import BAND_ROWS, bands_needed, min_max_signatures
+from musterbook.llm.minhash import BAND_ROWS, bands_needed, min_max_signatures, spanning_links
 from musterbook.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, prose, with_odd_rows, words_of
@@ -90,6 +90,11 @@ def test_links_that_need_several_tasks_give_the_same_components(spark, monkeypat
     assert_same_rows(components.lowest_reachable(links), [(id_, id_ - id_ % 8) for id_ in range(32) if id_ % 8])
 
 
+def test_empty_sets_are_not_similar_to_each_other():
+    both = np.arange(2)
+    assert not len(spanning_links(np.empty(0, np.uint64), np.zeros(2, int), both, both, Fraction(4, 5)))
+
+
 def test_minima_and_maxima_both_estimate_the_similarity():
     values = np.random.default_rng(0).integers(0, 1 << 64, 100, np.uint64)
     signatures = min_max_signatures(np.concatenate([values[:80], values[20:]]), np.array([0, 80, 160]), 2_000)
