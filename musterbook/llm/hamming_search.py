@@ -10,7 +10,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from musterbook.llm.arrays import bounds_of, ranges
@@ -72,14 +72,14 @@ def nearest_codes(
         asking = np.repeat(block["id"].to_numpy(), np.array([answer.shape[1] for answer in found], np.int64))
         return pa.table({"query_id": asking, "neighbor_id": neighbors, "distance": distances.astype(np.int32)})
 
-    def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        every_other = f"explode(sequence(0L, {other_count - 1}L)) AS {other}"
-        tagged = rows.selectExpr("*", f"pmod(xxhash64(id, code), {own_count}) AS {own}", every_other)
-        return tagged.repartition(2 * shards * blocks, "shard", "block").groupBy("shard", "block")
+    def dealt(rows: DataFrame, own_parts: int, cells: str) -> GroupedData:
+        tagged = rows.withColumn("part", F.pmod(F.hash("id", "code"), F.lit(own_parts)))
+        seated = tagged.selectExpr("id", "code", f"explode({cells}) AS cell")
+        return seated.repartitionById(shards * blocks, "cell").groupBy("cell")
 
     found = (
-        dealt(codes, "shard", shards, "block", blocks)
-        .cogroup(dealt(queries, "block", blocks, "shard", shards))
+        dealt(codes, shards, f"sequence(part * {blocks}, (part + 1) * {blocks} - 1)")
+        .cogroup(dealt(queries, blocks, f"sequence(part, {shards * blocks - 1}, {blocks})"))
         .applyInArrow(search, "query_id long, neighbor_id long, distance int")
         .groupBy("query_id", "neighbor_id")
         .agg(F.min("distance").alias("distance"))
