@@ -59,6 +59,11 @@ class Fragmenter:
             for token in spec["added_tokens"]:
                 self._kind_needed_before[list(token["content"].encode()[1:])] = _IMPOSSIBLE
 
+    @property
+    def cuts_at_spaces(self) -> bool:
+        """Whether words that each bring their own space can be joined without changing their tokens."""
+        return self._kind_needed_before[ord(" ")] != _IMPOSSIBLE
+
     def cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The fragments of all texts in order, and the bounds of each text among them."""
         data, bounds = utf8_bytes(texts)

@@ -6,7 +6,8 @@ Parquet table `manifest`, which lists them in order. The manifest is written las
 
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import chain, pairwise
+from itertools import chain, compress, islice, pairwise
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,9 @@ from musterbook.llm.shared_files import attempt_name, create, open_file
 from musterbook.llm.texts import limit_batches, slices, utf8_bytes, whole_text
 from musterbook.storage.scratch import materialize
 
-_FRAGMENTS_PER_CALL = 2048
+_FRAGMENTS_PER_CALL = 128
+# How a byte-level vocabulary spells a space.
+_SPACE = "Ġ"
 _IDS_PER_BATCH = 1 << 21
 
 
@@ -96,7 +99,10 @@ class _Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer, self._fragmenter, self._end_id = tokenizer, fragmenter, end_id
-        self._id_type = np.min_scalar_type(max(end_id, *tokenizer.get_vocab().values()))
+        vocabulary = tokenizer.get_vocab()
+        self._id_type = np.min_scalar_type(max(end_id, *vocabulary.values()))
+        self._opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._opens_word[[id_ for token, id_ in vocabulary.items() if token.startswith(_SPACE)]] = True
         self._cache = FragmentCache(self._encode_fragments, pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -107,14 +113,28 @@ class _Encoder:
         return np.diff(bounds) + 1, np.insert(packed.view(self._id_type), bounds[1:], self._end_id)
 
     def _encode_fragments(self, fragments: list[str]) -> list[bytes]:
-        encoded = []
-        for first in range(0, len(fragments), _FRAGMENTS_PER_CALL):
-            some = fragments[first : first + _FRAGMENTS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            packed = np.array(encoding.ids, self._id_type).tobytes()
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * self._id_type.itemsize
-            encoded += [packed[start:end] for start, end in pairwise(bounds.tolist())]
-        return encoded
+        can_join = self._fragmenter.cuts_at_spaces
+        is_word = [can_join and fragment[0] == " " and fragment[1:].isalnum() for fragment in fragments]
+        words = self._packed(self._encode_joined, compress(fragments, is_word))
+        others = self._packed(self._encode_apart, compress(fragments, map(not_, is_word)))
+        return [next(words if flag else others) for flag in is_word]
+
+    def _packed(self, encode: Callable, fragments: Iterator[str]) -> Iterator[bytes]:
+        while some := list(islice(fragments, _FRAGMENTS_PER_CALL)):
+            ids, starts = encode(some)
+            packed, offsets = ids.tobytes(), (starts * ids.itemsize).tolist()
+            yield from [packed[start:end] for start, end in pairwise([*offsets, len(packed)])]
+
+    def _encode_joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words and where each begins. As one text without offsets, they take half the time."""
+        (encoding,) = self._tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, self._id_type)
+        starts = np.flatnonzero(self._opens_word[ids])
+        return (ids, starts) if len(starts) == len(words) else self._encode_apart(words)
+
+    def _encode_apart(self, fragments: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoding = self._tokenizer.encode(fragments, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, self._id_type), np.searchsorted(encoding.word_ids, np.arange(len(fragments)))
 
 
 def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
