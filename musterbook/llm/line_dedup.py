@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from musterbook.llm.group_joins import salted_join
 from musterbook.llm.texts import row_key
 from musterbook.operators.frames import computed_once
 from musterbook.storage.scratch import materialize
@@ -17,8 +18,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     ones included, stay as they are. Null ids come last, rows that share an id follow the hash of their text, and
     rows equal in both are one occurrence and get the same result.
 
-    Only 96-bit hashes are shuffled to find the repeats. Tasks reduce them before the shuffle, and adaptive
-    execution splits the join for a window that a large part of the corpus shares.
+    Only 96-bit hashes are shuffled to find the repeats. Tasks reduce them before the shuffle, and the
+    occurrences of a window that a large part of the corpus shares are dealt to many tasks.
 
     Returns:
         For every row: `doc_id`, the remaining `text`, its former `n_lines`, `n_removed`, and `removed`, the
@@ -65,14 +66,9 @@ def _hashed_windows(rows: DataFrame, window: int) -> DataFrame:
 
 
 def _later_occurrences(windows: DataFrame) -> DataFrame:
-    repeated = (
-        windows.groupBy("hash", "check")
-        .agg(F.min("place").alias("first_place"), F.count("*").alias("occurrences"))
-        .where("occurrences > 1")
-        .drop("occurrences")
-    )
-    # Written out, because a join straight after the aggregation would share its partitions and could not be split.
-    matched = windows.join(materialize(repeated, "repeated-windows"), ["hash", "check"])
+    keys = ["hash", "check"]
+    groups = windows.groupBy(keys).agg(F.min("place").alias("first_place"), F.count("*").alias("size"))
+    matched = salted_join(windows, materialize(groups.where("size > 1"), "repeated-windows"), keys, "place")
     return matched.where("place <> first_place").select("place.*")
 
 

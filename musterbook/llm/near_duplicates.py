@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.llm.components import lowest_reachable
+from musterbook.llm.group_joins import join_groups
 from musterbook.llm.minhash import band_buckets, bands_needed, shingle_sets, spanning_links
 from musterbook.llm.sizing import broadcast_if_small, lookup_table
 from musterbook.llm.texts import slices, text_function, whole_text
@@ -105,12 +106,12 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _roots(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """Each `doc_id` that is not the lowest of its group, with that lowest id as `root`."""
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classed = linkable.join(_shared(linkable, "fingerprint"), "fingerprint", "left")
+    classed = join_groups(linkable, _shared(linkable, "fingerprint"), "fingerprint", "left")
     copies = classed.selectExpr("doc_id AS source", "leader AS target")
     entries = classed.where("leader IS NULL OR leader = doc_id").selectExpr(
         "doc_id", f"n_shingles + {_DOCUMENT_WEIGHT} AS weight", "explode(buckets) AS bucket"
     )
-    entries = materialize(entries.join(_shared(entries, "bucket"), "bucket"), "entries")
+    entries = materialize(join_groups(entries, _shared(entries, "bucket"), "bucket"), "entries")
     members = _neighbourhoods(entries)
     wanted = broadcast_if_small(members.select("doc_id"))
     texts = materialize(docs.select("doc_id", whole_text().alias("text")).join(wanted, "doc_id", "semi"), "texts")
@@ -129,7 +130,7 @@ def _shared(rows: DataFrame, key: str) -> DataFrame:
     groups = rows.groupBy(key).agg(
         F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"), F.count("*").alias("size")
     )
-    return lookup_table(groups.where("leader < last").drop("last"), f"shared-{key}")
+    return groups.where("leader < last").drop("last")
 
 
 def _neighbourhoods(entries: DataFrame) -> DataFrame:
@@ -145,8 +146,9 @@ def _neighbourhoods(entries: DataFrame) -> DataFrame:
     scopes = members.groupBy("scope").agg(
         F.expr(f"least(ceil(sum(weight) / {CELL_WEIGHT}), count(*) - 1) AS cells"),
         F.expr("min_by(doc_id, (-company, doc_id)) AS anchor"),
+        F.count("*").alias("size"),
     )
-    return materialize(members.join(lookup_table(scopes, "scopes"), "scope"), "neighbourhoods")
+    return materialize(join_groups(members, scopes, "scope").drop("size"), "neighbourhoods")
 
 
 def _anchored_seats(members: DataFrame) -> DataFrame:
@@ -207,15 +209,16 @@ def _with_block_counts(placed: DataFrame) -> DataFrame:
     """The members of scopes with several components, with the `main` one and the blocks in and outside of it."""
     scopes = (
         placed.groupBy("scope", "component")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum("weight").alias("weight"), F.count("*").alias("size"))
         .groupBy("scope")
         .agg(
             F.expr("max_by(component, (weight, component)) AS main"),
             F.expr(f"ceil(max(weight) / {BLOCK_WEIGHT}) AS main_blocks"),
             F.expr(f"ceil((sum(weight) - max(weight)) / {BLOCK_WEIGHT}) AS outer_blocks"),
+            F.sum("size").alias("size"),
         )
     )
-    return placed.join(lookup_table(scopes.where("outer_blocks > 0"), "open-scopes"), "scope")
+    return join_groups(placed, scopes.where("outer_blocks > 0"), "scope").drop("size")
 
 
 def _confirmed_links(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

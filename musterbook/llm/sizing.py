@@ -23,13 +23,18 @@ class SharedModel:
         return cloudpickle.loads(self._pickled.value)
 
 
+def fits_broadcast(written: DataFrame) -> bool:
+    """Count a written table of narrow rows, and tell whether every executor can hold it."""
+    return written.count() <= BROADCAST_ROWS
+
+
 def broadcast_if_small(written: DataFrame) -> DataFrame:
     """Count a written table of narrow rows that a corpus is to be joined with, and broadcast it if they are few.
 
     The texts then stay where they are. Beyond `BROADCAST_ROWS` the join is an ordinary shuffle of two
     scans, which is the shape in which adaptive execution splits a hot key.
     """
-    return F.broadcast(written) if written.count() <= BROADCAST_ROWS else written
+    return F.broadcast(written) if fits_broadcast(written) else written
 
 
 def lookup_table(rows: DataFrame, label: str) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from musterbook.llm import group_joins
 from musterbook.llm.line_dedup import remove_repeated_lines
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, odd_texts
@@ -23,8 +24,9 @@ def sequential_pass(rows: list[tuple], window: int) -> list[tuple]:
     return result
 
 
-@pytest.mark.parametrize("window", [1, 3])
-def test_the_result_is_that_of_a_sequential_pass(spark, window):
+@pytest.mark.parametrize("window, slice_rows", [(1, 5), (3, 2), (3, 1_000)])
+def test_the_result_is_that_of_a_sequential_pass(spark, monkeypatch, window, slice_rows):
+    monkeypatch.setattr(group_joins, "SLICE_ROWS", slice_rows)
     chance, lines = random.Random(window), ["a", "b", "ab", "é", "a\r", "", " "]
     texts = ["\n".join(chance.choices(lines, k=chance.randrange(12))) for _ in range(150)]
     rows = list(enumerate([*texts, *odd_texts(), "\n".join(str(number % 7_000) for number in range(20_000))]))

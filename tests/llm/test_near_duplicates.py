@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from musterbook.llm import components, near_duplicates, sizing
+from musterbook.llm import components, group_joins, near_duplicates, sizing
 from musterbook.llm.minhash import BAND_ROWS, bands_needed, min_max_signatures, spanning_links
 from musterbook.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.compare import assert_same_rows
@@ -55,6 +55,7 @@ def test_groups_are_those_of_all_pairs_however_they_are_tiled(spark, rows, monke
 
 def test_one_row_of_each_group_stays_also_when_nothing_is_broadcast(spark, rows, monkeypatch):
     monkeypatch.setattr(sizing, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(group_joins, "SLICE_ROWS", 2)
     docs = documents(spark, rows)
     kept_ids = {id_ for id_, _, _, kept in all_pairs_groups(rows, 5, Fraction(4, 5)) if kept}
     kept = drop_near_duplicates(docs)
