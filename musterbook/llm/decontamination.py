@@ -74,8 +74,11 @@ class NormalForm:
         return lower if len(lower) == 1 else character
 
     def __call__(self, text: str) -> tuple[str, np.ndarray]:
-        codes = code_points(text)
-        codes = np.where(codes < len(self._folded), self._folded.take(codes, mode="clip"), codes)
+        given = code_points(text)
+        codes = self._folded.take(given, mode="clip")
+        beyond_table = np.flatnonzero(given >= len(self._folded))
+        rare, which = np.unique(given[beyond_table], return_inverse=True)
+        codes[beyond_table] = np.array([ord(self._fold(chr(code))) for code in rare], "<u4")[which]
         kept = codes != ord(" ")
         kept[1:] |= codes[:-1] != ord(" ")
         origins = np.flatnonzero(kept)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from musterbook.llm import decontamination
-from musterbook.llm.decontamination import contamination_report, drop_contaminated
+from musterbook.llm.decontamination import NormalForm, contamination_report, drop_contaminated
 from musterbook.llm.edit_matching import PatternIndex, closest_end
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, with_odd_rows
@@ -55,6 +55,11 @@ def test_the_first_of_equally_close_ends_is_taken():
     assert closest_end("abc", "") == (3, 0)
 
 
+def test_emoji_separate_words_and_letters_of_every_plane_are_folded():
+    normal, origins = NormalForm()("One🙂🙂two 👏 \U00010400\U00020000")
+    assert normal == "one two \U00010428\U00020000" and origins.tolist() == [0, 1, 2, 3, 5, 6, 7, 8, 11, 12]
+
+
 @pytest.mark.parametrize("block_chars", [1_000_000, 120])
 def test_edited_and_reformatted_items_are_found_and_clean_rows_stay(spark, monkeypatch, block_chars):
     monkeypatch.setattr(decontamination, "BLOCK_CHARS", block_chars)
