@@ -10,9 +10,10 @@ import pytest
 
 import corpus_pipeline
 from musterbook.llm import queries
-from tests.compare import assert_same_rows
+from musterbook.statements import statement_for
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.landing import read_rows
-from tests.llm.corpus import documents, odd_texts
+from tests.llm.corpus import documents, odd_texts, words_of
 from tests.llm.test_hamming_search import linear_scan
 from tests.llm.test_language_model import PlainModel
 from tests.llm.test_near_duplicates import all_pairs_groups
@@ -90,6 +91,28 @@ def test_the_language_model_never_sees_the_held_out_texts(spark, corpus, texts):
         assert (row.n_tokens, row.n_known, row.base_score, row.score) == pytest.approx(plain.scores(texts[row.doc_id]))
 
 
+def test_the_remaining_lines_are_those_that_the_statement_leaves(spark, sample):
+    result = queries.deduplicated_lines(spark, sample)
+    assert not result.where("n_removed > 0").isEmpty()
+    assert_matches_sql(result, statement_for(queries.deduplicated_lines), sample)
+
+
+def test_the_mix_has_the_targets_of_plain_water_filling(spark, sample):
+    sizes = Counter()
+    for row in read_rows(sample, "documents"):
+        sizes[row["source"]] += len(words_of(row["text"]))
+    weights = {source: (5, 2, 1)[place % 3] for place, source in enumerate(sorted(sizes))}
+    targets, words, weight = {}, Fraction(sizes.total()), sum(weights.values())
+    for source in sorted(sizes, key=lambda source: sizes[source] / weights[source]):
+        targets[source] = min(3 * sizes[source], words * weights[source] / weight)
+        words, weight = words - targets[source], weight - weights[source]
+    mix = queries.source_mix(spark, sample).collect()
+    for source, target in targets.items():
+        own = [row for row in mix if row.source == source]
+        assert all((row.source_size, row.target) == pytest.approx((sizes[source], float(target))) for row in own)
+        assert abs(sum(row.taken for row in own) - target) <= max(row["size"] for row in own) / 2
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     clean, item = " ".join(map(str, range(200))), "Which river flows through the old capital?"
     # A made-up insult.
