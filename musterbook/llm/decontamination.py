@@ -10,17 +10,18 @@ by its own text, even if its id is null or repeated. Items that share an id coun
 """
 
 import unicodedata
+from collections.abc import Iterator
 from fractions import Fraction
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.llm.arrays import bounds_of
 from musterbook.llm.edit_matching import PatternIndex, code_points
-from musterbook.llm.sizing import SharedModel, lookup_table
+from musterbook.llm.sizing import SharedModel
 from musterbook.llm.texts import row_key, text_function
 from musterbook.operators.frames import union_all
 from musterbook.storage.scratch import materialize
@@ -55,9 +56,11 @@ def contamination_report(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1, min_chars: int = 20) -> DataFrame:
-    """The rows of `docs`, unchanged, that hold no item."""
-    leaks = lookup_table(_matches(docs, benchmark, error_rate, min_chars).select("row").distinct(), "leaks")
-    return docs.select(row_key().alias("row"), F.struct("*").alias("doc")).join(leaks, "row", "anti").select("doc.*")
+    """The rows of `docs`, unchanged, that hold no item. Each block of items is a filter, so nothing is shuffled."""
+    for block, matches in enumerate(_block_searches(benchmark, error_rate, min_chars)):
+        # Writing between the filters keeps a task from holding all blocks at once.
+        docs = (materialize(docs, "decontaminated") if block else docs).where(F.size(matches) == 0)
+    return docs
 
 
 class NormalForm:
@@ -86,24 +89,32 @@ class NormalForm:
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, error_rate: float, min_chars: int) -> DataFrame:
+    found = [docs.select(row_key().alias("row"), F.explode(F.array().cast(_MATCHES)).alias("match")).limit(0)]
+    for search in _block_searches(benchmark, error_rate, min_chars):
+        matches = docs.select(row_key().alias("row"), search.alias("matches"))
+        # With a plain explode Spark would infer a filter on the matches, and search every text a second time for it.
+        found.append(materialize(matches.select("row", F.explode_outer("matches").alias("match")).dropna(), "matches"))
+    return union_all(found)
+
+
+def _block_searches(benchmark: DataFrame, error_rate: float, min_chars: int) -> Iterator[Column]:
+    """For each block of the benchmark, a column with the matches of its items in `text`."""
     if not 0 <= error_rate < 1 or min_chars < 1:
         raise ValueError("error_rate must be at least 0 and below 1, and min_chars must be positive")
     normal_form = NormalForm()
     items = benchmark.select("item_id", "text").dropna()
     blocks = ceil((items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) / BLOCK_CHARS)
-    found = [docs.select(row_key().alias("row"), F.explode(F.array().cast(_MATCHES)).alias("match")).limit(0)]
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().collect()
         normal = [(item_id, normal_form(text)[0].strip()) for item_id, text in rows]
         if usable := [(item_id, text) for item_id, text in normal if len(text) >= min_chars]:
-            found.append(_block_matches(docs, usable, Fraction(str(error_rate)), normal_form))
-    return union_all(found)
+            yield _search(benchmark.sparkSession, usable, Fraction(str(error_rate)), normal_form)
 
 
-def _block_matches(docs: DataFrame, items: list[tuple[int, str]], rate: Fraction, normal_form: NormalForm) -> DataFrame:
+def _search(spark: SparkSession, items: list[tuple[int, str]], rate: Fraction, normal_form: NormalForm) -> Column:
     ids, patterns = zip(*items, strict=True)
     budgets = [int(len(pattern) * rate) for pattern in patterns]
-    shared = SharedModel(docs.sparkSession, (ids, PatternIndex(patterns, budgets)))
+    shared = SharedModel(spark, (ids, PatternIndex(patterns, budgets)))
 
     def kernel(texts: pa.Array) -> pa.Array:
         item_ids, index = shared.value
@@ -116,6 +127,4 @@ def _block_matches(docs: DataFrame, items: list[tuple[int, str]], rate: Fraction
             matches[row].append((item_ids[item], distance, *span))
         return pa.array(matches, pa.list_(_MATCH))
 
-    matches = docs.select(row_key().alias("row"), text_function(lambda: kernel, _MATCHES).alias("matches"))
-    # With a plain explode Spark would infer a filter on the matches, and search every text a second time for it.
-    return materialize(matches.select("row", F.explode_outer("matches").alias("match")).dropna(), "matches")
+    return text_function(lambda: kernel, _MATCHES)
