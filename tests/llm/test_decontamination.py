@@ -86,3 +86,12 @@ def test_an_empty_side_matches_nothing(spark):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     assert contamination_report(documents(spark, []), items).collect() == []
     assert_same_rows(contamination_report(documents(spark, [(1, QUESTION)]), items.limit(0)), [(1, False, 0, [])])
+
+
+def test_dropping_searches_each_text_once_and_shuffles_nothing(spark):
+    items = spark.createDataFrame(ITEMS, "item_id long, text string")
+    docs = documents(spark, [(1, QUESTION)])
+    plan = drop_contaminated(docs, items)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
+    assert drop_contaminated(docs, items.limit(0)).count() == 1
+    assert drop_contaminated(documents(spark, []), items).count() == 0
