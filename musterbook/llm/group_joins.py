@@ -2,7 +2,7 @@
 
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.llm.sizing import fits_broadcast
@@ -10,6 +10,8 @@ from musterbook.storage.scratch import materialize
 
 # A larger group is dealt to slices of about so many rows.
 SLICE_ROWS = 200_000
+# The same where each row receives a whole text.
+TEXT_SLICE_ROWS = 2_000
 # Slices grow with the input as far as it takes for fewer groups than this to have several.
 _MOST_HOT_GROUPS = 100_000
 
@@ -35,10 +37,33 @@ def salted_join(rows: DataFrame, groups: DataFrame, keys: list[str], spread_by:
         spread_by: A column of `rows` that varies within a group. Its hash picks the slice, so a retry picks the same.
         how: 'inner' or 'left'.
     """
+    slices = _slice_count(groups, SLICE_ROWS)
+    hot = F.broadcast(groups.where(slices > 1).select(*keys, slices.alias("slices")))
+    copied = groups.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return _dealt(rows, hot, keys, spread_by).join(copied, [*keys, "slice"], how).drop("slice")
+
+
+def join_texts(rows: DataFrame, texts: DataFrame, spread_by: str) -> DataFrame:
+    """Write narrow `rows` and join `texts` to them on `doc_id`, where very many of them may ask for one document.
+
+    Few rows are broadcast. Otherwise the texts are shuffled once, and the copies of one that is much in demand are
+    made by many tasks, among which the column `spread_by` picks as in `salted_join`.
+    """
+    rows, keys = materialize(rows, "requests"), ["doc_id"]
+    if fits_broadcast(rows):
+        return texts.join(F.broadcast(rows), keys)
+    demand = materialize(rows.groupBy(keys).agg(F.count("*").alias("size")), "demand")
+    slices = _slice_count(demand, TEXT_SLICE_ROWS)
+    hot = F.broadcast(demand.where(slices > 1).select(*keys, slices.alias("slices")))
+    copied = texts.join(hot, keys, "left").withColumn("slice", F.expr("explode(sequence(0L, coalesce(slices, 1) - 1))"))
+    return copied.drop("slices").join(_dealt(rows, hot, keys, spread_by), [*keys, "slice"]).drop("slice")
+
+
+def _slice_count(groups: DataFrame, slice_rows: int) -> Column:
     total = groups.agg(F.zeroifnull(F.sum("size"))).first()[0]
-    slices = F.ceil(F.col("size") / max(SLICE_ROWS, ceil(total / _MOST_HOT_GROUPS)))
-    hot = groups.where(slices > 1).select(*keys, slices.alias("slices"))
+    return F.ceil(F.col("size") / max(slice_rows, ceil(total / _MOST_HOT_GROUPS)))
+
+
+def _dealt(rows: DataFrame, hot: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
     own_slice = F.pmod(F.xxhash64(spread_by), F.coalesce("slices", F.lit(1)))
-    dealt = rows.join(F.broadcast(hot), keys, "left").withColumn("slice", own_slice).drop("slices")
-    copied = groups.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return dealt.join(copied, [*keys, "slice"], how).drop("slice")
+    return rows.join(hot, keys, "left").withColumn("slice", own_slice).drop("slices")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.llm.components import lowest_reachable
-from musterbook.llm.group_joins import join_groups
+from musterbook.llm.group_joins import join_groups, join_texts
 from musterbook.llm.minhash import band_buckets, bands_needed, shingle_sets, spanning_links
 from musterbook.llm.sizing import broadcast_if_small, lookup_table
 from musterbook.llm.texts import slices, text_function, whole_text
@@ -153,8 +153,9 @@ def _neighbourhoods(entries: DataFrame) -> DataFrame:
 
 def _anchored_seats(members: DataFrame) -> DataFrame:
     """A seat for every member in one cell of its neighbourhood, and for the anchor in all of them."""
-    cell = "explode(IF(doc_id = anchor, sequence(0L, cells - 1), array(pmod(xxhash64(doc_id), cells))))"
-    return members.selectExpr("doc_id", "scope", f"{cell} AS cell", "doc_id AS component", "true AS probes")
+    others = members.where("doc_id <> anchor").withColumn("cell", F.expr("pmod(xxhash64(doc_id), cells)"))
+    anchors = others.selectExpr("anchor AS doc_id", "scope", "cell").distinct()
+    return others.select(anchors.columns).union(anchors).selectExpr("*", "doc_id AS component", "true AS probes")
 
 
 def _tiled_seats(placed: DataFrame, entries: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -193,14 +194,14 @@ def _able_to_link(placed: DataFrame, texts: DataFrame, similarity: Similarity) -
 
     shingles = text_function(lambda: kernel, "array<long>").alias("shingles")
     sets = materialize(texts.join(placed, "doc_id").select("doc_id", "component", shingles), "sets")
-    held = sets.selectExpr("doc_id", "component", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
-    spread = held.groupBy("shingle").agg(F.expr("min(component) < max(component) AS is_shared"))
-    shared = materialize(spread.where("is_shared").select("shingle"), "shared-shingles")
+    held = sets.selectExpr("doc_id", "component", "bigint(size(shingles)) AS total", "explode(shingles) AS shingle")
+    in_several = F.expr("min(component) < max(component) AS shared")
+    spread = held.groupBy("shingle").agg(in_several, F.count("*").alias("size"))
     return (
-        held.join(shared, "shingle", "semi")
-        .groupBy("doc_id", "component", "size")
+        join_groups(held, spread.where("shared").drop("shared"), "shingle")
+        .groupBy("doc_id", "component", "total")
         .count()
-        .where(f"count * {similarity.fraction.denominator} >= size * {similarity.fraction.numerator}")
+        .where(f"count * {similarity.fraction.denominator} >= total * {similarity.fraction.numerator}")
         .select("doc_id", "component")
     )
 
@@ -231,5 +232,5 @@ def _confirmed_links(seats: DataFrame, texts: DataFrame, similarity: Similarity)
         links = spanning_links(np.concatenate(shingles), sizes, cell["component"].to_numpy(), probes, threshold)
         return pa.table({"source": links[:, 0], "target": links[:, 1]})
 
-    seated = texts.join(lookup_table(seats, "seats"), "doc_id").drop("doc_id")
+    seated = join_texts(seats, texts, spread_by="cell").drop("doc_id")
     return materialize(seated.groupBy("scope", "cell").applyInArrow(compare, "source long, target long"), "confirmed")

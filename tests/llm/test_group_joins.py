@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from musterbook.llm import group_joins
-from musterbook.llm.group_joins import salted_join
+from musterbook.llm import group_joins, sizing
+from musterbook.llm.group_joins import join_texts, salted_join
 from musterbook.storage.scratch import materialize
 from tests.compare import assert_same_rows
 
@@ -20,3 +20,15 @@ def test_a_third_of_all_rows_is_spread_without_adaptive_execution(spark, setting
     per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
     assert max(task["count"] for task in per_task) < 1_800
     assert salted_join(rows, groups.limit(0), ["key"], "id", how).count() == (9_000 if how == "left" else 0)
+
+
+def test_many_tasks_copy_a_text_that_a_third_of_all_rows_ask_for(spark, settings, monkeypatch):
+    monkeypatch.setattr(group_joins, "TEXT_SLICE_ROWS", 50)
+    monkeypatch.setattr(sizing, "BROADCAST_ROWS", -1)
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(9_000).selectExpr("IF(id % 3 = 0, 0, nullif(id, 7)) AS doc_id", "id AS cell")
+    texts = spark.range(8_000).selectExpr("IF(id = 2, 1, id) AS doc_id", "string(id) AS text")
+    joined = join_texts(rows, texts, "cell")
+    assert_same_rows(joined, texts.join(rows, "doc_id"))
+    per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    assert max(task["count"] for task in per_task) < 1_800

@@ -56,6 +56,7 @@ def test_groups_are_those_of_all_pairs_however_they_are_tiled(spark, rows, monke
 def test_one_row_of_each_group_stays_also_when_nothing_is_broadcast(spark, rows, monkeypatch):
     monkeypatch.setattr(sizing, "BROADCAST_ROWS", -1)
     monkeypatch.setattr(group_joins, "SLICE_ROWS", 2)
+    monkeypatch.setattr(group_joins, "TEXT_SLICE_ROWS", 2)
     docs = documents(spark, rows)
     kept_ids = {id_ for id_, _, _, kept in all_pairs_groups(rows, 5, Fraction(4, 5)) if kept}
     kept = drop_near_duplicates(docs)
