@@ -47,7 +47,7 @@ def test_the_digest_covers_the_secrets_found_by_form(spark, corpus, texts):
     ]
     for row in queries.secret_spans(spark, corpus).collect():
         spans = sorted(
-            (match.start(group), place, kind, match.end(group))
+            (match.start(), place, kind, match.end())
             for place, (kind, pattern, group, least) in enumerate(forms)
             for match in re.finditer(pattern, texts[row.doc_id])
             if len(match[group]) >= least
