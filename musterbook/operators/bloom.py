@@ -4,6 +4,7 @@ An id sets a few bits of one 64-bit word. Words are packed into rows of a small
 built in parallel, never passes through Python, and can be joined by shuffle if it outgrows a broadcast.
 """
 
+from collections.abc import Callable
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ _WORDS_PER_BLOCK = 64
 _BLOCK_BYTES = 8 * _WORDS_PER_BLOCK
 
 BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
+SIEVE_LIMIT_BYTES = 32 * 1024 * 1024
 
 
 def certainly_absent(
@@ -29,15 +31,8 @@ def certainly_absent(
     """
     members = members.select(column).dropna()
     distinct_ids = members.agg(F.approx_count_distinct(column)).first()[0]
-    blocks = max(1, ceil(distinct_ids / (_IDS_PER_WORD * _WORDS_PER_BLOCK)))
-
-    words = _hashed(members, column, blocks).groupBy("block", "slot").agg(F.expr("bit_or(mask) AS word"))
-    packed = (
-        words.groupBy("block")
-        .agg(F.expr("map_from_entries(collect_list(struct(slot, word))) AS used"))
-        .selectExpr("block", f"transform(sequence(0, {_WORDS_PER_BLOCK - 1}), slot -> used[slot]) AS words")
-    )
-    probes = _hashed(rows.dropna(subset=[column]), column, blocks)
+    blocks = _blocks_for(distinct_ids)
+    packed, probes = _packed(members, blocks), _hashed(rows.dropna(subset=[column]), [column], blocks)
     if blocks * _BLOCK_BYTES <= broadcast_limit:
         probed = probes.join(F.broadcast(packed), "block", "left")
     else:
@@ -45,13 +40,47 @@ def certainly_absent(
     return probed.where("(zeroifnull(words[slot]) & mask) <> mask").select(*rows.columns)
 
 
-def _hashed(rows: DataFrame, column: str, blocks: int) -> DataFrame:
+def sieve_for(members: DataFrame, limit: int = SIEVE_LIMIT_BYTES) -> Callable[[DataFrame], DataFrame]:
+    """A function that drops, without a shuffle, most rows that match none of `members` on all of its columns.
+
+    It never drops a row that matches, so it can precede an exact join and spare that the shuffle of wide rows.
+    The filter takes `limit` bytes at most; with more members than fit, it lets more rows through. In a session
+    that has broadcasts switched off it lets all through. `members` is read twice, so it should be written.
+    The rows must have its columns under the same names and types.
+    """
+    if members.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return lambda rows: rows
+    blocks = min(_blocks_for(members.count()), ceil(limit / _BLOCK_BYTES))
+    packed = F.broadcast(_packed(members, blocks))
+
+    def sift(rows: DataFrame) -> DataFrame:
+        probed = _hashed(rows, members.columns, blocks).join(packed, "block", "left")
+        return probed.where("(zeroifnull(words[slot]) & mask) = mask").select(*rows.columns)
+
+    return sift
+
+
+def _blocks_for(ids: int) -> int:
+    return max(1, ceil(ids / (_IDS_PER_WORD * _WORDS_PER_BLOCK)))
+
+
+def _packed(members: DataFrame, blocks: int) -> DataFrame:
+    words = _hashed(members, members.columns, blocks).groupBy("block", "slot").agg(F.expr("bit_or(mask) AS word"))
+    return (
+        words.groupBy("block")
+        .agg(F.expr("map_from_entries(collect_list(struct(slot, word))) AS used"))
+        .selectExpr("block", f"transform(sequence(0, {_WORDS_PER_BLOCK - 1}), slot -> used[slot]) AS words")
+    )
+
+
+def _hashed(rows: DataFrame, columns: list[str], blocks: int) -> DataFrame:
+    key = ", ".join(f"`{column}`" for column in columns)
     # Every six bits of the hash choose one bit of the word.
     mask = " | ".join(f"shiftleft(1L, int(shiftright(bits, {6 * step}) & 63))" for step in range(_BITS_PER_ID))
     return rows.selectExpr(
         "*",
-        f"pmod(xxhash64(1, `{column}`), {blocks * _WORDS_PER_BLOCK}) AS word_no",
-        f"xxhash64(2, `{column}`) AS bits",
+        f"pmod(xxhash64(1, {key}), {blocks * _WORDS_PER_BLOCK}) AS word_no",
+        f"xxhash64(2, {key}) AS bits",
     ).selectExpr(
         "*",
         f"word_no DIV {_WORDS_PER_BLOCK} AS block",

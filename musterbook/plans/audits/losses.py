@@ -1,14 +1,15 @@
 """What the loads skip, overwrite or change on their own, so that no loss goes unnoticed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.convert import CONVERTERS
 from musterbook.operators.frames import union_all
 from musterbook.operators.joins import skew_join
+from musterbook.operators.partitions import spread
 from musterbook.plans.audits.cells import cells
 from musterbook.plans.loading.parents import checked_parents, delivered_ids
-from musterbook.plans.loading.screening import FILE_NAME, entries_of, screen
+from musterbook.plans.loading.screening import FILE_NAME, entries_of, screen_batch
 from musterbook.schema import CHILD_TABLES, DATA_TABLES, OWNER, Field, table_named
 from musterbook.sources.feed import Scan
 from musterbook.sources.landed import LandedFeed
@@ -24,12 +25,16 @@ def rejected_rows(spark: SparkSession, path: str, quarantine_path: str | None =
     """
     feed = LandedFeed(spark, path)
     known = delivered_ids(feed, checked_parents(DATA_TABLES))
-    screened = materialize(screen(entries_of(feed.scans(DATA_TABLES)), known).drop("file_name"), "screened")
-    key = ["owner", "key_rest", "file_no", "snapshot_id"]
-    sound = screened.where("reason IS NULL")
-    duplicates = skew_join(sound, _repeated(sound, key), key, "semi", where="row_id < kept_row_id")
-    rejected = union_all([screened.where("reason IS NOT NULL"), duplicates]).selectExpr(
-        f"{FILE_NAME} AS file_name", "row_id", "snapshot_id", "coalesce(reason, 'duplicate') AS reason"
+    entries = entries_of(feed.scans(DATA_TABLES))
+    total = entries.total()
+    # A row that already has a reason competes with no other, so null keys and orphans never pile up in a task.
+    screened = screen_batch(entries, known, total).withColumn("apart", F.expr("IF(reason IS NULL, NULL, row_id)"))
+    key = ["owner", "key_rest", "file_no", "snapshot_id", "apart"]
+    rejected = (
+        spread(screened, total, *key)
+        .withColumn("kept_row_id", F.max("row_id").over(Window.partitionBy(*key)))
+        .where("reason IS NOT NULL OR row_id < kept_row_id")
+        .selectExpr(f"{FILE_NAME} AS file_name", "row_id", "snapshot_id", "coalesce(reason, 'duplicate') AS reason")
     )
     quarantined = feed.with_raw_values(materialize(rejected, "rejected"))
     return materialize(quarantined, "quarantine", quarantine_path).select(*rejected.columns)

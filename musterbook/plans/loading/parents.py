@@ -64,6 +64,27 @@ def flag_known(rows: DataFrame, known: DataFrame, column: str, parent_file: str,
     return joined.selectExpr("* EXCEPT (parent_file, known_since)", f"{in_time} AS {flag}")
 
 
+def late_ids(rows: DataFrame, known: DataFrame, column: str, parent_file: str) -> DataFrame:
+    """The ids that some row uses in `column` before they are known, with a null `known_since` if they never are.
+
+    They are written, so that Spark sees how few they are and can broadcast them where the known ids are too many.
+    """
+    used = rows.selectExpr(f"{column} AS id", f"{parent_file} AS parent_file", "snapshot_id")
+    first_uses = used.groupBy("id", "parent_file").agg(F.expr("min(snapshot_id) AS first_use"))
+    late = first_uses.join(known, ["id", "parent_file"], "left").where("known_since IS NULL OR known_since > first_use")
+    return materialize(late, "late-ids")
+
+
+def flag_not_late(rows: DataFrame, late: DataFrame, column: str, parent_file: str, flag: str) -> DataFrame:
+    """What `flag_known` gives, worked out from the rows' `late_ids` alone."""
+    ids = late.withColumnRenamed("id", column)
+    joined = skew_join(rows.selectExpr("*", f"{parent_file} AS parent_file"), ids, [column, "parent_file"], "left")
+    is_complete = f"{column} IS NOT NULL AND snapshot_id IS NOT NULL"
+    in_time = f"{is_complete} AND coalesce(known_since <= snapshot_id, first_use IS NULL)"
+    passes = f"parent_file IS NULL OR ({in_time}) AS {flag}"
+    return joined.selectExpr("* EXCEPT (parent_file, known_since, first_use)", passes)
+
+
 def ids_for(known: DataFrame, foreign_key: Field) -> DataFrame:
     """The ids that a foreign key may hold, under its own name, with `known_since`."""
     ids = known.where(f"parent_file = '{foreign_key.parent_file}'")

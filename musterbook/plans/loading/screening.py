@@ -6,7 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from musterbook.operators.frames import union_all
-from musterbook.plans.loading.parents import flag_known
+from musterbook.operators.partitions import is_large
+from musterbook.plans.loading.parents import flag_known, flag_not_late, late_ids
 from musterbook.schema import FILE_NAMES, Table
 from musterbook.sources.feed import Scan, stack
 
@@ -28,6 +29,10 @@ class Entries(NamedTuple):
     plain_children: DataFrame | None
     linking_children: DataFrame | None
 
+    def total(self) -> int:
+        """Count the rows of all parts."""
+        return union_all(part.select("file_no") for part in self if part is not None).count()
+
 
 def key_parts(table: Table) -> dict[str, str]:
     """Any table's key in one shape: `file_no`, its first column as `owner`, and the others as `key_rest`.
@@ -67,14 +72,34 @@ def screen(entries: Entries, known: DataFrame | None, check_owners: bool = True)
     repeat of its key takes an aggregation and is left to the caller, so this also works on streams. A caller
     that reduces the rows to one per datasheet can also spare the join for `check_owners` until it has.
     """
+    return _judged(entries, lambda rows, *reference: flag_known(rows, known, *reference), check_owners)
+
+
+def screen_batch(entries: Entries, known: DataFrame | None, total: int) -> DataFrame:
+    """`screen` for a batch of `total` rows. A large one is joined only with the ids that it uses too early.
+
+    Finding those takes a pass over the id columns. While they fit a broadcast, no row is shuffled or sorted.
+    """
+    if known is None or not is_large(total):
+        return screen(entries, known)
+    users = {"target": [entries.linking_children], "owner": [entries.linking_children, entries.plain_children]}
+
+    def check(rows: DataFrame, column: str, parent_file: str, flag: str) -> DataFrame:
+        late = late_ids(union_all(users[column]), known, column, parent_file)
+        return flag_not_late(rows, late, column, parent_file, flag)
+
+    return _judged(entries, check, check_owners=True)
+
+
+def _judged(entries: Entries, check: Callable[[DataFrame, str, str, str], DataFrame], check_owners: bool) -> DataFrame:
     children, judged = [], []
     if entries.linking_children is not None:
-        linking = flag_known(entries.linking_children, known, "target", "target_file", "target_known")
+        linking = check(entries.linking_children, "target", "target_file", "target_known")
         children.append(linking.drop("target", "target_file"))
     if entries.plain_children is not None:
         children.append(entries.plain_children.selectExpr("*", "true AS target_known"))
     if children and check_owners:
-        judged.append(flag_known(union_all(children), known, "owner", "'Datasheets.csv'", "owner_known"))
+        judged.append(check(union_all(children), "owner", "'Datasheets.csv'", "owner_known"))
     elif children:
         judged.append(union_all(children).selectExpr("*", "true AS owner_known"))
     if entries.parents is not None:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.convert import convert_fields, to_timestamp
+from musterbook.operators.bloom import sieve_for
 from musterbook.operators.frames import union_all
 from musterbook.schema import LINK_TABLES, RULE_TABLES, VERSION_HISTORY, Table, table_named
 from musterbook.sources.feed import Feed, Scan
@@ -94,13 +95,19 @@ class LandedFeed(Feed):
         return rows if self._snapshot_ids is None else rows.where(F.col("snapshot_id").isin(self._snapshot_ids))
 
     def with_raw_values(self, chosen: DataFrame) -> DataFrame:
-        """Add the map `raw_values`, all fields as delivered, to rows that name a `file_name` and `row_id`."""
+        """Add the map `raw_values`, all fields as delivered, to rows that name a `file_name` and `row_id`.
+
+        The other landed rows are sifted out where they lie, so that their texts are not shuffled.
+        """
+        sift = sieve_for(chosen.selectExpr("file_name", "bigint(row_id) AS row_id"))
 
         def fetch(name: str, held: Sequence[Table]) -> DataFrame:
             wanted = chosen.where(F.col("file_name").isin([table.file_name for table in held]))
             columns = _delivered_columns(name)
             entries = ", ".join(f"'{column}', `{column}`" for column in columns)
-            joined = self.landed(name).select("row_id", *columns).join(wanted, "row_id")
+            file_name = F.col("file_name") if len(held) > 1 else F.lit(held[0].file_name)
+            candidates = sift(self.landed(name).select(file_name.alias("file_name"), "row_id", *columns))
+            joined = candidates.drop("file_name").join(wanted, "row_id")
             return joined.selectExpr(*chosen.columns, f"map({entries}) AS raw_values")
 
         return union_all(fetch(name, held) for name, held in LANDED_TABLES.items() if VERSION_HISTORY not in held)
