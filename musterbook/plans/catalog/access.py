@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from musterbook.operators.joins import skew_join
 from musterbook.operators.merge import keep_last
-from musterbook.plans.loading.merging import merged
+from musterbook.operators.partitions import spread
+from musterbook.plans.loading.merging import DELIVERY_ORDER, merged
 from musterbook.plans.loading.parents import checked_parents, delivered_ids, flag_known
-from musterbook.plans.loading.screening import FILE_NAME, entries_of, screen
+from musterbook.plans.loading.screening import FILE_NAME, Entries, entries_of, screen
 from musterbook.schema import CHILD_TABLES, TABLES, Table, table_named
 from musterbook.sources.feed import Feed, scan_of, stack
 from musterbook.sources.landed import LandedFeed
@@ -65,7 +66,7 @@ class Replay:
     def stacked(self, tables: Sequence[Table], columns: Columns) -> DataFrame:
         """`file_name` and `columns` for the rows of several tables, from one shared merge instead of one each."""
         delivery, names = ["owner", "file_no", "snapshot_id"], list(columns(tables[0]))
-        screened = screen(entries_of(self._feed.scans(tables), columns), self._known_ids(tables))
+        screened = screen(_latest(entries_of(self._feed.scans(tables), columns)), self._known_ids(tables))
         entries = screened.select(*delivery, "key_rest", "reason", "row_id", *names)
         last_rows = materialize(keep_last(entries, [*delivery, "key_rest", "reason"], ["row_id"]), "entries")
         last_mentions = last_rows.groupBy("owner", "file_no").agg(F.expr("max(snapshot_id) AS snapshot_id"))
@@ -84,6 +85,20 @@ class Replay:
         return self._known.get(parents)
 
 
+def _latest(entries: Entries) -> Entries:
+    """The last entry of each key and target, found in tasks of bounded size, without its `file_name`.
+
+    A parent that is known stays known, so an earlier entry is never stored where the last one is not.
+    """
+
+    def reduced(part: DataFrame) -> DataFrame:
+        key = [name for name in ("owner", "key_rest", "file_no", "target", "target_file") if name in part.columns]
+        rows = spread(part.drop("file_name"), part.count(), *key)
+        return keep_last(rows, key, DELIVERY_ORDER)
+
+    return Entries(*(None if part is None else reduced(part) for part in entries))
+
+
 def open_catalog(spark: SparkSession, path: str) -> Catalog:
     """The newest commit if `path` is a store; else the tables that all landed snapshots there add up to."""
     commit = Store(spark, path).current()

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrameWriter
 from musterbook.operators import partitions
 from musterbook.operators.bloom import sieve_for
 from musterbook.plans.audits.losses import rejected_rows
+from musterbook.plans.catalog.integrity import stored_violations
 from musterbook.statements import statement_for
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.row_by_row import RowByRowStore, landed_snapshots
 from tests.test_plans import plan_of
 
 
@@ -55,3 +57,12 @@ def test_a_sieve_keeps_every_member_however_small_it_is(spark):
 def test_rejected_rows_shuffles_the_keys_once_and_sifts_the_texts(spark, messy, plans):
     assert_matches_sql(rejected_rows(spark, messy), statement_for(rejected_rows), messy)
     assert most_tasks_by_key(plans) > 8 and sifts(plans, "description")
+
+
+def test_stored_violations_merges_in_tasks_of_bounded_size(spark, messy, plans):
+    expected = RowByRowStore()
+    for snapshot_id, snapshot in landed_snapshots(messy, unlogged=True).items():
+        expected.apply(snapshot_id, snapshot)
+    violations = [(*place, count) for place, count in expected.violations().items()]
+    assert_same_rows(stored_violations(spark, messy), violations)
+    assert most_tasks_by_key(plans) > 8
