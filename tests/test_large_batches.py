@@ -9,9 +9,13 @@ from musterbook.operators import partitions
 from musterbook.operators.bloom import sieve_for
 from musterbook.plans.audits.losses import rejected_rows
 from musterbook.plans.catalog.integrity import stored_violations
+from musterbook.plans.importing.importer import import_feed
+from musterbook.sources.landed import LandedFeed
 from musterbook.statements import statement_for
+from musterbook.storage.store import Store
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.row_by_row import RowByRowStore, landed_snapshots
+from tests.test_imports import assert_same_store
 from tests.test_plans import plan_of
 
 
@@ -66,3 +70,12 @@ def test_stored_violations_merges_in_tasks_of_bounded_size(spark, messy, plans):
     violations = [(*place, count) for place, count in expected.violations().items()]
     assert_same_rows(stored_violations(spark, messy), violations)
     assert most_tasks_by_key(plans) > 8
+
+
+def test_an_import_sifts_out_superseded_child_rows(spark, messy, plans):
+    store, feed, expected = Store(spark), LandedFeed(spark, messy), RowByRowStore()
+    expected.import_all(landed_snapshots(messy))
+    import_feed(store, feed.only([1]))
+    import_feed(store, feed)
+    assert_same_store(store.current(), expected)
+    assert sifts(plans, "bs_ws")
