@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook.operators.frames import literal_rows, union_all
-from musterbook.plans.loading.screening import entries_of, key_parts, screen
+from musterbook.operators.partitions import spread
+from musterbook.plans.loading.screening import Entries, entries_of, key_parts, screen_batch
 from musterbook.schema import FILE_NAMES, Table
 from musterbook.sources.feed import Feed, Loss, scan_of, stack
 from musterbook.storage.store import Commit
@@ -35,7 +36,8 @@ _COUNTS = {"rows_read": "sum(copies)", **VIOLATIONS, "rows_loaded": "count_if(re
 
 def count_rows(feed: Feed, snapshot_ids: Collection[int], tables: Sequence[Table], known: DataFrame | None) -> Report:
     """The processed and skipped rows of some files in each of the feed's `snapshot_ids`."""
-    totals = _count(_copies_per_key(feed, tables, known), "snapshot_id", "file_no")
+    entries = entries_of(feed.scans(tables))
+    totals = _count(_copies_per_key(entries, known, entries.total()), "snapshot_id", "file_no")
     return _lines(feed, totals, sorted(snapshot_ids), tables)
 
 
@@ -49,14 +51,17 @@ def balance_tables(
     """
     held = [scan_of(before.read(table.name), table) for table in tables if before and before.holds(table.name)]
     stored_keys = stack(held, key_parts).selectExpr("*", "1 AS copies") if held else None
+    entries = entries_of(feed.scans(tables))
+    delivered, stored = entries.total(), stored_keys.count() if held else 0
     # Stored rows count as a first delivery, with a null snapshot.
     per_owner = _count(
-        union_all([_copies_per_key(feed, tables, known), stored_keys]), "file_no", "owner", "snapshot_id"
+        union_all([_copies_per_key(entries, known, delivered), stored_keys]), "file_no", "owner", "snapshot_id"
     )
     # A delivery displaces what the one before it loaded. An owner has one row per snapshot here at most.
-    deliveries = Window.partitionBy("file_no", "owner", F.expr("unknown_datasheets = 0")).orderBy("snapshot_id")
+    deliveries = Window.partitionBy("owner", "file_no", F.expr("unknown_datasheets = 0")).orderBy("snapshot_id")
     totals = (
-        per_owner.withColumn("displaced", F.lag("rows_loaded", default=0).over(deliveries))
+        spread(per_owner, delivered + stored, "file_no", "owner")
+        .withColumn("displaced", F.lag("rows_loaded", default=0).over(deliveries))
         .groupBy("snapshot_id", "file_no")
         .agg(*[F.expr(f"sum({count}) AS {count}") for count in (*_COUNTS, "displaced")])
     )
@@ -71,9 +76,10 @@ def balance_tables(
     return report
 
 
-def _copies_per_key(feed: Feed, tables: Sequence[Table], known: DataFrame | None) -> DataFrame:
-    screened = screen(entries_of(feed.scans(tables)), known)
-    return screened.groupBy("file_no", "snapshot_id", "owner", "key_rest", "reason").agg(F.expr("count(*) AS copies"))
+def _copies_per_key(entries: Entries, known: DataFrame | None, total: int) -> DataFrame:
+    key = ["file_no", "snapshot_id", "owner", "key_rest", "reason"]
+    screened = spread(screen_batch(entries, known, total), total, *key)
+    return screened.groupBy(*key).agg(F.expr("count(*) AS copies"))
 
 
 def _count(keys: DataFrame, *per: str) -> DataFrame:

@@ -10,6 +10,7 @@ from musterbook.operators.bloom import sieve_for
 from musterbook.plans.audits.losses import rejected_rows
 from musterbook.plans.catalog.integrity import stored_violations
 from musterbook.plans.importing.importer import import_feed
+from musterbook.plans.importing.landed_imports import import_snapshots
 from musterbook.sources.landed import LandedFeed
 from musterbook.statements import statement_for
 from musterbook.storage.store import Store
@@ -79,3 +80,8 @@ def test_an_import_sifts_out_superseded_child_rows(spark, messy, plans):
     import_feed(store, feed)
     assert_same_store(store.current(), expected)
     assert sifts(plans, "bs_ws")
+
+
+def test_the_load_report_counts_in_tasks_of_bounded_size(spark, messy, plans):
+    assert_matches_sql(import_snapshots(spark, messy), statement_for(import_snapshots), messy)
+    assert most_tasks_by_key(plans) > 8
