@@ -10,7 +10,7 @@ from musterbook.operators.joins import skew_join
 from musterbook.operators.merge import keep_last
 from musterbook.operators.partitions import spread
 from musterbook.plans.loading.merging import DELIVERY_ORDER, merged
-from musterbook.plans.loading.parents import checked_parents, delivered_ids, flag_known
+from musterbook.plans.loading.parents import checked_parents, delivered_ids, flag_known, prepared_ids
 from musterbook.plans.loading.screening import FILE_NAME, Entries, entries_of, screen
 from musterbook.schema import CHILD_TABLES, TABLES, Table, table_named
 from musterbook.sources.feed import Feed, scan_of, stack
@@ -50,9 +50,12 @@ class Replay:
 
     def row_counts(self) -> DataFrame:
         """The `row_count` of each `file_name` that has rows. A first key keeps what its last snapshot loaded."""
-        known = self._known_ids(TABLES)
+        known = prepared_ids(self._feed, TABLES)
+        parents, plain_children, linking_children = entries_of(self._feed.scans(TABLES))
+        # Until the owners are checked, rows without a target are all judged alike and can share a shuffle.
+        entries = Entries(None, parents.unionByName(plain_children), linking_children)
         last_deliveries = (
-            screen(entries_of(self._feed.scans(TABLES)), known, check_owners=False)
+            screen(_latest(entries, keys_only=True), known, check_owners=False)
             .groupBy("file_no", "owner", "snapshot_id")
             .agg(F.expr("count(DISTINCT IF(reason IS NULL, key_rest, NULL)) AS loaded"))
             .groupBy("file_no", "owner")
@@ -85,15 +88,18 @@ class Replay:
         return self._known.get(parents)
 
 
-def _latest(entries: Entries) -> Entries:
+def _latest(entries: Entries, keys_only: bool = False) -> Entries:
     """The last entry of each key and target, found in tasks of bounded size, without its `file_name`.
 
     A parent that is known stays known, so an earlier entry is never stored where the last one is not.
+    With `keys_only` an entry keeps nothing else but its `snapshot_id`, which spares a sort.
     """
 
     def reduced(part: DataFrame) -> DataFrame:
         key = [name for name in ("owner", "key_rest", "file_no", "target", "target_file") if name in part.columns]
         rows = spread(part.drop("file_name"), part.count(), *key)
+        if keys_only:
+            return rows.groupBy(*key).agg(F.expr("max(snapshot_id) AS snapshot_id"))
         return keep_last(rows, key, DELIVERY_ORDER)
 
     return Entries(*(None if part is None else reduced(part) for part in entries))

@@ -9,6 +9,7 @@ from musterbook.operators import partitions
 from musterbook.operators.bloom import sieve_for
 from musterbook.plans.audits.losses import rejected_rows
 from musterbook.plans.catalog.integrity import stored_violations
+from musterbook.plans.catalog.statistics import table_row_counts
 from musterbook.plans.importing.importer import import_feed
 from musterbook.plans.importing.landed_imports import import_snapshots
 from musterbook.sources.landed import LandedFeed
@@ -85,3 +86,9 @@ def test_an_import_sifts_out_superseded_child_rows(spark, messy, plans):
 def test_the_load_report_counts_in_tasks_of_bounded_size(spark, messy, plans):
     assert_matches_sql(import_snapshots(spark, messy), statement_for(import_snapshots), messy)
     assert most_tasks_by_key(plans) > 8
+
+
+def test_table_rows_are_counted_in_tasks_of_bounded_size(spark, messy, plans):
+    counts = table_row_counts(spark, messy)
+    assert most_tasks_by_key([plan_of(counts)]) > 8
+    assert_matches_sql(counts, statement_for(table_row_counts), messy)
