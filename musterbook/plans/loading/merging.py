@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.operators.bloom import sieve_for
+from musterbook.operators.frames import union_all
 from musterbook.operators.joins import skew_join
 from musterbook.operators.merge import UNSENT, keep_last, replace_groups, upsert
 from musterbook.operators.partitions import is_large
@@ -39,6 +40,8 @@ def merge_into(
         keys = mentions.select(OWNER)
         if len(sizes) > 1:
             rows = sieve_for(mentions)(rows)
+    elif is_large(sum(sizes)) and len(sizes) > 1 and UNSENT not in rows.columns:
+        rows = _deciding_rows(table, rows)
 
     def change(stored: DataFrame | None) -> DataFrame:
         return stamp_new_rows(merged(table, rows, known, stored, mentions), draft)
@@ -50,6 +53,14 @@ def merge_into(
         draft.append(table.name, change(None))
 
 
+def _deciding_rows(table: Table, rows: DataFrame) -> DataFrame:
+    """Fewer rows that upsert alike: those of each id's last snapshot, and a bare key for its first."""
+    ends = [F.expr("min(snapshot_id) AS first_in"), F.expr("max(snapshot_id) AS snapshot_id")]
+    spans = materialize(rows.groupBy(*table.key).agg(*ends), "spans")
+    firsts = spans.where("first_in < snapshot_id").selectExpr(*table.key, "first_in AS snapshot_id")
+    return union_all([sieve_for(spans.drop("first_in"))(rows), firsts])
+
+
 def stamp_new_rows(rows: DataFrame, draft: Draft) -> DataFrame:
     """Fill in `date_imported` where a row has none yet."""
     return rows.withColumn("date_imported", F.coalesce("date_imported", draft.stamp))
