@@ -11,8 +11,10 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one. The constants are those of the SplitMix64 finaliser."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    values ^= values >> 27
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> 31
+    return values
 
 
 def extend_hash(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -37,6 +39,27 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return hashes
 
 
+def sorting_order(keys: np.ndarray) -> np.ndarray:
+    """A stable `argsort` of unsigned 64-bit keys, quick if different keys mostly differ in their high bits.
+
+    Numpy sorts values several times faster than it sorts positions, so each position rides in its key's low bits.
+    """
+    bits = len(keys).bit_length()
+    low = np.uint64((1 << bits) - 1)
+    packed = keys << np.uint64(64 - int(keys.max(initial=1)).bit_length())
+    packed &= ~low
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    order = (packed & low).view(np.int64)
+    ordered = keys[order]
+    # Keys that differ only in the bits given up lie together, but perhaps out of order.
+    mixed = np.unique(packed[np.flatnonzero(ordered[1:] < ordered[:-1])] & ~low)
+    starts = np.searchsorted(packed, mixed)
+    places = ranges(starts, np.searchsorted(packed, mixed | low, "right") - starts)
+    order[places] = order[places[np.argsort(ordered[places], kind="stable")]]
+    return order
+
+
 def narrowest(values: np.ndarray) -> np.ndarray:
     """Non-negative integers in the smallest unsigned type that holds them."""
     return values.astype(np.min_scalar_type(int(values.max(initial=0))), copy=False)

@@ -19,7 +19,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from musterbook.llm.arrays import bounds_of, extend_hash, narrowest, run_starts
+from musterbook.llm.arrays import bounds_of, extend_hash, narrowest, run_starts, sorting_order
 from musterbook.llm.shared_files import map_file, put
 
 _BUCKET_SIZE = 16
@@ -52,7 +52,7 @@ class HashArrays:
         """Store a shard, given its distinct hashes and a column for each value. Even an empty one must be stored."""
         count = len(hashes) // _BUCKET_SIZE + 1
         buckets = _buckets(hashes, self._shards, count)
-        order = np.argsort(hashes if whole_hashes else buckets.view(np.uint64) << 32 | hashes & _LOW_HALF)
+        order = sorting_order(hashes if whole_hashes else buckets.view(np.uint64) << 32 | hashes & _LOW_HALF)
         row_hashes = reduce(extend_hash, values[1:], values[0].astype(np.uint64))
         distinct = np.sort(row_hashes)
         distinct = distinct[run_starts(distinct)]

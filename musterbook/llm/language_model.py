@@ -104,14 +104,19 @@ def _scorer(model: LanguageModel) -> Kernel:
     def kernel(texts: pa.Array) -> pa.Array:
         numbers, seen, n_tokens = numbered_tokens(texts, vocabulary)
         sequence, positions = padded(numbers, n_tokens, order)
-        probabilities, followers = np.full(len(positions), 1 / outcomes), empty_context
-        hashes = np.zeros(len(sequence), np.uint64)
-        for level, table in zip(levels, tables, strict=True):
+        # Words recur far more than longer n-grams do, so all that depends on one alone is worked out once.
+        words = pa.array(sequence).dictionary_encode()
+        which = words.indices.to_numpy().astype(np.intp)
+        hashes = extend_hash(np.zeros(len(words.dictionary), np.uint64), words.dictionary.to_numpy())
+        found, discounts = tables[0].look_up(hashes), levels[0].discounts
+        probabilities = _interpolated(found[0], _masses(empty_context, discounts), discounts, 1 / outcomes)
+        probabilities, contexts, hashes = probabilities[which[positions]], which[positions - 1], hashes[which]
+        for level, table in zip(levels[1:], tables[1:], strict=True):
             # The n-gram that ends at a token is the context of the next longer one at the following token.
+            masses = [mass[contexts] for mass in _masses(found[1:], level.discounts)]
             hashes = extend_hash(np.roll(hashes, 1), sequence)
-            found = table.look_up(hashes)
-            probabilities = _interpolated(found[0, positions], followers, level.discounts, probabilities)
-            followers = found[1:, positions - 1]
+            found, contexts = table.look_up(hashes), positions - 1
+            probabilities = _interpolated(found[0][positions], masses, level.discounts, probabilities)
         base = (seen + _PSEUDOCOUNT) / (model.train_tokens + _PSEUDOCOUNT * outcomes)
         per_token = [(seen > 0).astype(np.int64), np.log10(base), np.log10(probabilities)]
         sums = [np.add.reduceat(values, bounds_of(n_tokens)[:-1]) for values in per_token]
@@ -120,10 +125,16 @@ def _scorer(model: LanguageModel) -> Kernel:
     return kernel
 
 
-def _interpolated(counts: np.ndarray, followers: np.ndarray, discounts: np.ndarray, lower: np.ndarray) -> np.ndarray:
+def _masses(followers: np.ndarray, discounts: np.ndarray) -> list[np.ndarray]:
+    """For each context, the sum of its followers' counts, and how much of that the discounts free."""
+    once, twice, more, sum_of_more = followers.astype(np.float64, order="C")
+    return [once + 2 * twice + sum_of_more, discounts[1] * once + discounts[2] * twice + discounts[3] * more]
+
+
+def _interpolated(
+    counts: np.ndarray, masses: list[np.ndarray], discounts: np.ndarray, lower: np.ndarray | float
+) -> np.ndarray:
     """Discounted counts plus the discounted mass spread as the lower order spreads it; that alone in a new context."""
-    once, twice, more, sum_of_more = followers.astype(np.float64)
-    total = once + 2 * twice + sum_of_more
-    freed = discounts[1] * once + discounts[2] * twice + discounts[3] * more
+    total, freed = masses
     kept = counts - discounts[np.minimum(counts, 3)]
     return np.where(total > 0, (kept + freed * lower) / np.maximum(total, 1), lower)

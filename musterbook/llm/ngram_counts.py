@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from musterbook.llm.arrays import bounds_of, extend_hash, narrowest, ranges, run_starts
+from musterbook.llm.arrays import bounds_of, extend_hash, narrowest, ranges, run_starts, sorting_order
 from musterbook.llm.hash_arrays import HashArrays, by_shard
 from musterbook.llm.planes import compress_planes, expand_planes
 from musterbook.llm.texts import hashed_words, limit_batches, slices, whole_text
@@ -81,7 +81,7 @@ class _Sums:
         """One row per key, and the keys' hashes. Rows for sending go by their first word, which then packs small."""
         hashes = self.hashes()
         by_word = for_sending and self.keys[0].itemsize < 8
-        order = np.argsort(self.keys[0].astype(np.uint64) << 32 | hashes >> 32 if by_word else hashes)
+        order = sorting_order(self.keys[0].astype(np.uint64) << 32 | hashes >> 32 if by_word else hashes)
         starts = run_starts(hashes := hashes[order])
         values = [narrowest(np.add.reduceat(column[order], starts, dtype=np.uint64)) for column in self.values]
         first = order[starts]
