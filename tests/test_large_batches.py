@@ -12,11 +12,13 @@ from musterbook.plans.catalog.integrity import stored_violations
 from musterbook.plans.catalog.statistics import table_row_counts
 from musterbook.plans.importing.importer import import_feed
 from musterbook.plans.importing.landed_imports import import_snapshots
+from musterbook.plans.loading.screening import Entries
 from musterbook.plans.maintenance.backup import backup_and_restore_store
 from musterbook.sources.landed import LandedFeed
 from musterbook.statements import statement_for
 from musterbook.storage.store import Store
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.landing import Landing
 from tests.row_by_row import RowByRowStore, landed_snapshots
 from tests.test_imports import assert_same_store, text_rows
 from tests.test_plans import plan_of
@@ -98,3 +100,10 @@ def test_table_rows_are_counted_in_tasks_of_bounded_size(spark, messy, plans):
 def test_a_restored_store_is_whole_when_superseded_parent_rows_were_sifted_out(spark, messy, plans):
     assert_same_rows(backup_and_restore_store(spark, messy), text_rows(landed_snapshots(messy)))
     assert sifts(plans, "loadout")
+
+
+def test_an_import_counts_its_batch_only_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Entries, "total", lambda entries: pytest.fail("the report counted the batch again"))
+    landing = Landing().snapshot(1, "2025-01-01 00:00:00").add("Factions", 1, id="A", name="a").write(tmp_path)
+    report = import_feed(Store(spark), LandedFeed(spark, landing)).report
+    assert sum(line["rows_loaded"] for line in report) == 2
