@@ -38,7 +38,7 @@ def plans(spark, monkeypatch) -> list[str]:
         seen.append(plan_of(frame))
         return collect(frame)
 
-    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 60)
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 15)
     monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
     monkeypatch.setattr(frame_class, "collect", recording_collect)
     return seen
