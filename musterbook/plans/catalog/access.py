@@ -10,7 +10,7 @@ from musterbook.operators.joins import skew_join
 from musterbook.operators.merge import keep_last
 from musterbook.operators.partitions import spread
 from musterbook.plans.loading.merging import DELIVERY_ORDER, merged
-from musterbook.plans.loading.parents import checked_parents, delivered_ids, flag_known, prepared_ids
+from musterbook.plans.loading.parents import checked_parents, delivered_ids, flag_known
 from musterbook.plans.loading.screening import FILE_NAME, Entries, entries_of, screen
 from musterbook.schema import CHILD_TABLES, TABLES, Table, table_named
 from musterbook.sources.feed import Feed, scan_of, stack
@@ -50,7 +50,7 @@ class Replay:
 
     def row_counts(self) -> DataFrame:
         """The `row_count` of each `file_name` that has rows. A first key keeps what its last snapshot loaded."""
-        known = prepared_ids(self._feed, TABLES)
+        known = materialize(self._known_ids(TABLES), "known")
         parents, plain_children, linking_children = entries_of(self._feed.scans(TABLES))
         # Until the owners are checked, rows without a target are all judged alike and can share a shuffle.
         entries = Entries(None, parents.unionByName(plain_children), linking_children)
