@@ -1,11 +1,21 @@
 """Small numpy idioms that the operators share inside their tasks."""
 
+from collections.abc import Callable
+
 import numpy as np
 import xxhash
 
 # Longer spans are hashed one by one, which is then quicker than another pass over an array.
 _SHORT_SPAN_BYTES = 32
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_BLOCK_ROWS = 1 << 14
+
+
+def blockwise(function: Callable[..., np.ndarray], *columns: np.ndarray) -> np.ndarray:
+    """A row-wise `function` of columns, or stacks of them, in blocks so short that its temporaries stay in cache."""
+    starts = range(0, columns[0].shape[-1] or 1, _BLOCK_ROWS)
+    blocks = [function(*(column[..., at : at + _BLOCK_ROWS] for column in columns)) for at in starts]
+    return np.concatenate(blocks, axis=-1)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -40,7 +50,12 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 
 
 def sorting_order(keys: np.ndarray) -> np.ndarray:
-    """A stable `argsort` of unsigned 64-bit keys, quick if different keys mostly differ in their high bits.
+    """A stable `argsort` of unsigned 64-bit keys, quick if different keys mostly differ in their high bits."""
+    return sorted_with_order(keys)[1]
+
+
+def sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in ascending order, and their `sorting_order`.
 
     Numpy sorts values several times faster than it sorts positions, so each position rides in its key's low bits.
     """
@@ -51,13 +66,14 @@ def sorting_order(keys: np.ndarray) -> np.ndarray:
     packed |= np.arange(len(keys), dtype=np.uint64)
     packed.sort()
     order = (packed & low).view(np.int64)
-    ordered = keys[order]
+    ordered = keys.take(order)
     # Keys that differ only in the bits given up lie together, but perhaps out of order.
     mixed = np.unique(packed[np.flatnonzero(ordered[1:] < ordered[:-1])] & ~low)
     starts = np.searchsorted(packed, mixed)
     places = ranges(starts, np.searchsorted(packed, mixed | low, "right") - starts)
-    order[places] = order[places[np.argsort(ordered[places], kind="stable")]]
-    return order
+    sources = places[np.argsort(ordered[places], kind="stable")]
+    ordered[places], order[places] = ordered[sources], order[sources]
+    return ordered, order
 
 
 def narrowest(values: np.ndarray) -> np.ndarray:

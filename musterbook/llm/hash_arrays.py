@@ -4,7 +4,7 @@ The high half of a hash picks a shard and, within it, a bucket of about `_BUCKET
 Arrow file with four arrays:
 
     directory     where each bucket begins
-    fingerprints  the low half of each hash, or all of it, sorted within its bucket
+    fingerprints  the low half of each hash, or all of it, in the order of the whole hashes
     row_numbers   for each entry, the number of its row of values
     rows          the distinct rows, of which counts have few
 
@@ -15,30 +15,64 @@ of `_BUCKET_SIZE / 2**32`.
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from musterbook.llm.arrays import bounds_of, extend_hash, narrowest, run_starts, sorting_order
+from musterbook.llm.arrays import (
+    blockwise,
+    bounds_of,
+    extend_hash,
+    narrowest,
+    ranges,
+    run_starts,
+    sorted_with_order,
+    sorting_order,
+)
 from musterbook.llm.shared_files import map_file, put
 
 _BUCKET_SIZE = 16
+# Numpy fetches so many neighbouring fingerprints about as fast as one. A search begins with two such groups.
+_GROUP = 4
+_WINDOW = 2 * _GROUP
 # A process may hold only so many mappings. The shards of a larger map take turns in the last place.
 _MAPPED_FILES = 8192
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
+def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each hash. A larger hash never has a lower one."""
+    return ((hashes >> 32) * np.uint64(shards)) >> 32
+
+
 def by_shard(hashes: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard that any of the hashes belongs to, with their positions in ascending order."""
-    numbers = narrowest(((hashes >> 32) * np.uint64(shards)) >> 32)
+    numbers = blockwise(lambda own: narrowest(shard_of(own, shards)), hashes)
     order = np.argsort(numbers, kind="stable")
-    for start, end in pairwise([*run_starts(numbers[order]), len(order)]):
+    for start, end in pairwise([*run_starts(numbers.take(order)), len(order)]):
         yield int(numbers[order[start]]), order[start:end]
 
 
-def _buckets(hashes: np.ndarray, shards: int, buckets: int) -> np.ndarray:
-    within_shard = ((hashes >> 32) * np.uint64(shards)) & _LOW_HALF
-    return ((within_shard * np.uint64(buckets)) >> 32).view(np.int64)
+def shard_runs(hashes: np.ndarray, shards: int) -> list[tuple[int, slice]]:
+    """`by_shard` for hashes that already lie in the order of their shards."""
+    return [(shard, slice(int(own[0]), int(own[-1]) + 1)) for shard, own in by_shard(hashes, shards)]
+
+
+def _buckets(hashes: np.ndarray, shards: int, buckets: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of each hash, and how far into that bucket's range it lies, as a share of 2**32."""
+    places = (((hashes >> 32) * np.uint64(shards)) & _LOW_HALF) * np.uint64(buckets)
+    return (places >> 32).view(np.int64), (places & _LOW_HALF).view(np.int64)
+
+
+class _Shard(NamedTuple):
+    """A mapped file. `groups` views the fingerprints as rows of `_GROUP`, without those left over."""
+
+    directory: np.ndarray
+    fingerprints: np.ndarray
+    groups: np.ndarray
+    row_numbers: np.ndarray
+    rows: np.ndarray
 
 
 class HashArrays:
@@ -46,13 +80,13 @@ class HashArrays:
 
     def __init__(self, folder: str, shards: int, width: int):
         self._folder, self._shards, self._width = folder, shards, width
-        self._mapped: dict[int, list[np.ndarray]] = {}
+        self._mapped: dict[int, _Shard] = {}
 
     def write_shard(self, shard: int, hashes: np.ndarray, values: Sequence[np.ndarray], whole_hashes: bool) -> None:
         """Store a shard, given its distinct hashes and a column for each value. Even an empty one must be stored."""
         count = len(hashes) // _BUCKET_SIZE + 1
-        buckets = _buckets(hashes, self._shards, count)
-        order = sorting_order(hashes if whole_hashes else buckets.view(np.uint64) << 32 | hashes & _LOW_HALF)
+        buckets = blockwise(lambda own: _buckets(own, self._shards, count)[0], hashes)
+        order = slice(None) if (hashes[:-1] < hashes[1:]).all() else sorting_order(hashes)
         row_hashes = reduce(extend_hash, values[1:], values[0].astype(np.uint64))
         distinct = np.sort(row_hashes)
         distinct = distinct[run_starts(distinct)]
@@ -70,31 +104,58 @@ class HashArrays:
         put(self._folder, f"{shard:06d}.arrow", sink.getvalue())
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
-        """One array for each value, with zeros for the hashes that are absent."""
-        found = np.zeros((len(hashes), self._width), np.uint64)
-        for shard, positions in by_shard(hashes, self._shards):
-            if len(self._arrays(shard)[-1]):
-                present, rows = self._search(shard, hashes[positions])
-                found[positions[present]] = rows
-        return found.T
-
-    def _arrays(self, shard: int) -> list[np.ndarray]:
-        if shard not in self._mapped:
+        """One unsigned array for each value, no wider than stored, with zeros for the hashes that are absent."""
+        if not len(hashes):
+            return np.zeros((self._width, 0), np.uint8)
+        ascending, order = sorted_with_order(hashes)
+        which = np.zeros(len(hashes), np.min_scalar_type(len(hashes)))
+        which[order[1:]] = np.cumsum(ascending[1:] != ascending[:-1], dtype=which.dtype)
+        return blockwise(self._search, ascending.take(run_starts(ascending))).take(which, axis=1)
+
+    def _shard(self, number: int) -> _Shard:
+        if number not in self._mapped:
             if len(self._mapped) == _MAPPED_FILES:
                 self._mapped.popitem()
-            with map_file(self._folder, f"{shard:06d}.arrow") as file:
-                self._mapped[shard] = [array.values.to_numpy() for array in pa.ipc.open_file(file).get_batch(0).columns]
-        return self._mapped[shard]
-
-    def _search(self, shard: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        directory, fingerprints, row_numbers, rows = self._arrays(shard)
-        buckets, wanted = _buckets(hashes, self._shards, len(directory) - 1), hashes.astype(fingerprints.dtype)
-        at = directory[buckets].astype(np.int64)
-        left = directory[buckets + 1] - at
-        # A binary search in all buckets at once, for the last fingerprint that is not above the wanted one.
-        for _ in range(int(left.max() - 1).bit_length()):
-            half = left >> 1
-            at += half * (fingerprints.take(at + half, mode="clip") <= wanted)
-            left -= half
-        present = np.flatnonzero((left > 0) & (fingerprints.take(at, mode="clip") == wanted))
-        return present, rows.reshape(-1, self._width).take(row_numbers[at[present]], axis=0)
+            with map_file(self._folder, f"{number:06d}.arrow") as file:
+                arrays = [array.values.to_numpy() for array in pa.ipc.open_file(file).get_batch(0).columns]
+            directory, fingerprints, row_numbers, rows = arrays
+            if len(fingerprints) < _WINDOW:
+                # The padding lies in no bucket, so it is read but never found.
+                fingerprints, row_numbers = np.pad(fingerprints, (0, _WINDOW)), np.pad(row_numbers, (0, _WINDOW))
+                rows = np.pad(rows, (0, self._width))
+            groups = fingerprints[: len(fingerprints) // _GROUP * _GROUP].reshape(-1, _GROUP)
+            self._mapped[number] = _Shard(directory, fingerprints, groups, row_numbers, rows)
+        return self._mapped[number]
+
+    def _search(self, hashes: np.ndarray) -> np.ndarray:
+        """`look_up` for ascending hashes. Only the reads go shard by shard; the arithmetic is done once for all."""
+        runs = [(self._shard(number), own) for number, own in shard_runs(hashes, self._shards)]
+        bounds = [own.start for _, own in runs] + [len(hashes)]
+        counts = np.repeat([len(shard.directory) - 1 for shard, _ in runs], np.diff(bounds))
+        buckets, depths = _buckets(hashes, self._shards, counts)
+        first = np.concatenate([shard.directory.take(buckets[own]) for shard, own in runs], dtype=np.int64)
+        end = np.concatenate([shard.directory[1:].take(buckets[own]) for shard, own in runs], dtype=np.int64)
+        sizes, wanted = end - first, hashes.astype(runs[0][0].fingerprints.dtype)
+
+        # Hashes spread evenly over a bucket, so most entries lie in the window around where their hash puts them.
+        guess = first + np.maximum((depths * sizes >> 32) - _GROUP // 2, 0)
+        last = np.repeat([len(shard.groups) - 2 for shard, _ in runs], np.diff(bounds))
+        at = np.clip(np.minimum(guess, end - _GROUP - 1) // _GROUP, 0, last)
+        pairs = np.stack([at, at + 1], axis=1)
+        near = np.concatenate([shard.groups.take(pairs[own], axis=0) for shard, own in runs])
+        equal = np.flatnonzero(near.ravel() == np.repeat(wanted, _WINDOW))
+        entries, askers = np.full(len(hashes), -1), equal // _WINDOW
+        entries[askers] = at.take(askers) * _GROUP + equal - askers * _WINDOW
+
+        # All others are compared with their whole bucket.
+        missed = np.flatnonzero((entries < first) | (entries >= end))
+        places, askers = ranges(first[missed], sizes[missed]), np.repeat(missed, sizes[missed])
+        parts = zip(runs, pairwise(np.searchsorted(askers, bounds).tolist()), strict=True)
+        others = np.concatenate([shard.fingerprints.take(places[start:stop]) for (shard, _), (start, stop) in parts])
+        equal = np.flatnonzero(others == wanted.take(askers))
+        entries[missed] = -1
+        entries[askers[equal]] = places[equal]
+
+        numbers = np.concatenate([shard.row_numbers.take(entries[own]) for shard, own in runs], dtype=np.int64)
+        cells = numbers * self._width + np.arange(self._width)[:, None]
+        return np.concatenate([shard.rows.take(cells[:, own]) for shard, own in runs], axis=1) * (entries >= 0)

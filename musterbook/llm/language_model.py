@@ -10,13 +10,14 @@ and rows with null ids are scored like any other. A model of no rows gives every
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from musterbook.llm.arrays import bounds_of, extend_hash
-from musterbook.llm.ngram_counts import VOCABULARY, count_ngrams, numbered_tokens, padded, stored_table
+from musterbook.llm.arrays import blockwise, bounds_of, extend_hash
+from musterbook.llm.ngram_counts import VOCABULARY, count_ngrams, key_hashes, numbered_tokens, padded, stored_table
 from musterbook.llm.texts import Kernel, text_function
 from musterbook.storage.files import Folder
 
@@ -102,39 +103,32 @@ def _scorer(model: LanguageModel) -> Kernel:
     empty_context = np.array([[once], [twice], [sum(more)], [levels[0].total - once - 2 * twice]])
 
     def kernel(texts: pa.Array) -> pa.Array:
-        numbers, seen, n_tokens = numbered_tokens(texts, vocabulary)
-        sequence, positions = padded(numbers, n_tokens, order)
+        numbers, seen, tokens, n_tokens = numbered_tokens(texts, vocabulary)
+        which, positions = padded(tokens, n_tokens, order)
         # Words recur far more than longer n-grams do, so all that depends on one alone is worked out once.
-        words = pa.array(sequence).dictionary_encode()
-        which = words.indices.to_numpy().astype(np.intp)
-        hashes = extend_hash(np.zeros(len(words.dictionary), np.uint64), words.dictionary.to_numpy())
-        found, discounts = tables[0].look_up(hashes), levels[0].discounts
-        probabilities = _interpolated(found[0], _masses(empty_context, discounts), discounts, 1 / outcomes)
-        probabilities, contexts, hashes = probabilities[which[positions]], which[positions - 1], hashes[which]
-        for level, table in zip(levels[1:], tables[1:], strict=True):
-            # The n-gram that ends at a token is the context of the next longer one at the following token.
-            masses = [mass[contexts] for mass in _masses(found[1:], level.discounts)]
-            hashes = extend_hash(np.roll(hashes, 1), sequence)
-            found, contexts = table.look_up(hashes), positions - 1
-            probabilities = _interpolated(found[0][positions], masses, level.discounts, probabilities)
-        base = (seen + _PSEUDOCOUNT) / (model.train_tokens + _PSEUDOCOUNT * outcomes)
-        per_token = [(seen > 0).astype(np.int64), np.log10(base), np.log10(probabilities)]
+        base = np.log10((seen + _PSEUDOCOUNT) / (model.train_tokens + _PSEUDOCOUNT * outcomes))
+        found = tables[0].look_up(hashes := key_hashes(numbers))
+        probabilities = _interpolated(levels[0].discounts, found[0], empty_context, 1 / outcomes).take(which)
+        sequence, hashes, found = numbers.take(which), hashes.take(which), found.take(which, axis=1)
+        for before, (level, table) in enumerate(zip(levels[1:], tables[1:], strict=True), start=1):
+            # The n-gram that starts at a place is the context of the next longer one that starts there.
+            hashes = blockwise(extend_hash, hashes[:-1], sequence[before:])
+            followers, found = found[1:, :-1], table.look_up(hashes)
+            probabilities = blockwise(partial(_interpolated, level.discounts), found[0], followers, probabilities[1:])
+        probabilities = probabilities.take(positions - (order - 1))
+        per_token = [(seen > 0).take(tokens).astype(np.int64), base.take(tokens), np.log10(probabilities)]
         sums = [np.add.reduceat(values, bounds_of(n_tokens)[:-1]) for values in per_token]
         return pa.StructArray.from_arrays([n_tokens, *sums], ["n_tokens", "n_known", "base_score", "score"])
 
     return kernel
 
 
-def _masses(followers: np.ndarray, discounts: np.ndarray) -> list[np.ndarray]:
-    """For each context, the sum of its followers' counts, and how much of that the discounts free."""
-    once, twice, more, sum_of_more = followers.astype(np.float64, order="C")
-    return [once + 2 * twice + sum_of_more, discounts[1] * once + discounts[2] * twice + discounts[3] * more]
-
-
 def _interpolated(
-    counts: np.ndarray, masses: list[np.ndarray], discounts: np.ndarray, lower: np.ndarray | float
+    discounts: np.ndarray, counts: np.ndarray, followers: np.ndarray, lower: np.ndarray | float
 ) -> np.ndarray:
     """Discounted counts plus the discounted mass spread as the lower order spreads it; that alone in a new context."""
-    total, freed = masses
-    kept = counts - discounts[np.minimum(counts, 3)]
+    once, twice, more, sum_of_more = followers.astype(np.float64)
+    total = once + 2 * twice + sum_of_more
+    freed = discounts[1] * once + discounts[2] * twice + discounts[3] * more
+    kept = counts - discounts.take(np.minimum(counts, 3).astype(np.intp))
     return np.where(total > 0, (kept + freed * lower) / np.maximum(total, 1), lower)

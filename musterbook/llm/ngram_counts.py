@@ -11,6 +11,7 @@ columns, at about four bytes for a trigram where a row of its own would take twe
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
 from typing import Self
 
@@ -20,8 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from musterbook.llm.arrays import bounds_of, extend_hash, narrowest, ranges, run_starts, sorting_order
-from musterbook.llm.hash_arrays import HashArrays, by_shard
+from musterbook.llm.arrays import (
+    blockwise,
+    bounds_of,
+    extend_hash,
+    narrowest,
+    ranges,
+    run_starts,
+    sorted_with_order,
+    sorting_order,
+)
+from musterbook.llm.hash_arrays import HashArrays, shard_of, shard_runs
 from musterbook.llm.planes import compress_planes, expand_planes
 from musterbook.llm.texts import hashed_words, limit_batches, slices, whole_text
 from musterbook.operators.frames import union_all
@@ -49,15 +59,43 @@ def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, np.cumsum(counts), _END_HASH), counts + 1
 
 
-def padded(numbers: np.ndarray, counts: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens' numbers with `order - 1` begin marks before each text, and the positions of the tokens."""
+def padded(tokens: np.ndarray, counts: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of `numbered_tokens` with `order - 1` begin marks before each text, and the tokens' positions."""
     starts = bounds_of(counts + order - 1)
-    sequence = np.full(starts[-1], _BEGIN, numbers.dtype)
+    sequence = np.full(starts[-1], -1, np.intp)
     positions = ranges(starts[:-1] + order - 1, counts)
-    sequence[positions] = numbers
+    sequence[positions] = tokens
     return sequence, positions
 
 
+def key_hashes(*columns: np.ndarray) -> np.ndarray:
+    """The hashes under which keys are stored, given a column for each of their words."""
+    return blockwise(lambda *own: reduce(extend_hash, own, np.zeros(1, np.uint64)), *columns)
+
+
+def _sending_order(hashes: np.ndarray, first_words: np.ndarray, shards: int) -> np.ndarray:
+    """The order by shard, then by first word, then by as much of the hash as fits beside those in 64 bits."""
+    word_bits = int(first_words.max(initial=1)).bit_length()
+    hash_bits = 64 - shards.bit_length() - word_bits
+
+    def keys(own: np.ndarray, words: np.ndarray) -> np.ndarray:
+        return (shard_of(own, shards) << word_bits | words) << hash_bits | own & np.uint64((1 << hash_bits) - 1)
+
+    return sorting_order(blockwise(keys, hashes, first_words))
+
+
+def _run_sums(values: np.ndarray, order: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sums of `values[order]` between consecutive bounds."""
+    largest = int(values.max(initial=0))
+    if not largest:
+        return np.zeros(len(bounds) - 1, np.uint8)
+    if largest == 1 and values.all():
+        return narrowest(np.diff(bounds))
+    running = np.zeros(len(values) + 1, np.uint32 if largest * len(values) < 1 << 32 else np.uint64)
+    np.cumsum(values.take(order), dtype=running.dtype, out=running[1:])
+    return narrowest(np.diff(running.take(bounds)))
+
+
 @dataclass
 class _Sums:
     """Columns of keys, first word first, and columns of values that add up over equal keys."""
@@ -65,35 +103,32 @@ class _Sums:
     keys: list[np.ndarray]
     values: list[np.ndarray]
 
-    def hashes(self) -> np.ndarray:
-        hashes = np.zeros(len(self.keys[0]), np.uint64)
-        for column in self.keys:
-            hashes = extend_hash(hashes, column)
-        return hashes
-
     @classmethod
     def stacked(cls, parts: list[Self]) -> Self:
         keys = zip(*(part.keys for part in parts), strict=True)
         values = zip(*(part.values for part in parts), strict=True)
         return cls(list(map(np.concatenate, keys)), list(map(np.concatenate, values)))
 
-    def summed(self, for_sending: bool = False) -> tuple[Self, np.ndarray]:
-        """One row per key, and the keys' hashes. Rows for sending go by their first word, which then packs small."""
-        hashes = self.hashes()
-        by_word = for_sending and self.keys[0].itemsize < 8
-        order = sorting_order(self.keys[0].astype(np.uint64) << 32 | hashes >> 32 if by_word else hashes)
-        starts = run_starts(hashes := hashes[order])
-        values = [narrowest(np.add.reduceat(column[order], starts, dtype=np.uint64)) for column in self.values]
-        first = order[starts]
-        return _Sums([column[first] for column in self.keys], values), hashes[starts]
+    def summed(self, for_shards: int | None = None) -> tuple[Self, np.ndarray]:
+        """One row per key, and the keys' hashes. Rows to send go by shard and first word, which then packs small."""
+        hashes = key_hashes(*self.keys)
+        if for_shards and self.keys[0].itemsize < 8:
+            hashes = hashes.take(order := _sending_order(hashes, self.keys[0], for_shards))
+        else:
+            hashes, order = sorted_with_order(hashes)
+        starts = run_starts(hashes)
+        first, bounds = order.take(starts), np.append(starts, len(order))
+        values = [_run_sums(column, order, bounds) for column in self.values]
+        return _Sums([column.take(first) for column in self.keys], values), hashes.take(starts)
 
     def messages(self, shards: int) -> list[dict]:
         """The sums as one block for each shard."""
-        sums, hashes = self.summed(for_sending=True)
+        sums, hashes = self.summed(for_shards=shards)
         sent = []
-        for shard, positions in by_shard(hashes, shards):
-            first, *others = (column[positions] for column in sums.keys + sums.values)
-            steps = np.diff(first.astype(np.uint64), prepend=np.uint64(0))
+        for shard, rows in shard_runs(hashes, shards):
+            first, *others = (column[rows] for column in sums.keys + sums.values)
+            steps = first.copy()
+            steps[1:] -= first[:-1]
             sent.append({"shard": shard, "block": [compress_planes(narrowest(own), 1) for own in (steps, *others)]})
         return sent
 
@@ -119,13 +154,17 @@ def stored_table(folder: str, shards: int, length: int, order: int) -> HashArray
     return HashArrays(f"{folder}/{length}-grams", shards, 1 if length == order else 5)
 
 
-def numbered_tokens(texts: pa.Array, vocabulary: HashArrays) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The number of each token and its count in training, and the number of tokens in each text."""
+def numbered_tokens(texts: pa.Array, vocabulary: HashArrays) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Look up the distinct tokens of some texts.
+
+    Returns:
+        Their numbers, followed by that of the begin mark; their counts in training; which of them each token is;
+        and the number of tokens in each text.
+    """
     hashes, counts = _token_hashes(texts)
     distinct = pa.array(hashes).dictionary_encode()
-    numbers, seen = vocabulary.look_up(_Sums([distinct.dictionary.to_numpy()], []).hashes())
-    which = distinct.indices.to_numpy()
-    return narrowest(numbers)[which], seen[which], counts
+    numbers, seen = vocabulary.look_up(key_hashes(distinct.dictionary.to_numpy()))
+    return narrowest(np.append(numbers, np.uint8(_BEGIN))), seen, distinct.indices.to_numpy().astype(np.intp), counts
 
 
 def count_ngrams(docs: DataFrame, folder: str, order: int) -> None:
@@ -150,9 +189,10 @@ def count_ngrams(docs: DataFrame, folder: str, order: int) -> None:
         vocabulary = stored_table(folder, shards, VOCABULARY, order)
 
         def listed(part: pa.Array) -> _Sums:
-            numbers, _, counts = numbered_tokens(part, vocabulary)
-            sequence, positions = padded(numbers, counts, order)
-            keys = [sequence[positions - back] for back in reversed(range(order))]
+            numbers, _, tokens, counts = numbered_tokens(part, vocabulary)
+            which, positions = padded(tokens, counts, order)
+            sequence, starts = numbers.take(which), positions - (order - 1)
+            keys = [sequence[ahead:].take(starts) for ahead in range(order)]
             return _Sums(keys, [np.ones(len(positions), np.uint8)])
 
         return _sent(map(listed, _text_slices(batches)), shards)

@@ -15,7 +15,7 @@ def compress_planes(values: np.ndarray, level: int = 3) -> list[bytes]:
     little_endian = np.ascontiguousarray(values, values.dtype.newbyteorder("<"))
     planes = little_endian.view(np.uint8).reshape(len(values), values.itemsize).T
     compressor = zstandard.ZstdCompressor(level, write_checksum=True)
-    return [compressor.compress(plane.tobytes()) for plane in planes]
+    return [compressor.compress(plane.copy()) for plane in planes]
 
 
 def expand_planes(frames: Sequence[bytes]) -> np.ndarray:

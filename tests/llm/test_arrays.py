@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from musterbook.llm.arrays import sorting_order
+from musterbook.llm.arrays import sorted_with_order, sorting_order
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 1024, 5000])
@@ -12,3 +12,4 @@ def test_the_sorting_order_is_exact_where_keys_differ_only_in_low_bits(size):
     wide, narrow = (chance.integers(0, end, size, np.uint64) for end in (1 << 64, 50))
     for keys in (wide, narrow, narrow * np.uint64(0), wide >> 60 << 60 | narrow, ~narrow):
         assert np.array_equal(sorting_order(keys), np.argsort(keys, kind="stable"))
+        assert np.array_equal(sorted_with_order(keys)[0], np.sort(keys))

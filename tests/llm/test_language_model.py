@@ -5,11 +5,12 @@ from collections import Counter, defaultdict
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyarrow import fs
 from pyspark import TaskContext
 
-from musterbook.llm import ngram_counts, shared_files
+from musterbook.llm import hash_arrays, ngram_counts, shared_files
 from musterbook.llm.hash_arrays import HashArrays, by_shard
 from musterbook.llm.language_model import load_language_model, score_texts, train_language_model
 from tests.llm.corpus import documents, prose, with_odd_rows, words_of
@@ -106,3 +107,51 @@ def test_hash_arrays_hold_exactly_their_entries_also_on_an_unmounted_store(tmp_p
     for shard, own in by_shard(hashes[:10_000], 3):
         table.write_shard(shard, hashes[own], values[:, own], whole_hashes)
     assert (table.look_up(hashes) == values).all()
+
+
+def stored(folder, hashes: np.ndarray, shards: int, whole_hashes: bool = False) -> HashArrays:
+    """A map from each hash to its position, counted from 1."""
+    table, positions = HashArrays(str(folder), shards, width=1), dict(by_shard(hashes, shards))
+    for shard in range(shards):
+        own = positions.get(shard, np.arange(0))
+        table.write_shard(shard, hashes[own], [own + 1], whole_hashes)
+    return table
+
+
+def test_a_look_up_searches_neither_once_per_shard_nor_once_per_repeat(tmp_path, monkeypatch):
+    hashes = np.random.default_rng(0).integers(0, 1 << 64, 5_000, np.uint64)
+    table, buckets, searched = stored(tmp_path, hashes, shards=200), hash_arrays._buckets, []
+    monkeypatch.setattr(hash_arrays, "_buckets", lambda own, *rest: searched.append(len(own)) or buckets(own, *rest))
+    assert table.look_up(np.tile(hashes, 20)).tolist() == [list(range(1, 5_001)) * 20]
+    assert searched == [5_000]
+
+
+@pytest.mark.parametrize("whole_hashes", [False, True])
+@pytest.mark.parametrize("size", [0, 1, 9, 70, 40_001])
+def test_look_ups_are_exact_in_empty_tiny_and_crowded_shards(tmp_path, size, whole_hashes):
+    spread = np.random.default_rng(size).integers(0, 1 << 64, size + 500, np.uint64)
+    crowded = np.arange(min(size, 300), dtype=np.uint64) * 2
+    hashes, absent = np.concatenate([spread[:size], crowded, ~crowded]), np.concatenate([spread[size:], crowded + 1])
+    table = stored(tmp_path, hashes, 7, whole_hashes)
+    expected = [0] * len(absent) + list(range(1, len(hashes) + 1))
+    assert table.look_up(np.concatenate([absent, hashes])).tolist() == [expected]
+    assert table.look_up(hashes[:0]).tolist() == [[]]
+
+
+def test_an_equal_fingerprint_in_a_neighbouring_bucket_is_no_match(tmp_path):
+    # The last entry of the first bucket and the first entry of the second share their low half.
+    pairs = [(n, n) for n in range(10)] + [((1 << 31) + n, 9 + n) for n in range(10)]
+    hashes = np.array([high << 32 | low for high, low in [*pairs, (1 << 31, 8), ((1 << 31) - 1, 10)]], np.uint64)
+    assert stored(tmp_path, hashes[:20], shards=1).look_up(hashes).tolist() == [[*range(1, 21), 0, 0]]
+
+
+@pytest.mark.parametrize("largest_word", [200, (1 << 32) - 1, (1 << 64) - 1])
+def test_sent_sums_stay_exact_for_wide_word_numbers_and_large_counts(largest_word):
+    chance = np.random.default_rng(0)
+    keys = list(chance.choice(chance.integers(0, largest_word, 30, np.min_scalar_type(largest_word)), (2, 20_000)))
+    values = [np.full(20_000, value, np.min_scalar_type(value)) for value in (0, 1, 255, (1 << 32) - 1)]
+    messages = pa.Table.from_pylist(ngram_counts._Sums(keys, values).messages(shards=8))
+    sums = ngram_counts._Sums.received(messages, key_columns=2)
+    counts = Counter(zip(*(column.tolist() for column in keys), strict=True))
+    expected = [(*key, 0, count, count * 255, count * ((1 << 32) - 1)) for key, count in counts.items()]
+    assert sorted(zip(*(column.tolist() for column in sums.keys + sums.values), strict=True)) == sorted(expected)
